@@ -1,0 +1,139 @@
+"""Changing a Parquet layer without rewriting it.
+
+Purchase IDs are random, so even a small delivery touches every file of a large layer, and Spark
+cannot overwrite a folder that it is reading. Changes are therefore added beside the layer's files::
+
+    layer/part-*.parquet           the last full refresh, version 0
+    layer/_changes/<version>/      the rows that one merge inserted, replaced or deleted
+    layer/_snapshots/<version>/    all rows as of that version
+
+A numbered folder counts once Spark has written its ``_SUCCESS`` file, so a merge is seen whole
+or not at all. For each ID the newest record wins, which makes merging the same records twice, or
+in another order, harmless. A full refresh replaces the layer's folder and so starts over. A layer
+takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.changes import keep_newest
+from tillhouse.operators.skew import fits_broadcast, planned_size
+from tillhouse.sources.files import StoragePath
+
+_VERSION_COLUMNS = {"record_id": "bigint", "record_time": "timestamp", "deleted": "boolean"}
+
+# A snapshot is due once the changes reach this share of the rows they apply to, by size. Each
+# changed byte then pays for a constant number of rewritten bytes, however large the layer is.
+SNAPSHOT_AT_SHARE = 0.25
+
+
+class NumberedFolders:
+    """Parquet tables in the subfolders ``1``, ``2``, ... of one folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._root = root
+
+    def path(self, number: int) -> str:
+        return f"{self._root}/{number}"
+
+    def newest(self, at_most: int | None = None) -> int | None:
+        """The highest number whose table was written to the end."""
+        root = StoragePath(self._spark, self._root)
+        numbers = sorted((int(name) for name in root.child_names() if name.isdigit()), reverse=True)
+        return next((n for n in numbers if (at_most is None or n <= at_most) and root.holds(f"{n}/_SUCCESS")), None)
+
+    def read(self, schema: StructType | str, *numbers: int) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*map(self.path, numbers))
+
+    def write(self, df: DataFrame, number: int) -> None:
+        """Write a table, over whatever an interrupted attempt left under the same number."""
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+            self.path(number), mode="overwrite"
+        )
+
+
+class VersionedLayer:
+    """A Parquet layer with one row per ``uniqueid`` that takes inserts, replacements and deletions."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._changes = NumberedFolders(spark, f"{path}/_changes")
+        self._snapshots = NumberedFolders(spark, f"{path}/_snapshots")
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns that the last full refresh wrote."""
+        return self.spark.read.parquet(self.path).schema
+
+    def version(self) -> int:
+        """The number of merges since the last full refresh."""
+        return self._changes.newest() or 0
+
+    def merge(self, records: DataFrame) -> None:
+        """Add rows with the layer's columns, ``record_id``, ``record_time`` and optionally ``deleted``.
+
+        ``records`` has one row per ID. The cost depends on them alone: the stored rows are not read.
+        """
+        self._changes.write(self._with_version_columns(records), self.version() + 1)
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the ``record_id`` that last changed it, if any did."""
+        return self._merged(self.version()).where(~F.col("deleted")).drop("record_time", "deleted")
+
+    def changes_between(self, after: int, until: int) -> DataFrame:
+        """The records that the versions ``after + 1`` to ``until`` brought."""
+        return self._changes.read(self._full_refresh().schema, *range(after + 1, until + 1))
+
+    def rows_for(self, wanted: DataFrame, version: int) -> DataFrame:
+        """What was stored in ``version`` about the IDs of ``wanted``, superseded and deleted rows included."""
+        start, rows = self._last_whole_copy(version)
+        if start < version:
+            rows = rows.unionByName(self.changes_between(start, version))
+        return rows.join(wanted.select("uniqueid"), "uniqueid", "left_semi")
+
+    def snapshot(self) -> None:
+        """Fold all changes into a whole copy, which is read without a join."""
+        version = self.version()
+        if version > (self._snapshots.newest() or 0):
+            self._snapshots.write(self._merged(version), version)
+
+    def snapshot_if_due(self, min_merges: int = 1) -> None:
+        """Take a snapshot if ``min_merges`` merges have piled up and their size justifies it."""
+        version = self.version()
+        start, rows = self._last_whole_copy(version)
+        if version - start < min_merges:
+            return
+        if planned_size(self.changes_between(start, version)) >= SNAPSHOT_AT_SHARE * planned_size(rows):
+            self.snapshot()
+
+    def _with_version_columns(self, df: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None).cast(dtype) for name, dtype in _VERSION_COLUMNS.items() if name not in df.columns}
+        columns = dict.fromkeys([*self.schema.names, *_VERSION_COLUMNS])
+        return df.withColumns(absent).withColumn("deleted", F.coalesce("deleted", F.lit(False))).select(*columns)
+
+    def _full_refresh(self) -> DataFrame:
+        return self._with_version_columns(self.spark.read.schema(self.schema).parquet(self.path))
+
+    def _last_whole_copy(self, version: int) -> tuple[int, DataFrame]:
+        number = self._snapshots.newest(at_most=version)
+        refreshed = self._full_refresh()
+        return (0, refreshed) if number is None else (number, self._snapshots.read(refreshed.schema, number))
+
+    def _merged(self, version: int) -> DataFrame:
+        """Deleted rows stay as markers, so that an older record arriving late cannot revive them."""
+        start, rows = self._last_whole_copy(version)
+        if start == version:
+            return rows
+        changes = self.changes_between(start, version)
+        ids = changes.select("uniqueid")
+        if not fits_broadcast(ids):
+            return keep_newest(rows.unionByName(changes))
+        contested = rows.join(ids, "uniqueid", "left_semi").unionByName(changes)
+        return rows.join(ids, "uniqueid", "left_anti").unionByName(keep_newest(contested))
