@@ -10,8 +10,7 @@ ZIP_PATTERN = r"^([0-9]+)"
 CITY_PATTERN = r"^[0-9]+\s+(.+)$"
 DATE_FORMAT = "yyyy-MM-dd"
 
-# Text is matched before it is cast: Spark's casts accept more than the export format allows,
-# and each failing cast costs a Java exception.
+# Text is matched before it is cast, because Spark's casts accept more than the export allows.
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DECIMAL = rf"^\s*+{_NUMBER}\s*+\z"
@@ -51,7 +50,9 @@ def parse_amount(text: Column, dtype: str = "float") -> Column:
     from zero, and values beyond its range give null.
     """
     if not dtype.lower().startswith("decimal"):
-        return F.when(text.rlike(_FLOAT), text.try_cast(dtype))
+        # Nearly all amounts start and end with a digit, and the cast alone judges those much faster.
+        plain = (text >= "0") & F.substring(text, -1, 1).between("0", "9")
+        return F.when(plain | text.rlike(_FLOAT), text.try_cast(dtype))
     # Settling tiny values as doubles keeps an exponent such as 1e-99999999 from being expanded.
     exact = F.when(F.abs(text.try_cast("double")) < _DECIMAL_ZERO, "0").otherwise(text).try_cast(dtype)
     return F.when(text.rlike(_DECIMAL), exact)

@@ -1,25 +1,52 @@
-"""Lenient readings of text that the strict parsers refuse but whose meaning is clear."""
+"""Rewriting text that the parsers refuse, but whose meaning is clear, in the export's own notation.
+
+The ``standard_`` functions leave all other text exactly as it is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import empty_to_null, parse_date
-
 POSTCODE_DIGITS = 5
 
-_ISO_DATE_WITH_TIME = r"^\s*+([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T][0-9:.]++Z?)?\s*+\z"
 _DAY_FIRST_DATE = r"^\s*+([0-9]{2})\.([0-9]{2})\.([0-9]{4})\s*+\z"
-_POSTCODE_ANYWHERE = r"(?<![0-9])([0-9]{4,5})(?![0-9])"
+_PADDED_ISO_DATE = r"^\s*+([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T][0-9:.]++Z?)?\s*+\z"
+_IN_EUROS = r"^\s*+([+-]?[0-9.,]++)\h*+(?:€|EUR)\s*+\z"
+# Three digits after a comma could be thousands, so only one or two count as decimals.
+_DECIMAL_COMMA = r"^\s*+([+-]?[0-9]++),([0-9]{1,2})\s*+\z"
+_PERCENTAGE = r"^\s*+([0-9]++)(?:[.,]([0-9]++))?\h*+%\s*+\z"
+# "Stk" abbreviates the German word for pieces.
+_IN_PIECES = r"^\s*+([+-]?[0-9]++)\h*+Stk\.?\s*+\z"
+_LOOSE_ADDRESS = r"^\h*+(?:D-)?([0-9]{4,5})\h*+(?=\p{L})"
+_POSTCODE_ANYWHERE = r"(?<![0-9])[0-9]{4,5}(?![0-9])"
+
+
+def standard_date(text: Column) -> Column:
+    """``03.02.1990`` and ``1990-02-03 00:00:00`` become ``1990-02-03``."""
+    return F.regexp_replace(F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1"), _PADDED_ISO_DATE, "$1")
+
+
+def standard_amount(text: Column) -> Column:
+    """``12,50`` and ``12.50 €`` become ``12.50``."""
+    return F.regexp_replace(F.regexp_replace(text, _IN_EUROS, "$1"), _DECIMAL_COMMA, "$1.$2")
+
+
+def standard_rate(text: Column) -> Column:
+    """``19%`` and ``0,19`` become numbers that read as 0.19."""
+    return F.regexp_replace(F.regexp_replace(text, _PERCENTAGE, "$1.$2e-2"), _DECIMAL_COMMA, "$1.$2")
+
+
+def standard_quantity(text: Column) -> Column:
+    """``3 Stk`` becomes ``3``."""
+    return F.regexp_replace(text, _IN_PIECES, "$1")
 
 
-def recover_date(text: Column) -> Column:
-    """A date written as ``1990-02-03``, with or without a time and outer spaces, or as ``03.02.1990``."""
-    year_first = F.regexp_replace(text, _DAY_FIRST_DATE, "$3-$2-$1")
-    return parse_date(F.regexp_extract(year_first, _ISO_DATE_WITH_TIME, 1))
+def standard_address(text: Column) -> Column:
+    """A postcode loses spaces or a country prefix before it, and gets one plain space after it."""
+    return F.regexp_replace(text, _LOOSE_ADDRESS, "$1 ")
 
 
 def recover_postcode(address: Column) -> Column:
-    """The postcode wherever it stands in the address, with a lost leading zero put back."""
-    return F.lpad(empty_to_null(F.regexp_extract(address, _POSTCODE_ANYWHERE, 1)), POSTCODE_DIGITS, "0")
+    """The postcode wherever it stands in the address, with a lost leading zero put back; or null."""
+    return F.lpad(F.regexp_substr(address, F.lit(_POSTCODE_ANYWHERE)), POSTCODE_DIGITS, "0")

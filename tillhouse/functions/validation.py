@@ -26,8 +26,7 @@ def is_uuid(text: Column) -> Column:
 
 def canonical_uuid(text: Column) -> Column:
     """The 32 lower-case hex digits of a UUID in any notation; null for other text."""
-    digits = _without_uuid_notation(text)
-    return F.when(digits.rlike(_UUID_DIGITS), F.lower(digits))
+    return F.lower(F.regexp_substr(_without_uuid_notation(text), F.lit(_UUID_DIGITS)))
 
 
 def is_valid_name(text: Column) -> Column:

@@ -25,15 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _both_directions(edges)
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        steps.append(materialize(_choose_leaders(links, seed=len(steps)), "leaders"))
+        steps.append(materialize(_choose_leaders(links, step=len(steps)), "leaders"))
         links = _both_directions(_between_leaders(links, steps[-1]))
-    if not steps:
-        return links.toDF("node", "component")
-    labels = steps.pop()
-    for leaders in reversed(steps):
-        later = labels.toDF("leader", "label")
-        labels = lookup_join(leaders, later, "leader", "left").select("node", F.coalesce("label", "leader"))
-    return labels.toDF("node", "component")
+    return (_last_leaders(steps) if steps else links).toDF("node", "component")
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -43,9 +37,11 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return stored.union(stored.select("peer", "node"))
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     def ticket(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("holder"))
+        # The first step goes by the nodes' own order, which folds a star around its lowest node at once.
+        draw = F.xxhash64(F.lit(step), name) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(name).alias("holder"))
 
     return links.groupBy("node").agg(F.least(F.min(ticket("peer")), ticket("node"))["holder"].alias("leader"))
 
@@ -56,3 +52,15 @@ def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("node", "peer"):
         pairs = lookup_join(pairs, leaders.toDF(end, f"{end}_leader"), end, key_counts=degrees)
     return pairs.select(F.col("node_leader").alias("node"), F.col("peer_leader").alias("peer"))
+
+
+def _last_leaders(steps: list[DataFrame]) -> DataFrame:
+    """Follow each node of the first step from leader to leader through the later ones."""
+    labels, *later = steps
+    if later and not fits_broadcast(later[0]):
+        # Joining the smaller steps with each other first shuffles the largest one only once.
+        later = [_last_leaders(later)]
+    for step in later:
+        followed = lookup_join(labels, step.toDF("leader", "next_leader"), "leader", "left")
+        labels = followed.select("node", F.coalesce("next_leader", "leader").alias("leader"))
+    return labels

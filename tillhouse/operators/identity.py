@@ -16,8 +16,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import empty_to_null
-from tillhouse.functions.repair import recover_date, recover_postcode
+from tillhouse.functions.parsing import empty_to_null, parse_date
+from tillhouse.functions.repair import recover_postcode, standard_date
 from tillhouse.functions.text import normal_email, normal_telephone, plain_letters, without_character
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup_join
@@ -28,10 +28,13 @@ PLACEHOLDER_BIRTHDAY = "1900-01-01"
 # Shorter names that differ in one letter are more often two names than a typo.
 MIN_LENGTH_FOR_TYPOS = 4
 
+_FULL_IDENTITY = ("first", "last", "born")
+_PROFILE = (*_FULL_IDENTITY, "initial", "postcode", "phone", "mail")
+
 
 @dataclass(frozen=True)
 class MatchRule:
-    """Profiles are one person if they agree in all ``same`` fields and, up to a typo, in ``similar``.
+    """Profiles that have all the ``same`` fields, and agree in them, are one person.
 
     A rule with an ``unless_differing`` field is too weak to stand alone. It links a group of
     profiles only if those that have the field agree in it, so that a record without a birthday
@@ -39,23 +42,15 @@ class MatchRule:
     """
 
     same: tuple[str, ...]
-    similar: str | None = None
     unless_differing: str | None = None
 
-    def applies(self) -> Column:
-        needed = self.same if self.similar is None else (*self.same, self.similar)
-        return reduce(and_, (F.col(name).isNotNull() for name in needed))
-
 
 # Families share a last name, an address and a telephone, so no rule rests on those alone.
 MATCH_RULES = (
-    MatchRule(("born", "first"), similar="last"),
-    MatchRule(("born", "last"), similar="first"),
     MatchRule(("mail", "first", "last")),
     MatchRule(("phone", "first", "last")),
     MatchRule(("mail", "born", "last")),
-    MatchRule(("mail", "born", "first")),
-    MatchRule(("phone", "born", "initial")),
+    MatchRule(("mail", "phone", "initial", "last")),
     MatchRule(("mail",), unless_differing="born"),
     MatchRule(("phone", "born"), unless_differing="initial"),
     MatchRule(("postcode", "first", "last"), unless_differing="born"),
@@ -64,67 +59,85 @@ MATCH_RULES = (
 )
 
 
-def _profile_fields() -> dict[str, Column]:
+def match_misspelt_buyers(raw: DataFrame) -> DataFrame:
+    """Add ``buyer_id`` to every record of an export that includes telephone and e-mail.
+
+    The ID is the lowest profile hash of the person, so it does not depend on the order of the
+    input. A record that says too little for any rule is a buyer of its own.
+    """
+    records = _with_node(materialize(_with_profile(raw), "profiled-records"))
+    keys = materialize(_evidence_keys(records).unionByName(_typo_keys(records), allowMissingColumns=True), "match-keys")
+    links_profiles = (F.min("node") != F.max("node")) & F.min("witness").eqNullSafe(F.max("witness"))
+    hubs = keys.groupBy("key").agg(F.min("node").alias("peer"), links_profiles.alias("links")).where("links")
+    members = materialize(connected_components(lookup_join(keys, hubs, "key").select("node", "peer")), "members")
+    people = members.groupBy("component").agg(F.min("node").alias("buyer_id"))
+    buyer_ids = lookup_join(members, people, "component").drop("component")
+    return lookup_join(records.select(*raw.columns, "node"), buyer_ids, "node", "left").select(
+        *raw.columns, F.coalesce("buyer_id", "node").alias("buyer_id")
+    )
+
+
+def _with_profile(raw: DataFrame) -> DataFrame:
     # Nicknames in quotes, the second half of a double name and suffixes after a comma come and go.
-    given = empty_to_null(plain_letters(F.regexp_replace("firstname", '"[^"]*"', "")))
-    family = empty_to_null(plain_letters(F.regexp_replace("lastname", "(?s)[,-].*", "")))
-    return {
-        "first": F.when(F.length(given) > 1, given),
-        "initial": F.substring(given, 1, 1),
-        "last": family,
-        "born": F.nullif(recover_date(F.col("birthday")), F.lit(PLACEHOLDER_BIRTHDAY).cast("date")),
+    normal_forms = {
+        "first": plain_letters(F.regexp_replace("firstname", '"[^"]*"', "")),
+        "last": plain_letters(F.substring_index(F.substring_index("lastname", ",", 1), "-", 1)),
+        "born": parse_date(standard_date(F.col("birthday"))),
         "postcode": recover_postcode(F.col("addresszipcity")),
         "phone": normal_telephone(F.col("telephone")),
         "mail": normal_email(F.col("email")),
     }
+    return raw.withColumns(normal_forms).withColumns(
+        {
+            "initial": empty_to_null(F.substring("first", 1, 1)),
+            "first": F.when(F.length("first") > 1, F.col("first")),
+            "last": empty_to_null(F.col("last")),
+            "born": F.nullif(F.col("born"), F.lit(PLACEHOLDER_BIRTHDAY).cast("date")),
+        }
+    )
 
 
-def _keys(rule: MatchRule, number: int) -> Column:
-    """The rule's keys for a profile, as an array of ``(key, witness)``."""
-    exact = F.xxhash64(F.lit(number), *rule.same)
-    keys = F.array(exact)
-    if rule.similar is not None:
-        # Names one typo apart agree once each has lost at most one letter.
-        name = F.col(rule.similar)
-        beyond_end = F.length(name) + 1
-        positions = F.sequence(F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end), beyond_end)
-        keys = F.array_distinct(F.transform(positions, lambda at: F.xxhash64(exact, without_character(name, at))))
-    witness = F.lit(None).cast("bigint")
-    if rule.unless_differing is not None:
-        witness = F.when(F.col(rule.unless_differing).isNotNull(), F.xxhash64(rule.unless_differing))
-    entries = F.transform(keys, lambda key: F.struct(key.alias("key"), witness.alias("witness")))
-    return F.when(rule.applies(), entries).otherwise(F.array())
+def _has(fields: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in fields))
 
 
-def match_misspelt_buyers(raw: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES) -> DataFrame:
-    """Add ``buyer_id`` to every record of an export that includes telephone and e-mail.
+def _with_node(records: DataFrame) -> DataFrame:
+    """Records with the same full name and birthday start as one node, which leaves few to be linked."""
+    everything = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _PROFILE]
+    recognisable = reduce(or_, (_has(rule.same) for rule in MATCH_RULES))
+    node = (
+        F.when(_has(_FULL_IDENTITY), F.xxhash64(*_FULL_IDENTITY))
+        .when(recognisable, F.xxhash64(*everything))
+        .otherwise(F.xxhash64(*everything, "uniqueid"))
+    )
+    return records.withColumn("node", node)
 
-    The ID is the lowest profile hash of the person, so it does not depend on the order of the
-    input. A record that says too little for any rule is a buyer of its own.
+
+def _evidence_keys(records: DataFrame) -> DataFrame:
+    """A row ``(node, key, witness)`` for each profile and rule that applies to it."""
+
+    def entry(number: int, rule: MatchRule) -> Column:
+        key, witness = F.when(_has(rule.same), F.xxhash64(F.lit(number), *rule.same)), F.lit(None).cast("bigint")
+        if rule.unless_differing is not None:
+            witness = F.when(_has([rule.unless_differing]), F.xxhash64(rule.unless_differing))
+        return F.struct(key.alias("key"), witness.alias("witness"))
+
+    entries = F.array(*(entry(number, rule) for number, rule in enumerate(MATCH_RULES)))
+    profiles = records.select("node", *_PROFILE).distinct()
+    return profiles.select("node", F.inline(entries)).where(F.col("key").isNotNull())
+
+
+def _typo_keys(records: DataFrame) -> DataFrame:
+    """Rows ``(node, key)`` that are equal for full identities which differ by a typo in one name.
+
+    Two such names agree once each has lost at most one letter.
     """
-    fields = _profile_fields()
-    anonymous = ~reduce(or_, (rule.applies() for rule in rules))
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in fields]
-    records = materialize(
-        raw.withColumns(fields).withColumn("node", F.xxhash64(*parts, F.when(anonymous, F.col("uniqueid")))),
-        "profiled-records",
-    )
-    profiles = records.select("node", *fields).distinct()
-    keys = materialize(
-        profiles.select("node", F.inline(F.concat(*(_keys(rule, number) for number, rule in enumerate(rules))))),
-        "match-keys",
-    )
-    hubs = (
-        keys.groupBy("key")
-        .agg(
-            F.min("node").alias("peer"),
-            ((F.count("*") > 1) & F.min("witness").eqNullSafe(F.max("witness"))).alias("links"),
-        )
-        .where("links")
-    )
-    members = materialize(connected_components(lookup_join(keys, hubs, "key").select("node", "peer")), "members")
-    people = members.groupBy("component").agg(F.min("node").alias("buyer_id"))
-    buyer_ids = lookup_join(members, people, "component").drop("component")
-    return lookup_join(records.drop(*fields), buyer_ids, "node", "left").select(
-        *raw.columns, F.coalesce("buyer_id", "node").alias("buyer_id")
-    )
+
+    def variants(name: str, other: str) -> Column:
+        rest, beyond_end = F.xxhash64(F.lit(name), "born", other), F.length(name) + 1
+        positions = F.sequence(F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end), beyond_end)
+        return F.transform(positions, lambda at: F.xxhash64(rest, without_character(F.col(name), at)))
+
+    identities = records.where(_has(_FULL_IDENTITY)).select("node", *_FULL_IDENTITY).distinct()
+    keys = F.concat(variants("first", "last"), variants("last", "first"))
+    return identities.select("node", F.explode(keys).alias("key"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
@@ -17,7 +17,7 @@ BY_NAME = "by_name"
 
 
 class InvalidLookup(ValueError):
-    """A lookup was refused because of its arguments."""
+    """A lookup was refused. The message is ``invalid_id``, ``invalid_name`` or ``missing_argument``."""
 
 
 def first_match(matches: DataFrame, order_by: Sequence[Column] | None = None) -> DataFrame:
@@ -25,17 +25,31 @@ def first_match(matches: DataFrame, order_by: Sequence[Column] | None = None) ->
     return (matches if order_by is None else matches.orderBy(*order_by)).limit(1)
 
 
+def _checked_route(spark: SparkSession, unique_id: str | None, lastname: str | None) -> str:
+    """The route of a single request, by the same rules as for a table of them. This starts no job."""
+    arguments = {"unique_id": F.lit(unique_id).cast("string"), "lastname": F.lit(lastname).cast("string")}
+    route = classify_requests(spark.sql("VALUES (1)").withColumns(arguments)).first().route
+    if route not in (BY_ID, BY_NAME):
+        raise InvalidLookup(route)
+    return route
+
+
+def find_purchases(purchases: DataFrame, unique_id: str | None = None, lastname: str | None = None) -> DataFrame:
+    """Answer one request, by ID if it has one and otherwise by name, or raise ``InvalidLookup``."""
+    if _checked_route(purchases.sparkSession, unique_id, lastname) == BY_ID:
+        return lookup_by_id(purchases, unique_id)
+    return lookup_by_last_name(purchases, lastname)
+
+
 def lookup_by_id(purchases: DataFrame, unique_id: str, collation: str | None = None) -> DataFrame:
     """The purchase whose ID is spelt exactly ``unique_id``, or equal to it under ``collation``.
 
     Raises ``InvalidLookup`` if ``unique_id`` is not a UUID.
     """
-    wanted = F.lit(unique_id).cast("string")
-    if not purchases.sparkSession.sql("VALUES (1)").select(is_uuid(wanted)).first()[0]:
-        raise InvalidLookup(f"not a UUID: {unique_id!r}")
+    _checked_route(purchases.sparkSession, unique_id, None)
     stored = F.col("uniqueid") if collation is None else F.collate("uniqueid", collation)
     # With an order, all files are searched in one wave; a bare limit would try them in several.
-    return first_match(purchases.where(stored == wanted), [F.asc("uniqueid")])
+    return first_match(purchases.where(stored == unique_id), [F.asc("uniqueid")])
 
 
 def lookup_by_last_name(purchases: DataFrame, lastname: str) -> DataFrame:
@@ -94,9 +108,8 @@ def resolve_requests(purchases: DataFrame, requests: DataFrame) -> DataFrame:
     refused = ~F.col("route").isin(BY_ID, BY_NAME)
     answers = routed.where(refused)
     for route, stored_key in _stored_keys().items():
-        matches = balanced_left_join(
-            routed.where(F.col("route") == route), purchases.withColumn("search_key", stored_key), "search_key"
-        )
+        asked, stored = routed.where(F.col("route") == route), purchases.withColumn("search_key", stored_key)
+        matches = balanced_left_join(asked, stored, "search_key", right_is_unique=route == BY_ID)
         answers = answers.unionByName(matches, allowMissingColumns=True)
     found = F.col("uniqueid").isNotNull()
     status = (
@@ -112,14 +125,11 @@ def request_outcomes_by_day(purchases: DataFrame, requests: DataFrame) -> DataFr
 
     Both sides are counted per key before they meet, so no answer is ever spelt out.
     """
-    asked = (
-        route_requests(requests)
-        .groupBy(utc_day(F.col("requested_at")).alias("request_day"), "route", "search_key")
-        .agg(F.count("*").alias("requests"))
-    )
+    routed = route_requests(requests).withColumn("request_day", utc_day(F.col("requested_at")))
+    asked = routed.groupBy("request_day", "route", "search_key").agg(F.count("*").alias("requests"))
     keys = purchases.select(*(key.alias(route) for route, key in _stored_keys().items()))
     served = (
-        prefilter(keys.unpivot([], keys.columns, "route", "search_key"), asked, "search_key")
+        prefilter(keys.unpivot([], keys.columns, "route", "search_key"), routed, "search_key")
         .groupBy("route", "search_key")
         .agg(F.count("*").alias("matches"))
     )
@@ -159,3 +169,15 @@ def unreachable_purchases(purchases: DataFrame) -> DataFrame:
         is_valid_name(F.col("lastname")).alias("name_valid"),
     )
     return checked.where(~(F.col("id_valid") & F.col("name_valid")))
+
+
+def ambiguous_ids(purchases: DataFrame) -> DataFrame:
+    """IDs that a database which ignores case and trailing spaces cannot tell apart.
+
+    Cleaning keeps them as different purchases, so a lookup there returns any one of them. Each
+    row is a group of such IDs, with its lowest and highest spelling.
+    """
+    groups = purchases.groupBy(F.rtrim(F.upper("uniqueid")).alias("folded_id")).agg(
+        F.count("*").alias("purchase_count"), F.min("uniqueid").alias("lowest_id"), F.max("uniqueid").alias("highest_id")
+    )
+    return groups.where(F.col("purchase_count") > 1)

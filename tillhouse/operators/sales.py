@@ -8,6 +8,7 @@ grouped exactly and null is a group, unless a function says otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +59,21 @@ def per_view(df: DataFrame, *measures: str) -> DataFrame:
     return df.select(*measures, *groups).unpivot(list(measures), list(SALES_VIEWS), "view_name", "group_value")
 
 
+def view_totals(purchases: DataFrame) -> DataFrame:
+    """The rows of both sales views, from one scan."""
+    return per_view(purchases, "totalamount").groupBy("view_name", "group_value").agg(_total_sales())
+
+
+def compare_views(**editions: DataFrame) -> DataFrame:
+    """Several editions of ``view_totals`` side by side, a column each; null where one lacks a group."""
+    columns = (totals.withColumnRenamed("totalsales", name) for name, totals in editions.items())
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), columns)
+    return stacked.groupBy("view_name", "group_value").agg(*(F.max(name).alias(name) for name in editions))
+
+
 def sales_ignoring_case(purchases: DataFrame) -> DataFrame:
     """Both views as a database that ignores case and trailing spaces would group them."""
-    spellings = per_view(purchases, "totalamount").groupBy("view_name", "group_value").agg(_total_sales())
+    spellings = view_totals(purchases)
     return spellings.groupBy("view_name", F.rtrim(F.upper("group_value")).alias("group_value")).agg(
         F.count("group_value").alias("spelling_count"), F.sum("totalsales").alias("totalsales")
     )

@@ -1,11 +1,14 @@
-"""Buyer segments by how often they buy and how much they spend per purchase."""
+"""Buyer segments by how often they buy and how much they spend per purchase.
 
-from __future__ import annotations
+A buyer is a point in two dimensions, so one aggregation condenses any number of them into a
+histogram of bounded size. K-means is fitted to the histogram, where many restarts cost next to
+nothing, and a column expression then assigns the buyers. MLlib's k-means would need a job per
+iteration, and its seeding ignores weights, which hands whole segments to a few outliers.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,15 @@ from tillhouse.sources.workspace import materialize
 
 SEGMENTS = 5
 
-# Buyers within one hundredth of a standard deviation of each other train as one weighted point.
-_CELLS_PER_DEVIATION = 100
-_MIN_CELLS_PER_SEGMENT = 10
+# Cells are this fine near the mean and widen with the distance from it. Even for a trillion
+# buyers that leaves under 1,000 cells per axis.
+_CELLS_PER_DEVIATION = 32
+# Where far outliers squeeze everyone else into fewer cells than this, each cell is subdivided.
+_MIN_CELLS = 50
+_SUBDIVISIONS = 1_000
+
+_RESTARTS = 10
+_MAX_ITERATIONS = 200
 _SEED = 1
 
 
@@ -33,7 +42,11 @@ def segment_buyers(purchases: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         "buyers",
     )
     points = _standardise(buyers, {"x": F.log("purchase_count"), "y": F.log("mean_amount")})
-    return points.select(*buyers.columns, _nearest(_centres(points, segments)).alias("segment"))
+    cells = _histogram(points, subdivisions=1)
+    if len(cells) < _MIN_CELLS:
+        cells = _histogram(points, _SUBDIVISIONS)
+    centres = _fit_centres(cells[:, :2], cells[:, 2], min(segments, len(cells))) if len(cells) else np.zeros((1, 2))
+    return points.select(*buyers.columns, _nearest(centres).alias("segment"))
 
 
 def _standardise(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
@@ -46,26 +59,40 @@ def _standardise(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     )
 
 
-def _centres(points: DataFrame, segments: int) -> list[tuple[float, float]]:
-    """Cluster the cells of a fine grid, so that the iterations do not read every buyer again.
+def _histogram(points: DataFrame, subdivisions: int) -> np.ndarray:
+    """A row ``(x, y, buyers)`` per occupied cell, placed at one of the cell's own points."""
+    draw = F.xxhash64("x", "y")
+    cell = [F.floor(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in "xy"]
+    cells = points.groupBy(*cell, F.pmod(draw, F.lit(subdivisions))).agg(
+        F.min_by("x", draw).alias("x"), F.min_by("y", draw).alias("y"), F.count("*").alias("buyers")
+    )
+    return np.array(sorted(cells.select("x", "y", "buyers").collect()), dtype=float).reshape(-1, 3)
 
-    Where far outliers squeeze everyone else into a few cells, the exact points are used instead.
-    """
-    cells = _weighted_cells(points, *(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in "xy"))
-    if cells.count() < segments * _MIN_CELLS_PER_SEGMENT:
-        cells = _weighted_cells(points, F.col("x"), F.col("y"))
-        if cells.count() < 2:
-            return [(0.0, 0.0)]
-    training = cells.select(array_to_vector(F.col("point")).alias("features"), "weight")
-    model = KMeans(k=segments, weightCol="weight", seed=_SEED, maxIter=60, tol=0.005).fit(training)
-    return sorted((float(x), float(y)) for x, y in model.clusterCenters())
 
+def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The best of several runs of weighted k-means, each seeded as in k-means++."""
+    random = np.random.default_rng(_SEED)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres, odds = np.empty((0, 2)), weights
+        while len(centres) < count:
+            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+            odds = weights * distances(centres).min(axis=1)
+        for _ in range(_MAX_ITERATIONS):
+            members = (distances(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
+            sizes = members.sum(axis=1, keepdims=True)
+            moved = np.divide(members @ points, sizes, out=centres.copy(), where=sizes > 0)
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        return centres
 
-def _weighted_cells(points: DataFrame, *cell: Column) -> DataFrame:
-    cells = points.groupBy(*cell).agg(F.array(F.avg("x"), F.avg("y")).alias("point"), F.count("*").alias("weight"))
-    return materialize(cells.select("point", "weight"), "buyer-cells")
+    return min((run() for _ in range(_RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
-def _nearest(centres: Sequence[tuple[float, float]]) -> Column:
-    distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in centres))
+def _nearest(centres: np.ndarray) -> Column:
+    distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in sorted(centres.tolist())))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a skewed partition only in some plan shapes, and it looks at the size
-of a join's input, not of its output. These joins first check whether a side is small enough for
-Spark to broadcast. If none is, a sketch finds the heavy keys and only those are salted, so the
-other rows are shuffled once, as in a plain join.
+of a join's input, not of its output. These joins first check whether the right side is small
+enough to broadcast. If not, a sketch finds the heavy keys and only those are salted, so the other
+rows are shuffled once, as in a plain join.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.sources.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.tillhouse.hotKey.rowsPerTask"
+FILTER_KEYS_SETTING = "spark.tillhouse.keyFilter.maxKeys"
 
 Key = str | int | None
 
 _DEFAULT_ROWS_PER_TASK = 20_000
+_DEFAULT_FILTER_KEYS = 1_000_000
 # A key that is not among this many of the heaviest holds less than a thousandth of the rows.
 _HEAVY_KEYS = 1_000
 # With this many counters, a sketched count is off by less than 0.05% of all rows.
@@ -78,18 +80,31 @@ def planned_size(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return planned_size(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those where it is not.
+
+    The keys are broadcast as 8-byte hashes, after counting them. If there are too many, or if
+    ``rows`` is too small for the trouble, all rows are returned as possible matches.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted_hash"))
+    most = int(rows.sparkSession.conf.get(FILTER_KEYS_SETTING, str(_DEFAULT_FILTER_KEYS)))
+    if fits_broadcast(rows) or hashes.count() > most:
+        return rows, rows.where(F.lit(False))
+    is_wanted = F.xxhash64(key) == F.col("_wanted_hash")
+    return rows.join(F.broadcast(hashes), is_wanted, "left_semi"), rows.join(F.broadcast(hashes), is_wanted, "left_anti")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted``, if that can be done without a shuffle.
+    """The rows that may have a key of ``wanted``.
 
-    Spark cannot broadcast the preserved side of an outer join. Filtering the other side by the
-    broadcast keys has the same effect: of a large table, only the matching rows are shuffled.
+    Spark cannot broadcast the preserved side of an outer join. Filtering the other side first has
+    much the same effect: of a large table, only the rows that matter are shuffled.
     """
-    keys = wanted.select(key).distinct()
-    return rows.join(keys, key, "left_semi") if fits_broadcast(keys) and not fits_broadcast(rows) else rows
+    return split_by_keys(rows, wanted, key)[0]
 
 
 def lookup_join(
@@ -110,22 +125,22 @@ def lookup_join(
     if not fits_broadcast(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
-        return _join(rows, lookup, key, how, null_safe)
+        return _join(rows, F.broadcast(lookup), key, how, null_safe)
     if key_counts is None:
         key_counts = heavy_keys(rows, key)
     return _salted_join(rows, lookup, key, how, null_safe, pieces_for(rows.sparkSession, key_counts), {})
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join in which a key may repeat on both sides, with its output spread evenly over tasks.
+def balanced_left_join(left: DataFrame, right: DataFrame, key: str, *, right_is_unique: bool = False) -> DataFrame:
+    """Left join to a stored table, with the output spread evenly over tasks however the keys repeat.
 
     For each key that yields too many rows, the side with more of them is cut into pieces and
-    the other side is copied to every piece.
+    the other side is copied to every piece. ``right_is_unique`` saves the sketch of that side.
     """
     if fits_broadcast(right):
-        return _join(left, right, key, "left", null_safe=False)
+        return _join(left, F.broadcast(right), key, "left", null_safe=False)
     right = prefilter(right.where(F.col(key).isNotNull()), left, key)
-    on_left, on_right = heavy_keys(left, key), heavy_keys(right, key)
+    on_left, on_right = heavy_keys(left, key), {} if right_is_unique else heavy_keys(right, key)
     output_rows = {value: on_left.get(value, 1) * on_right.get(value, 1) for value in on_left | on_right}
     cut_left, cut_right = {}, {}
     for value, pieces in pieces_for(left.sparkSession, output_rows).items():

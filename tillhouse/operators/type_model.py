@@ -1,14 +1,17 @@
 """Predicting the purchase type, so that sales without one can be attributed.
 
-The model is naive Bayes over binned quantity, unit price, tax rate and year of birth. It trains
-in one aggregation, its size does not depend on the data, and a missing value is simply no
-evidence.
+The model is naive Bayes over binned quantity, unit price, tax rate and year of birth. Training is
+one aggregation whose result does not grow with the data, and prediction is a column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+import json
+import math
+from collections import Counter
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,70 +21,107 @@ from tillhouse.functions.parsing import empty_to_null
 # Labelled purchases whose ID ends in one of these are held out to measure the model.
 TEST_ID_ENDINGS = ("0", "1", "2")
 # There are a handful of sales channels. Labels beyond this many commonest ones are stray text.
-MAX_CLASSES = 100
+MAX_LABELS = 100
 
-# The bins of each feature; values beyond them fall into the outermost one.
+_SMOOTHING = 0.1
+# The bins of each feature's scale. Values beyond them fall into the outermost one, and missing
+# values into one further bin of their own.
 _BINS = {
-    "quantity": range(0, 41),
-    "price": range(-8, 57),
-    "tax": range(0, 31),
-    "born": range(380, 411),
+    "quantity_bin": range(0, 41),
+    "price_bin": range(-8, 57),
+    "tax_bin": range(0, 31),
+    "birth_bin": range(380, 411),
 }
 
 
+@dataclass(frozen=True)
+class PurchaseTypeModel:
+    """Log-probabilities in the order of ``labels``: of each label, and per feature of each bin under it."""
+
+    labels: list[str]
+    priors: list[float]
+    likelihoods: dict[str, list[list[float]]]
+
+    @classmethod
+    def fit(cls, training: DataFrame) -> PurchaseTypeModel:
+        """Learn from purchases with a ``label`` column."""
+        sizes = dict(training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
+        cells = (
+            _with_bins(training.where(F.col("label").isin(list(sizes))))
+            .unpivot("label", list(_BINS), "feature", "bin")
+            .groupBy("feature", "bin", "label")
+            .count()
+        )
+        seen = Counter({(feature, number, label): count for feature, number, label, count in cells.collect()})
+
+        def table(feature: str, bins: int) -> list[list[float]]:
+            return [
+                [
+                    math.log((seen[feature, number, label] + _SMOOTHING) / (size + _SMOOTHING * bins))
+                    for label, size in sizes.items()
+                ]
+                for number in range(bins)
+            ]
+
+        priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
+        return cls(list(sizes), priors, {feature: table(feature, len(bins) + 1) for feature, bins in _BINS.items()})
+
+    def predict(self, purchases: DataFrame) -> DataFrame:
+        """Add ``predicted_type``, the likeliest label; it is null if the model has seen none."""
+        evidence = (_constant(table, "array<array<double>>")[F.col(name)] for name, table in self.likelihoods.items())
+        scores = reduce(
+            lambda total, part: F.zip_with(total, part, lambda a, b: a + b),
+            evidence,
+            _constant(self.priors, "array<double>"),
+        )
+        best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+        predicted = F.get(_constant(self.labels, "array<string>"), best).alias("predicted_type")
+        return _with_bins(purchases).withColumn("scores", scores).select(*purchases.columns, predicted)
+
+
+def predict_purchase_type(purchases: DataFrame) -> DataFrame:
+    """Add ``label``, ``row_role`` and ``predicted_type`` to every purchase.
+
+    The label is the purchase type in upper case and without outer spaces. The role is ``train``,
+    ``test`` or ``unlabelled``, and only training rows shape the model.
+    """
+    role = (
+        F.when(F.col("label").isNull(), "unlabelled")
+        .when(F.substring("uniqueid", -1, 1).isin(*TEST_ID_ENDINGS), "test")
+        .otherwise("train")
+    )
+    rows = purchases.withColumn("label", empty_to_null(F.trim(F.upper("purchasetype")))).withColumn("row_role", role)
+    return PurchaseTypeModel.fit(rows.where(F.col("row_role") == "train")).predict(rows)
+
+
+def _constant(value: list, dtype: str) -> Column:
+    """A nested literal in one call to the JVM, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(value)), dtype)
+
+
 def _first_finite(*candidates: Column) -> Column:
     return F.coalesce(*(F.when(is_finite(value), value.cast("double")) for value in candidates))
 
 
-def _tokens() -> Column:
-    """The names of the bins that a purchase falls into.
+def _with_bins(purchases: DataFrame) -> DataFrame:
+    """Add each feature's bin, numbered from 0.
 
     The totals follow from price, quantity and rate. As features they would count the same
     evidence again, so they only stand in for a value that is missing.
     """
-    net = _first_finite(F.col("totalprice"), F.col("totalamount") - F.col("taxamount"))
-    quantity = _first_finite(F.col("stuckzahl").cast("double"), F.round(F.try_divide(net, "price")))
+    net = F.col("totalprice")
+    quantity = _first_finite(F.col("stuckzahl").cast("double"), F.rint(F.try_divide(net, "price")))
     price = _first_finite(F.col("price"), F.try_divide(net, "stuckzahl"))
     rate = _first_finite(F.when(F.col("salestax").between(0, 1), F.col("salestax")), F.try_divide("taxamount", net))
     scales = {
-        "quantity": F.log2(F.abs(quantity)) * 4,
-        "price": F.log2(price) * 4,
-        "tax": rate * 100,
-        "born": F.year("birthday") / 5,
+        "quantity_bin": F.log2(F.abs(quantity)) * 4,
+        "price_bin": F.log2(price) * 4,
+        "tax_bin": rate * 100,
+        "birth_bin": F.year("birthday") / 5,
     }
 
-    def token(name: str) -> Column:
-        bins, scale = _BINS[name], scales[name]
-        number = F.rint(F.least(F.greatest(scale, F.lit(bins[0])), F.lit(bins[-1]))).cast("int")
-        return F.when(scale.isNotNull(), F.concat(F.lit(f"{name}="), number.cast("string"))).otherwise("unknown")
-
-    return F.array(*map(token, _BINS))
-
+    def number(scale: Column, bins: range) -> Column:
+        nearest = F.rint(F.least(F.greatest(scale, F.lit(bins[0])), F.lit(bins[-1]))).cast("int")
+        return F.when(scale.isNotNull(), nearest - bins[0]).otherwise(len(bins))
 
-def predict_purchase_type(purchases: DataFrame) -> DataFrame:
-    """Add ``label``, ``row_role`` and ``predicted_type`` to every purchase.
-
-    The label is the purchase type in upper case and without outer spaces. The role is ``train``,
-    ``test`` or ``unlabelled``, and only training rows shape the model. Without any, the
-    prediction is null.
-    """
-    role = (
-        F.when(F.col("label").isNull(), "unlabelled")
-        .when(F.substring("uniqueid", -1, 1).isin(*TEST_ID_ENDINGS), "test")
-        .otherwise("train")
-    )
-    rows = purchases.withColumn("label", empty_to_null(F.trim(F.upper("purchasetype")))).withColumn("row_role", role)
-    is_training = F.col("row_role") == "train"
-    commonest = rows.where(is_training).groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(MAX_CLASSES)]
-    if len(labels) < 2:
-        return rows.withColumn("predicted_type", F.lit(labels[0] if labels else None).cast("string"))
-
-    vocabulary = [f"{name}={number}" for name, bins in _BINS.items() for number in bins]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-    encoded = encoder.transform(rows.withColumn("tokens", _tokens()))
-    classes = F.lit(labels)
-    training = encoded.where(is_training).withColumn("class_no", F.array_position(classes, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class_no", smoothing=0.1, probabilityCol="", rawPredictionCol="").fit(training)
-    predicted = classes[F.col("prediction").cast("int")]
-    return model.transform(encoded).select(*rows.columns, predicted.alias("predicted_type"))
+    return purchases.withColumns(scales).withColumns({name: number(F.col(name), bins) for name, bins in _BINS.items()})

@@ -97,6 +97,18 @@ UNREACHABLE_PURCHASES_SQL = f"""
 """
 
 
+def ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of served purchases whose IDs differ only in case or trailing spaces."""
+    return lookups.ambiguous_ids(gold_purchases(spark, data_dir))
+
+
+AMBIGUOUS_IDS_SQL = f"""
+    SELECT rtrim({sql.upper("uniqueid")}, ' ') AS folded_id, count(*) AS purchase_count,
+           min(uniqueid) AS lowest_id, max(uniqueid) AS highest_id
+    FROM {sql.GOLD} GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def suggest_last_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each last name that was not found, the served name one typing error away."""
     return suggestions.suggest_last_names(gold_purchases(spark, data_dir), lookup_requests(spark, data_dir))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import losses, plausibility, quality
+from tillhouse.operators import losses, plausibility, quality, repair
 from tillhouse.plans import stages
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import finite_sales, raw_purchases, silver_purchases
@@ -132,6 +132,11 @@ PARSE_FAILURE_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def sales_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sales views of the export as delivered, and with its mis-written values read as meant."""
+    return repair.sales_after_repair(raw_purchases(spark, data_dir))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's repeated IDs and the fields in which their copies disagree."""
     return losses.duplicate_conflicts(raw_purchases(spark, data_dir))

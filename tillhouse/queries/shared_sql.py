@@ -16,7 +16,7 @@ SPACE = r"[ \t\n\x0b\f\r]"
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LINE_BREAKS = r"\n\r\x{85}\x{2028}\x{2029}"
 
-ZIP = "regexp_extract(addresszipcity, '^[0-9]+')"
+ZIP = "regexp_extract(nullif(addresszipcity, ''), '^[0-9]+')"
 CITY = rf"nullif(regexp_extract(addresszipcity, '^[0-9]+{SPACE}+([^{_LINE_BREAKS}]+)(?:\r\n|[{_LINE_BREAKS}])?$', 1), '')"
 
 

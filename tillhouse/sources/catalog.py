@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +12,7 @@ from tillhouse.schema import SALES_VIEWS
 from tillhouse.session import session_settings
 from tillhouse.sources.files import StoragePath
 from tillhouse.sources.serving import SERVING_TABLE, ServingStore
+from tillhouse.sources.workspace import new_folder
 
 
 class CatalogStore(ServingStore):
@@ -61,3 +64,8 @@ class CatalogStore(ServingStore):
         folder.make_folder()
         escaped = str(folder).replace("\\", "\\\\").replace("'", "\\'")
         return f"LOCATION '{escaped}'"
+
+
+def trial_store(spark: SparkSession) -> CatalogStore:
+    """A new database in the shared folder, so that a trial never touches a table that is being served."""
+    return CatalogStore(spark, f"tillhouse_{uuid.uuid4().hex}", new_folder(spark, "serving"))

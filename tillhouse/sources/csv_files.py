@@ -42,6 +42,15 @@ def source_file_in(folder: StoragePath) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
 
 
+def with_surplus_column(schema: T.StructType) -> T.StructType:
+    """``schema`` and one more column, which is never selected.
+
+    Asked for only some columns, the parser skips the rest of a line. Asked for all, it handles
+    each line with surplus fields as malformed, which gives the same values but is slower.
+    """
+    return T.StructType([*schema, T.StructField("_surplus", T.StringType())])
+
+
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
     """The columns of ``schema``, with ``source_file`` and the ``split`` of that file that each row is in."""
     folder = StoragePath(spark, path)
@@ -119,14 +128,16 @@ def scan_csv(
     """
     options = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"} if multiline else CSV_DIALECT
     if bind == "position":
-        return _read(spark, path, "csv", schema, options).drop("split")
+        return _read(spark, path, "csv", with_surplus_column(schema), options).select("source_file", *schema.names)
     if bind != "name":
         raise ValueError(f"bind must be 'position' or 'name', not {bind!r}")
 
     layouts = materialize(_field_positions(scan_lines(spark, path), schema), "csv-layouts")
     width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
     numbered = struct_of({f"field_{number}": T.StringType() for number in range(width)})
-    records = _read(spark, path, "csv", numbered, options).select("source_file", F.array(numbered.names).alias("fields"))
+    records = scan_csv(spark, path, numbered, multiline=multiline).select(
+        "source_file", F.array(numbered.names).alias("fields")
+    )
     return lookup_join(records, layouts, "source_file").select(
         "source_file", *(F.get("fields", F.col("positions")[i] - 1).alias(name) for i, name in enumerate(schema.names))
     )

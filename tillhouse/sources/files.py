@@ -24,6 +24,9 @@ class StoragePath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def holds(self, name: str) -> bool:
         """Whether the relative path ``name`` exists in this folder."""
         return self._fs.exists(self._path.suffix(f"/{name}"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.changes import keep_newest
-from tillhouse.operators.skew import fits_broadcast, planned_size
+from tillhouse.operators.skew import planned_size, prefilter, split_by_keys
 from tillhouse.sources.files import StoragePath
 
 _VERSION_COLUMNS = {"record_id": "bigint", "record_time": "timestamp", "deleted": "boolean"}
@@ -96,7 +96,7 @@ class VersionedLayer:
         start, rows = self._last_whole_copy(version)
         if start < version:
             rows = rows.unionByName(self.changes_between(start, version))
-        return rows.join(wanted.select("uniqueid"), "uniqueid", "left_semi")
+        return prefilter(rows, wanted, "uniqueid").join(wanted.select("uniqueid"), "uniqueid", "left_semi")
 
     def snapshot(self) -> None:
         """Fold all changes into a whole copy, which is read without a join."""
@@ -132,8 +132,5 @@ class VersionedLayer:
         if start == version:
             return rows
         changes = self.changes_between(start, version)
-        ids = changes.select("uniqueid")
-        if not fits_broadcast(ids):
-            return keep_newest(rows.unionByName(changes))
-        contested = rows.join(ids, "uniqueid", "left_semi").unionByName(changes)
-        return rows.join(ids, "uniqueid", "left_anti").unionByName(keep_newest(contested))
+        contested, untouched = split_by_keys(rows, changes, "uniqueid")
+        return keep_newest(contested.unionByName(changes)).unionByName(untouched)

@@ -9,11 +9,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -41,5 +48,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the result."""
     folder = new_folder(df.sparkSession, label)
+    _made_in_scope.get([]).append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block, and nothing else, at its end.
+
+    Results are lazy and may still read those tables, so use or write them inside the block too.
+    """
+    made: list[str] = []
+    scope = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(scope)
+        for folder in made:
+            StoragePath(spark, folder).remove()

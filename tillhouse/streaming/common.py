@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
@@ -31,11 +34,15 @@ def read_request_stream(spark: SparkSession, folder: str, **options: str) -> Dat
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for each key, however far apart its copies are.
 
-    Streaming deduplication has no map-side step. Deduplicating per input task first stands in
-    for one, so that the copies of a hot key do not all go to the same state partition.
+    Streaming deduplication has no map-side step, so all copies of a hot key would go to one state
+    partition. Keeping one row per key of each Arrow batch, before the shuffle, supplies that step.
     """
-    per_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([key, "_task"])
-    return per_task.drop("_task").dropDuplicates([key])
+
+    def one_per_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(one_per_key, stream.schema).dropDuplicates([key])
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.cleaning import is_complete, split_address, typed_complete_records
 from tillhouse.schema import DECLARED_FIELDS, RAW_SCHEMA, SILVER_COLUMNS
-from tillhouse.sources.csv_files import CSV_DIALECT, source_file_in
+from tillhouse.sources.csv_files import CSV_DIALECT, source_file_in, with_surplus_column
 from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.streaming.common import first_arrivals, start
 
@@ -25,7 +25,8 @@ def start_file_ingest(
     by position.
     """
     require_apart(spark, inbox, bronze_table)
-    records = spark.readStream.load(inbox, "csv", RAW_SCHEMA, header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    schema = with_surplus_column(RAW_SCHEMA)
+    records = spark.readStream.load(inbox, "csv", schema, header=True, recursiveFileLookup=True, **CSV_DIALECT)
     labelled = records.select(source_file_in(StoragePath(spark, inbox)), *DECLARED_FIELDS)
     return _append_to(bronze_table, labelled, checkpoint, interval)
 
