@@ -119,6 +119,14 @@ def test_line_breaks_inside_fields_survive_when_declared(spark, as_if_large, tmp
     assert rows(records, "addresszipcity", "purchasetype") == [(address, "Online")] * 900
 
 
+def test_files_with_line_breaks_in_fields_may_end_their_records_differently(spark, tmp_path):
+    line = csv_line("a", addresszipcity='"01067 Aue\nHof"')
+    write_file(tmp_path / "lf.csv", HEADER, line, line)
+    write_file(tmp_path / "crlf.csv", HEADER, line, line, end="\r\n")
+    records = scan_csv(spark, str(tmp_path), bind="name", multiline=True)
+    assert rows(records, "addresszipcity", "purchasetype") == [("01067 Aue\nHof", "Online")] * 4
+
+
 def test_audit_names_the_layout_of_each_file(spark, at_any_size, tmp_path):
     record = csv_line("a", lastname='"Lind, jun."')
     write_file(tmp_path / "declared", "", HEADER.upper(), *[record] * 900, "a,b", record + ",", " ")

@@ -25,8 +25,7 @@ def normal_email(text: Column) -> Column:
 
 def normal_telephone(text: Column) -> Column:
     """The digits of a telephone number; null for placeholders with too few of them."""
-    digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.when(F.length(digits) >= MIN_TELEPHONE_DIGITS, digits)
+    return F.regexp_substr(F.regexp_replace(text, "[^0-9]+", ""), F.lit(f".{{{MIN_TELEPHONE_DIGITS},}}"))
 
 
 def plain_letters(text: Column) -> Column:
@@ -35,6 +34,16 @@ def plain_letters(text: Column) -> Column:
     return F.translate(letters, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
 
 
+def normal_name(text: Column) -> Column:
+    """The plain letters of a name, without the parts that come and go between purchases.
+
+    Those are a nickname in quotes, the second half of a double name and a suffix after a comma.
+    """
+    core = F.regexp_replace(text, r'"[^"]*"|(?s)[,-].*', "")
+    # Most names are plain already, and recognising that is much cheaper than rewriting them.
+    return F.when(text.rlike(r"^[A-Za-z]++\z"), F.lower(text)).otherwise(plain_letters(core))
+
+
 def without_character(text: Column, position: Column) -> Column:
     """``text`` without the code point at ``position``, counted from 1; unchanged beyond its end."""
     return F.overlay(text, F.lit(""), position, 1)

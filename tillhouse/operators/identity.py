@@ -1,26 +1,32 @@
 """One buyer ID per person, despite typos, initials, unreadable birthdays and changed addresses.
 
-Records are reduced to distinct *profiles*, the normal forms of what they say about the buyer.
-Each matching rule gives a profile some keys, profiles with a common key are linked, and a person
-is a connected component. Profiles are never compared in pairs, so the work grows with their
+Matching has two phases:
+
+1. A record with a first name, a last name and a birthday has an *identity*. Identities that differ
+   by a typo, or in one field while sharing an e-mail address, are linked, and each connected
+   component is a person.
+2. A record that lacks part of its identity joins a person by the first *clue* that fits that
+   person and no other. A clue never connects two people, so an initial cannot merge twins.
+
+Records meet through equal keys and are never compared in pairs, so the work grows with their
 number, however common a name is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import empty_to_null, parse_date
 from tillhouse.functions.repair import recover_postcode, standard_date
-from tillhouse.functions.text import normal_email, normal_telephone, plain_letters, without_character
+from tillhouse.functions.text import normal_email, normal_name, normal_telephone, without_character
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import lookup_join, prefilter
 from tillhouse.sources.workspace import materialize
 
 # What senders write when they do not know the birthday.
@@ -28,116 +34,123 @@ PLACEHOLDER_BIRTHDAY = "1900-01-01"
 # Shorter names that differ in one letter are more often two names than a typo.
 MIN_LENGTH_FOR_TYPOS = 4
 
-_FULL_IDENTITY = ("first", "last", "born")
-_PROFILE = (*_FULL_IDENTITY, "initial", "postcode", "phone", "mail")
+IDENTITY = ("first", "last", "born")
+# Strongest first. Families share a last name, an address and a telephone, so no clue rests on those alone.
+CLUES = (
+    ("mail",),
+    ("phone", "first"),
+    ("phone", "born"),
+    ("born", "initial", "last"),
+    ("postcode", "born", "first"),
+    ("postcode", "born", "last"),
+    ("postcode", "first", "last"),
+)
 
 
-@dataclass(frozen=True)
-class MatchRule:
-    """Profiles that have all the ``same`` fields, and agree in them, are one person.
+def match_misspelt_buyers(raw: DataFrame) -> DataFrame:
+    """Add ``buyer_id`` to every record of an export that includes telephone and e-mail.
 
-    A rule with an ``unless_differing`` field is too weak to stand alone. It links a group of
-    profiles only if those that have the field agree in it, so that a record without a birthday
-    cannot join a parent and a child of the same name.
+    The ID is a hash of what is known about the person, so it does not depend on the order of the
+    input. A record that offers no clue is a buyer of its own.
     """
+    records = _with_node(materialize(_with_normal_forms(raw), "buyer-records"))
+    identified, partial = records.where(_has(IDENTITY)), records.where(~_has(IDENTITY))
+    people = materialize(_people(identified), "people")
+    assigned = people.unionByName(_follow_clues(partial, identified, people))
+    return _with_buyer_id(records.select(*raw.columns, "node"), assigned).drop("node")
 
-    same: tuple[str, ...]
-    unless_differing: str | None = None
-
-
-# Families share a last name, an address and a telephone, so no rule rests on those alone.
-MATCH_RULES = (
-    MatchRule(("mail", "first", "last")),
-    MatchRule(("phone", "first", "last")),
-    MatchRule(("mail", "born", "last")),
-    MatchRule(("mail", "phone", "initial", "last")),
-    MatchRule(("mail",), unless_differing="born"),
-    MatchRule(("phone", "born"), unless_differing="initial"),
-    MatchRule(("postcode", "first", "last"), unless_differing="born"),
-    MatchRule(("postcode", "born", "last"), unless_differing="first"),
-    MatchRule(("born", "initial", "last"), unless_differing="first"),
-)
 
+def _has(fields: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in fields))
 
-def match_misspelt_buyers(raw: DataFrame) -> DataFrame:
-    """Add ``buyer_id`` to every record of an export that includes telephone and e-mail.
 
-    The ID is the lowest profile hash of the person, so it does not depend on the order of the
-    input. A record that says too little for any rule is a buyer of its own.
-    """
-    records = _with_node(materialize(_with_profile(raw), "profiled-records"))
-    keys = materialize(_evidence_keys(records).unionByName(_typo_keys(records), allowMissingColumns=True), "match-keys")
-    links_profiles = (F.min("node") != F.max("node")) & F.min("witness").eqNullSafe(F.max("witness"))
-    hubs = keys.groupBy("key").agg(F.min("node").alias("peer"), links_profiles.alias("links")).where("links")
-    members = materialize(connected_components(lookup_join(keys, hubs, "key").select("node", "peer")), "members")
-    people = members.groupBy("component").agg(F.min("node").alias("buyer_id"))
-    buyer_ids = lookup_join(members, people, "component").drop("component")
-    return lookup_join(records.select(*raw.columns, "node"), buyer_ids, "node", "left").select(
-        *raw.columns, F.coalesce("buyer_id", "node").alias("buyer_id")
-    )
+def _key(fields: Sequence[str]) -> Column:
+    """A hash that is equal for records which agree in ``fields``; null if one of them is missing."""
+    return F.when(_has(fields), F.xxhash64(F.lit(" ".join(fields)), *fields))
 
 
-def _with_profile(raw: DataFrame) -> DataFrame:
-    # Nicknames in quotes, the second half of a double name and suffixes after a comma come and go.
-    normal_forms = {
-        "first": plain_letters(F.regexp_replace("firstname", '"[^"]*"', "")),
-        "last": plain_letters(F.substring_index(F.substring_index("lastname", ",", 1), "-", 1)),
-        "born": parse_date(standard_date(F.col("birthday"))),
-        "postcode": recover_postcode(F.col("addresszipcity")),
-        "phone": normal_telephone(F.col("telephone")),
-        "mail": normal_email(F.col("email")),
-    }
-    return raw.withColumns(normal_forms).withColumns(
+def _with_normal_forms(raw: DataFrame) -> DataFrame:
+    birthday, born = F.col("birthday"), F.col("born")
+    read = raw.withColumns(
+        {
+            "first": normal_name(F.col("firstname")),
+            "last": normal_name(F.col("lastname")),
+            "born": F.coalesce(parse_date(birthday), parse_date(standard_date(birthday))),
+            "postcode": recover_postcode(F.col("addresszipcity")),
+            "phone": normal_telephone(F.col("telephone")),
+            "mail": normal_email(F.col("email")),
+        }
+    )
+    # The century is left out, because two-digit years get expanded to the wrong one.
+    within_century = F.year(born) % 100 * 10_000 + F.month(born) * 100 + F.day(born)
+    return read.withColumns(
         {
             "initial": empty_to_null(F.substring("first", 1, 1)),
             "first": F.when(F.length("first") > 1, F.col("first")),
             "last": empty_to_null(F.col("last")),
-            "born": F.nullif(F.col("born"), F.lit(PLACEHOLDER_BIRTHDAY).cast("date")),
+            "born": F.when(born != F.lit(PLACEHOLDER_BIRTHDAY).cast("date"), within_century),
         }
     )
 
 
-def _has(fields: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in fields))
-
-
 def _with_node(records: DataFrame) -> DataFrame:
-    """Records with the same full name and birthday start as one node, which leaves few to be linked."""
-    everything = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _PROFILE]
-    recognisable = reduce(or_, (_has(rule.same) for rule in MATCH_RULES))
-    node = (
-        F.when(_has(_FULL_IDENTITY), F.xxhash64(*_FULL_IDENTITY))
-        .when(recognisable, F.xxhash64(*everything))
-        .otherwise(F.xxhash64(*everything, "uniqueid"))
-    )
-    return records.withColumn("node", node)
+    """Add ``node``, which is equal for records that need no matching to be the same buyer."""
+    strongest_clue = F.coalesce(*map(_key, CLUES), F.xxhash64("uniqueid"))
+    return records.withColumn("node", F.coalesce(_key(IDENTITY), F.xxhash64(strongest_clue, "initial", *IDENTITY)))
 
 
-def _evidence_keys(records: DataFrame) -> DataFrame:
-    """A row ``(node, key, witness)`` for each profile and rule that applies to it."""
+def _with_buyer_id(nodes: DataFrame, assigned: DataFrame) -> DataFrame:
+    return lookup_join(nodes, assigned, "node", "left").withColumn("buyer_id", F.coalesce("buyer_id", "node"))
 
-    def entry(number: int, rule: MatchRule) -> Column:
-        key, witness = F.when(_has(rule.same), F.xxhash64(F.lit(number), *rule.same)), F.lit(None).cast("bigint")
-        if rule.unless_differing is not None:
-            witness = F.when(_has([rule.unless_differing]), F.xxhash64(rule.unless_differing))
-        return F.struct(key.alias("key"), witness.alias("witness"))
 
-    entries = F.array(*(entry(number, rule) for number, rule in enumerate(MATCH_RULES)))
-    profiles = records.select("node", *_PROFILE).distinct()
-    return profiles.select("node", F.inline(entries)).where(F.col("key").isNotNull())
+def _people(identified: DataFrame) -> DataFrame:
+    """``(node, buyer_id)`` for the identities that are linked to another one."""
+    keys = materialize(_link_keys(identified), "link-keys")
+    # Linking the holders of a key to one of them connects them all with one link each.
+    hubs = keys.groupBy("key").agg(F.min("node").alias("peer"))
+    members = connected_components(lookup_join(keys, hubs, "key").select("node", "peer"))
+    return members.toDF("node", "buyer_id")
 
 
-def _typo_keys(records: DataFrame) -> DataFrame:
-    """Rows ``(node, key)`` that are equal for full identities which differ by a typo in one name.
+def _link_keys(identified: DataFrame) -> DataFrame:
+    """Rows ``(node, key)``, with a common key for identities that are one person.
 
-    Two such names agree once each has lost at most one letter.
+    Such identities agree in two of their three fields, which make a *block*. Few blocks hold more
+    than one identity, and only those are looked at.
     """
 
-    def variants(name: str, other: str) -> Column:
-        rest, beyond_end = F.xxhash64(F.lit(name), "born", other), F.length(name) + 1
-        positions = F.sequence(F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end), beyond_end)
-        return F.transform(positions, lambda at: F.xxhash64(rest, without_character(F.col(name), at)))
-
-    identities = records.where(_has(_FULL_IDENTITY)).select("node", *_FULL_IDENTITY).distinct()
-    keys = F.concat(variants("first", "last"), variants("last", "first"))
-    return identities.select("node", F.explode(keys).alias("key"))
+    def block_of(agreeing: tuple[str, ...]) -> Column:
+        (other,) = set(IDENTITY) - set(agreeing)
+        name = F.lit(None).cast("string") if other == "born" else F.col(other)
+        return F.struct(_key(agreeing).alias("block"), name.alias("name"))
+
+    blocks = identified.select("node", "mail", F.inline(F.array(*map(block_of, combinations(IDENTITY, 2)))))
+    mixed = blocks.groupBy("block").agg((F.min("node") != F.max("node")).alias("mixed")).where("mixed").drop("mixed")
+    candidates = lookup_join(blocks, mixed, "block", "left_semi").distinct()
+
+    # Two names that differ by a typo agree once each has lost at most one letter.
+    name, beyond_end = F.col("name"), F.length("name") + 1
+    positions = F.sequence(F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end), beyond_end)
+    by_name = F.transform(positions, lambda at: F.xxhash64("block", without_character(name, at)))
+    by_mail = F.array(_key(("block", "mail")))
+    keys = F.array_compact(F.coalesce(F.concat(by_mail, by_name), by_mail))
+    return candidates.select("node", F.explode(keys).alias("key"))
+
+
+def _follow_clues(partial: DataFrame, identified: DataFrame, people: DataFrame) -> DataFrame:
+    """``(node, buyer_id)`` for the partial records that have a clue which fits exactly one person."""
+
+    def clues_of(records: DataFrame) -> DataFrame:
+        clues = records.select("node", F.posexplode(F.array(*map(_key, CLUES))).alias("strength", "clue"))
+        return clues.where(F.col("clue").isNotNull())
+
+    offered = clues_of(partial)
+    owners = (
+        _with_buyer_id(prefilter(clues_of(identified), offered, "clue"), people)
+        .groupBy("clue")
+        .agg(F.min("buyer_id").alias("buyer_id"), F.max("buyer_id").alias("rival"))
+        .where(F.col("buyer_id") == F.col("rival"))
+        .drop("rival")
+    )
+    best = F.min(F.struct("strength", "buyer_id"))["buyer_id"]
+    return lookup_join(offered, owners, "clue").groupBy("node").agg(best.alias("buyer_id"))

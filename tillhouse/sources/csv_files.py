@@ -13,7 +13,7 @@ file of every row in ``source_file``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType, option
 
     def pieces(names: list[str], header: bool) -> DataFrame:
         stored = T.StructType([*schema, *_PIECE_COLUMNS])
-        rows = spark.read.load([f"{path}/{name}" for name in names], fmt, stored, header=header, basePath=path, **options)
+        folders = [f"{path}/{name}" for name in names]
+        rows = spark.read.load(folders, fmt, stored, header=header, basePath=path, **options)
         return rows.select("source_file", F.array("offset", block).alias("split"), *schema.names)
 
     first = pieces([_FIRST_PIECES], header=True)
@@ -126,29 +127,45 @@ def scan_csv(
     whatever the header says. Bound by ``name``, each column takes the field that its own file's
     header calls so, ignoring case and outer spaces.
     """
-    options = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"} if multiline else CSV_DIALECT
-    if bind == "position":
-        return _read(spark, path, "csv", with_surplus_column(schema), options).select("source_file", *schema.names)
-    if bind != "name":
+    if bind not in get_args(Binding):
         raise ValueError(f"bind must be 'position' or 'name', not {bind!r}")
+    options = {**CSV_DIALECT, **(_multiline_options(spark, path) if multiline else {})}
+
+    def records(fields: T.StructType) -> DataFrame:
+        return _read(spark, path, "csv", with_surplus_column(fields), options).select("source_file", *fields.names)
+
+    if bind == "position":
+        return records(schema)
 
-    layouts = materialize(_field_positions(scan_lines(spark, path), schema), "csv-layouts")
+    layouts = materialize(_field_positions(_headers(scan_lines(spark, path)), schema), "csv-layouts")
     width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
     numbered = struct_of({f"field_{number}": T.StringType() for number in range(width)})
-    records = scan_csv(spark, path, numbered, multiline=multiline).select(
-        "source_file", F.array(numbered.names).alias("fields")
-    )
-    return lookup_join(records, layouts, "source_file").select(
+    unnamed = records(numbered).select("source_file", F.array(numbered.names).alias("fields"))
+    return lookup_join(unnamed, layouts, "source_file").select(
         "source_file", *(F.get("fields", F.col("positions")[i] - 1).alias(name) for i, name in enumerate(schema.names))
     )
 
 
-def _field_positions(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def _headers(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each file. Like the CSV reader, this looks for it in the file's first split only."""
+    in_first_split = (F.col("split")[0] == 0) & (F.col("split")[1] == 0)
+    candidates = lines.where(in_first_split & ~is_blank(F.col("line_text")))
+    return candidates.groupBy("source_file").agg(first_line()["line_text"].alias("header"))
+
+
+def _multiline_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reader options under which line breaks inside quotes stay as they were delivered.
+
+    For that the parser must be told how records end, which the headers show. Where LF and CRLF
+    files are mixed, it decides file by file, and then reads a quoted CRLF of a CRLF file as LF.
+    """
+    line_end = F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n")
+    line_ends = _headers(scan_lines(spark, path, lineSep="\n")).agg(F.collect_set(line_end)).first()[0]
+    return {"multiLine": "true", **({"lineSep": line_ends[0]} if len(line_ends) == 1 else {})}
+
+
+def _field_positions(headers: DataFrame, schema: T.StructType) -> DataFrame:
     """Per file, where its header has each column of ``schema``, counted from 1; 0 if nowhere."""
-    headers = (
-        lines.where(~is_blank(F.col("line_text")))
-        .groupBy("source_file")
-        .agg(header_names(first_line()["line_text"]).alias("names"))
-    )
     positions = F.array(*(F.array_position("names", name.lower()).cast("int") for name in schema.names))
-    return headers.select("source_file", positions.alias("positions"))
+    named = headers.withColumn("names", header_names(F.col("header")))
+    return named.select("source_file", positions.alias("positions"))
