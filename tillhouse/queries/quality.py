@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import losses, plausibility, quality, repair
+from tillhouse.operators import losses, plausibility, preflight, quality, repair
 from tillhouse.plans import stages
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import finite_sales, raw_purchases, silver_purchases
-from tillhouse.schema import DECLARED_FIELDS, SILVER_COLUMNS, VALUE_FIELDS
+from tillhouse.schema import AMOUNT_FIELDS, DECLARED_FIELDS, SILVER_COLUMNS, VALUE_FIELDS
 from tillhouse.sources.layers import scan_layer, write_layer
 from tillhouse.sources.workspace import new_folder
 
@@ -132,6 +132,37 @@ PARSE_FAILURE_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def null_share_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's share of nulls in the export beside that in the stored silver layer."""
+    return preflight.null_share_drift(silver_purchases(spark, data_dir), raw_purchases(spark, data_dir))
+
+
+_NULL_SHARES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, *, coalesce(export_share - stored_share > 0.05, false) AS drifted
+    FROM (
+        SELECT (SELECT avg(({name} IS NULL)::INTEGER) FROM silver_purchases) AS stored_share,
+               (SELECT avg(({name} IS NULL)::INTEGER) FROM typed) AS export_share
+    )
+    """
+    for name in SILVER_COLUMNS
+)
+NULL_SHARE_DRIFT_SQL = f"WITH typed AS (SELECT {sql.TYPED} FROM raw_purchases WHERE {sql.COMPLETE}) {_NULL_SHARES}"
+
+
+def unloadable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The NaN and infinite amounts of the export that would reach gold and fail a database load."""
+    return preflight.unloadable_amounts(raw_purchases(spark, data_dir))
+
+
+UNLOADABLE_AMOUNTS_SQL = f"""
+    SELECT uniqueid, column_name, amount
+    FROM (FROM {sql.CLEANED_EXPORT} WHERE totalamount > 0)
+    UNPIVOT (amount FOR column_name IN ({", ".join(AMOUNT_FIELDS)}))
+    WHERE NOT isfinite(amount)
+"""
+
+
 def sales_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sales views of the export as delivered, and with its mis-written values read as meant."""
     return repair.sales_after_repair(raw_purchases(spark, data_dir))
