@@ -21,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.files.maxPartitionBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     ROWS_PER_TASK_SETTING: "4",
+    FILTER_KEYS_SETTING: "1000000",
 }
 UNUSUAL_SESSION = {
     "spark.sql.ansi.enabled": "false",

@@ -47,7 +47,10 @@ ADDRESSES = [
     *["10115  ", "10115Aue", "Aue", " 10115 Aue", '10115 "Aue", c\\o Bo\\', "10115 Aue\n", "10115 Aue\r\n"],
     *["10115 Aue\nHof", "10115\rAue", "10115 Aue ", "١٢٣ Aue", "10115 " + "Aue " * 1500, ""],
 ]
-BIRTHDAYS = ["1990-02-03", "1990-02-03", "2000-02-29", "1900-02-29", "1990-2-3", " 1990-02-03", "03.02.1990", "0000-00-00", ""]
+BIRTHDAYS = [
+    *["1990-02-03", "1990-02-03", "2000-02-29"],
+    *["1900-02-29", "1990-2-3", " 1990-02-03", "03.02.1990", "0000-00-00", ""],
+]
 AMOUNTS = [
     *["12.50", "12.5", "125e-1", " 12.50\t", "100", "20", ".19", "7.", "+3", "0.005", "0.004", "473274.17", "0", "-0"],
     *["-5.25", "1e30", "1e39", "1e-50", "NaN", "nan", "-NaN", "inf", "-Infinity", "12,50", "19%", "n/a", "-", "١", ""],
@@ -216,7 +219,7 @@ def write_odd_tables(folder: Path, rows: int, mostly_complete: bool = False) ->
         "purchase_feed": to_arrow_schema(FEED_SCHEMA),
         "lookup_requests": to_arrow_schema(REQUEST_SCHEMA),
         "upload_lines": _UPLOAD_SCHEMA,
-        "receipts": pa.schema({"receipt_id": pa.int64(), **{name: kind for name, (kind, _) in _RECEIPT_VALUES.items()}}),
+        "receipts": pa.schema({"receipt_id": pa.int64()} | {name: kind for name, (kind, _) in _RECEIPT_VALUES.items()}),
     }
     for name, schema in schemas.items():
         table = pa.Table.from_pylist(getattr(maker, name)(), schema)

@@ -50,13 +50,14 @@ def test_one_persons_records_get_one_id_and_relatives_another(spark, at_any_size
     home = {"lastname": "Lindner", "telephone": "+999 100 200"}
     mother = {**home, "firstname": "Marta", "birthday": "1960-05-06", "email": "marta@shop.example"}
     nothing_else = {"telephone": None, "email": None, "addresszipcity": "99999 Elsewhere"}
+    respelt = {"firstname": ' MÁRTA "Mimi"', "lastname": "Lindner-Roth", "birthday": "06.05.1960"}
     people = {
         "mother": [
             mother,
             {**mother, **nothing_else, "lastname": "Lidnner"},
             {**mother, **nothing_else, "firstname": "Martha"},
             {**mother, **nothing_else, "firstname": "M."},
-            {**mother, **nothing_else, "firstname": ' MÁRTA "Mimi"', "lastname": "Lindner-Roth", "birthday": "06.05.1960"},
+            {**mother, **nothing_else, **respelt},
             {**mother, "birthday": "unbekannt", "email": None, "addresszipcity": None},
             {**mother, "birthday": "1900-01-01", "email": None, "telephone": "0", "addresszipcity": "D-1067 Aue"},
             {**mother, "firstname": None, "lastname": None},
@@ -156,3 +157,13 @@ def test_without_training_rows_nothing_is_predicted(spark):
         ("test", "STORE", None),
         ("unlabelled", None, None),
     ]
+
+
+def test_labels_that_only_the_exact_quantity_tells_apart_are_all_learnt(spark, at_any_size):
+    quantities = [None, *range(1000, 1000 + type_model.SCORED_LABELS + 20)]
+    purchases = silver(
+        spark,
+        *({"uniqueid": f"{n}-{end}", "stuckzahl": n, "purchasetype": f"T{n}"} for n in quantities for end in "09"),
+    )
+    predicted = rows(type_model.predict_purchase_type(purchases), "label", "predicted_type")
+    assert predicted == [(label, label) for label, _ in predicted] and len(predicted) == 2 * len(quantities)

@@ -29,7 +29,8 @@ def random_lines(seed: int, count: int) -> list[str]:
     chance = random.Random(seed)
 
     def line() -> str:
-        fields = ["".join(chance.choices('ab ,"\\\t#ü😀', k=chance.randrange(5))) for _ in range(chance.randrange(2, 16))]
+        width = chance.randrange(2, 16)
+        fields = ["".join(chance.choices('ab ,"\\\t#ü😀', k=chance.randrange(5))) for _ in range(width)]
         text = io.StringIO()
         csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
         return text.getvalue()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tillhouse.plans.deliveries import gate_deliveries, upsert_silver
 from tillhouse.plans.stages import build_gold
 from tillhouse.plans.totals import read_sales_totals, update_sales_totals
 from tillhouse.schema import SILVER_SCHEMA
+from tillhouse.sources import versions
 from tillhouse.sources.layers import scan_layer, write_layer
 from tillhouse.sources.versions import VersionedLayer
 
@@ -68,6 +70,14 @@ def test_a_small_delivery_does_not_rewrite_a_large_layer(spark, tmp_path):
     assert rows(scan_layer(spark, str(tmp_path)).where("uniqueid = 'p7'"), "totalamount") == [(12.5,)]
 
 
+def test_many_small_deliveries_are_folded_in_the_end(spark, layer, monkeypatch):
+    monkeypatch.setattr(versions, "SNAPSHOT_AT_SHARE", math.inf)
+    monkeypatch.setattr(versions, "SNAPSHOT_AT_MERGES", 2)
+    for delivery in DELIVERIES:
+        upsert_silver(feed(spark, *delivery), layer.path)
+    assert [path.name for path in Path(layer.path, "_snapshots").iterdir()] == ["2"]
+
+
 def test_an_interrupted_merge_is_invisible_and_then_overwritten(spark, layer):
     layer.merge(newest_purchases(feed(spark, record(1, "half-written", 1))))
     Path(layer.path, "_changes/1/_SUCCESS").unlink()

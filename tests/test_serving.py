@@ -5,19 +5,22 @@ from __future__ import annotations
 import json
 import math
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import rows, silver, values
+from tests.builders import SOME_UUID, rows, silver, values
 from tests.comparison import assert_same_rows
+from tillhouse.operators.lookups import lookup_by_id
 from tillhouse.operators.serving_types import conform_types
 from tillhouse.plans.stages import load_serving_table
 from tillhouse.schema import SILVER_COLUMNS
 from tillhouse.session import session_settings
-from tillhouse.sources.catalog import trial_store
+from tillhouse.sources.catalog import CatalogStore, trial_store
 from tillhouse.sources.database import DatabaseStore, configured_connection, embedded_connection
 from tillhouse.sources.json_records import to_json_records
 
@@ -92,6 +95,25 @@ def test_a_partitioned_table_loses_its_old_partitions(spark):
     assert values(store.read(), "city") == ["New"]
 
 
+def test_a_bucketed_table_answers_an_id_lookup_from_one_file(spark):
+    plain = trial_store(spark)
+    store = CatalogStore(spark, plain.database, plain.location, buckets=4)
+    load_serving_table(silver(spark, {"uniqueid": SOME_UUID}, *[{}] * 50).repartition(3), store)
+    files = dict(rows(store.read().select("uniqueid", "_metadata.file_path")))
+    assert len(files) == 51 and len(set(files.values())) == 4
+    for other in set(files.values()) - {files[SOME_UUID]}:
+        Path(urlparse(other).path).write_text("spoilt for the test, so that opening this file fails")
+    assert values(lookup_by_id(store.read(), SOME_UUID), "uniqueid") == [SOME_UUID]
+
+
+@pytest.mark.parametrize(("connections", "sizes"), [(1, [67]), (4, [16, 16, 16, 19]), (20, [*[4] * 15, 7])])
+def test_a_database_is_read_in_even_shares(spark, connections, sizes):
+    ids = [*(f"{number:x}" for number in range(64)), "", "n/z", None]
+    store = DatabaseStore(spark, embedded_connection(spark), max_connections=connections)
+    load_serving_table(silver(spark, *({"uniqueid": key} for key in ids)), store)
+    assert values(store.read().groupBy(F.spark_partition_id()).count(), "count") == sizes
+
+
 def test_a_database_needs_connection_settings(spark):
     with pytest.raises(ValueError, match="url"):
         DatabaseStore(spark, configured_connection(spark))

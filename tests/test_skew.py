@@ -61,3 +61,11 @@ def test_keys_are_broadcast_as_a_filter_only_while_they_are_few(spark):
     assert [values(part, "key") for part in skew.split_by_keys(stored, wanted, "key")] == [["a", "a"], ["b"]]
     with session_settings(spark, {skew.FILTER_KEYS_SETTING: "1"}):
         assert [values(part, "key") for part in skew.split_by_keys(stored, wanted, "key")] == [["a", "a", "b"], []]
+
+
+def test_the_key_filter_follows_the_sessions_broadcast_limit(spark):
+    spark.conf.unset(skew.FILTER_KEYS_SETTING)
+    stored, wanted = spark.range(1000).toDF("key"), spark.range(100).toDF("key")
+    for limit, kept in (("800", 100), ("799", 1000), ("-1", 1000)):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert skew.prefilter(stored, wanted, "key").count() == kept

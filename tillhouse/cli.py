@@ -49,7 +49,7 @@ _FEED_STREAMS = {
 def _store(spark: SparkSession, args: Namespace) -> ServingStore:
     if args.jdbc:
         return DatabaseStore(spark, configured_connection(spark))
-    return CatalogStore(spark, args.database, args.location)
+    return CatalogStore(spark, args.database, args.location, buckets=getattr(args, "buckets", None))
 
 
 def _published_store(spark: SparkSession, args: Namespace) -> ServingStore:
@@ -184,6 +184,7 @@ _ARGUMENTS = {
     "--param": {**_ASSIGNMENTS, "help": "text to bind to :NAME"},
     "--database": {"default": "tillhouse", "help": "catalog database of the serving table"},
     "--location": {"help": "folder for the catalog table's files, instead of the warehouse"},
+    "--buckets": {"type": int, "help": "bucket a new catalog table by purchase ID, for fast lookups"},
     "--jdbc": {"action": "store_true", "help": "serve from the database that spark.tillhouse.jdbc.* names"},
     "--out": {"help": "replace this folder by the whole result, instead of showing its first rows"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of --out"},
@@ -194,11 +195,11 @@ _STORE = ("--database", "--location", "--jdbc")
 _RESULT = ("--out", "--format")
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    refresh: ("source", "root", "--min-percent", "--rebuild", *_CSV, *_STORE),
+    refresh: ("source", "root", "--min-percent", "--rebuild", *_CSV, *_STORE, "--buckets"),
     land: ("source", "bronze", "--multiline"),
     silver: ("bronze", "silver", "--min-percent", *_CSV),
     gold: ("silver", "gold"),
-    publish: ("gold", *_STORE),
+    publish: ("gold", *_STORE, "--buckets"),
     audit: ("source", *_RESULT),
     quarantine: ("bronze", "dest", *_CSV),
     lookup: ("--id", "--last-name", *_STORE, *_RESULT),

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import contains_any
+
 POSTCODE_DIGITS = 5
 
 _DAY_FIRST_DATE = r"^\s*+([0-9]{2})\.([0-9]{2})\.([0-9]{4})\s*+\z"
@@ -29,12 +31,14 @@ def standard_date(text: Column) -> Column:
 
 def standard_amount(text: Column) -> Column:
     """``12,50`` and ``12.50 €`` become ``12.50``."""
-    return F.regexp_replace(F.regexp_replace(text, _IN_EUROS, "$1"), _DECIMAL_COMMA, "$1.$2")
+    rewritten = F.regexp_replace(F.regexp_replace(text, _IN_EUROS, "$1"), _DECIMAL_COMMA, "$1.$2")
+    return F.when(contains_any(text, ",", "€", "EUR"), rewritten).otherwise(text)
 
 
 def standard_rate(text: Column) -> Column:
     """``19%`` and ``0,19`` become numbers that read as 0.19."""
-    return F.regexp_replace(F.regexp_replace(text, _PERCENTAGE, "$1.$2e-2"), _DECIMAL_COMMA, "$1.$2")
+    rewritten = F.regexp_replace(F.regexp_replace(text, _PERCENTAGE, "$1.$2e-2"), _DECIMAL_COMMA, "$1.$2")
+    return F.when(contains_any(text, "%", ","), rewritten).otherwise(text)
 
 
 def standard_quantity(text: Column) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,11 @@ _BASE_LETTERS = {
 }
 
 
+def contains_any(text: Column, *parts: str) -> Column:
+    """Whether one of ``parts`` occurs in ``text``: a cheap test that spares most rows a costly rewrite."""
+    return reduce(or_, map(text.contains, parts))
+
+
 def normal_email(text: Column) -> Column:
     """An e-mail address in lower case and without outer spaces; null if it has no ``@``."""
     return F.when(text.contains("@"), F.lower(F.trim(text)))

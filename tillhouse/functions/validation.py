@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import contains_any
+
 # A name that may be looked up: ASCII letters, hyphens and Unicode white space (the separators
 # U+001C to U+001F included), 50 at most, and possibly one closing line feed.
 MAX_NAME_LENGTH = 50
@@ -16,7 +18,8 @@ _OUTER_BRACES = "{}"
 
 def _without_uuid_notation(text: Column) -> Column:
     unprefixed = F.replace(F.replace(text, F.lit("urn:")), F.lit("uuid:"))
-    return F.replace(F.btrim(unprefixed, F.lit(_OUTER_BRACES)), F.lit("-"))
+    bare = F.when(contains_any(text, ":", *_OUTER_BRACES), F.btrim(unprefixed, F.lit(_OUTER_BRACES))).otherwise(text)
+    return F.replace(bare, F.lit("-"))
 
 
 def is_uuid(text: Column) -> Column:

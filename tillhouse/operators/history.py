@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import feed_records
 from tillhouse.operators.cleaning import split_address
-from tillhouse.operators.skew import heavy_keys, is_among, pieces_for
+from tillhouse.operators.skew import hot_keys, is_among
 from tillhouse.schema import VALUE_FIELDS
 from tillhouse.sources.workspace import materialize
 
@@ -26,7 +26,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     records = feed_records(feed).select(
         "uniqueid", "record_id", F.col("record_time").alias("valid_from"), F.struct(*VALUE_FIELDS).alias("content")
     )
-    hot = pieces_for(feed.sparkSession, heavy_keys(records, "uniqueid"))
+    hot = hot_keys(records, "uniqueid")
     is_hot = is_among(F.col("uniqueid"), hot)
     versions = _versions_within(records.where(~is_hot), ["uniqueid"])
     if hot:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_day
 from tillhouse.functions.validation import canonical_uuid, is_uuid, is_valid_name
 from tillhouse.operators.skew import balanced_left_join, prefilter
+from tillhouse.sources.workspace import materialize
 
 BY_ID = "by_id"
 BY_NAME = "by_name"
@@ -104,7 +105,8 @@ def resolve_requests(purchases: DataFrame, requests: DataFrame) -> DataFrame:
     (400) gives one row with null purchase columns. Answers are never cut off: the matches of a
     very common name, and the requests for a very popular key, are spread over many tasks.
     """
-    routed = route_requests(requests).select("request_id", "route", "search_key")
+    # The joins look at the requests several times, and validating them once is enough.
+    routed = materialize(route_requests(requests).select("request_id", "route", "search_key"), "routed-requests")
     refused = ~F.col("route").isin(BY_ID, BY_NAME)
     answers = routed.where(refused)
     for route, stored_key in _stored_keys().items():
@@ -150,9 +152,8 @@ def lookup_by_canonical_id(purchases: DataFrame, requests: DataFrame) -> DataFra
 
     Requests whose ID is no UUID are left out; one without a match has a null ``uniqueid``.
     """
-    asked = requests.where(is_uuid(F.col("unique_id"))).select(
-        "request_id", "unique_id", canonical_uuid(F.col("unique_id")).alias("canonical_id")
-    )
+    spelt = requests.select("request_id", "unique_id", canonical_uuid(F.col("unique_id")).alias("canonical_id"))
+    asked = materialize(spelt.where(F.col("unique_id") != ""), "canonical-requests").dropna(subset="canonical_id")
     stored = purchases.select("uniqueid", canonical_uuid(F.col("uniqueid")).alias("canonical_id"))
     exact_match = F.col("unique_id").eqNullSafe(F.col("uniqueid"))
     return balanced_left_join(asked, stored, "canonical_id").select(
@@ -178,6 +179,8 @@ def ambiguous_ids(purchases: DataFrame) -> DataFrame:
     row is a group of such IDs, with its lowest and highest spelling.
     """
     groups = purchases.groupBy(F.rtrim(F.upper("uniqueid")).alias("folded_id")).agg(
-        F.count("*").alias("purchase_count"), F.min("uniqueid").alias("lowest_id"), F.max("uniqueid").alias("highest_id")
+        F.count("*").alias("purchase_count"),
+        F.min("uniqueid").alias("lowest_id"),
+        F.max("uniqueid").alias("highest_id"),
     )
     return groups.where(F.col("purchase_count") > 1)

@@ -17,7 +17,7 @@ from tillhouse.operators.cleaning import (
     null_empty_fields,
     project_declared,
 )
-from tillhouse.operators.skew import heavy_keys, is_among, lookup_join, pieces_for
+from tillhouse.operators.skew import hot_keys, is_among, lookup_join
 from tillhouse.schema import DECLARED_FIELDS, VALUE_FIELDS
 
 
@@ -57,7 +57,7 @@ def _mark_survivors(records: DataFrame, order: list[Column]) -> DataFrame:
     def first_of(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
 
-    hot = pieces_for(records.sparkSession, heavy_keys(records, "uniqueid"))
+    hot = hot_keys(records, "uniqueid")
     if not hot:
         return records.withColumn("survives", first_of("uniqueid"))
     is_hot = is_among(F.col("uniqueid"), hot)

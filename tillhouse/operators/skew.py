@@ -22,7 +22,7 @@ FILTER_KEYS_SETTING = "spark.tillhouse.keyFilter.maxKeys"
 Key = str | int | None
 
 _DEFAULT_ROWS_PER_TASK = 20_000
-_DEFAULT_FILTER_KEYS = 1_000_000
+_BYTES_PER_HASH = 8
 # A key that is not among this many of the heaviest holds less than a thousandth of the rows.
 _HEAVY_KEYS = 1_000
 # With this many counters, a sketched count is off by less than 0.05% of all rows.
@@ -69,33 +69,51 @@ def pieces_for(spark: SparkSession, row_counts: Mapping[Key, int]) -> dict[Key,
     }
 
 
+def hot_keys(df: DataFrame, key: str) -> dict[Key, int]:
+    """``pieces_for`` the heavy keys of ``df``. A table that fits into any one task has none."""
+    return {} if fits_broadcast(df) else pieces_for(df.sparkSession, heavy_keys(df, key))
+
+
 def is_among(key: Column, values: Collection[Key]) -> Column:
     """Like ``isin``, but null is a value like any other and the answer is never null."""
     return F.when(key.isNull(), None in values).otherwise(key.isin([v for v in values if v is not None]))
 
 
+def piece_count(key: Column, pieces: Mapping[Key, int]) -> Column:
+    """The number of pieces that ``pieces`` gives a row's key; 1 for any other key."""
+    count = F.lit(1)
+    for number in sorted(set(pieces.values())):
+        count = F.when(is_among(key, [v for v, n in pieces.items() if n == number]), number).otherwise(count)
+    return count
+
+
 def planned_size(df: DataFrame) -> int:
     """The optimizer's size for ``df`` in bytes. It follows file sizes and takes no credit for filters."""
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_size(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return planned_size(df) <= _broadcast_limit(df.sparkSession)
 
 
 def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those where it is not.
 
-    The keys are broadcast as 8-byte hashes, after counting them. If there are too many, or if
-    ``rows`` is too small for the trouble, all rows are returned as possible matches.
+    The keys are counted and, if their hashes are within the broadcast limit, sent to every task.
+    If not, or if ``rows`` is too small for the trouble, all rows are returned as possible matches.
     """
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted_hash"))
-    most = int(rows.sparkSession.conf.get(FILTER_KEYS_SETTING, str(_DEFAULT_FILTER_KEYS)))
-    if fits_broadcast(rows) or hashes.count() > most:
+    spark = rows.sparkSession
+    most = int(spark.conf.get(FILTER_KEYS_SETTING, str(_broadcast_limit(spark) // _BYTES_PER_HASH)))
+    if most <= 0 or fits_broadcast(rows) or wanted.count() > most:
         return rows, rows.where(F.lit(False))
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
     is_wanted = F.xxhash64(key) == F.col("_wanted_hash")
-    return rows.join(F.broadcast(hashes), is_wanted, "left_semi"), rows.join(F.broadcast(hashes), is_wanted, "left_anti")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -151,22 +169,15 @@ def balanced_left_join(left: DataFrame, right: DataFrame, key: str, *, right_is_
     return joined.where(F.col("_matched").isNotNull() | ~is_among(F.col(key), cut_right)).drop("_matched")
 
 
-def _piece_count(key: Column, pieces: Mapping[Key, int]) -> Column:
-    count = F.lit(1)
-    for number in sorted(set(pieces.values())):
-        count = F.when(is_among(key, [v for v, n in pieces.items() if n == number]), number).otherwise(count)
-    return count
-
-
 def _with_salt(df: DataFrame, key: str, cut: Mapping[Key, int], copied: Mapping[Key, int]) -> DataFrame:
     """Send each row of a ``cut`` key to one piece and each row of a ``copied`` key to all pieces."""
     # The task number separates identical rows. Unlike a random salt, it repeats when a task is rerun.
     row_hash = F.xxhash64(F.spark_partition_id(), *df.columns)
-    first = F.when(is_among(F.col(key), cut), F.pmod(row_hash, _piece_count(F.col(key), cut))).otherwise(0)
+    first = F.when(is_among(F.col(key), cut), F.pmod(row_hash, piece_count(F.col(key), cut))).otherwise(0)
     salted = df.withColumn("_salt", first)
     if not copied:
         return salted
-    last = F.col("_salt") + _piece_count(F.col(key), copied) - 1
+    last = F.col("_salt") + piece_count(F.col(key), copied) - 1
     return salted.withColumn("_salt", F.explode(F.sequence("_salt", last)))
 
 

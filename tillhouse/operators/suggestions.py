@@ -7,8 +7,6 @@ patterns, so no name is compared with any that is not a true candidate, and none
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +19,25 @@ _LONGEST_CANDIDATE = MAX_NAME_LENGTH + 2
 _NO_GAP = 0
 
 
-def _pattern(gap: Column, rest: Column) -> Column:
-    return F.struct(gap.alias("gap"), rest.alias("rest"))
-
-
-def _for_positions(count: Column, pattern_at: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array_repeat(F.lit(0), count), lambda _, index: pattern_at(index + 1))
+def _with_stored_patterns(names: DataFrame) -> DataFrame:
+    """Each name once whole and once with a gap at each of its characters."""
+    name, gap = F.col("name"), F.col("gap")
+    gaps = names.withColumn("gap", F.explode(F.sequence(F.lit(_NO_GAP), F.length(name))))
+    return gaps.withColumn("rest", F.when(gap == _NO_GAP, name).otherwise(without_character(name, gap)))
 
 
-def _stored_patterns(name: Column) -> Column:
-    whole = F.array(_pattern(F.lit(_NO_GAP), name))
-    return F.concat(whole, _for_positions(F.length(name), lambda at: _pattern(at, without_character(name, at))))
+def _with_asked_patterns(names: DataFrame) -> DataFrame:
+    """Each name once for every stored pattern that one typing error could have turned into it."""
+    name, at = F.col("name"), F.col("at")
 
+    def pattern(gap: Column, rest: Column) -> Column:
+        return F.struct(gap.alias("gap"), rest.alias("rest"))
 
-def _asked_patterns(name: Column) -> Column:
-    length = F.length(name)
-    wrong_character = _for_positions(length, lambda at: _pattern(at, without_character(name, at)))
-    missing_character = _for_positions(length + 1, lambda at: _pattern(at, name))
-    surplus_character = _for_positions(length, lambda at: _pattern(F.lit(_NO_GAP), without_character(name, at)))
-    return F.concat(wrong_character, missing_character, surplus_character)
+    wrong_character = pattern(at, without_character(name, at))
+    missing_character = pattern(at, name)
+    surplus_character = pattern(F.lit(_NO_GAP), without_character(name, at))
+    places = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    return places.select(*names.columns, F.inline(F.array(wrong_character, missing_character, surplus_character)))
 
 
 def suggest_last_names(purchases: DataFrame, requests: DataFrame) -> DataFrame:
@@ -61,17 +59,20 @@ def suggest_last_names(purchases: DataFrame, requests: DataFrame) -> DataFrame:
         .join(served, "name", "left")
         .where(F.col("purchases").isNull())
     )
-    offer = F.struct((-F.col("purchases")).alias("rank"), "name", "purchases")
     best_per_pattern = (
-        served.select(offer.alias("offer"), F.inline(_stored_patterns(F.col("name"))))
+        _with_stored_patterns(served)
+        # Only names that differ in one character share a pattern, so combining before the shuffle gains nothing.
+        .repartition("gap", "rest")
         .groupBy("gap", "rest")
-        .agg(F.min("offer").alias("offer"))
+        .agg(F.min(F.struct((-F.col("purchases")).alias("rank"), "name", "purchases")).alias("offer"))
     )
     best = F.min("offer")
     return (
-        unknown.select(F.col("name").alias("asked_name"), "request_count", F.inline(_asked_patterns(F.col("name"))))
+        _with_asked_patterns(unknown.select("name", "request_count"))
         # Size estimates do not know that each name has many patterns, so they must not pick a broadcast.
         .join(best_per_pattern.hint("merge"), ["gap", "rest"], "left")
-        .groupBy("asked_name", "request_count")
+        # Every name has a pattern with its gap in front, which keeps those without a candidate in the result.
+        .where(F.col("offer").isNotNull() | (F.col("gap") == 1))
+        .groupBy(F.col("name").alias("asked_name"), "request_count")
         .agg(best["name"].alias("suggested_name"), F.coalesce(best["purchases"], F.lit(0)).alias("purchase_count"))
     )

@@ -1,7 +1,9 @@
 """Predicting the purchase type, so that sales without one can be attributed.
 
-The model is naive Bayes over binned quantity, unit price, tax rate and year of birth. Training is
-one aggregation whose result does not grow with the data, and prediction is a column expression.
+The model is naive Bayes over binned quantity, unit price, tax rate and year of birth. It is
+checked against the simplest rule there is, the commonest label of each exact quantity, and gives
+way to that rule for the quantities where the rule is right more often. Training scans the
+purchases once, to count their distinct cases, and prediction is a column expression and a lookup.
 """
 
 from __future__ import annotations
@@ -10,18 +12,19 @@ import json
 import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_finite
 from tillhouse.functions.parsing import empty_to_null
+from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.workspace import materialize
 
 # Labelled purchases whose ID ends in one of these are held out to measure the model.
 TEST_ID_ENDINGS = ("0", "1", "2")
-# There are a handful of sales channels. Labels beyond this many commonest ones are stray text.
-MAX_LABELS = 100
+# Naive Bayes scores this many of the commonest labels. The rule per quantity covers all of them.
+SCORED_LABELS = 100
 
 _SMOOTHING = 0.1
 # The bins of each feature's scale. Values beyond them fall into the outermost one, and missing
@@ -36,47 +39,24 @@ _BINS = {
 
 @dataclass(frozen=True)
 class PurchaseTypeModel:
-    """Log-probabilities in the order of ``labels``: of each label, and per feature of each bin under it."""
+    """``likeliest`` gives the label of a row of bins, except for the quantities in ``overrides``."""
 
-    labels: list[str]
-    priors: list[float]
-    likelihoods: dict[str, list[list[float]]]
+    likeliest: Column
+    overrides: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> PurchaseTypeModel:
         """Learn from purchases with a ``label`` column."""
-        sizes = dict(training.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
-        cells = (
-            _with_bins(training.where(F.col("label").isin(list(sizes))))
-            .unpivot("label", list(_BINS), "feature", "bin")
-            .groupBy("feature", "bin", "label")
-            .count()
-        )
-        seen = Counter({(feature, number, label): count for feature, number, label, count in cells.collect()})
-
-        def table(feature: str, bins: int) -> list[list[float]]:
-            return [
-                [
-                    math.log((seen[feature, number, label] + _SMOOTHING) / (size + _SMOOTHING * bins))
-                    for label, size in sizes.items()
-                ]
-                for number in range(bins)
-            ]
-
-        priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
-        return cls(list(sizes), priors, {feature: table(feature, len(bins) + 1) for feature, bins in _BINS.items()})
+        counted = _with_bins(training).groupBy("label", "stuckzahl", *_BINS).agg(F.count("*").alias("rows"))
+        cases = materialize(counted, "training-cases")
+        likeliest = _fit_naive_bayes(cases)
+        return cls(likeliest, _better_by_quantity(cases, likeliest))
 
     def predict(self, purchases: DataFrame) -> DataFrame:
-        """Add ``predicted_type``, the likeliest label; it is null if the model has seen none."""
-        evidence = (_constant(table, "array<array<double>>")[F.col(name)] for name, table in self.likelihoods.items())
-        scores = reduce(
-            lambda total, part: F.zip_with(total, part, lambda a, b: a + b),
-            evidence,
-            _constant(self.priors, "array<double>"),
-        )
-        best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
-        predicted = F.get(_constant(self.labels, "array<string>"), best).alias("predicted_type")
-        return _with_bins(purchases).withColumn("scores", scores).select(*purchases.columns, predicted)
+        """Add ``predicted_type``; it is null if the model has seen no label."""
+        joined = lookup_join(purchases, self.overrides, "stuckzahl", "left", null_safe=True)
+        predicted = F.coalesce("usual_label", self.likeliest).alias("predicted_type")
+        return _with_bins(joined).select(*purchases.columns, predicted)
 
 
 def predict_purchase_type(purchases: DataFrame) -> DataFrame:
@@ -94,9 +74,40 @@ def predict_purchase_type(purchases: DataFrame) -> DataFrame:
     return PurchaseTypeModel.fit(rows.where(F.col("row_role") == "train")).predict(rows)
 
 
-def _constant(value: list, dtype: str) -> Column:
-    """A nested literal in one call to the JVM, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(value)), dtype)
+def _fit_naive_bayes(cases: DataFrame) -> Column:
+    """An expression for the likeliest label. The counts behind it number labels times bins at most."""
+    rows = F.sum("rows").alias("rows")
+    sizes = dict(cases.groupBy("label").agg(rows).orderBy(F.desc("rows"), "label").take(SCORED_LABELS))
+    if not sizes:
+        return F.lit(None).cast("string")
+    cells = cases.where(F.col("label").isin(list(sizes))).unpivot(["label", "rows"], list(_BINS), "feature", "bin")
+    seen = Counter({cell[:3]: cell.rows for cell in cells.groupBy("label", "feature", "bin").agg(rows).collect()})
+
+    def log_likelihood(label: str, feature: str) -> Column:
+        counts = [seen[label, feature, number] + _SMOOTHING for number in range(len(_BINS[feature]) + 1)]
+        return _constants([math.log(count / sum(counts)) for count in counts])[F.col(feature)]
+
+    def scored(label: str) -> Column:
+        score = sum((log_likelihood(label, feature) for feature in _BINS), F.lit(math.log(sizes[label])))
+        return F.struct(score.alias("score"), F.lit(label).alias("label"))
+
+    return F.array_max(F.array(*map(scored, sizes)))["label"]
+
+
+def _better_by_quantity(cases: DataFrame, likeliest: Column) -> DataFrame:
+    """The quantities whose ``usual_label`` is right for more training rows than ``likeliest`` is."""
+    hits = F.when(likeliest == F.col("label"), F.col("rows")).otherwise(0)
+    per_label = cases.groupBy("stuckzahl", "label").agg(F.sum("rows").alias("rows"), F.sum(hits).alias("hits"))
+    per_quantity = per_label.groupBy("stuckzahl").agg(
+        F.min(F.struct(-F.col("rows"), "label"))["label"].alias("usual_label"),
+        (F.max("rows") > F.sum("hits")).alias("is_better"),
+    )
+    return per_quantity.where("is_better").drop("is_better")
+
+
+def _constants(values: list[float]) -> Column:
+    """An array literal in one call to the JVM, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(values)), "array<double>")
 
 
 def _first_finite(*candidates: Column) -> Column:

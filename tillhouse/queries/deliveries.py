@@ -48,7 +48,9 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_report(silver_purchases(spark, data_dir), purchase_feed(spark, data_dir))
 
 
-_DIFFERENCES = ", ".join(f"CASE WHEN fed.{name} IS DISTINCT FROM kept.{name} THEN '{name}' END" for name in VALUE_FIELDS)
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN fed.{name} IS DISTINCT FROM kept.{name} THEN '{name}' END" for name in VALUE_FIELDS
+)
 CHANGE_REPORT_SQL = f"""
     SELECT uniqueid, record_id,
            CASE WHEN changed_columns IS NULL THEN 'new' WHEN changed_columns = '' THEN 'unchanged' ELSE 'changed' END

@@ -109,7 +109,9 @@ TOP_BUYERS_PER_CITY_SQL = f"""
                AS sales_rank,
            firstname, lastname, birthday, totalsales,
            totalsales / sum(totalsales) OVER (PARTITION BY city) AS city_share
-    FROM (SELECT city, firstname, lastname, birthday, sum(totalamount) AS totalsales FROM {sql.FINITE_SALES} GROUP BY ALL)
+    FROM (
+        SELECT city, firstname, lastname, birthday, sum(totalamount) AS totalsales FROM {sql.FINITE_SALES} GROUP BY ALL
+    )
     WHERE city IS NOT NULL QUALIFY sales_rank <= 3
 """
 

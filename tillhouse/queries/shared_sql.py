@@ -15,9 +15,10 @@ FINITE_SALE = "totalamount > 0 AND isfinite(totalamount)"
 SPACE = r"[ \t\n\x0b\f\r]"
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LINE_BREAKS = r"\n\r\x{85}\x{2028}\x{2029}"
+_CITY_PATTERN = rf"^[0-9]+{SPACE}+([^{_LINE_BREAKS}]+)(?:\r\n|[{_LINE_BREAKS}])?$"
 
 ZIP = "regexp_extract(nullif(addresszipcity, ''), '^[0-9]+')"
-CITY = rf"nullif(regexp_extract(addresszipcity, '^[0-9]+{SPACE}+([^{_LINE_BREAKS}]+)(?:\r\n|[{_LINE_BREAKS}])?$', 1), '')"
+CITY = f"nullif(regexp_extract(addresszipcity, '{_CITY_PATTERN}', 1), '')"
 
 
 def _float(name: str) -> str:

@@ -20,23 +20,37 @@ class CatalogStore(ServingStore):
 
     With a ``location``, a new table keeps its files below that folder instead of in the warehouse.
     A session without a lasting metastore can then define the table again over the same files.
+
+    With ``buckets``, a new table is bucketed and sorted by purchase ID. Each load then costs a
+    shuffle, and in return a lookup by ID opens one file instead of all of them.
     """
 
     def __init__(
-        self, spark: SparkSession, database: str, location: str | None = None, table: str = SERVING_TABLE
+        self,
+        spark: SparkSession,
+        database: str,
+        location: str | None = None,
+        table: str = SERVING_TABLE,
+        *,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, table)
         self.database = database
         self.location = location
+        self.buckets = buckets
 
     def ensure_table(self, schema: StructType) -> None:
+        layout = f"CLUSTERED BY (uniqueid) SORTED BY (uniqueid) INTO {self.buckets:d} BUCKETS" if self.buckets else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} {self._location_clause('')}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(self.table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet {self._location_clause(self.table)}"
+            f"USING parquet {layout} {self._location_clause(self.table)}"
         )
 
     def reload_table(self, df: DataFrame) -> None:
+        if self.buckets:
+            # Otherwise every task would write a file for every bucket.
+            df = df.repartition(self.buckets, "uniqueid")
         columns = ", ".join(map(quoted, df.columns))
         # In dynamic mode, a partitioned table would keep the partitions that get no new rows.
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):

@@ -7,11 +7,11 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schema import SALES_VIEWS, no_rows
@@ -26,6 +26,7 @@ _LOAD_ATTEMPTS = 3
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 # Large-object text cannot be grouped. This is the longest ordinary text that Derby and Db2 allow.
 _GROUPABLE_TEXT = "VARCHAR(32672)"
+_HEX_DIGITS = "0123456789abcdef"
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,8 @@ class DatabaseStore(ServingStore):
 
     ``connection`` holds Spark's JDBC options: ``url`` and whatever else the database needs, such
     as ``user`` and ``password``. Rows are written and read by up to ``max_connections`` tasks at
-    once. Reads are divided by ranges of ``split_by``, a numeric or date column.
+    once. Reads are divided by the last character of the text column ``split_by``. Purchase IDs
+    are unique, so unlike a date or an amount they divide the rows evenly whoever bought them.
     """
 
     def __init__(
@@ -69,13 +71,11 @@ class DatabaseStore(ServingStore):
         *,
         batch_size: int = BATCH_SIZE,
         max_connections: int = MAX_CONNECTIONS,
-        split_by: str | None = "birthday",
+        split_by: str = "uniqueid",
     ) -> None:
         if not connection.get("url"):
             raise ValueError("the connection settings lack a JDBC url")
-        if not _PLAIN_NAME.fullmatch(table):
-            raise ValueError(f"not a plain table name: {table!r}")
-        super().__init__(spark, table)
+        super().__init__(spark, _plain_name(table))
         self._connection = dict(connection)
         self._batch_size = batch_size
         self._max_connections = max_connections
@@ -109,7 +109,7 @@ class DatabaseStore(ServingStore):
         with self._transaction() as statement:
             database = statement.getConnection().getMetaData()
             quote = database.getIdentifierQuoteString()
-            columns = _column_expressions(statement, self.table, quote)
+            columns = _groupable_columns(statement, self.table)
             existing = _view_names(database, statement.getConnection())
             for view, column in SALES_VIEWS.items():
                 if view in existing:
@@ -121,19 +121,12 @@ class DatabaseStore(ServingStore):
                 )
 
     def read(self, name: str | None = None) -> DataFrame:
-        name = name or self.table
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"not a plain table name: {name!r}")
-        reader = self.spark.read.format("jdbc").options(**self._connection, dbtable=name, fetchsize=self._batch_size)
-        rows = reader.load()
-        if self._split_by not in rows.columns:
-            return rows
-        low, high = rows.agg(F.min(self._split_by).cast("string"), F.max(self._split_by).cast("string")).first()
-        if low is None:
-            return rows
-        return reader.load(
-            partitionColumn=self._split_by, lowerBound=low, upperBound=high, numPartitions=self._max_connections
-        )
+        name = _plain_name(name or self.table)
+        with self._transaction() as statement:
+            column = _stored_columns(statement, name).get(self._split_by)
+        shares = _shares(column.sql, self._max_connections) if column and self._max_connections > 1 else None
+        settings = {**self._connection, "fetchsize": str(self._batch_size)}
+        return self.spark.read.jdbc(settings.pop("url"), name, predicates=shares, properties=settings)
 
     def _write(self, df: DataFrame, mode: str) -> None:
         writer = df.write.format("jdbc").options(**self._connection)
@@ -163,17 +156,43 @@ class DatabaseStore(ServingStore):
                 raise
 
 
-def _column_expressions(statement: JavaObject, table: str, quote: str) -> dict[str, str]:
-    """For each lower-case column name, SQL for that column that may appear in ``GROUP BY``."""
-    expressions = {}
+class _StoredColumn(NamedTuple):
+    sql: str
+    type_name: str
+
+
+def _plain_name(table: str) -> str:
+    """``table``, if it can go into a statement without quoting."""
+    if not _PLAIN_NAME.fullmatch(table):
+        raise ValueError(f"not a plain table name: {table!r}")
+    return table
+
+
+def _stored_columns(statement: JavaObject, table: str) -> dict[str, _StoredColumn]:
+    """The columns of a table or view by lower-case name, quoted as the database spells them."""
+    quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
     with closing(statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0")) as result:
         columns = result.getMetaData()
-        for number in range(1, columns.getColumnCount() + 1):
-            name = columns.getColumnName(number)
-            column = f"{quote}{name}{quote}"
-            is_large = columns.getColumnTypeName(number).upper() == "CLOB"
-            expressions[name.lower()] = f"CAST({column} AS {_GROUPABLE_TEXT})" if is_large else column
-    return expressions
+        numbers = {columns.getColumnName(number): number for number in range(1, columns.getColumnCount() + 1)}
+        return {
+            name.lower(): _StoredColumn(f"{quote}{name}{quote}", columns.getColumnTypeName(number).upper())
+            for name, number in numbers.items()
+        }
+
+
+def _groupable_columns(statement: JavaObject, table: str) -> dict[str, str]:
+    """For each lower-case column name, SQL for that column that may appear in ``GROUP BY``."""
+    return {
+        name: f"CAST({column.sql} AS {_GROUPABLE_TEXT})" if column.type_name == "CLOB" else column.sql
+        for name, column in _stored_columns(statement, table).items()
+    }
+
+
+def _shares(column: str, connections: int) -> list[str]:
+    """Conditions, for two connections or more, of which every row meets exactly one."""
+    count = min(connections, len(_HEX_DIGITS))
+    chosen = [" OR ".join(f"{column} LIKE '%{digit}'" for digit in _HEX_DIGITS[i::count]) for i in range(1, count)]
+    return [*chosen, f"{column} IS NULL OR NOT ({' OR '.join(chosen)})"]
 
 
 def _view_names(database: JavaObject, connection: JavaObject) -> set[str]:

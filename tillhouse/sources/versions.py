@@ -30,6 +30,8 @@ _VERSION_COLUMNS = {"record_id": "bigint", "record_time": "timestamp", "deleted"
 # A snapshot is due once the changes reach this share of the rows they apply to, by size. Each
 # changed byte then pays for a constant number of rewritten bytes, however large the layer is.
 SNAPSHOT_AT_SHARE = 0.25
+# It is also due after this many merges, however small, because readers list a folder for each.
+SNAPSHOT_AT_MERGES = 2_000
 
 
 class NumberedFolders:
@@ -105,12 +107,13 @@ class VersionedLayer:
             self._snapshots.write(self._merged(version), version)
 
     def snapshot_if_due(self, min_merges: int = 1) -> None:
-        """Take a snapshot if ``min_merges`` merges have piled up and their size justifies it."""
+        """Take a snapshot if ``min_merges`` merges have piled up and their size or number justifies it."""
         version = self.version()
         start, rows = self._last_whole_copy(version)
         if version - start < min_merges:
             return
-        if planned_size(self.changes_between(start, version)) >= SNAPSHOT_AT_SHARE * planned_size(rows):
+        changed = planned_size(self.changes_between(start, version))
+        if changed >= SNAPSHOT_AT_SHARE * planned_size(rows) or version - start >= SNAPSHOT_AT_MERGES:
             self.snapshot()
 
     def _with_version_columns(self, df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.lookups import resolve_requests
 from tillhouse.schema import struct_of
 from tillhouse.sources.versions import NumberedFolders
+from tillhouse.sources.workspace import intermediate_tables
 from tillhouse.streaming.common import start
 
 _ANSWER_COLUMNS = struct_of({"request_id": T.LongType(), "status": T.IntegerType(), "outcome": T.StringType()})
@@ -23,7 +24,8 @@ def start_answering(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        NumberedFolders(batch.sparkSession, answers).write(resolve_requests(purchases, batch), batch_id)
+        with intermediate_tables(batch.sparkSession):
+            NumberedFolders(batch.sparkSession, answers).write(resolve_requests(purchases, batch), batch_id)
 
     return start(requests.sparkSession, requests.writeStream.foreachBatch(answer), checkpoint, interval)
 
