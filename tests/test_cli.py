@@ -74,15 +74,35 @@ def test_reports_run_by_name(run, stored, sample_dir):
     assert values(stored("report"), "stage") == ["bronze", "complete", "gold", "silver"]
 
 
+def test_reports_see_a_refreshs_layers_as_it_read_them_and_with_later_merges(spark, run, stored, tmp_path):
+    write_file(tmp_path / "sent/shifted.csv", f"note,{HEADER}", f"x,{csv_line('d')}")
+    feed(spark, record(1, "c", 1, totalamount="5")).write.parquet(str(tmp_path / "feed"))
+    commands = [
+        f"refresh @sent @layers --bind name --buckets 2 {in_a_new_catalog()}",
+        "upsert @feed @layers/silver",
+        "report reconcile_layers @layers --out @steps",
+        "report sales_by_city @layers --out @sales",
+        "report build_gold @layers --out @gold",
+    ]
+    assert [run(command) for command in commands] == [0] * len(commands)
+    assert rows(stored("steps").where("stage = 'gold'")) == [("gold", 3, 1, 37.5)]
+    assert rows(stored("sales")) == [("Aue", 42.5)]
+    assert stored("gold").count() == 4
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [
         ("land @absent @bronze", "no delivery"),
         ("silver @sent @silver --min-percent 101", "3 of 3 rows"),
         (f"lookup --last-name O'Neil {in_a_new_catalog()}", "invalid_name"),
+        ("audit @sent --out @sent", "not empty"),
+        ("quarantine @sent @", "overlap"),
+        ("gate @sent @sorted @sorted/held", "overlap"),
+        ("publish @gold --jdbc", "JDBC url"),
     ],
-    ids=["missing-source", "gate", "lookup"],
+    ids=["missing-source", "gate", "lookup", "used-output", "input-inside-output", "nested-outputs", "no-database"],
 )
-def test_failures_are_reported_with_status_one(run, caplog, command, message):
+def test_failures_are_reported_with_status_one(run, caplog, tmp_path, command, message):
     assert run(command) == 1
-    assert message in caplog.text
+    assert message in caplog.text and (tmp_path / "sent/a.csv").exists()

@@ -12,6 +12,7 @@ import pytest
 
 from tests.builders import HEADER, csv_line, rows, values, write_file
 from tillhouse.schema import DECLARED_FIELDS
+from tillhouse.session import session_settings
 from tillhouse.sources.csv_audit import audit_csv_layouts
 from tillhouse.sources.csv_files import land_raw, scan_csv
 
@@ -73,6 +74,13 @@ def test_a_large_file_lands_in_several_pieces(spark, as_if_large, delivery, tmp_
     assert len(list(tmp_path.glob("bronze/offset=*/source_file=plain.csv"))) > 2
 
 
+def test_a_limit_on_the_records_per_file_costs_no_line(spark, tmp_path):
+    write_file(tmp_path / "sent.csv", HEADER, *map(csv_line, "abcde"))
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        land_raw(spark, str(tmp_path / "sent.csv"), str(tmp_path / "bronze"))
+    assert values(scan_csv(spark, str(tmp_path / "bronze")), "uniqueid") == list("abcde")
+
+
 def test_landing_replaces_earlier_content(spark, delivery, tmp_path):
     land_raw(spark, str(delivery), str(tmp_path / "bronze"))
     land_raw(spark, str(delivery / "header.csv"), str(tmp_path / "bronze"))

@@ -65,6 +65,11 @@ def test_reports_scan_their_table_once(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_a_large_request_log_is_validated_only_once(spark, as_if_large, odd_dir):
+    for query in (lookups.resolve_requests, lookups.lookup_by_canonical_id):
+        assert not any("lookup_requests" in name for name in query(spark, odd_dir).inputFiles())
+
+
 @pytest.mark.parametrize(
     "query",
     [

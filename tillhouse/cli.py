@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.lookups import InvalidLookup, find_purchases, resolve_requests
+from tillhouse.operators.lookups import find_purchases, resolve_requests
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT
 from tillhouse.operators.serving_types import conform_types
 from tillhouse.plans import deliveries, stages
@@ -23,6 +23,7 @@ from tillhouse.sources.catalog import CatalogStore
 from tillhouse.sources.csv_audit import audit_csv_layouts
 from tillhouse.sources.csv_files import land_raw, scan_csv
 from tillhouse.sources.database import DatabaseStore, configured_connection
+from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.sources.json_records import write_json_records
 from tillhouse.sources.layers import write_layer
 from tillhouse.sources.serving import ServingStore
@@ -61,6 +62,13 @@ def _published_store(spark: SparkSession, args: Namespace) -> ServingStore:
     return store
 
 
+def _feed(spark: SparkSession, path: str, *replaced: str) -> DataFrame:
+    """The Parquet feed at ``path``, for a job that replaces the folders ``replaced``."""
+    for folder in replaced:
+        require_apart(spark, path, folder)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Refresh bronze, silver, gold and the serving table from a CSV export, or resume doing so."""
     run_pipeline(
@@ -102,6 +110,7 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Write the bronze rows that do not reach gold, each with its reason."""
+    require_apart(spark, args.bronze, args.dest)
     stages.quarantine_lost_rows(scan_csv(spark, args.bronze, bind=args.bind, multiline=args.multiline), args.dest)
 
 
@@ -123,18 +132,18 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def gate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort the deliveries of a Parquet feed into accepted and held ones."""
-    feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    feed = _feed(spark, args.feed, args.accepted, args.held)
     return deliveries.gate_deliveries(feed, args.accepted, args.held, args.min_percent)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet feed into the silver layer."""
-    deliveries.upsert_silver(spark.read.schema(FEED_SCHEMA).parquet(args.feed), args.silver)
+    deliveries.upsert_silver(_feed(spark, args.feed), args.silver)
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
     """Write every version of each purchase in a Parquet feed."""
-    deliveries.write_version_history(spark.read.schema(FEED_SCHEMA).parquet(args.feed), args.dest)
+    deliveries.write_version_history(_feed(spark, args.feed, args.dest), args.dest)
 
 
 def totals(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,7 +166,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query on the root of a refresh or on a folder of Parquet tables."""
     return QUERIES[args.name](spark, args.data_dir)
 
 
@@ -186,7 +195,7 @@ _ARGUMENTS = {
     "--location": {"help": "folder for the catalog table's files, instead of the warehouse"},
     "--buckets": {"type": int, "help": "bucket a new catalog table by purchase ID, for fast lookups"},
     "--jdbc": {"action": "store_true", "help": "serve from the database that spark.tillhouse.jdbc.* names"},
-    "--out": {"help": "replace this folder by the whole result, instead of showing its first rows"},
+    "--out": {"help": "write the whole result to this new folder, instead of showing its first rows"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "format of --out"},
     "--conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
 }
@@ -226,27 +235,31 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.out is None:
+def _run(spark: SparkSession, args: Namespace) -> None:
+    out = getattr(args, "out", None)
+    if out and StoragePath(spark, out).child_names():
+        raise FileExistsError(f"{out} is not empty")
+    result = args.command(spark, args)
+    if result is None:
+        return
+    if out is None:
         result.show(truncate=False)
     elif args.format == "json":
-        write_json_records(result, args.out)
+        write_json_records(result, out)
     else:
-        write_layer(result, args.out)
+        write_layer(result, out)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a gate, a stage or a lookup's arguments failed."""
+    """Run one command and return the exit status: 1 if a gate or a stage failed or an argument was refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"tillhouse {args.command.__name__}", dict(args.conf))
     try:
         with intermediate_tables(spark):
-            result = args.command(spark, args)
-            if result is not None:
-                _deliver(result, args)
-    except (FileNotFoundError, InvalidLookup, StageFailed, stages.RetentionError) as error:
+            _run(spark, args)
+    except (FileExistsError, FileNotFoundError, ValueError, StageFailed, stages.RetentionError) as error:
         log.error("%s", error)
         return 1
     return 0

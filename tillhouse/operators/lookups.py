@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
 from tillhouse.functions.validation import canonical_uuid, is_uuid, is_valid_name
-from tillhouse.operators.skew import balanced_left_join, prefilter
-from tillhouse.sources.workspace import materialize
+from tillhouse.operators.skew import balanced_left_join, materialize_if_large, prefilter
 
 BY_ID = "by_id"
 BY_NAME = "by_name"
@@ -106,7 +105,7 @@ def resolve_requests(purchases: DataFrame, requests: DataFrame) -> DataFrame:
     very common name, and the requests for a very popular key, are spread over many tasks.
     """
     # The joins look at the requests several times, and validating them once is enough.
-    routed = materialize(route_requests(requests).select("request_id", "route", "search_key"), "routed-requests")
+    routed = materialize_if_large(route_requests(requests).select("request_id", "route", "search_key"), "requests")
     refused = ~F.col("route").isin(BY_ID, BY_NAME)
     answers = routed.where(refused)
     for route, stored_key in _stored_keys().items():
@@ -153,7 +152,7 @@ def lookup_by_canonical_id(purchases: DataFrame, requests: DataFrame) -> DataFra
     Requests whose ID is no UUID are left out; one without a match has a null ``uniqueid``.
     """
     spelt = requests.select("request_id", "unique_id", canonical_uuid(F.col("unique_id")).alias("canonical_id"))
-    asked = materialize(spelt.where(F.col("unique_id") != ""), "canonical-requests").dropna(subset="canonical_id")
+    asked = materialize_if_large(spelt.where(F.col("unique_id") != ""), "requests").dropna(subset="canonical_id")
     stored = purchases.select("uniqueid", canonical_uuid(F.col("uniqueid")).alias("canonical_id"))
     exact_match = F.col("unique_id").eqNullSafe(F.col("uniqueid"))
     return balanced_left_join(asked, stored, "canonical_id").select(

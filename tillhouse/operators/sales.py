@@ -24,7 +24,7 @@ from tillhouse.operators.cleaning import (
     split_address,
     typed_complete_records,
 )
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import lookup_join, materialize_if_large
 from tillhouse.schema import SALES_VIEWS
 
 BASIS_POINTS = 10_000
@@ -110,9 +110,10 @@ def sales_type_city_totals(purchases: DataFrame) -> DataFrame:
 
 def sales_by_postcode(purchases: DataFrame) -> DataFrame:
     """Sales per city and postcode, with the postcode's share of its city."""
-    postcodes = purchases.groupBy("city", "zip").agg(_purchase_count(), _total_sales())
+    totals = purchases.groupBy("city", "zip").agg(_purchase_count(), _total_sales())
+    postcodes = materialize_if_large(totals, "postcode-sales")
     # Not a window: all unparsed addresses share the null city, with any number of postcodes.
-    cities = purchases.groupBy("city").agg(F.sum("totalamount").alias("city_sales"))
+    cities = postcodes.groupBy("city").agg(F.sum("totalsales").alias("city_sales"))
     return lookup_join(postcodes, cities, "city", null_safe=True).select(
         *postcodes.columns, (F.col("totalsales") / F.col("city_sales")).alias("city_share")
     )

@@ -101,6 +101,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return planned_size(df) <= _broadcast_limit(df.sparkSession)
 
 
+def materialize_if_large(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder, unless its input is so small that recomputing it is cheaper."""
+    return df if fits_broadcast(df) else materialize(df, label)
+
+
 def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those where it is not.
 
@@ -140,8 +145,7 @@ def lookup_join(
     measured before a broadcast is ruled out. ``null_safe`` lets null keys match each other.
     ``key_counts`` takes ``heavy_keys(rows, key)`` from a caller that knows it already.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
+    lookup = materialize_if_large(lookup, "lookup")
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), key, how, null_safe)
     if key_counts is None:

@@ -83,15 +83,19 @@ def _fit_naive_bayes(cases: DataFrame) -> Column:
     cells = cases.where(F.col("label").isin(list(sizes))).unpivot(["label", "rows"], list(_BINS), "feature", "bin")
     seen = Counter({cell[:3]: cell.rows for cell in cells.groupBy("label", "feature", "bin").agg(rows).collect()})
 
-    def log_likelihood(label: str, feature: str) -> Column:
-        counts = [seen[label, feature, number] + _SMOOTHING for number in range(len(_BINS[feature]) + 1)]
-        return _constants([math.log(count / sum(counts)) for count in counts])[F.col(feature)]
+    def log_likelihoods(feature: str) -> Column:
+        bins = len(_BINS[feature]) + 1
+        table = [
+            [math.log((seen[label, feature, n] + _SMOOTHING) / (sizes[label] + _SMOOTHING * bins)) for label in sizes]
+            for n in range(bins)
+        ]
+        return _constant(table, "array<array<double>>")[F.col(feature)]
 
-    def scored(label: str) -> Column:
-        score = sum((log_likelihood(label, feature) for feature in _BINS), F.lit(math.log(sizes[label])))
-        return F.struct(score.alias("score"), F.lit(label).alias("label"))
-
-    return F.array_max(F.array(*map(scored, sizes)))["label"]
+    # Scores are arrays over the labels, so the size of the generated code does not depend on their number.
+    scores = _constant([math.log(size) for size in sizes.values()], "array<double>")
+    for feature in _BINS:
+        scores = F.zip_with(scores, log_likelihoods(feature), lambda total, part: total + part)
+    return F.array_max(F.arrays_zip(scores, _constant(list(sizes), "array<string>").alias("label")))["label"]
 
 
 def _better_by_quantity(cases: DataFrame, likeliest: Column) -> DataFrame:
@@ -105,9 +109,9 @@ def _better_by_quantity(cases: DataFrame, likeliest: Column) -> DataFrame:
     return per_quantity.where("is_better").drop("is_better")
 
 
-def _constants(values: list[float]) -> Column:
-    """An array literal in one call to the JVM, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(values)), "array<double>")
+def _constant(value: list, dtype: str) -> Column:
+    """A nested literal in one call to the JVM, where ``lit`` would make one per element."""
+    return F.from_json(F.lit(json.dumps(value)), dtype)
 
 
 def _first_finite(*candidates: Column) -> Column:

@@ -9,6 +9,7 @@ from tillhouse.operators.changes import newest_purchases
 from tillhouse.operators.history import version_history
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT, delivery_verdicts
 from tillhouse.operators.skew import lookup_join
+from tillhouse.sources.files import require_apart
 from tillhouse.sources.layers import write_layer
 from tillhouse.sources.versions import VersionedLayer
 from tillhouse.sources.workspace import materialize
@@ -19,6 +20,7 @@ def gate_deliveries(feed: DataFrame, accepted: str, held: str, min_percent: floa
 
     Both folders are replaced. One bad delivery is held back without blocking the others.
     """
+    require_apart(feed.sparkSession, accepted, held)
     verdicts = materialize(delivery_verdicts(feed, min_percent), "delivery-verdicts")
     for folder, chosen in ((accepted, F.col("passed")), (held, ~F.col("passed"))):
         write_layer(lookup_join(feed, verdicts.where(chosen).select("delivery_id"), "delivery_id", "left_semi"), folder)

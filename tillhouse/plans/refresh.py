@@ -7,17 +7,19 @@ Replacing a layer removes its stamp, so a half-written layer is never taken for
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT
 from tillhouse.plans.stages import CleaningReport, build_gold, build_silver, publish
-from tillhouse.sources.csv_files import Binding, land_raw
+from tillhouse.schema import EXPORT_SCHEMA
+from tillhouse.sources.csv_files import Binding, land_raw, scan_csv
 from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.sources.serving import ServingStore
 from tillhouse.sources.versions import VersionedLayer
@@ -72,18 +74,16 @@ def run_pipeline(
     After any interruption, calling it again with the same arguments finishes the job.
     ``rebuild`` ignores the stamps, for instance after the cleaning rules have changed.
     """
+    reader = {"bind": bind, "multiline": multiline}
     stages = {
         "bronze": (folders.bronze, lambda: land_raw(spark, src, folders.bronze, multiline=multiline)),
-        "silver": (
-            folders.silver,
-            lambda: build_silver(spark, folders.bronze, folders.silver, min_percent, bind=bind, multiline=multiline),
-        ),
+        "silver": (folders.silver, lambda: build_silver(spark, folders.bronze, folders.silver, min_percent, **reader)),
         "gold": (folders.gold, lambda: build_gold(spark, folders.silver, folders.gold)),
     }
     with _reported_as("source"):
         for folder, _ in stages.values():
             require_apart(spark, src, folder)
-        stamp = f"{_fingerprint(spark, src)} min_percent={min_percent:g} bind={bind} multiline={multiline}\n"
+        stamp = json.dumps({"export": _fingerprint(spark, src), "min_percent": float(min_percent), "reader": reader})
 
     results = {}
     for name, (folder, build) in stages.items():
@@ -98,6 +98,13 @@ def run_pipeline(
     return RefreshReport(tuple(results), results.get("silver"))
 
 
+def landed_export(spark: SparkSession, folders: LayerFolders) -> DataFrame:
+    """The records in bronze with their contact details, read the way the refresh that landed them read them."""
+    marker = StoragePath(spark, f"{folders.bronze}/{_STAMP}")
+    reader = json.loads(marker.read_text())["reader"] if marker.exists() else {}
+    return scan_csv(spark, folders.bronze, EXPORT_SCHEMA, **reader).drop("source_file")
+
+
 @contextmanager
 def _reported_as(stage: str) -> Iterator[None]:
     log.info("stage %s", stage)

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running_totals import BALANCE_SCHEMA, add_balances, postings, sales_totals
+from tillhouse.schema import SILVER_SCHEMA, struct_of
 from tillhouse.sources.versions import NumberedFolders, VersionedLayer
 
 # All that the totals need to know about a purchase.
 SALES_COLUMNS = ("purchasetype", "city", "totalamount")
+# A layer that is kept only for the sake of its totals needs no more than this.
+LEDGER_SCHEMA = struct_of({name: SILVER_SCHEMA[name].dataType for name in ("uniqueid", *SALES_COLUMNS)})
 
 
 def _stored_balances(layer: VersionedLayer) -> NumberedFolders:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import changes
 from tillhouse.plans import deliveries
-from tillhouse.plans.totals import read_sales_totals, update_sales_totals
+from tillhouse.plans.totals import LEDGER_SCHEMA, read_sales_totals, update_sales_totals
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import purchase_feed, silver_purchases
 from tillhouse.schema import VALUE_FIELDS
@@ -15,15 +15,15 @@ from tillhouse.sources.versions import VersionedLayer
 from tillhouse.sources.workspace import new_folder
 
 
-def _copy_of_silver(spark: SparkSession, data_dir: str) -> VersionedLayer:
-    folder = new_folder(spark, "silver")
-    write_layer(silver_purchases(spark, data_dir), folder)
-    return VersionedLayer(spark, folder)
+def _as_new_layer(purchases: DataFrame) -> VersionedLayer:
+    folder = new_folder(purchases.sparkSession, "silver")
+    write_layer(purchases, folder)
+    return VersionedLayer(purchases.sparkSession, folder)
 
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the silver layer after the feed was merged into it."""
-    layer = _copy_of_silver(spark, data_dir)
+    layer = _as_new_layer(silver_purchases(spark, data_dir))
     deliveries.upsert_silver(purchase_feed(spark, data_dir), layer.path)
     return layer.read()
 
@@ -33,7 +33,7 @@ UPSERT_SILVER_SQL = f"SELECT * FROM {sql.MERGED_SILVER}"
 
 def maintain_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales totals of a copy of the silver layer, corrected for the feed."""
-    layer = _copy_of_silver(spark, data_dir)
+    layer = _as_new_layer(silver_purchases(spark, data_dir).select(LEDGER_SCHEMA.names))
     update_sales_totals(layer)
     layer.merge(changes.newest_purchases(purchase_feed(spark, data_dir)))
     update_sales_totals(layer)

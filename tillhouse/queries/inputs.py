@@ -1,4 +1,8 @@
-"""The tables that queries start from."""
+"""The tables that queries start from.
+
+A data folder holds them as ``<name>.parquet``. The root of a refresh serves as well: its bronze
+and silver layers then stand for ``raw_purchases`` and ``silver_purchases``.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import keep_finite_positive, keep_positive
 from tillhouse.operators.serving_types import conform_types
-from tillhouse.sources.tables import read_table
+from tillhouse.plans.refresh import LayerFolders, landed_export
+from tillhouse.sources.files import StoragePath
+from tillhouse.sources.layers import scan_layer
+from tillhouse.sources.tables import read_table, table_path
+
+
+def _refreshed_layers(spark: SparkSession, data_dir: str) -> LayerFolders | None:
+    layers = LayerFolders.under(data_dir)
+    return layers if StoragePath(spark, layers.bronze).exists() else None
 
 
 def raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of one full export, as text."""
-    return read_table(spark, data_dir, "raw_purchases")
+    layers = _refreshed_layers(spark, data_dir)
+    return landed_export(spark, layers) if layers else read_table(spark, data_dir, "raw_purchases")
+
+
+def silver_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the silver layer is stored."""
+    layers = _refreshed_layers(spark, data_dir)
+    return layers.silver if layers else table_path(data_dir, "silver_purchases")
 
 
 def silver_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver layer."""
-    return read_table(spark, data_dir, "silver_purchases")
+    layers = _refreshed_layers(spark, data_dir)
+    return scan_layer(spark, layers.silver) if layers else read_table(spark, data_dir, "silver_purchases")
 
 
 def gold_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

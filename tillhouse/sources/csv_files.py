@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.csv_text import header_names, is_blank
 from tillhouse.operators.skew import lookup_join
 from tillhouse.schema import RAW_SCHEMA, struct_of
-from tillhouse.sources.files import StoragePath, require_apart
+from tillhouse.sources.files import StoragePath, listing_in_batches, require_apart
 from tillhouse.sources.workspace import materialize
 
 Binding = Literal["position", "name"]
@@ -55,14 +55,18 @@ def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType, option
     """The columns of ``schema``, with ``source_file`` and the ``split`` of that file that each row is in."""
     folder = StoragePath(spark, path)
     block = F.col("_metadata.file_block_start")
+
+    def load(paths: list[str], stored: T.StructType, **layout: str | bool) -> DataFrame:
+        with listing_in_batches(spark):
+            return spark.read.load(paths, fmt, stored, **layout, **options)
+
     if not folder.holds(_FIRST_PIECES):
-        rows = spark.read.load(path, fmt, schema, header=True, recursiveFileLookup=True, **options)
+        rows = load([path], schema, header=True, recursiveFileLookup=True)
         return rows.select(source_file_in(folder), F.array(F.lit(0), block).alias("split"), *schema.names)
 
     def pieces(names: list[str], header: bool) -> DataFrame:
         stored = T.StructType([*schema, *_PIECE_COLUMNS])
-        folders = [f"{path}/{name}" for name in names]
-        rows = spark.read.load(folders, fmt, stored, header=header, basePath=path, **options)
+        rows = load([f"{path}/{name}" for name in names], stored, header=header, basePath=path)
         return rows.select("source_file", F.array("offset", block).alias("split"), *schema.names)
 
     first = pieces([_FIRST_PIECES], header=True)
@@ -108,7 +112,8 @@ def land_raw(spark: SparkSession, src: str, dest: str, *, multiline: bool = Fals
         .sortWithinPartitions("offset", "source_file", "split", "line_id")
         .select("offset", "source_file", "line_text")
         .write.partitionBy("offset", "source_file")
-        .save(dest, "text", "overwrite", partitionOverwriteMode="static")
+        # A first piece must stay one file, or the first line of each of its files would pass for a header.
+        .save(dest, "text", "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=0)
     )
 
 

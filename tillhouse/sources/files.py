@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import SparkSession
 
+from tillhouse.session import session_defaults
+
 
 class StoragePath:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -62,7 +66,13 @@ class StoragePath:
             stream.close()
 
 
-def require_apart(spark: SparkSession, source: str, dest: str) -> None:
-    """Refuse a destination whose replacement would destroy or pollute the job's own input."""
-    if StoragePath(spark, source).overlaps(StoragePath(spark, dest)):
-        raise ValueError(f"source {source} and destination {dest} overlap")
+def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
+    """Refuse a folder whose replacement would destroy or pollute another one, such as the job's input."""
+    if StoragePath(spark, kept).overlaps(StoragePath(spark, replaced)):
+        raise ValueError(f"{kept} and {replaced} overlap")
+
+
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, many folders are listed by as many tasks as a shuffle has, not by a task each."""
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
-from tillhouse.session import session_settings
+from tillhouse.session import session_defaults
 
 # No record is dropped for lateness, so state is never expired and must not live on the heap.
 _STATE_ON_DISK = {
@@ -51,6 +51,5 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interv
     A stream that is started again with the same ``checkpoint`` carries on where it stopped.
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    with session_settings(spark, unset):
+    with session_defaults(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.changes import newest_purchases
 from tillhouse.operators.cleaning import is_positive
-from tillhouse.plans.totals import SALES_COLUMNS, update_sales_totals
-from tillhouse.schema import SILVER_SCHEMA, struct_of
+from tillhouse.plans.totals import LEDGER_SCHEMA, update_sales_totals
+from tillhouse.schema import SILVER_SCHEMA
 from tillhouse.sources.layers import ensure_layer
 from tillhouse.sources.versions import VersionedLayer
 from tillhouse.streaming.common import start
@@ -44,8 +44,7 @@ def start_sales_totals(feed: DataFrame, ledger: str, checkpoint: str, interval:
     them. A batch looks its IDs up in one columnar scan of this narrow table, so the interval
     should let batches grow to at least a thousandth of it.
     """
-    columns = struct_of({name: SILVER_SCHEMA[name].dataType for name in ("uniqueid", *SALES_COLUMNS)})
-    ensure_layer(feed.sparkSession, ledger, columns)
+    ensure_layer(feed.sparkSession, ledger, LEDGER_SCHEMA)
     update_sales_totals(VersionedLayer(feed.sparkSession, ledger))
 
     def post(batch: DataFrame, _: int) -> None:
