@@ -44,6 +44,13 @@ def test_every_request_of_a_table_gets_its_answer(spark, at_any_size, purchases)
     ]
 
 
+def test_an_id_never_finds_a_name_nor_a_name_an_id(spark):
+    as_id, as_name = "A" * 32, "B" * 32
+    purchases = silver(spark, {"uniqueid": as_id, "lastname": as_name})
+    answers = lookups.resolve_requests(purchases, requests(spark, (as_name, None), (None, as_id)))
+    assert values(answers, "outcome") == ["id_not_found", "name_not_found"]
+
+
 @pytest.mark.parametrize("arguments", ANSWERS, ids=str)
 def test_a_single_request_gets_the_same_answer(purchases, arguments):
     status, outcome, matches = ANSWERS[arguments]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import physical_plan
 from tillhouse.operators.cleaning import clean_purchases
-from tillhouse.queries import buyers, deliveries, estimates, lookups, quality, sales
+from tillhouse.queries import buyers, cleaning, deliveries, estimates, lookups, quality, sales
 from tillhouse.queries.inputs import raw_purchases
 from tillhouse.session import session_settings
 
@@ -29,6 +29,11 @@ def test_cleaning_shuffles_once_and_thins_copies_before_it(spark, sample_dir):
     assert re.search(r"Exchange .*WindowGroupLimit [^\n]*Partial", plan, re.DOTALL)
 
 
+def test_keeping_any_copy_thins_them_before_the_shuffle_too(spark, sample_dir):
+    plan = physical_plan(cleaning.dedupe_by_id(spark, sample_dir))
+    assert shuffles(plan) == 1 and re.search(r"Exchange .*WindowGroupLimit [^\n]*Partial", plan, re.DOTALL)
+
+
 def test_a_sales_view_reads_two_columns_and_pushes_its_filter(spark, sample_dir):
     plan = physical_plan(sales.sales_by_city(spark, sample_dir))
     assert shuffles(plan) == 1 and "partial_sum" in plan
@@ -65,6 +70,10 @@ def test_reports_scan_their_table_once(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_lookups_by_id_and_by_name_share_one_scan_of_the_purchases(spark, at_any_size, odd_dir):
+    assert physical_plan(lookups.resolve_requests(spark, odd_dir)).count("silver_purchases.parquet") == 1
+
+
 def test_a_large_request_log_is_validated_only_once(spark, as_if_large, odd_dir):
     for query in (lookups.resolve_requests, lookups.lookup_by_canonical_id):
         assert not any("lookup_requests" in name for name in query(spark, odd_dir).inputFiles())

@@ -12,7 +12,7 @@ from tillhouse.functions.text import contains_any
 MAX_NAME_LENGTH = 50
 NAME_PATTERN = rf"(?U)^[A-Za-z\-\s\x1c-\x1f]{{1,{MAX_NAME_LENGTH}}}\n?\z"
 
-_UUID_DIGITS = r"^[0-9a-fA-F]{32}\z"
+_UUID_DIGITS = 32
 _OUTER_BRACES = "{}"
 
 
@@ -22,14 +22,19 @@ def _without_uuid_notation(text: Column) -> Column:
     return F.replace(bare, F.lit("-"))
 
 
+def _is_bare_uuid(text: Column) -> Column:
+    return (F.octet_length(text) == _UUID_DIGITS) & F.unhex(text).isNotNull()
+
+
 def is_uuid(text: Column) -> Column:
     """Whether 32 hex digits remain without URN prefixes, outer braces and hyphens."""
-    return F.coalesce(_without_uuid_notation(text).rlike(_UUID_DIGITS), F.lit(False))
+    return F.coalesce(_is_bare_uuid(_without_uuid_notation(text)), F.lit(False))
 
 
 def canonical_uuid(text: Column) -> Column:
     """The 32 lower-case hex digits of a UUID in any notation; null for other text."""
-    return F.lower(F.regexp_substr(_without_uuid_notation(text), F.lit(_UUID_DIGITS)))
+    bare = _without_uuid_notation(text)
+    return F.when(_is_bare_uuid(bare), F.lower(bare))
 
 
 def is_valid_name(text: Column) -> Column:

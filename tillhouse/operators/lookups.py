@@ -76,15 +76,21 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     return checked.withColumn("route", route)
 
 
-def route_requests(requests: DataFrame) -> DataFrame:
-    """Classify requests and add the ``search_key`` of those that are not refused."""
-    route = F.col("route")
-    search_key = F.when(route == BY_ID, F.col("unique_id")).when(route == BY_NAME, F.upper("lastname"))
-    return classify_requests(requests).withColumn("search_key", search_key)
+def _search_keys(unique_id: str, lastname: str) -> dict[str, Column]:
+    """What each route matches on. The prefixes keep the two kinds apart, so that one join serves both."""
+    return {BY_ID: F.concat(F.lit("i"), unique_id), BY_NAME: F.concat(F.lit("n"), F.upper(lastname))}
+
+
+def _asked_keys(requests: DataFrame) -> DataFrame:
+    """The requests with their ``route`` and, unless they are refused, their ``search_key``."""
+    keys = (F.when(F.col("route") == route, key) for route, key in _search_keys("unique_id", "lastname").items())
+    return classify_requests(requests).withColumn("search_key", F.coalesce(*keys))
 
 
-def _stored_keys() -> dict[str, Column]:
-    return {BY_ID: F.col("uniqueid"), BY_NAME: F.upper("lastname")}
+def _stored_keys(purchases: DataFrame) -> DataFrame:
+    """Each purchase once under each ``search_key`` that finds it."""
+    keys = _search_keys("uniqueid", "lastname")
+    return purchases.withColumns(keys).unpivot(purchases.columns, list(keys), "route", "search_key").drop("route")
 
 
 def _outcome(found: Column) -> Column:
@@ -104,15 +110,10 @@ def resolve_requests(purchases: DataFrame, requests: DataFrame) -> DataFrame:
     (400) gives one row with null purchase columns. Answers are never cut off: the matches of a
     very common name, and the requests for a very popular key, are spread over many tasks.
     """
-    # The joins look at the requests several times, and validating them once is enough.
-    routed = materialize_if_large(route_requests(requests).select("request_id", "route", "search_key"), "requests")
-    refused = ~F.col("route").isin(BY_ID, BY_NAME)
-    answers = routed.where(refused)
-    for route, stored_key in _stored_keys().items():
-        asked, stored = routed.where(F.col("route") == route), purchases.withColumn("search_key", stored_key)
-        matches = balanced_left_join(asked, stored, "search_key", right_is_unique=route == BY_ID)
-        answers = answers.unionByName(matches, allowMissingColumns=True)
-    found = F.col("uniqueid").isNotNull()
+    # The join looks at the requests several times, and validating them once is enough.
+    asked = materialize_if_large(_asked_keys(requests).select("request_id", "route", "search_key"), "requests")
+    answers = balanced_left_join(asked, _stored_keys(purchases), "search_key")
+    found, refused = F.col("uniqueid").isNotNull(), F.col("search_key").isNull()
     status = (
         F.when(found, HTTPStatus.OK.value)
         .when(refused, HTTPStatus.BAD_REQUEST.value)
@@ -126,16 +127,15 @@ def request_outcomes_by_day(purchases: DataFrame, requests: DataFrame) -> DataFr
 
     Both sides are counted per key before they meet, so no answer is ever spelt out.
     """
-    routed = route_requests(requests).withColumn("request_day", utc_day(F.col("requested_at")))
+    routed = _asked_keys(requests).withColumn("request_day", utc_day(F.col("requested_at")))
     asked = routed.groupBy("request_day", "route", "search_key").agg(F.count("*").alias("requests"))
-    keys = purchases.select(*(key.alias(route) for route, key in _stored_keys().items()))
     served = (
-        prefilter(keys.unpivot([], keys.columns, "route", "search_key"), routed, "search_key")
-        .groupBy("route", "search_key")
+        prefilter(_stored_keys(purchases).select("search_key"), routed, "search_key")
+        .groupBy("search_key")
         .agg(F.count("*").alias("matches"))
     )
     outcomes = (
-        asked.join(served, ["route", "search_key"], "left")
+        asked.join(served, "search_key", "left")
         .groupBy("request_day", _outcome(F.col("matches").isNotNull()).alias("outcome"))
         .agg(
             F.sum("requests").alias("request_count"),

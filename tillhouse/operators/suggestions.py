@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import without_character
 from tillhouse.functions.validation import MAX_NAME_LENGTH
-from tillhouse.operators.lookups import BY_NAME, route_requests
+from tillhouse.operators.lookups import BY_NAME, classify_requests
 
 # A valid name, its closing line feed and one inserted character: nothing longer is one edit away.
 _LONGEST_CANDIDATE = MAX_NAME_LENGTH + 2
@@ -51,9 +51,9 @@ def suggest_last_names(purchases: DataFrame, requests: DataFrame) -> DataFrame:
         .where(F.length("name") <= _LONGEST_CANDIDATE)
     )
     unknown = (
-        route_requests(requests)
+        classify_requests(requests)
         .where(F.col("route") == BY_NAME)
-        .groupBy(F.col("search_key").alias("name"))
+        .groupBy(F.upper("lastname").alias("name"))
         .agg(F.count("*").alias("request_count"))
         # The optimizer would move an anti join below the count, where a popular name is still skewed.
         .join(served, "name", "left")
