@@ -96,12 +96,13 @@ def test_reports_see_a_refreshs_layers_as_it_read_them_and_with_later_merges(spa
         ("land @absent @bronze", "no delivery"),
         ("silver @sent @silver --min-percent 101", "3 of 3 rows"),
         (f"lookup --last-name O'Neil {in_a_new_catalog()}", "invalid_name"),
+        (f"lookup --last-name Lindner {in_a_new_catalog()}", "Path does not exist"),
         ("audit @sent --out @sent", "not empty"),
         ("quarantine @sent @", "overlap"),
         ("gate @sent @sorted @sorted/held", "overlap"),
         ("publish @gold --jdbc", "JDBC url"),
     ],
-    ids=["missing-source", "gate", "lookup", "used-output", "input-inside-output", "nested-outputs", "no-database"],
+    ids=["missing-source", "gate", "lookup", "no-table", "used-output", "own-input", "nested-outputs", "no-database"],
 )
 def test_failures_are_reported_with_status_one(run, caplog, tmp_path, command, message):
     assert run(command) == 1

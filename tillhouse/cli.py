@@ -8,16 +8,16 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.lookups import find_purchases, resolve_requests
+from tillhouse.operators.lookups import checked_route, find_purchases, resolve_requests
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT
-from tillhouse.operators.serving_types import conform_types
 from tillhouse.plans import deliveries, stages
 from tillhouse.plans.refresh import LayerFolders, StageFailed, run_pipeline
 from tillhouse.plans.totals import read_sales_totals, update_sales_totals
 from tillhouse.queries.index import QUERIES
-from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA, SILVER_SCHEMA, no_rows
+from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import CatalogStore
 from tillhouse.sources.csv_audit import audit_csv_layouts
@@ -54,11 +54,9 @@ def _store(spark: SparkSession, args: Namespace) -> ServingStore:
 
 
 def _published_store(spark: SparkSession, args: Namespace) -> ServingStore:
-    """The store for reading. Without a lasting metastore, the definitions are made again over the files."""
     store = _store(spark, args)
-    if args.location and not args.jdbc:
-        store.ensure_table(conform_types(no_rows(spark, SILVER_SCHEMA)).schema)
-        store.register_views()
+    if isinstance(store, CatalogStore):
+        store.attach()
     return store
 
 
@@ -116,6 +114,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find served purchases by ID or last name."""
+    checked_route(spark, args.id, args.last_name)
     return find_purchases(_published_store(spark, args).read(), args.id, args.last_name)
 
 
@@ -259,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with intermediate_tables(spark):
             _run(spark, args)
-    except (FileExistsError, FileNotFoundError, ValueError, StageFailed, stages.RetentionError) as error:
+    except (AnalysisException, OSError, ValueError, StageFailed, stages.RetentionError) as error:
         log.error("%s", error)
         return 1
     return 0

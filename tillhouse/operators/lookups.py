@@ -25,8 +25,8 @@ def first_match(matches: DataFrame, order_by: Sequence[Column] | None = None) ->
     return (matches if order_by is None else matches.orderBy(*order_by)).limit(1)
 
 
-def _checked_route(spark: SparkSession, unique_id: str | None, lastname: str | None) -> str:
-    """The route of a single request, by the same rules as for a table of them. This starts no job."""
+def checked_route(spark: SparkSession, unique_id: str | None, lastname: str | None) -> str:
+    """The route of one request, by the rules of ``classify_requests``, or ``InvalidLookup``. This starts no job."""
     arguments = {"unique_id": F.lit(unique_id).cast("string"), "lastname": F.lit(lastname).cast("string")}
     route = classify_requests(spark.sql("VALUES (1)").withColumns(arguments)).first().route
     if route not in (BY_ID, BY_NAME):
@@ -36,7 +36,7 @@ def _checked_route(spark: SparkSession, unique_id: str | None, lastname: str | N
 
 def find_purchases(purchases: DataFrame, unique_id: str | None = None, lastname: str | None = None) -> DataFrame:
     """Answer one request, by ID if it has one and otherwise by name, or raise ``InvalidLookup``."""
-    if _checked_route(purchases.sparkSession, unique_id, lastname) == BY_ID:
+    if checked_route(purchases.sparkSession, unique_id, lastname) == BY_ID:
         return lookup_by_id(purchases, unique_id)
     return lookup_by_last_name(purchases, lastname)
 
@@ -46,7 +46,7 @@ def lookup_by_id(purchases: DataFrame, unique_id: str, collation: str | None = N
 
     Raises ``InvalidLookup`` if ``unique_id`` is not a UUID.
     """
-    _checked_route(purchases.sparkSession, unique_id, None)
+    checked_route(purchases.sparkSession, unique_id, None)
     stored = F.col("uniqueid") if collation is None else F.collate("uniqueid", collation)
     # With an order, all files are searched in one wave; a bare limit would try them in several.
     return first_match(purchases.where(stored == unique_id), [F.asc("uniqueid")])

@@ -19,7 +19,7 @@ class CatalogStore(ServingStore):
     """A Parquet table in ``database``.
 
     With a ``location``, a new table keeps its files below that folder instead of in the warehouse.
-    A session without a lasting metastore can then define the table again over the same files.
+    A session without a lasting metastore can then ``attach`` to the same files.
 
     With ``buckets``, a new table is bucketed and sorted by purchase ID. Each load then costs a
     shuffle, and in return a lookup by ID opens one file instead of all of them.
@@ -68,6 +68,15 @@ class CatalogStore(ServingStore):
     def read(self, name: str | None = None) -> DataFrame:
         return self.spark.table(self._qualified(name or self.table))
 
+    def attach(self) -> None:
+        """Define the table and its views over the files in ``location``, unless the catalog knows the table.
+
+        A location without files is an error, so that a mistyped path is not taken for an empty table.
+        """
+        if self.location is not None and not self.spark.catalog.tableExists(self._qualified(self.table)):
+            self.ensure_table(self.spark.read.parquet(f"{self.location}/{self.table}").schema)
+            self.register_views()
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
