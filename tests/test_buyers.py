@@ -117,6 +117,13 @@ def test_segments_are_tight_and_cover_every_buyer(spark, sample_dir):
     assert_same_rows(segmented.drop("segment"), finite_sales(spark, sample_dir).groupBy(*BUYER_FIELDS).agg(*measures))
 
 
+def test_awkward_buyers_are_all_segmented_and_equal_points_alike(spark, odd_dir):
+    segmented = queries.segment_buyers(spark, odd_dir)
+    assert rows(segmented, *BUYER_FIELDS) == rows(finite_sales(spark, odd_dir).select(*BUYER_FIELDS).distinct())
+    placed = set(rows(segmented, "purchase_count", "mean_amount", "segment"))
+    assert len(placed) == len({row[:2] for row in placed}) and {row[2] for row in placed} == {0, 1, 2, 3, 4}
+
+
 def test_all_segments_are_used_beside_a_far_outlier(spark):
     amounts = [1e30, *(100 + number / 100 for number in range(150))]
     purchases = silver(spark, *({"firstname": str(amount), "totalamount": amount} for amount in amounts))

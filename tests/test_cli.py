@@ -69,6 +69,12 @@ def test_stages_and_deliveries_run_one_by_one(spark, run, stored, tmp_path):
     assert values(stored("serving/purchases"), "totalamount") == [5.0, 12.5, 12.5]
 
 
+def test_a_backlog_of_files_is_streamed_in_bounded_batches(run, stored, tmp_path):
+    write_file(tmp_path / "sent/b.csv", HEADER, csv_line("d"))
+    assert run("stream files @sent @bronze @checkpoint --batch-bytes 1") == 0
+    assert stored("bronze").count() == 4 and len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 2
+
+
 def test_reports_run_by_name(run, stored, sample_dir):
     assert run("report reconcile_layers --out @report", sample_dir) == 0
     assert values(stored("report"), "stage") == ["bronze", "complete", "gold", "silver"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.builders import HEADER, SOME_UUID, at, csv_line, feed, record, requests, rows, silver, values, write_file
@@ -51,6 +53,17 @@ def test_each_file_is_ingested_once(spark, folders):
     ]
 
 
+def test_a_file_written_long_before_it_arrives_is_still_ingested(spark, folders):
+    for name, written in (("recent", at(24 * 365)), ("old", at(0))):
+        path = folders.root / f"inbox/{name}.csv"
+        write_file(path, HEADER, csv_line(name))
+        os.utime(path, (written.timestamp(), written.timestamp()))
+        running = ingest.start_file_ingest(spark, folders.inbox, folders.dest, folders.checkpoint, "100 milliseconds")
+        running.processAllAvailable()
+        running.stop()
+    assert values(spark.read.parquet(folders.dest), "uniqueid") == ["old", "recent"]
+
+
 def test_each_id_is_appended_to_silver_once(spark, folders):
     start = ingest.start_silver_appends
     folders.run_feed(spark, start, record(1, "a", 900), record(1, "a", 900), record(2, "b", 900, lastname=""))

@@ -155,12 +155,14 @@ def totals(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Process what arrives in a folder: CSV files, a Parquet feed or Parquet lookup requests."""
     target = (args.dest, args.checkpoint, args.interval)
+    limit = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
     if args.job == "files":
-        running = ingest.start_file_ingest(spark, args.inbox, *target)
+        running = ingest.start_file_ingest(spark, args.inbox, *target, **limit)
     elif args.job == "answers":
-        running = start_answering(_published_store(spark, args).read(), read_request_stream(spark, args.inbox), *target)
+        purchases = _published_store(spark, args).read()
+        running = start_answering(purchases, read_request_stream(spark, args.inbox, **limit), *target)
     else:
-        running = _FEED_STREAMS[args.job](read_feed_stream(spark, args.inbox), *target)
+        running = _FEED_STREAMS[args.job](read_feed_stream(spark, args.inbox, **limit), *target)
     running.awaitTermination()
 
 
@@ -187,6 +189,7 @@ _ARGUMENTS = {
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--rebuild": {"action": "store_true", "help": "also rebuild layers that are up to date"},
     "--interval": {"help": "keep running, e.g. '1 minute'; otherwise stop when nothing is waiting"},
+    "--batch-bytes": {"type": int, "help": "work through a backlog in batches of about this many bytes"},
     "--id": {"help": "a purchase's UUID"},
     "--last-name": {"help": "a whole last name, in any case"},
     "--param": {**_ASSIGNMENTS, "help": "text to bind to :NAME"},
@@ -217,7 +220,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     upsert: ("feed", "silver"),
     history: ("feed", "dest"),
     totals: ("layer", *_RESULT),
-    stream: ("job", "inbox", "dest", "checkpoint", "--interval", *_STORE),
+    stream: ("job", "inbox", "dest", "checkpoint", "--interval", "--batch-bytes", *_STORE),
     report: ("name", "data_dir", *_RESULT),
 }
 

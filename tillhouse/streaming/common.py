@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from tillhouse.session import session_defaults
@@ -20,15 +21,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left to itself, Spark skips a file that was written over a week before the newest one it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def watch_folder(spark: SparkSession, folder: str, fmt: str, schema: StructType, **options: str) -> DataFrame:
+    """The rows of every file that appears below ``folder``. ``maxBytesPerTrigger`` bounds a micro-batch."""
+    return spark.readStream.load(folder, fmt, schema, **{**_EVERY_FILE, **options})
+
 
 def read_feed_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """Purchase records arriving as Parquet files. ``maxBytesPerTrigger`` bounds a micro-batch."""
-    return spark.readStream.load(folder, "parquet", FEED_SCHEMA, recursiveFileLookup=True, **options)
+    """Purchase records arriving as Parquet files."""
+    return watch_folder(spark, folder, "parquet", FEED_SCHEMA, **options)
 
 
 def read_request_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Lookup requests arriving as Parquet files."""
-    return spark.readStream.load(folder, "parquet", REQUEST_SCHEMA, recursiveFileLookup=True, **options)
+    return watch_folder(spark, folder, "parquet", REQUEST_SCHEMA, **options)
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.operators.cleaning import is_complete, split_address, typed_compl
 from tillhouse.schema import DECLARED_FIELDS, RAW_SCHEMA, SILVER_COLUMNS
 from tillhouse.sources.csv_files import CSV_DIALECT, source_file_in, with_surplus_column
 from tillhouse.sources.files import StoragePath, require_apart
-from tillhouse.streaming.common import first_arrivals, start
+from tillhouse.streaming.common import first_arrivals, start, watch_folder
 
 
 def _append_to(table: str, rows: DataFrame, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -17,16 +17,15 @@ def _append_to(table: str, rows: DataFrame, checkpoint: str, interval: str | Non
 
 
 def start_file_ingest(
-    spark: SparkSession, inbox: str, bronze_table: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, inbox: str, bronze_table: str, checkpoint: str, interval: str | None = None, **options: str
 ) -> StreamingQuery:
     """Append the records of each CSV file that appears in ``inbox`` to a Parquet table.
 
     Files must appear whole, for instance by a rename. They are read as ``scan_csv`` reads them
-    by position.
+    by position; ``options`` go to ``watch_folder``.
     """
     require_apart(spark, inbox, bronze_table)
-    schema = with_surplus_column(RAW_SCHEMA)
-    records = spark.readStream.load(inbox, "csv", schema, header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    records = watch_folder(spark, inbox, "csv", with_surplus_column(RAW_SCHEMA), header="true", **CSV_DIALECT | options)
     labelled = records.select(source_file_in(StoragePath(spark, inbox)), *DECLARED_FIELDS)
     return _append_to(bronze_table, labelled, checkpoint, interval)
 
