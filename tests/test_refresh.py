@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import HEADER, csv_line, feed, record, rows, values, write_file
 from tillhouse.plans import refresh
 from tillhouse.plans.deliveries import upsert_silver
 from tillhouse.plans.refresh import LayerFolders, StageFailed, run_pipeline
-from tillhouse.plans.stages import RetentionError, build_gold, build_silver
+from tillhouse.plans.stages import RetentionError, build_gold, build_silver, publish
 from tillhouse.sources.catalog import trial_store
 from tillhouse.sources.layers import scan_layer
 
@@ -121,6 +123,19 @@ def test_an_export_without_records_passes_and_empties_the_layers(site):
     assert site.ids() == [[], [], []]
 
 
+def test_no_stage_builds_on_an_interrupted_write(spark, site, tmp_path):
+    (tmp_path / "emptied").mkdir()
+    with pytest.raises(FileNotFoundError):
+        build_silver(spark, str(tmp_path / "emptied"), site.folders.silver)
+    for folder in (site.folders.silver, site.folders.gold):
+        Path(folder, "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError):
+        build_gold(spark, site.folders.silver, site.folders.gold)
+    with pytest.raises(FileNotFoundError):
+        publish(spark, site.folders.gold, site.store)
+    assert site.ids() == [["old"]] * 3
+
+
 def test_stages_run_alone_and_never_overwrite_their_input(spark, tmp_path):
     write_file(tmp_path / "csv/export.csv", HEADER, csv_line("a"), csv_line("b", totalamount="0"))
     build_silver(spark, str(tmp_path / "csv"), str(tmp_path / "silver"))

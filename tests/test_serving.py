@@ -69,6 +69,14 @@ def test_an_existing_table_keeps_its_definition(spark, store):
     assert rows(store.read(), "uniqueid", "city", "remark") == [("new", "Aue", None)]
 
 
+def test_a_table_whose_columns_are_in_another_case_is_taken_over(spark, store):
+    load_serving_table(silver(spark, {}).toDF(*map(str.title, SILVER_COLUMNS)), store)
+    load_serving_table(silver(spark, {"uniqueid": SOME_UUID}, {}), store)
+    store.register_views()
+    assert values(lookup_by_id(store.read(), SOME_UUID), "Uniqueid") == [SOME_UUID]
+    assert rows(store.read("sales_by_city")) == [("Aue", 25.0)]
+
+
 def test_an_unknown_column_fails_before_any_row_is_removed(spark, store):
     load_serving_table(silver(spark, {}), store)
     with pytest.raises(AnalysisException):

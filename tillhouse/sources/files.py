@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import session_defaults
 
+# Where Spark keeps the files of a write until it commits them.
+_UNCOMMITTED = "_temporary"
+
 
 class StoragePath:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -41,6 +44,10 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def holds_data(self) -> bool:
+        """Whether there is anything here besides the markers and hidden files that Spark's readers skip."""
+        return any(not name.startswith(("_", ".")) for name in self.child_names())
+
     def folder_uri(self) -> str:
         """URI of the folder, or of a file's parent, spelt as Spark's file metadata spells it."""
         folder = self._path if self._fs.getFileStatus(self._path).isDirectory() else self._path.getParent()
@@ -72,6 +79,13 @@ def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
         raise ValueError(f"{kept} and {replaced} overlap")
 
 
+def require_written(spark: SparkSession, path: str) -> None:
+    """Refuse an input that an interrupted write left without files or with only some of them."""
+    folder = StoragePath(spark, path)
+    if not folder.holds_data() or _UNCOMMITTED in folder.child_names():
+        raise FileNotFoundError(f"{path} is missing or was not written to the end")
+
+
 def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, many folders are listed by as many tasks as a shuffle has, not by a task each."""
     tasks = spark.conf.get("spark.sql.shuffle.partitions")

@@ -17,7 +17,7 @@ def write_layer(df: DataFrame, path: str) -> None:
 
 def ensure_layer(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty layer unless ``path`` already holds data files."""
-    if all(name.startswith(("_", ".")) for name in StoragePath(spark, path).child_names()):
+    if not StoragePath(spark, path).holds_data():
         no_rows(spark, schema).write.parquet(path, mode="append")
 
 
