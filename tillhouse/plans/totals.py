@@ -42,11 +42,11 @@ def _movements(layer: VersionedLayer, after: int, until: int) -> DataFrame:
         layer.rows_for(changes, after).withColumn("was_stored", F.lit(True))
     )
     state = F.struct("record_time", "record_id", "deleted", *SALES_COLUMNS)
-    before_and_after = F.create_map(F.lit(-1), F.max(F.when(F.col("was_stored"), state)), F.lit(1), F.max(state))
     return (
         candidates.groupBy("uniqueid")
-        .agg(before_and_after.alias("states"))
-        .select(F.explode("states").alias("sign", "state"))
+        .agg(F.max(F.when(F.col("was_stored"), state)).alias("was"), F.max(state).alias("now"))
+        .where(~F.col("was").eqNullSafe(F.col("now")))
+        .select(F.explode(F.create_map(F.lit(-1), "was", F.lit(1), "now")).alias("sign", "state"))
         .where(~F.col("state.deleted"))
         .select("sign", "state.*")
     )

@@ -94,11 +94,14 @@ class VersionedLayer:
         return self._changes.read(self._full_refresh().schema, *range(after + 1, until + 1))
 
     def rows_for(self, wanted: DataFrame, version: int) -> DataFrame:
-        """What was stored in ``version`` about the IDs of ``wanted``, superseded and deleted rows included."""
+        """All that ``version`` held about the IDs of ``wanted``, and possibly rows of other IDs.
+
+        Superseded and deleted rows are included.
+        """
         start, rows = self._last_whole_copy(version)
         if start < version:
             rows = rows.unionByName(self.changes_between(start, version))
-        return prefilter(rows, wanted, "uniqueid").join(wanted.select("uniqueid"), "uniqueid", "left_semi")
+        return prefilter(rows, wanted, "uniqueid")
 
     def snapshot(self) -> None:
         """Fold all changes into a whole copy, which is read without a join."""
