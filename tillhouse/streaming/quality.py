@@ -16,51 +16,53 @@ from tillhouse.streaming.common import first_arrivals, start
 
 LATE_AFTER_HOURS = 24
 
-_REPORT_SCHEMA = (
-    "hour_start timestamp, record_count bigint, incomplete_count bigint, "
-    "null_amount_count bigint, late_count bigint, alert boolean"
-)
+_COUNTS = ("record_count", "incomplete_count", "null_amount_count", "late_count")
+_REPORT_SCHEMA = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in _COUNTS), "alert boolean"])
+# A year of hours is under 9,000 rows.
+_REPORT_FILES = 8
 
 
-def quality_by_hour(feed: DataFrame) -> DataFrame:
-    """Per UTC hour of the records' own time: how many are incomplete, without an amount or late.
-
-    Each ``record_id`` counts once. ``alert`` marks the hours in which under 90% of the records
-    are complete. ``feed`` may be a stream or a table.
-    """
+def _count_each_record(feed: DataFrame) -> DataFrame:
+    """For each ``record_id`` that arrives for the first time, its hour and what it adds to the counts."""
     delay = F.unix_micros("received_at") - F.unix_micros(record_time())
-    flags = feed.select(
+    counts_when = {
+        "record_count": F.lit(True),
+        "incomplete_count": ~is_complete(),
+        "null_amount_count": parse_amount(F.col("totalamount")).isNull(),
+        "late_count": delay > LATE_AFTER_HOURS * MICROS_PER_HOUR,
+    }
+    records = feed.select(
         "record_id",
         utc_hour_start(record_time()).alias("hour_start"),
-        (~is_complete()).alias("incomplete"),
-        parse_amount(F.col("totalamount")).isNull().alias("null_amount"),
-        (delay > LATE_AFTER_HOURS * MICROS_PER_HOUR).alias("late"),
-    )
-    records, incomplete = F.count("*"), F.count_if("incomplete")
-    return (
-        first_arrivals(flags, "record_id")
-        .groupBy("hour_start")
-        .agg(
-            records.alias("record_count"),
-            incomplete.alias("incomplete_count"),
-            F.count_if("null_amount").alias("null_amount_count"),
-            F.count_if("late").alias("late_count"),
-            (~retention_gate(records, records - incomplete)).alias("alert"),
-        )
+        *(condition.cast("bigint").alias(name) for name, condition in counts_when.items()),
     )
+    return first_arrivals(records, "record_id").drop("record_id")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    records = F.col("record_count")
+    hours = counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return hours.withColumn("alert", ~retention_gate(records, records - F.col("incomplete_count")))
 
 
 def start_hourly_quality(feed: DataFrame, report: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Write the counts of all hours to ``report`` after every batch.
+    """Count, per UTC hour of the records' own time, how many are incomplete, without an amount or late.
+
+    ``alert`` marks the hours in which under 90% of the records are complete. There is no
+    watermark: a record that is days late still counts in its own hour.
 
-    There is no watermark: a record that is days late still counts in its own hour, and the
-    current hour is reported while it lasts. A year of hours is under 9,000 rows.
+    Each batch writes a new edition of ``report``, the previous one plus its own counts, so a
+    replayed batch counts once. A streaming aggregation would open a state store in every shuffle
+    partition for these few rows.
     """
 
-    def store(hours: DataFrame, batch_id: int) -> None:
-        NumberedFolders(hours.sparkSession, report).write(hours.hint("rebalance"), batch_id)
+    def add_batch(counts: DataFrame, batch_id: int) -> None:
+        editions = NumberedFolders(counts.sparkSession, report)
+        if batch_id > 0:
+            counts = counts.unionByName(editions.read(_REPORT_SCHEMA, batch_id - 1).drop("alert"))
+        editions.write(_add_up(counts).coalesce(_REPORT_FILES), batch_id)
 
-    writer = quality_by_hour(feed).writeStream.outputMode("complete").foreachBatch(store)
+    writer = _count_each_record(feed).writeStream.foreachBatch(add_batch)
     return start(feed.sparkSession, writer, checkpoint, interval)
 
 
