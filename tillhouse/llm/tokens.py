@@ -14,13 +14,14 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.words import bounds_of, is_not_space, owners_of, places_of, strings_of, utf8_bytes
 
-# A worker remembers the IDs of this many words of up to this many characters, in about 100 MB.
-_REMEMBERED_WORDS = 500_000
+# A worker remembers the IDs of this many words of up to this many characters, in about 150 MB.
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_LENGTH = 40
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 128
 # The first bytes of every white-space character beyond ASCII.
-_MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's  a probe:\n\n12345 of the Über-words (e.g.\tthese),\r\n'll do.\nΣΑΣ ́e  x  \n y "
+_MAY_START_SPACE = np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+_ENDS_WORD = np.isin(np.arange(256), list(b'.,;:!?)"#$%&*'))
+_PROBE = "It's  a probe:\n\n12345 of the Über-words (e.g.\tthese),\r\n'll do.\nΣΑΣ \u0301e \xa0x  \n y... a.com b!? "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,9 +32,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A ``tokenizers`` file, applied to whole texts and followed by ``end_id``.
 
-    Most tokenizers never merge across the space before a word. For those, each distinct word is
-    tokenized once and the texts are assembled from the results, which gives the same IDs several
-    times faster. A tokenizer that fails a probe of this is given the texts as they are.
+    Most tokenizers never merge across the space before a word or the punctuation after it. For those,
+    each distinct word is tokenized once and the texts are assembled from the results, which gives the
+    same IDs several times faster. A tokenizer that fails a probe of this gets the texts as they are.
 
     With ``literal_specials``, a special token's spelling inside a text is ordinary text.
     """
@@ -46,44 +47,54 @@ class Encoder:
         self._remembered: dict[str, bytes] = {}
         self.end_id = end_id
         self.largest_id = max(end_id, self._tokenizer.get_vocab_size() - 1)
-        words, _ = _cut_before_words(pa.array([_PROBE]))
-        self._by_word = b"".join(self._tokenize(words.to_pylist())) == self._tokenize([_PROBE])[0]
+        probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
+        words, _ = _cut_into_words(pa.array([probe]))
+        self._by_word = b"".join(self._tokenize(words.to_pylist())) == self._tokenize([probe])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit IDs of all texts end to end, and the bounds of each text in them."""
-        words, word_bounds = _cut_before_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
+        words, word_bounds = _cut_into_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
         coded = words.dictionary_encode()
-        entries = pa.array([*self._look_up(coded.dictionary.to_pylist()), array("I", [self.end_id]).tobytes()])
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        entries = pa.array([*self._look_up(distinct), array("I", [self.end_id]).tobytes()], pa.large_binary())
         order = np.insert(coded.indices.to_numpy(), word_bounds[1:], len(entries) - 1)
-        content, bounds = utf8_bytes(entries.cast(pa.large_binary()).take(order))
+        content, bounds = utf8_bytes(entries.take(order))
         return content.view(np.uint32), bounds[word_bounds + np.arange(len(word_bounds))] // 4
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._remembered.get, words))
         missing = [word for word, ids in zip(words, found) if ids is None]
-        computed = self._tokenize(missing)
+        step = _WORDS_PER_CALL if self._by_word else 1
+        computed = [ids for at in range(0, len(missing), step) for ids in self._tokenize(missing[at : at + step])]
         short = (entry for entry in zip(missing, computed) if len(entry[0]) <= _REMEMBERED_LENGTH)
         self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
         new = iter(computed)
         return [next(new) if ids is None else ids for ids in found]
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        """The IDs of each word on its own. One call for many words costs half as much as a call for each."""
         # The setting does not survive pickling.
         self._tokenizer.encode_special_tokens = self._literal_specials
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in encode(texts[first : first + _WORDS_PER_CALL], add_special_tokens=False)
-        ]
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = array("I", encoding.ids).tobytes()
+        bounds = (4 * np.searchsorted(array("q", encoding.word_ids), np.arange(len(words) + 1))).tolist()
+        return [ids[first:end] for first, end in zip(bounds, bounds[1:])]
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before the last white-space character ahead of each word. Also gives each text's bounds."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before the last white space ahead of a word, and between an ASCII letter and punctuation.
+
+    Also gives the bounds of each text among the parts.
+    """
     content, text_bounds = utf8_bytes(texts)
-    visible = is_not_space(content)
+    visible, is_letter = is_not_space(content), (content | 0x20) - np.uint8(ord("a")) < 26
+    spaces = np.flatnonzero(~visible[:-1] & visible[1:])
+    after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
     cut = np.zeros(len(content) + 1, bool)
-    cut[:-2] = ~visible[:-1] & visible[1:] & ~np.isin(content[1:], _MAY_START_SPACE, kind="sort")
+    cut[after_letters] = _ENDS_WORD[content[after_letters]]
+    cut[spaces] = ~_MAY_START_SPACE[content[spaces + 1]]
+    # The last byte of a text is not followed by a word, whatever the next text starts with.
+    cut[text_bounds - 1] = False
     cut[text_bounds] = True
     cuts = np.flatnonzero(cut)
     return strings_of(content, cuts), np.searchsorted(cuts, text_bounds)
