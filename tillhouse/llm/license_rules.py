@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 # the differences in wording that do not change a licence. Python and Java read the patterns alike.
 REWRITES = (
     (r"^copyright (?:c |\d{4} ).*all rights reserved$", "all rights reserved"),
-    (r"licenc", "license"),
+    (r"licenc", "licens"),
     (r"\b(?:the|a|an|gnu|international|unported) ", ""),
     (r" (?:international|unported)$", ""),
     (r"\bhttps\b", "http"),
