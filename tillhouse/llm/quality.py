@@ -38,12 +38,13 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage, and the bounds of each text among the passages.
 
     A text is cut evenly into the fewest passages of at most ``PASSAGE_WORDS`` words, and has at least one.
+    The features are shares of a passage's words, and last its length as a share of the longest possible.
     """
     words = split_words(texts)
-    owners, lengths = owners_of(words.bounds), np.diff(words.bounds)
+    owners, places, lengths = owners_of(words.bounds), places_of(words.bounds), np.diff(words.bounds)
     counts = np.maximum(1, -(-lengths // PASSAGE_WORDS))
     bags = bounds_of(counts)
-    passages = bags[owners] + places_of(words.bounds) * counts[owners] // lengths[owners]
+    passages = bags[owners] + places * counts[owners] // lengths[owners]
 
     content, bounds = utf8_bytes(words.vocabulary)
     hashes = hash_words(pc.utf8_lower(words.vocabulary))[0]
@@ -62,6 +63,7 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     histograms = [histogram(trait[words.ids], bins) for trait, bins in traits]
     histograms.append(histogram(repeats, len(_REPEAT_DISTANCES) + 1))
+    histograms.append(histogram((words.ids == np.roll(words.ids, 1)) & (places > 0), 2))
     sizes = histograms[0].sum(axis=1, keepdims=True)
     return np.hstack([np.hstack(histograms) / np.maximum(sizes, 1), sizes / PASSAGE_WORDS]), bags
 
@@ -134,11 +136,12 @@ class QualityModel:
 
     @classmethod
     def fit(cls, examples: Examples, *, steps: int = 600, batch_size: int = 96, seed: int = 0) -> QualityModel:
-        """Learn from document labels by Adam. Unless both labels occur, every text gets their share as its score."""
+        """Learn from document labels by Adam. Unless both labels occur, all texts score alike: 0.9 if none does."""
         rng = np.random.default_rng(seed)
         if not examples.has_both_labels():
             width = describe_passages(pa.array([""]))[0].shape[1]
-            return cls(initial_weights(width, examples.prior_log_odds(), rng), np.zeros(width), np.ones(width))
+            weights = initial_weights(width, examples.prior_log_odds(usual_share=0.9), rng)
+            return cls(weights, np.zeros(width), np.ones(width))
         described = [(rows.astype(np.float32), np.diff(bags)) for rows, bags in map(describe_passages, examples.slices())]
         features, sizes = (np.concatenate(parts) for parts in zip(*described))
         starts = bounds_of(sizes)
@@ -168,7 +171,9 @@ class QualityModel:
         return [applied.scores.round(12), np.diff(bags), top - bags[:-1], attention[top]]
 
     def _apply(self, features: np.ndarray, bags: np.ndarray) -> AttentionPass:
-        return AttentionPass(self.weights, (features - self.centre) / self.scale, bags)
+        # The shares among a few words are mostly chance, so a short passage is drawn towards the centre.
+        trust = np.sqrt(features[:, -1:])
+        return AttentionPass(self.weights, trust * (features - self.centre) / self.scale, bags)
 
 
 def initial_weights(features: int, log_odds: float, rng: np.random.Generator) -> Weights:

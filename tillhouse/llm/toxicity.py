@@ -1,9 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field tags each word as toxic or not, from hashes of the word and of its prefixes and from the tags
-of its neighbours. Runs of words whose marginal is at least a half are the offending spans. The largest
-marginals of a text give its score, so a toxic passage counts as much in a long text as in a short one.
-See Lafferty, McCallum and Pereira, "Conditional random fields" (2001).
+of its neighbours. Runs of words whose marginal is at least a half are the offending spans. A text is scored
+by its largest marginals and their sum in its worst passage, so that no amount of clean text dilutes a
+toxic passage. See Lafferty, McCallum and Pereira, "Conditional random fields" (2001).
 
 The field is trained on tagged words. Where only documents are labelled, ``tag_by_cues`` derives the tags.
 """
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.chain import forward_backward
 from tillhouse.llm.tasks import keep_where, map_texts, share
 from tillhouse.llm.training import Examples, sigmoid
-from tillhouse.llm.words import Words, bounds_of, hash_words, is_alphanumeric, owners_of, split_words, utf8_bytes
+from tillhouse.llm.words import Words, bounds_of, hash_words, is_alphanumeric, mix, owners_of, split_words, utf8_bytes
 
 # In bytes. Prefixes carry what is learnt about a word over to its unseen inflections and compounds.
 _PREFIXES = (4, 5, 6, 7, 8)
 _FEATURE_BITS = 22
 _POOLED_MARGINALS = 3
+_PASSAGE_WORDS = 128
 _WORDS_PER_STEP = 8_192
 # A cue must be at least so many times as frequent in toxic texts as in clean ones.
 _MIN_CUE_RATIO = 10
@@ -64,14 +65,15 @@ class Corpus:
 def tag_by_cues(corpus: Corpus, labels: np.ndarray) -> np.ndarray:
     """Tag, in the toxic texts, the words and prefixes that are too typical of them for chance.
 
-    Uses are counted by their distinct neighbours, so the words of one much-copied text do not pass as
-    typical. The bar is the likelihood ratio that one of all the forms tried would reach by chance.
+    Near copies are left out and uses are counted by their distinct neighbours, so the words of one
+    much-copied text or line do not pass as typical. The bar is the likelihood ratio that one of all
+    the forms tried would reach by chance.
     """
     owners = owners_of(corpus.bounds)
     in_toxic = labels[owners] == 1
-    toxic_ids, toxic_owners = corpus.ids[in_toxic], owners[in_toxic]
-    toxic_share = (len(toxic_ids) + 1) / (len(corpus.ids) + 2)
+    toxic_ids, toxic_owners = _without_copies(corpus.ids[in_toxic], owners[in_toxic])
     clean_uses = np.bincount(corpus.ids[~in_toxic], minlength=corpus.forms.shape[1])
+    toxic_share = (len(toxic_ids) + 1) / (len(toxic_ids) + clean_uses.sum() + 2)
     is_cue = np.zeros(corpus.forms.shape[1], bool)
     for hashes in corpus.forms:
         distinct, forms = np.unique(hashes, return_inverse=True)
@@ -86,10 +88,21 @@ def tag_by_cues(corpus: Corpus, labels: np.ndarray) -> np.ndarray:
     return is_cue[corpus.ids] & in_toxic
 
 
+def _without_copies(ids: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leave out each text that has most of its three-word runs from earlier texts."""
+    runs = np.zeros(len(ids), np.uint64)
+    for back in range(3):
+        runs = mix(runs + np.roll(ids, back).astype(np.uint64))
+    _, first_use, run_numbers = np.unique(runs, return_index=True, return_inverse=True)
+    borrowed = np.bincount(owners, owners[first_use][run_numbers] != owners)
+    is_original = (2 * borrowed <= np.bincount(owners))[owners]
+    return ids[is_original], owners[is_original]
+
+
 def _variety(forms: np.ndarray, contexts: np.ndarray, count: int) -> np.ndarray:
-    """For each form, the effective number of its contexts: as many as there are if all are equally common."""
-    pairs, repeats = np.unique(forms.astype(np.int64) << 32 | contexts, return_counts=True)
-    return np.bincount(forms, minlength=count) ** 2 / np.maximum(np.bincount(pairs >> 32, repeats**2, count), 1)
+    """For each of ``count`` forms, the number of its distinct contexts."""
+    pairs = np.sort(forms.astype(np.int64) << 32 | contexts)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] >> 32, minlength=count)
 
 
 @dataclass(frozen=True)
@@ -106,15 +119,15 @@ class ToxicityModel:
     def fit(cls, examples: Examples, tags: np.ndarray | None = None, *, steps: int = 1_200) -> ToxicityModel:
         """Learn from ``tags``, one for each of the texts' ``split_tokens``, or else from the documents' labels.
 
-        Unless both labels occur there are no spans, and every text gets the labels' share as its score.
+        Unless both labels occur there are no spans, and all texts score alike: 0.1 if none does.
         """
         if not examples.has_both_labels():
-            pooling = np.append(np.zeros(_POOLED_MARGINALS), examples.prior_log_odds())
+            pooling = np.append(np.zeros(1 + _POOLED_MARGINALS), examples.prior_log_odds(usual_share=0.1))
             return cls(np.zeros(0, np.int64), np.zeros(0), -50.0, 0.0, pooling)
         corpus = Corpus.of(examples)
         weights, bias, coupling = _fit_field(corpus, tag_by_cues(corpus, examples.labels) if tags is None else tags, steps)
         field = cls(np.flatnonzero(weights), weights[weights != 0], bias, coupling, np.zeros(0))
-        pooled = [_largest(field.marginals(words), words.bounds) for words in map(split_tokens, examples.slices())]
+        pooled = [_pooled(field.marginals(words), words.bounds) for words in map(split_tokens, examples.slices())]
         return replace(field, pooling=_fit_logistic(np.concatenate(pooled), examples.labels))
 
     @cached_property
@@ -133,7 +146,7 @@ class ToxicityModel:
         """The columns of ``score_toxicity``, but for the ID."""
         words = split_tokens(texts)
         marginals = self.marginals(words)
-        log_odds = (_largest(marginals, words.bounds) * self.pooling[:-1]).sum(axis=1) + self.pooling[-1]
+        log_odds = (_pooled(marginals, words.bounds) * self.pooling[:-1]).sum(axis=1) + self.pooling[-1]
         return [sigmoid(log_odds), _spans(texts, words, marginals)]
 
 
@@ -189,13 +202,16 @@ def _fit_field(corpus: Corpus, tags: np.ndarray, steps: int) -> tuple[np.ndarray
     return weights[:-2], float(weights[-2]), float(weights[-1])
 
 
-def _largest(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each text's few largest marginals in falling order, filled up with zeros."""
-    largest = np.zeros((len(bounds) - 1, _POOLED_MARGINALS))
+def _pooled(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, the toxic words expected in its worst passage, and then its few largest marginals."""
+    pooled = np.zeros((len(bounds) - 1, 1 + _POOLED_MARGINALS))
     for text, (first, end) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
-        found = np.sort(marginals[first:end])[: -_POOLED_MARGINALS - 1 : -1]
-        largest[text, : len(found)] = found
-    return largest
+        expected = marginals[first:end].cumsum()
+        expected[_PASSAGE_WORDS:] -= expected[:-_PASSAGE_WORDS].copy()
+        pooled[text, 0] = min(expected.max(initial=0), _POOLED_MARGINALS)
+        largest = np.sort(marginals[first:end])[: -_POOLED_MARGINALS - 1 : -1]
+        pooled[text, 1 : 1 + len(largest)] = largest
+    return pooled
 
 
 def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
