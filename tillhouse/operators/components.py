@@ -4,16 +4,27 @@ In each step every node joins whichever of itself and its neighbours has the low
 graph shrinks to the links between those leaders. A fresh hash per step removes a constant share
 of the nodes on average, so even a long chain takes logarithmically many steps, each smaller than
 the one before. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+
+Before each step, every task joins the links that it holds by union-find and passes on only stars.
+A component that lies within one task is thereby finished in that step and left out of the later ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import fits_broadcast, heavy_keys, lookup_join
 from tillhouse.sources.workspace import materialize
 
+# A task joins at most about this many links at a time.
+LINKS_AT_ONCE = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the undirected graph whose links are the rows ``(node, peer)`` of ``edges``.
@@ -22,19 +33,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     arbitrary member of the component. Each step is written to the shared folder, so a lost
     executor costs a part of one step at most.
     """
-    links = _both_directions(edges)
+    links, any_left = _both_directions(edges)
     steps: list[DataFrame] = []
-    while not links.isEmpty():
+    while any_left:
         steps.append(materialize(_choose_leaders(links, step=len(steps)), "leaders"))
-        links = _both_directions(_between_leaders(links, steps[-1]))
+        links, any_left = _both_directions(_between_leaders(links, steps[-1]))
     return (_last_leaders(steps) if steps else links).toDF("node", "component")
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    node, peer = F.col("node"), F.col("peer")
+def _both_directions(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Stored links that connect what ``edges`` connects, and whether there are any."""
+    node, peer, written = F.col("node"), F.col("peer"), Observation()
     ordered = edges.where(node != peer).select(F.least(node, peer).alias("node"), F.greatest(node, peer).alias("peer"))
-    stored = materialize(ordered.distinct(), "links")
-    return stored.union(stored.select("peer", "node"))
+    stored = materialize(_as_stars(ordered.distinct()).observe(written, F.count("*").alias("links")), "links")
+    return stored.union(stored.select("peer", "node")), written.get["links"] > 0
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Link each node only to the lowest one that the links of the same task connect it with."""
+
+    def stars(held: pa.Table) -> pa.RecordBatch:
+        ends = pa.chunked_array(held["node"].chunks + held["peer"].chunks)
+        nodes = ends.unique().sort()
+        pairs = pc.index_in(ends, value_set=nodes).to_numpy().reshape(2, -1)
+        parents = np.arange(len(nodes))
+        while pairs.size:
+            np.minimum.at(parents, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(parents, parents[parents]):
+                parents = parents[parents]
+            pairs = parents[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        leaves = np.flatnonzero(parents != np.arange(len(nodes)))
+        return pa.record_batch([nodes.take(parents[leaves]), nodes.take(leaves)], schema=held.schema)
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= LINKS_AT_ONCE:
+                yield stars(pa.Table.from_batches(held))
+                held.clear()
+        if held:
+            yield stars(pa.Table.from_batches(held))
+
+    return links.mapInArrow(contract, links.schema)
 
 
 def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
