@@ -142,8 +142,8 @@ class QualityModel:
             width = describe_passages(pa.array([""]))[0].shape[1]
             weights = initial_weights(width, examples.prior_log_odds(usual_share=0.9), rng)
             return cls(weights, np.zeros(width), np.ones(width))
-        described = [(rows.astype(np.float32), np.diff(bags)) for rows, bags in map(describe_passages, examples.slices())]
-        features, sizes = (np.concatenate(parts) for parts in zip(*described))
+        described = map(describe_passages, examples.slices())
+        features, sizes = map(np.concatenate, zip(*((np.float32(rows), np.diff(bags)) for rows, bags in described)))
         starts = bounds_of(sizes)
         # The floor on the scale keeps a rare sign, such as one in an address, from looking extreme.
         model = cls(initial_weights(features.shape[1], 0.0, rng), features.mean(axis=0), features.std(axis=0) + 0.1)

@@ -77,8 +77,8 @@ def build_index(vectors: DataFrame, *, tree_size: int = 32_768, page_size: int =
         rows = rows.sort_by("vec_id")
         pages, squared_length = bulk_load(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), page_size)
         shared = {"tree": rows["tree"][0].as_py(), "squared_length": squared_length}
-        stored = [shared | page._asdict() | {"page": n, "vectors": page.vectors.ravel()} for n, page in enumerate(pages)]
-        return pa.Table.from_pylist(stored, _PAGE_SCHEMA)
+        flat = (page._replace(vectors=page.vectors.ravel())._asdict() for page in pages)
+        return pa.Table.from_pylist([{**shared, "page": n, **page} for n, page in enumerate(flat)], _PAGE_SCHEMA)
 
     dealt = usable.withColumn("tree", F.pmod(F.xxhash64("vec_id"), F.lit(trees)))
     return materialize(dealt.groupBy("tree").applyInArrow(build, from_arrow_schema(_PAGE_SCHEMA)), "m-tree")
@@ -113,7 +113,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, *, block_size: int
 
     pages = tiled(index, F.col("tree") * blocks, blocks, 1)
     asked = tiled(_usable(queries), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), trees, blocks)
-    matches = pages.groupBy("tile").cogroup(asked.groupBy("tile")).applyInArrow(search, from_arrow_schema(_MATCH_SCHEMA))
+    tiles = pages.groupBy("tile").cogroup(asked.groupBy("tile"))
+    matches = tiles.applyInArrow(search, from_arrow_schema(_MATCH_SCHEMA))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

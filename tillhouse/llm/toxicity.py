@@ -125,7 +125,8 @@ class ToxicityModel:
             pooling = np.append(np.zeros(1 + _POOLED_MARGINALS), examples.prior_log_odds(usual_share=0.1))
             return cls(np.zeros(0, np.int64), np.zeros(0), -50.0, 0.0, pooling)
         corpus = Corpus.of(examples)
-        weights, bias, coupling = _fit_field(corpus, tag_by_cues(corpus, examples.labels) if tags is None else tags, steps)
+        tags = tag_by_cues(corpus, examples.labels) if tags is None else tags
+        weights, bias, coupling = _fit_field(corpus, tags, steps)
         field = cls(np.flatnonzero(weights), weights[weights != 0], bias, coupling, np.zeros(0))
         pooled = [_pooled(field.marginals(words), words.bounds) for words in map(split_tokens, examples.slices())]
         return replace(field, pooling=_fit_logistic(np.concatenate(pooled), examples.labels))

@@ -22,9 +22,9 @@ class Examples:
     def slices(self) -> list[pa.Array]:
         return [rows["text"] for rows in text_slices([pa.record_batch({"text": self.texts})])]
 
-    def prior_log_odds(self) -> float:
-        """What to believe of any text if there is nothing to learn from. Without examples, the odds are even."""
-        return float(np.log((self.labels.sum() + 0.1) / ((1 - self.labels).sum() + 0.1)))
+    def prior_log_odds(self, usual_share: float) -> float:
+        """The log odds of the label 1, counting one further example of which ``usual_share`` has that label."""
+        return float(np.log((self.labels.sum() + usual_share) / ((1 - self.labels).sum() + 1 - usual_share)))
 
     def has_both_labels(self) -> bool:
         return 0 < self.labels.sum() < len(self.labels)
