@@ -1,9 +1,9 @@
 """Buyer segments by how often they buy and how much they spend per purchase.
 
 A buyer is a point in two dimensions, so one aggregation condenses any number of them into a
-histogram of bounded size. K-means is fitted to the histogram, where many restarts cost next to
-nothing, and a column expression then assigns the buyers. MLlib's k-means would need a job per
-iteration, and its seeding ignores weights, which hands whole segments to a few outliers.
+histogram of bounded size. K-means on the cells' means, where many restarts cost next to nothing,
+gives starting centres. Spark then refines them over all buyers, which from so good a start takes
+few passes. MLlib's seeding ignores weights, which hands whole segments to a few outliers.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ SEGMENTS = 5
 # Cells are this fine near the mean and widen with the distance from it. Even for a trillion
 # buyers that leaves under 1,000 cells per axis.
 _CELLS_PER_DEVIATION = 32
-# Where far outliers squeeze everyone else into fewer cells than this, each cell is subdivided.
-_MIN_CELLS = 50
-_SUBDIVISIONS = 1_000
+# Refining ends once a pass moves at most this share of the buyers to another segment.
+_SETTLED_SHARE = 0.002
+_MAX_PASSES = 40
 
 _RESTARTS = 10
 _MAX_ITERATIONS = 200
@@ -42,10 +42,9 @@ def segment_buyers(purchases: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         "buyers",
     )
     points = _standardise(buyers, {"x": F.log("purchase_count"), "y": F.log("mean_amount")})
-    cells = _histogram(points, subdivisions=1)
-    if len(cells) < _MIN_CELLS:
-        cells = _histogram(points, _SUBDIVISIONS)
-    centres = _fit_centres(cells[:, :2], cells[:, 2], min(segments, len(cells))) if len(cells) else np.zeros((1, 2))
+    cells = _histogram(points)
+    seeds = _fit_centres(cells[:, :2], cells[:, 2], min(segments, len(cells))) if len(cells) else np.zeros((1, 2))
+    centres = _refine(points, seeds.tolist(), segments)
     return points.select(*buyers.columns, _nearest(centres).alias("segment"))
 
 
@@ -59,14 +58,32 @@ def _standardise(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
     )
 
 
-def _histogram(points: DataFrame, subdivisions: int) -> np.ndarray:
-    """A row ``(x, y, buyers)`` per occupied cell, placed at one of the cell's own points."""
-    draw = F.xxhash64("x", "y")
+def _histogram(points: DataFrame) -> np.ndarray:
+    """A row ``(x, y, buyers)`` per occupied cell, placed at the mean of its points."""
     cell = [F.floor(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in "xy"]
-    cells = points.groupBy(*cell, F.pmod(draw, F.lit(subdivisions))).agg(
-        F.min_by("x", draw).alias("x"), F.min_by("y", draw).alias("y"), F.count("*").alias("buyers")
-    )
-    return np.array(sorted(cells.select("x", "y", "buyers").collect()), dtype=float).reshape(-1, 3)
+    cells = points.groupBy(*cell).agg(F.array(F.avg("x"), F.avg("y"), F.count("*")).alias("summary"))
+    return np.array(sorted(row.summary for row in cells.collect()), dtype=float).reshape(-1, 3)
+
+
+def _refine(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """Lloyd's iteration over all points. While segments are missing, the most scattered one is split."""
+    point, earlier = F.array("x", "y"), None
+    for _ in range(_MAX_PASSES):
+        moved = F.lit(True) if earlier is None else _nearest(earlier) != _nearest(centres)
+        found = points.groupBy(_nearest(centres)).agg(
+            F.array(F.avg("x"), F.avg("y")).alias("mean"),
+            F.array_distinct(F.array(F.min(point), F.max(point))).alias("extremes"),
+            (F.count("*") * (F.var_pop("x") + F.var_pop("y"))).alias("scatter"),
+            (F.count_if(moved) - _SETTLED_SHARE * F.count("*")).alias("excess_moves"),
+        )
+        groups = sorted(found.collect(), key=lambda group: (len(group.extremes), group.scatter, group.mean))
+        if groups and len(groups) < count and len(groups[-1].extremes) > 1:
+            earlier, centres = None, [group.mean for group in groups[:-1]] + groups[-1].extremes
+        elif sum(group.excess_moves for group in groups) > 0:
+            earlier, centres = centres, [group.mean for group in groups]
+        else:
+            break
+    return centres
 
 
 def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -93,6 +110,6 @@ def _fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndar
     return min((run() for _ in range(_RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in sorted(centres.tolist())))
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = F.array(*(F.hypot(F.col("x") - x, F.col("y") - y) for x, y in sorted(centres)))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -3,30 +3,29 @@
 The model is naive Bayes over binned quantity, unit price, tax rate and year of birth. It is
 checked against the simplest rule there is, the commonest label of each exact quantity, and gives
 way to that rule for the quantities where the rule is right more often. Training scans the
-purchases once, to count their distinct cases, and prediction is a column expression and a lookup.
+purchases once, to count their distinct cases. The model stays in tables, so any number of labels is
+scored, and each distinct combination of bins is scored only once.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import is_finite
 from tillhouse.functions.parsing import empty_to_null
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.skew import balanced_left_join, lookup_join, materialize_if_large
 from tillhouse.sources.workspace import materialize
 
 # Labelled purchases whose ID ends in one of these are held out to measure the model.
 TEST_ID_ENDINGS = ("0", "1", "2")
-# Naive Bayes scores this many of the commonest labels. The rule per quantity covers all of them.
-SCORED_LABELS = 100
 
 _SMOOTHING = 0.1
+# Logarithms are added as whole multiples of this, so that the order of a sum cannot break a tie.
+_LOG_UNIT = 1e-9
 # The bins of each feature's scale. Values beyond them fall into the outermost one, and missing
 # values into one further bin of their own.
 _BINS = {
@@ -37,26 +36,62 @@ _BINS = {
 }
 
 
+@dataclass(frozen=True)
+class NaiveBayes:
+    """A label scores its ``base`` if it was seen in none of a row's bins, plus a ``gain`` for each that it was.
+
+    ``gains`` has a row for every label and cell, a feature's bin, that occurred together. ``stranger``
+    is the highest base and its label, the only one that can win without sharing a cell.
+    """
+
+    gains: DataFrame
+    stranger: Column
+
+    @classmethod
+    def fit(cls, cases: DataFrame) -> NaiveBayes:
+        counts = cases.select("label", "rows", _cells()).groupBy("label", "cell").agg(F.sum("rows").alias("rows"))
+        # A label has at most one row per cell, and every purchase is counted once per feature.
+        size = F.sum("rows").over(Window.partitionBy("label")) / len(_BINS)
+        unseen = (F.log(_SMOOTHING / (size + _SMOOTHING * (len(bins) + 1))) for bins in _BINS.values())
+        logs = {"base": sum(unseen, F.log(size)), "gain": F.log1p(F.col("rows") / _SMOOTHING)}
+        in_units = (F.round(value / _LOG_UNIT).cast("long").alias(name) for name, value in logs.items())
+        gains = materialize(counts.select("label", "cell", *in_units), "label-gains")
+        base, label = gains.agg(F.max(F.struct("base", "label"))).first()[0] or (0, None)
+        return cls(gains, F.struct(F.lit(base).cast("long").alias("score"), F.lit(label).cast("string").alias("label")))
+
+    def likeliest(self, rows: DataFrame) -> DataFrame:
+        """The ``likeliest`` label of each distinct ``combination`` in ``rows``."""
+        combinations = materialize_if_large(rows.select("combination", *_BINS).distinct(), "combinations")
+        scores = (
+            balanced_left_join(combinations.select("combination", _cells()), self.gains, "cell")
+            .groupBy("combination", "label")
+            .agg((F.max("base") + F.sum("gain")).alias("score"))
+        )
+        best = F.greatest(F.max(F.struct("score", "label")), self.stranger)
+        return scores.groupBy("combination").agg(best["label"].alias("likeliest"))
+
+
 @dataclass(frozen=True)
 class PurchaseTypeModel:
-    """``likeliest`` gives the label of a row of bins, except for the quantities in ``overrides``."""
+    """``bayes`` gives the label of a purchase, except for the quantities in ``overrides``."""
 
-    likeliest: Column
+    bayes: NaiveBayes
     overrides: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> PurchaseTypeModel:
         """Learn from purchases with a ``label`` column."""
-        counted = _with_bins(training).groupBy("label", "stuckzahl", *_BINS).agg(F.count("*").alias("rows"))
-        cases = materialize(counted, "training-cases")
-        likeliest = _fit_naive_bayes(cases)
-        return cls(likeliest, _better_by_quantity(cases, likeliest))
+        counted = _with_bins(training).groupBy("label", "stuckzahl", "combination", *_BINS)
+        cases = materialize(counted.agg(F.count("*").alias("rows")), "training-cases")
+        bayes = NaiveBayes.fit(cases)
+        return cls(bayes, _better_by_quantity(lookup_join(cases, bayes.likeliest(cases), "combination")))
 
     def predict(self, purchases: DataFrame) -> DataFrame:
         """Add ``predicted_type``; it is null if the model has seen no label."""
-        joined = lookup_join(purchases, self.overrides, "stuckzahl", "left", null_safe=True)
-        predicted = F.coalesce("usual_label", self.likeliest).alias("predicted_type")
-        return _with_bins(joined).select(*purchases.columns, predicted)
+        binned = _with_bins(purchases)
+        with_usual = lookup_join(binned, self.overrides, "stuckzahl", "left", null_safe=True)
+        scored = lookup_join(with_usual, self.bayes.likeliest(binned), "combination")
+        return scored.select(*purchases.columns, F.coalesce("usual_label", "likeliest").alias("predicted_type"))
 
 
 def predict_purchase_type(purchases: DataFrame) -> DataFrame:
@@ -74,33 +109,14 @@ def predict_purchase_type(purchases: DataFrame) -> DataFrame:
     return PurchaseTypeModel.fit(rows.where(F.col("row_role") == "train")).predict(rows)
 
 
-def _fit_naive_bayes(cases: DataFrame) -> Column:
-    """An expression for the likeliest label. The counts behind it number labels times bins at most."""
-    rows = F.sum("rows").alias("rows")
-    sizes = dict(cases.groupBy("label").agg(rows).orderBy(F.desc("rows"), "label").take(SCORED_LABELS))
-    if not sizes:
-        return F.lit(None).cast("string")
-    cells = cases.where(F.col("label").isin(list(sizes))).unpivot(["label", "rows"], list(_BINS), "feature", "bin")
-    seen = Counter({cell[:3]: cell.rows for cell in cells.groupBy("label", "feature", "bin").agg(rows).collect()})
-
-    def log_likelihoods(feature: str) -> Column:
-        bins = len(_BINS[feature]) + 1
-        table = [
-            [math.log((seen[label, feature, n] + _SMOOTHING) / (sizes[label] + _SMOOTHING * bins)) for label in sizes]
-            for n in range(bins)
-        ]
-        return _constant(table, "array<array<double>>")[F.col(feature)]
-
-    # Scores are arrays over the labels, so the size of the generated code does not depend on their number.
-    scores = _constant([math.log(size) for size in sizes.values()], "array<double>")
-    for feature in _BINS:
-        scores = F.zip_with(scores, log_likelihoods(feature), lambda total, part: total + part)
-    return F.array_max(F.arrays_zip(scores, _constant(list(sizes), "array<string>").alias("label")))["label"]
-
-
-def _better_by_quantity(cases: DataFrame, likeliest: Column) -> DataFrame:
-    """The quantities whose ``usual_label`` is right for more training rows than ``likeliest`` is."""
-    hits = F.when(likeliest == F.col("label"), F.col("rows")).otherwise(0)
+def _cells() -> Column:
+    """A row for each feature, with a ``cell`` number that no other feature or bin has."""
+    return F.explode(F.array(*(F.col(name) * len(_BINS) + place for place, name in enumerate(_BINS)))).alias("cell")
+
+
+def _better_by_quantity(cases: DataFrame) -> DataFrame:
+    """The quantities whose ``usual_label`` is right for more training rows than the ``likeliest`` one is."""
+    hits = F.when(F.col("likeliest") == F.col("label"), F.col("rows")).otherwise(0)
     per_label = cases.groupBy("stuckzahl", "label").agg(F.sum("rows").alias("rows"), F.sum(hits).alias("hits"))
     per_quantity = per_label.groupBy("stuckzahl").agg(
         F.min(F.struct(-F.col("rows"), "label"))["label"].alias("usual_label"),
@@ -109,17 +125,12 @@ def _better_by_quantity(cases: DataFrame, likeliest: Column) -> DataFrame:
     return per_quantity.where("is_better").drop("is_better")
 
 
-def _constant(value: list, dtype: str) -> Column:
-    """A nested literal in one call to the JVM, where ``lit`` would make one per element."""
-    return F.from_json(F.lit(json.dumps(value)), dtype)
-
-
 def _first_finite(*candidates: Column) -> Column:
     return F.coalesce(*(F.when(is_finite(value), value.cast("double")) for value in candidates))
 
 
 def _with_bins(purchases: DataFrame) -> DataFrame:
-    """Add each feature's bin, numbered from 0.
+    """Add each feature's bin, numbered from 0, and a number for their ``combination``.
 
     The totals follow from price, quantity and rate. As features they would count the same
     evidence again, so they only stand in for a value that is missing.
@@ -139,4 +150,6 @@ def _with_bins(purchases: DataFrame) -> DataFrame:
         nearest = F.rint(F.least(F.greatest(scale, F.lit(bins[0])), F.lit(bins[-1]))).cast("int")
         return F.when(scale.isNotNull(), nearest - bins[0]).otherwise(len(bins))
 
-    return purchases.withColumns(scales).withColumns({name: number(F.col(name), bins) for name, bins in _BINS.items()})
+    numbers = {name: number(F.col(name), bins) for name, bins in _BINS.items()}
+    combination = reduce(lambda code, name: code * (len(_BINS[name]) + 1) + F.col(name), _BINS, F.lit(0))
+    return purchases.withColumns(scales).withColumns(numbers).withColumn("combination", combination)
