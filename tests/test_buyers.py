@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -38,7 +40,7 @@ def test_components_equal_those_of_merging_sets(spark, at_any_size):
     assert groups(labels) == expected and len(labels) == sum(map(len, expected))
 
 
-def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch):
+def test_a_long_chain_takes_logarithmically_many_steps(spark, as_if_large, monkeypatch):
     written, materialize = Counter(), components.materialize
     monkeypatch.setattr(components, "materialize", lambda df, label: written.update([label]) or materialize(df, label))
     labels = components.connected_components(spark.range(1000).selectExpr("id AS node", "id + 1 AS peer"))
@@ -76,6 +78,50 @@ def test_one_persons_records_get_one_id_and_relatives_another(spark, at_any_size
     )
 
 
+def test_alike_names_with_their_own_contact_details_are_different_people(spark):
+    names = [("Anna", last) for last in ("Meier", "Meyer", "Beyer", "Bayer", "Bauer")]
+    names += [("Mario", "Rossi"), ("Maria", "Rossi"), ("Omar", "Al-Hassan"), ("Omar", "Al-Rashid"), ("A.", "Bauer")]
+    people = [
+        {"firstname": first, "lastname": last, "telephone": f"+999 10{number}", "email": f"{number}@shop.example"}
+        for number, (first, last) in enumerate(names)
+    ]
+    people[-1]["addresszipcity"] = "99999 Ulm"
+    twins = [{"firstname": first, "telephone": "+999 555", "email": f"{first}@x"} for first in ("Jana", "Jena")]
+    without_details = [{"firstname": "Anna", "lastname": "Meiyer"}, {"firstname": "Omar", "lastname": "Al-Farouk"}]
+    matched = identity.match_misspelt_buyers(raw(spark, *people, *twins, *without_details))
+    assert len(set(values(matched, "buyer_id"))) == len(people) + 4
+
+
+def test_pairs_of_records_are_matched_precisely_among_crowded_names(spark):
+    chance = random.Random(5)
+    firsts = ["Mario", "Maria", "Marie", "Marta", "Karla", "Karlo", "Jonas", "Jonah", "Heike", "Heiko"]
+    lasts = [start + end for start in ("Me", "Ma", "Be", "Ba") for end in ("ier", "yer", "uer")]
+    born = [f"19{year}-0{month}-11" for year in range(60, 80) for month in range(1, 4)]
+    records = []
+    for person, (first, last, birthday) in enumerate(chance.sample([*itertools.product(firsts, lasts, born)], 1500)):
+        usual = {"firstname": first, "lastname": last, "birthday": birthday, "uniqueid": str(person)}
+        usual |= {"addresszipcity": f"{10000 + person} Aue", "telephone": f"999{person:04}", "email": f"{person}@x"}
+        changes = [
+            {"lastname": last + "s"},
+            {"firstname": first[:-1], "telephone": None},
+            {"lastname": last[1:], "email": f"new{person}@x"},
+            {"firstname": first + "h", "email": None, "telephone": None},
+            {"firstname": first[0] + ".", "email": None},
+            {"birthday": "unknown", "addresszipcity": "99999 Ulm"},
+        ]
+        records += [usual, *(usual | change for change in chance.sample(changes, 2))]
+    # Equal names and birthdays are one buyer by definition, so no two people may make the very same slip.
+    owners = {itemgetter(*BUYER_FIELDS)(row): row["uniqueid"] for row in records}
+    records = [row for row in records if owners[itemgetter(*BUYER_FIELDS)(row)] == row["uniqueid"]]
+    matched = rows(identity.match_misspelt_buyers(raw(spark, *records)), "uniqueid", "buyer_id")
+
+    def pairs(keys):
+        return sum(math.comb(count, 2) for count in Counter(keys).values())
+
+    assert pairs(matched) / pairs(buyer_id for _, buyer_id in matched) > 0.99
+    assert pairs(matched) / pairs(person for person, _ in matched) > 0.99
+
+
 def test_matching_keeps_every_record(spark, odd_dir, empty_dir):
     for folder in (odd_dir, empty_dir):
         matched = queries.match_misspelt_buyers(spark, folder)
@@ -167,10 +213,21 @@ def test_without_training_rows_nothing_is_predicted(spark):
 
 
 def test_labels_that_only_the_exact_quantity_tells_apart_are_all_learnt(spark, at_any_size):
-    quantities = [None, *range(1000, 1000 + type_model.SCORED_LABELS + 20)]
+    quantities = [None, *range(1000, 1120)]
     purchases = silver(
         spark,
         *({"uniqueid": f"{n}-{end}", "stuckzahl": n, "purchasetype": f"T{n}"} for n in quantities for end in "09"),
     )
     predicted = rows(type_model.predict_purchase_type(purchases), "label", "predicted_type")
     assert predicted == [(label, label) for label, _ in predicted] and len(predicted) == 2 * len(quantities)
+
+
+def test_any_number_of_labels_is_told_apart_by_price_and_rate(spark, at_any_size):
+    kinds = list(itertools.product(range(10), range(15)))
+    purchases = [
+        {"uniqueid": f"{number}-{end}", "price": 2.0**step, "salestax": percent / 100, "purchasetype": f"T{number}"}
+        for number, (step, percent) in enumerate(kinds)
+        for end in "089"
+    ]
+    predicted = rows(type_model.predict_purchase_type(silver(spark, *purchases)), "label", "predicted_type")
+    assert predicted == [(label, label) for label, _ in predicted] and len(predicted) == 450

@@ -44,13 +44,18 @@ def plain_letters(text: Column) -> Column:
 def normal_name(text: Column) -> Column:
     """The plain letters of a name, without the parts that come and go between purchases.
 
-    Those are a nickname in quotes, the second half of a double name and a suffix after a comma.
+    Those are a nickname in quotes and a suffix after a comma.
     """
-    core = F.regexp_replace(text, r'"[^"]*"|(?s)[,-].*', "")
+    core = F.regexp_replace(text, r'"[^"]*"|(?s),.*', "")
     # Most names are plain already, and recognising that is much cheaper than rewriting them.
     return F.when(text.rlike(r"^[A-Za-z]++\z"), F.lower(text)).otherwise(plain_letters(core))
 
 
+def first_half(text: Column) -> Column:
+    """The ``normal_name`` of what a double name has before its hyphen; null for any other name."""
+    return F.when(text.contains("-"), normal_name(F.substring_index(text, "-", 1)))
+
+
 def without_character(text: Column, position: Column) -> Column:
     """``text`` without the code point at ``position``, counted from 1; unchanged beyond its end."""
     return F.overlay(text, F.lit(""), position, 1)

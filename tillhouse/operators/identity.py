@@ -2,9 +2,12 @@
 
 Matching has two phases:
 
-1. A record with a first name, a last name and a birthday has an *identity*. Identities that differ
-   by a typo, or in one field while sharing an e-mail address, are linked, and each connected
-   component is a person.
+1. A record with a first name, a last name and a birthday has an *identity*. Two identities that agree
+   in two of these are linked if they share an e-mail address, or if their last names are alike and they
+   share a telephone. Names are alike if they differ by a typo or by the second half of a double name.
+   Likeness alone is no proof, since strangers and twins have alike names too. It counts only for an
+   identity that lacks the contact details to say otherwise, and links that to one other at most, so
+   that such links cannot chain two people together. Each connected component is a person.
 2. A record that lacks part of its identity joins a person by the first *clue* that fits that
    person and no other. A clue never connects two people, so an initial cannot merge twins.
 
@@ -19,12 +22,12 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import empty_to_null, parse_date
 from tillhouse.functions.repair import recover_postcode, standard_date
-from tillhouse.functions.text import normal_email, normal_name, normal_telephone, without_character
+from tillhouse.functions.text import first_half, normal_email, normal_name, normal_telephone, without_character
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup_join, prefilter
 from tillhouse.sources.workspace import materialize
@@ -46,6 +49,11 @@ CLUES = (
     ("postcode", "first", "last"),
 )
 
+# How well an identity is documented. Twins share a home and often a telephone, but no e-mail address.
+_BARE, _HAS_PHONE, _HAS_MAIL = range(3)
+# Evidence of this strength is proof. Greater numbers are weaker.
+_PROOF = 0
+
 
 def match_misspelt_buyers(raw: DataFrame) -> DataFrame:
     """Add ``buyer_id`` to every record of an export that includes telephone and e-mail.
@@ -75,6 +83,8 @@ def _with_normal_forms(raw: DataFrame) -> DataFrame:
         {
             "first": normal_name(F.col("firstname")),
             "last": normal_name(F.col("lastname")),
+            "first_half": first_half(F.col("firstname")),
+            "last_half": first_half(F.col("lastname")),
             "born": F.coalesce(parse_date(birthday), parse_date(standard_date(birthday))),
             "postcode": recover_postcode(F.col("addresszipcity")),
             "phone": normal_telephone(F.col("telephone")),
@@ -103,48 +113,94 @@ def _with_buyer_id(nodes: DataFrame, assigned: DataFrame) -> DataFrame:
     return lookup_join(nodes, assigned, "node", "left").withColumn("buyer_id", F.coalesce("buyer_id", "node"))
 
 
+def _level() -> Column:
+    return F.when(_has(["mail"]), _HAS_MAIL).when(_has(["phone"]), _HAS_PHONE).otherwise(_BARE)
+
+
 def _people(identified: DataFrame) -> DataFrame:
     """``(node, buyer_id)`` for the identities that are linked to another one."""
-    keys = materialize(_link_keys(identified), "link-keys")
-    # Linking the holders of a key to one of them connects them all with one link each.
-    hubs = keys.groupBy("key").agg(F.min("node").alias("peer"))
-    members = connected_components(lookup_join(keys, hubs, "key").select("node", "peer"))
-    return members.toDF("node", "buyer_id")
+    keys = materialize(_link_keys(_candidates(identified)), "link-keys")
+    # Linking the holders of a key to the best documented of them takes one link each.
+    standing, node, strength = F.col("standing"), F.col("node"), F.col("strength")
+    hubs = keys.groupBy("key").agg(
+        F.max(F.struct(standing, node)).alias("hub"), F.min(F.struct(-standing, node))["node"].alias("rival")
+    )
+    peer = F.col("hub.node")
+    is_only_better = (F.col("hub.standing") > F.col("level")) & (peer == F.col("rival"))
+    is_equal_with_detail = (F.col("hub.standing") == F.col("level")) & F.col("shares_detail")
+    offers = lookup_join(keys.where("seeks"), hubs, "key").where(
+        (node != peer) & ((strength == _PROOF) | is_only_better | is_equal_with_detail)
+    )
+    # Every proof is a link. Of an identity's other offers the strongest counts, if they agree.
+    chosen = offers.groupBy(node, F.when(strength == _PROOF, peer)).agg(
+        F.min(F.struct(strength, peer))["node"].alias("peer"), F.max(F.struct(-strength, peer))["node"].alias("rival")
+    )
+    links = chosen.where(F.col("peer") == F.col("rival")).select("node", "peer")
+    return connected_components(links).toDF("node", "buyer_id")
 
 
-def _link_keys(identified: DataFrame) -> DataFrame:
-    """Rows ``(node, key)``, with a common key for identities that are one person.
+def _candidates(identified: DataFrame) -> DataFrame:
+    """The details of identities that agree with another one in two fields, which make a *block*.
 
-    Such identities agree in two of their three fields, which make a *block*. Few blocks hold more
-    than one identity, and only those are looked at.
+    ``name`` and ``half`` are of the field that differs, unless that is the birthday.
     """
 
     def block_of(agreeing: tuple[str, ...]) -> Column:
         (other,) = set(IDENTITY) - set(agreeing)
-        name = F.lit(None).cast("string") if other == "born" else F.col(other)
-        return F.struct(_key(agreeing).alias("block"), name.alias("name"))
+        name, half = [F.lit(None).cast("string")] * 2 if other == "born" else [F.col(other), F.col(f"{other}_half")]
+        differing = F.lit(other).alias("differing")
+        return F.struct(_key(agreeing).alias("block"), differing, name.alias("name"), half.alias("half"))
+
+    each_block = F.inline(F.array(*map(block_of, combinations(IDENTITY, 2))))
+    blocks = identified.select("node", "mail", "phone", "postcode", each_block)
+    blocks = blocks.withColumn("member", F.xxhash64("block", "node"))
+    in_company = (
+        blocks.groupBy("block", "member")
+        .agg(F.max(_level()).alias("level"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("block")))
+        .where(F.col("members") > 1)
+    )
+    return lookup_join(blocks, in_company.select("member", "level"), "member").distinct()
+
 
-    blocks = identified.select("node", "mail", F.inline(F.array(*map(block_of, combinations(IDENTITY, 2)))))
-    mixed = blocks.groupBy("block").agg((F.min("node") != F.max("node")).alias("mixed")).where("mixed").drop("mixed")
-    candidates = lookup_join(blocks, mixed, "block", "left_semi").distinct()
+def _link_keys(candidates: DataFrame) -> DataFrame:
+    """A ``key`` for each piece of evidence about a ``node``, which two identities have in common if it fits both.
 
+    The node ``seeks`` a link by it unless it has better details, and can be sought with its ``standing``.
+    """
     # Two names that differ by a typo agree once each has lost at most one letter.
-    name, beyond_end = F.col("name"), F.length("name") + 1
+    name, beyond_end, level = F.col("name"), F.length("name") + 1, F.col("level")
     positions = F.sequence(F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, 1).otherwise(beyond_end), beyond_end)
-    by_name = F.transform(positions, lambda at: F.xxhash64("block", without_character(name, at)))
-    by_mail = F.array(_key(("block", "mail")))
-    keys = F.array_compact(F.coalesce(F.concat(by_mail, by_name), by_mail))
-    return candidates.select("node", F.explode(keys).alias("key"))
+    spellings = F.array_prepend(F.transform(positions, lambda at: without_character(name, at)), F.col("half"))
+    spelt = candidates.select("*", F.posexplode_outer(spellings).alias("place", "spelling"))
+
+    def evidence(strength: int, fields: tuple[str, ...], seeks: Column | bool) -> Column:
+        key = F.when(_has(fields), F.xxhash64("block", F.lit(strength), _key(fields)))
+        parts = {"key": key, "strength": strength, "seeks": seeks, "shares_detail": fields != ("spelling",)}
+        return F.struct(*(F.lit(value).alias(label) for label, value in parts.items()))
+
+    kinds = F.array(
+        evidence(_PROOF, ("mail",), seeks=True),
+        evidence(_PROOF, ("spelling", "phone"), seeks=F.col("differing") == "last"),
+        evidence(1, ("spelling", "phone"), seeks=level < _HAS_MAIL),
+        evidence(2, ("spelling", "postcode"), seeks=level == _BARE),
+        evidence(3, ("spelling",), seeks=level == _BARE),
+    )
+    # Half a name can find a whole one but cannot be found, or Al-Hassan would meet Al-Rashid.
+    standing = F.when(F.col("place") == 0, -1).otherwise(level).alias("standing")
+    return spelt.select("node", "level", standing, F.inline(kinds)).where(F.col("key").isNotNull())
 
 
 def _follow_clues(partial: DataFrame, identified: DataFrame, people: DataFrame) -> DataFrame:
     """``(node, buyer_id)`` for the partial records that have a clue which fits exactly one person."""
 
     def clues_of(records: DataFrame) -> DataFrame:
-        clues = records.select("node", F.posexplode(F.array(*map(_key, CLUES))).alias("strength", "clue"))
-        return clues.where(F.col("clue").isNotNull())
+        clues = F.posexplode(F.array(*map(_key, CLUES))).alias("strength", "clue")
+        return records.select("node", _level().alias("level"), clues).where(F.col("clue").isNotNull())
 
-    offered = clues_of(partial)
+    # Names and a birthday alone do not outweigh a record's own contact details, if those fit nobody.
+    rests_on_names = F.col("strength") == CLUES.index(("born", "initial", "last"))
+    offered = clues_of(partial).where(~rests_on_names | (F.col("level") == _BARE))
     owners = (
         _with_buyer_id(prefilter(clues_of(identified), offered, "clue"), people)
         .groupBy("clue")
