@@ -9,7 +9,6 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -132,9 +131,17 @@ def test_a_database_needs_connection_settings(spark):
             DatabaseStore(spark, configured_connection(spark), "purchases; DROP TABLE x")
 
 
-def test_a_value_that_the_database_refuses_fails_the_load(spark):
-    with pytest.raises(Py4JJavaError, match="outside the range"):
-        load_serving_table(silver(spark, {"totalamount": math.nan}), DatabaseStore(spark, embedded_connection(spark)))
+def test_a_value_that_the_database_would_refuse_or_change_leaves_the_earlier_rows(spark):
+    store = DatabaseStore(spark, embedded_connection(spark))
+    longest = [{"city": "a" * 32_671 + last, "birthday": date(1582, 10, day)} for last, day in (("b", 4), ("c", 15))]
+    load_serving_table(silver(spark, *longest), store)
+    store.register_views()
+    refused = {"totalamount": math.nan, "price": -math.inf, "birthday": date(1582, 10, 10), "city": "a" * 32_671 + "😀"}
+    for name, value in refused.items():
+        with pytest.raises(ValueError, match=f"1 in {name}"):
+            load_serving_table(silver(spark, {}, {name: value}), store)
+    assert rows(store.read(), "city", "birthday") == [tuple(row.values()) for row in longest]
+    assert values(store.read("sales_by_city"), "city") == [row["city"] for row in longest]
 
 
 def test_rows_inserted_twice_by_a_repeated_task_are_loaded_afresh(spark):

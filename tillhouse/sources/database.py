@@ -11,9 +11,11 @@ from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.amounts import is_finite
 from tillhouse.schema import SALES_VIEWS, no_rows
 from tillhouse.sources.serving import SERVING_TABLE, ServingStore
 from tillhouse.sources.workspace import new_folder, on_one_machine
@@ -25,7 +27,12 @@ MAX_CONNECTIONS = 8
 _LOAD_ATTEMPTS = 3
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 # Large-object text cannot be grouped. This is the longest ordinary text that Derby and Db2 allow.
-_GROUPABLE_TEXT = "VARCHAR(32672)"
+_GROUPABLE_LENGTH = 32_672
+# JDBC's calendar lacks these days and would move them, and SQL has no dates outside these years.
+_CALENDAR_GAP = ("1582-10-05", "1582-10-14")
+_SQL_YEARS = (1, 9999)
+# The databases whose floating-point columns hold NaN and infinity.
+_TAKE_NON_FINITE = ("jdbc:postgresql:", "jdbc:h2:")
 _HEX_DIGITS = "0123456789abcdef"
 
 log = logging.getLogger(__name__)
@@ -85,7 +92,10 @@ class DatabaseStore(ServingStore):
         self._write(no_rows(self.spark, schema), "ignore")
 
     def reload_table(self, df: DataFrame) -> None:
-        """Empty the table and insert ``df`` in batches. A value that the database refuses is an error.
+        """Empty the table and insert ``df`` in batches.
+
+        Values that the database would refuse or change raise ``ValueError`` while the earlier rows are
+        still there: NaN, infinity, dates that JDBC lacks, and text too long to store or to group whole.
 
         Each task is one transaction. A task that commits and is then run again, because its
         executor was lost, inserts its rows twice; the load is therefore counted and, if need be,
@@ -93,7 +103,7 @@ class DatabaseStore(ServingStore):
         """
         # Appending nothing checks the columns while the old rows are still there.
         self._write(no_rows(self.spark, df.schema), "append")
-        expected = df.count()
+        expected = self._count_loadable(df)
         for _ in range(_LOAD_ATTEMPTS):
             with self._transaction() as statement:
                 statement.execute(f"TRUNCATE TABLE {self.table}")
@@ -132,6 +142,17 @@ class DatabaseStore(ServingStore):
         writer = df.write.format("jdbc").options(**self._connection)
         writer.save(mode=mode, dbtable=self.table, batchsize=self._batch_size, numPartitions=self._max_connections)
 
+    def _count_loadable(self, df: DataFrame) -> int:
+        """The number of rows in ``df``, or ``ValueError`` if any value would not arrive as it is."""
+        with self._transaction() as statement:
+            stored = _stored_columns(statement, self.table)
+        takes_non_finite = self._connection["url"].startswith(_TAKE_NON_FINITE)
+        checks = [_is_unloadable(name, dtype, stored[name.lower()], takes_non_finite) for name, dtype in df.dtypes]
+        rows, *counts = df.agg(F.count("*"), *map(F.count_if, checks)).first()
+        if refused := [f"{count} in {name}" for name, count in zip(df.columns, counts) if count]:
+            raise ValueError(f"{self.table} was left as it is; values that it cannot hold: {', '.join(refused)}")
+        return rows
+
     def _stored_rows(self) -> int:
         with self._transaction() as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {self.table}")
@@ -159,6 +180,21 @@ class DatabaseStore(ServingStore):
 class _StoredColumn(NamedTuple):
     sql: str
     type_name: str
+    length: int
+
+
+def _is_unloadable(name: str, dtype: str, stored: _StoredColumn, takes_non_finite: bool) -> Column:
+    value = F.col(name)
+    if dtype in ("float", "double") and not takes_non_finite:
+        return value.isNotNull() & ~is_finite(value)
+    if dtype == "date" or dtype.startswith("timestamp"):
+        return value.cast("date").between(*_CALENDAR_GAP) | ~F.year(value).between(*_SQL_YEARS)
+    if dtype == "string" and re.search("CHAR|CLOB", stored.type_name) and stored.length > 0:
+        is_cast_by_view = stored.type_name == "CLOB" and name.lower() in SALES_VIEWS.values()
+        most = _GROUPABLE_LENGTH if is_cast_by_view else stored.length
+        # JDBC counts UTF-16 units, of which there are never more than UTF-8 bytes.
+        return (F.octet_length(value) > most) & (F.octet_length(F.encode(value, "UTF-16BE")) / 2 > most)
+    return F.lit(False)
 
 
 def _plain_name(table: str) -> str:
@@ -175,7 +211,9 @@ def _stored_columns(statement: JavaObject, table: str) -> dict[str, _StoredColum
         columns = result.getMetaData()
         numbers = {columns.getColumnName(number): number for number in range(1, columns.getColumnCount() + 1)}
         return {
-            name.lower(): _StoredColumn(f"{quote}{name}{quote}", columns.getColumnTypeName(number).upper())
+            name.lower(): _StoredColumn(
+                f"{quote}{name}{quote}", columns.getColumnTypeName(number).upper(), columns.getPrecision(number)
+            )
             for name, number in numbers.items()
         }
 
@@ -183,7 +221,7 @@ def _stored_columns(statement: JavaObject, table: str) -> dict[str, _StoredColum
 def _groupable_columns(statement: JavaObject, table: str) -> dict[str, str]:
     """For each lower-case column name, SQL for that column that may appear in ``GROUP BY``."""
     return {
-        name: f"CAST({column.sql} AS {_GROUPABLE_TEXT})" if column.type_name == "CLOB" else column.sql
+        name: f"CAST({column.sql} AS VARCHAR({_GROUPABLE_LENGTH}))" if column.type_name == "CLOB" else column.sql
         for name, column in _stored_columns(statement, table).items()
     }
 
