@@ -14,7 +14,7 @@ from tests.builders import HEADER, csv_line, rows, values, write_file
 from tillhouse.schema import DECLARED_FIELDS
 from tillhouse.session import session_settings
 from tillhouse.sources.csv_audit import audit_csv_layouts
-from tillhouse.sources.csv_files import land_raw, scan_csv
+from tillhouse.sources.csv_files import land_raw, scan_csv, scan_verbatim
 
 
 def landed_files(bronze: Path) -> dict[str, bytes]:
@@ -63,12 +63,50 @@ def expected_records(folder: Path, bind: str) -> list[tuple]:
 
 def test_landing_keeps_every_byte_in_order(spark, at_any_size, delivery, tmp_path):
     (delivery / "latin1.csv").write_bytes("Stückzahl\n".encode("latin-1"))
+    write_file(delivery / "marked.csv", *["\ufeff" + HEADER] * 400)
     sent = {str(path.relative_to(delivery)): path.read_bytes() for path in delivery.rglob("*") if path.is_file()}
     for _ in range(2):
         land_raw(spark, str(delivery), str(tmp_path / "bronze"))
         assert landed_files(tmp_path / "bronze") == sent
 
 
+def test_a_byte_order_mark_is_read_back_verbatim_but_is_no_part_of_the_header(spark, tmp_path):
+    write_file(tmp_path / "sent/a.csv", "\ufeffuniqueid", "a")
+    land_raw(spark, str(tmp_path / "sent"), str(tmp_path / "bronze"))
+    assert values(scan_verbatim(spark, str(tmp_path / "bronze")), "line_text") == ["a", "\ufeffuniqueid"]
+    assert values(scan_csv(spark, str(tmp_path / "bronze"), bind="name"), "uniqueid") == ["a"]
+
+
+def test_a_file_without_a_byte_is_landed_and_audited_as_empty(spark, tmp_path):
+    write_file(tmp_path / "sent/a.csv", HEADER)
+    write_file(tmp_path / "sent/no bytes.csv")
+    land_raw(spark, str(tmp_path / "sent"), str(tmp_path / "bronze"))
+    for folder in ("sent", "bronze"):
+        audit = audit_csv_layouts(spark, str(tmp_path / folder))
+        assert rows(audit) == [("a.csv", "declared", 12, 0, 0, 0), ("no bytes.csv", "empty", 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("name", ["_b.csv", "north/.b.csv", "_late"])
+def test_a_file_that_spark_would_skip_fails_the_landing_by_name(spark, delivery, tmp_path, name):
+    write_file(delivery / "_SUCCESS")
+    write_file(delivery / name, HEADER, csv_line("b"))
+    with pytest.raises(ValueError, match=f"renamed: [^,]*/{name}$"):
+        land_raw(spark, str(delivery), str(tmp_path / "bronze"))
+    assert not (tmp_path / "bronze").exists()
+
+
+@pytest.mark.parametrize("bind", ["position", "name"])
+def test_every_line_but_a_blank_one_is_exactly_one_record(spark, tmp_path, bind):
+    # The damaged lines are made up for the test.
+    write_file(tmp_path / "a.csv", "\v\f", HEADER, "\x1a", 'g,"h\ri",j', "wide" + ",x" * 21_000, " \r", end="\r\n")
+    assert rows(scan_csv(spark, str(tmp_path), bind=bind), "uniqueid", "firstname", "lastname") == [
+        ("\x1a", None, None),
+        ("g", "h\ri", "j"),
+        ("wide", "x", "x"),
+    ]
+    assert rows(audit_csv_layouts(spark, str(tmp_path))) == [("a.csv", "declared", 12, 3, 2, 1)]
+
+
 def test_a_large_file_lands_in_several_pieces(spark, as_if_large, delivery, tmp_path):
     land_raw(spark, str(delivery / "plain.csv"), str(tmp_path / "bronze"))
     assert len(list(tmp_path.glob("bronze/offset=*/source_file=plain.csv"))) > 2

@@ -1,4 +1,4 @@
-"""The shape of a CSV line, for files whose number of fields is not known beforehand."""
+"""Taking a CSV line apart, whatever its number of fields."""
 
 from __future__ import annotations
 
@@ -10,8 +10,13 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
 def is_blank(line: Column) -> Column:
-    """Whether Spark's CSV reader skips the line: it holds only spaces and control characters."""
-    return ~line.rlike(r"[^\x00-\x20]")
+    """Whether the line is empty or holds only ASCII white space."""
+    return F.ltrim(line, F.lit(" \t\n\v\f\r")) == ""
+
+
+def without_final_return(line: Column) -> Column:
+    """A line that was cut at its line feed, without the carriage return of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def field_count(line: Column) -> Column:
@@ -20,7 +25,19 @@ def field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def split_fields(line: Column) -> Column:
+    """The fields as an array, each still in its quotes. Where quoting is broken, every comma separates."""
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"), 1)
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def field_value(field: Column) -> Column:
+    """A field without its quotes and with doubled quotes made single; null if nothing is left."""
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+
 def header_names(line: Column) -> Column:
     """The fields of a header line as an array: unquoted, in lower case and without outer spaces."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"), 1)
-    return F.transform(fields, lambda field: F.lower(F.trim(F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1"))))
+    fields = split_fields(without_final_return(line))
+    return F.transform(fields, lambda field: F.lower(F.trim(F.coalesce(field_value(field), F.lit("")))))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.csv_text import field_count, header_names, is_blank
 from tillhouse.schema import RAW_SCHEMA
-from tillhouse.sources.csv_files import first_line, scan_lines
+from tillhouse.sources.csv_files import delivered_files, first_line, scan_lines
 
 
 def audit_csv_layouts(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -18,11 +18,11 @@ def audit_csv_layouts(spark: SparkSession, path: str, schema: StructType = RAW_S
     ``extra_fields`` and ``declared``; only the last two are safe to read by position. The files
     are read once, and all that is shuffled is a count for each file and line width.
     """
-    line, width = F.col("line_text"), F.col("width")
+    lines, line, width = scan_lines(spark, path), F.col("line_text"), F.col("width")
     widths = (
-        scan_lines(spark, path)
-        .groupBy("source_file", F.when(~is_blank(line), field_count(line)).alias("width"))
+        lines.groupBy("source_file", F.when(~is_blank(line), field_count(line)).alias("width"))
         .agg(F.count("*").alias("lines"), first_line().alias("first"))
+        .unionByName(delivered_files(lines, path), allowMissingColumns=True)
         .withColumn("header", F.min(F.when(width.isNotNull(), F.col("first"))).over(Window.partitionBy("source_file")))
         .withColumn("header_fields", F.coalesce(field_count(F.col("header.line_text")), F.lit(0)))
     )

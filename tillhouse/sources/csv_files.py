@@ -8,18 +8,24 @@ each input split becomes a piece of its own::
 A file is its pieces in the order of their offsets, and only the piece at offset 0 has the header.
 The readers here take such a folder or an ordinary folder of CSV files, and name the delivered
 file of every row in ``source_file``.
+
+Lines end at a line feed only and are split into fields by built-in expressions. Spark's CSV parser
+would also end a line at a lone carriage return, skip one of control characters and fail on a very
+wide one, so it is used only for files with line breaks inside their fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Literal, get_args
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.csv_text import header_names, is_blank
+from tillhouse.functions.csv_text import field_value, header_names, is_blank, split_fields, without_final_return
 from tillhouse.operators.skew import lookup_join
 from tillhouse.schema import RAW_SCHEMA, struct_of
 from tillhouse.sources.files import StoragePath, listing_in_batches, require_apart
@@ -29,57 +35,124 @@ Binding = Literal["position", "name"]
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
+# With only the line feed as separator, the carriage return of a CRLF file stays in its line.
+LINE_OPTIONS = {"lineSep": "\n"}
+LINE_SCHEMA = struct_of({"line_text": T.StringType()})
 
 _FIRST_PIECES = "offset=0"
 _PIECE_COLUMNS = struct_of({"offset": T.LongType(), "source_file": T.StringType()})
-_LINE_SCHEMA = struct_of({"value": T.StringType()})
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def source_file_in(folder: StoragePath) -> Column:
+def source_file_in(folder: StoragePath, uri: str = "_metadata.file_path") -> Column:
     """The path, relative to ``folder``, of the file that a row is being read from."""
-    encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(folder.folder_uri()) + 1))
+    encoded = F.substr(F.col(uri), F.lit(len(folder.folder_uri()) + 1))
     # In a path, a plus sign stands for itself and not for a space.
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
 
 
-def with_surplus_column(schema: T.StructType) -> T.StructType:
-    """``schema`` and one more column, which is never selected.
+def with_origin(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    """Rows read from the ordinary files in ``folder``, with their ``source_file`` and its ``split``."""
+    return rows.select(source_file_in(folder), _split(F.lit(0)), *rows.columns, "_metadata.file_size")
 
-    Asked for only some columns, the parser skips the rest of a line. Asked for all, it handles
-    each line with surplus fields as malformed, which gives the same values but is slower.
-    """
-    return T.StructType([*schema, T.StructField("_surplus", T.StringType())])
+
+def _split(piece_offset: Column) -> Column:
+    return F.array(piece_offset, "_metadata.file_block_start").alias("split")
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
-    """The columns of ``schema``, with ``source_file`` and the ``split`` of that file that each row is in."""
+    """The columns of ``schema``, with ``source_file``, the ``split`` that each row is in and its piece's size."""
     folder = StoragePath(spark, path)
-    block = F.col("_metadata.file_block_start")
 
     def load(paths: list[str], stored: T.StructType, **layout: str | bool) -> DataFrame:
         with listing_in_batches(spark):
             return spark.read.load(paths, fmt, stored, **layout, **options)
 
     if not folder.holds(_FIRST_PIECES):
-        rows = load([path], schema, header=True, recursiveFileLookup=True)
-        return rows.select(source_file_in(folder), F.array(F.lit(0), block).alias("split"), *schema.names)
+        return with_origin(load([path], schema, header=True, recursiveFileLookup=True), folder)
 
     def pieces(names: list[str], header: bool) -> DataFrame:
         stored = T.StructType([*schema, *_PIECE_COLUMNS])
         rows = load([f"{path}/{name}" for name in names], stored, header=header, basePath=path)
-        return rows.select("source_file", F.array("offset", block).alias("split"), *schema.names)
+        return rows.select("source_file", _split(F.col("offset")), *schema.names, "_metadata.file_size")
 
     first = pieces([_FIRST_PIECES], header=True)
     further = [name for name in folder.child_names() if name.startswith("offset=") and name != _FIRST_PIECES]
     return first.union(pieces(further, header=False)) if further else first
 
 
-def scan_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file as ``line_text``. Within a file, ``split`` and ``line_id`` give the order."""
-    lines = _read(spark, path, "text", _LINE_SCHEMA, options)
-    return lines.select(
-        "source_file", "split", F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line_text")
-    )
+    return _read(spark, path, "text", LINE_SCHEMA, LINE_OPTIONS).withColumn("line_id", F.monotonically_increasing_id())
+
+
+def delivered_files(lines: DataFrame, path: str) -> DataFrame:
+    """The ``source_file`` of each ordinary file behind ``scan_lines``, also of those without a byte.
+
+    Bronze has no such files, and gives no rows.
+    """
+    spark, folder = lines.sparkSession, StoragePath(lines.sparkSession, path)
+    uris = pa.array([] if folder.holds(_FIRST_PIECES) else lines.inputFiles(), pa.string())
+    listing = spark.createDataFrame(pa.table({"uri": uris}))
+    return listing.select(F.regexp_replace("uri", ":///", ":/").alias("uri")).select(source_file_in(folder, "uri"))
+
+
+def scan_verbatim(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_lines`` with the byte-order marks that Spark's reader drops, and an empty line for an empty file.
+
+    A file had a mark if it is longer than its lines, which takes one more pass to find out.
+    """
+    lines = scan_lines(spark, path).withColumn("piece", F.concat_ws("/", F.col("split")[0], "source_file"))
+    has_mark = F.max("file_size") > F.sum(F.octet_length("line_text") + 1)
+    pieces = materialize(lines.groupBy("source_file", "piece").agg(has_mark.alias("has_mark")), "csv-pieces")
+    empty = delivered_files(lines, path).join(pieces, "source_file", "left_anti")
+
+    marked = pieces.where("has_mark").drop("source_file")
+    if not marked.isEmpty():
+        opening = _first_of_each(F.when(F.col("split")[1] == 0, F.col("piece")))
+        lines = lookup_join(lines.withColumn("is_opening", opening), marked, "piece", "left")
+        mark = F.when(F.col("is_opening") & F.col("has_mark"), _BYTE_ORDER_MARK).otherwise("")
+        lines = lines.withColumn("line_text", F.concat(mark, "line_text"))
+    placeholders = empty.select("source_file", F.lit([0, 0]), F.lit(0), F.lit(""))
+    return lines.select("source_file", "split", "line_id", "line_text").union(placeholders)
+
+
+def _first_of_each(group: Column) -> Column:
+    """Whether a row is the first of a run of rows with its ``group``, as they are read. Nulls do not count.
+
+    A window could tell that only after a shuffle. This sends no more than a hash per row through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def starts_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for hashes in batches:
+            present, starts = hashes.drop_null().to_numpy(), np.zeros(len(hashes), bool)
+            if len(present):
+                starts[np.asarray(hashes.is_valid())] = np.append(present[0] != last, present[1:] != present[:-1])
+                last = present[-1]
+            yield pa.array(starts)
+
+    return starts_run.asNondeterministic()(F.when(group.isNotNull(), F.xxhash64(group)))
+
+
+def _in_first_split() -> Column:
+    return (F.col("split")[0] == 0) & (F.col("split")[1] == 0)
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """``source_file`` and the still quoted ``fields`` of each line that is neither blank nor its file's header."""
+    is_header = _first_of_each(F.when(_in_first_split(), F.col("source_file")))
+    records = lines.where(~is_blank(F.col("line_text"))).where(~is_header)
+    # Behind a generator, the line is split once, and not again for each field that a later filter names.
+    fields = F.explode(F.array(split_fields(without_final_return(F.col("line_text")))))
+    return records.select("source_file", fields.alias("fields"))
+
+
+def bind_by_position(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The first fields of ``split_records`` as the columns of ``schema``."""
+    columns = (field_value(F.get("fields", place)).alias(name) for place, name in enumerate(schema.names))
+    return records.select("source_file", *columns)
 
 
 def first_line() -> Column:
@@ -90,20 +163,21 @@ def first_line() -> Column:
 def land_raw(spark: SparkSession, src: str, dest: str, *, multiline: bool = False, allow_empty: bool = False) -> None:
     """Replace the bronze folder ``dest`` by the lines of the file or folder ``src``, without a shuffle.
 
-    Lines keep their bytes and their order; only a byte-order mark is dropped and a missing final
-    line feed added. Files with line breaks inside quoted fields cannot be cut at any line, so
-    ``multiline`` lands each of them in one piece.
+    Files keep their bytes; only a missing final line feed is added. Files with line breaks inside
+    quoted fields cannot be cut at any line, so ``multiline`` lands each of them in one piece.
 
     A missing source raises ``FileNotFoundError`` and leaves bronze as it was. So does a source
-    without files, which would otherwise empty every layer, unless ``allow_empty`` is set.
+    without files, which would otherwise empty every layer, unless ``allow_empty`` is set. Spark
+    cannot read a file whose name starts with ``_`` or ``.``, so one that is no marker raises ``ValueError``.
     """
     if not StoragePath(spark, src).exists():
         raise FileNotFoundError(f"no delivery at {src}")
     require_apart(spark, src, dest)
-    # With only the line feed as separator, the carriage return of a CRLF file stays in its line.
-    lines = scan_lines(spark, src, lineSep="\n")
-    if not allow_empty and lines.isEmpty():
+    if skipped := StoragePath(spark, src).skipped_data():
+        raise ValueError(f"these cannot be read until they are renamed: {', '.join(skipped)}")
+    if not allow_empty and scan_lines(spark, src).isEmpty():
         raise FileNotFoundError(f"the delivery at {src} holds no lines")
+    lines = scan_verbatim(spark, src)
     if multiline:
         lines = lines.repartition("source_file")
     offset = F.lit(0) if multiline else F.col("split")[0] + F.col("split")[1]
@@ -134,27 +208,31 @@ def scan_csv(
     """
     if bind not in get_args(Binding):
         raise ValueError(f"bind must be 'position' or 'name', not {bind!r}")
-    options = {**CSV_DIALECT, **(_multiline_options(spark, path) if multiline else {})}
 
-    def records(fields: T.StructType) -> DataFrame:
-        return _read(spark, path, "csv", with_surplus_column(fields), options).select("source_file", *fields.names)
+    def parsed(fields: T.StructType) -> DataFrame:
+        # The parser skips the rest of a line only if some column is not asked for.
+        stored = T.StructType([*fields, T.StructField("_surplus", T.StringType())])
+        options = CSV_DIALECT | _multiline_options(spark, path)
+        return _read(spark, path, "csv", stored, options).select("source_file", *fields.names)
 
+    lines = _read(spark, path, "text", LINE_SCHEMA, LINE_OPTIONS)
     if bind == "position":
-        return records(schema)
+        return parsed(schema) if multiline else bind_by_position(split_records(lines), schema)
 
     layouts = materialize(_field_positions(_headers(scan_lines(spark, path)), schema), "csv-layouts")
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-    numbered = struct_of({f"field_{number}": T.StringType() for number in range(width)})
-    unnamed = records(numbered).select("source_file", F.array(numbered.names).alias("fields"))
-    return lookup_join(unnamed, layouts, "source_file").select(
-        "source_file", *(F.get("fields", F.col("positions")[i] - 1).alias(name) for i, name in enumerate(schema.names))
-    )
+    named = [F.get("fields", F.col("positions")[place] - 1) for place in range(len(schema))]
+    if multiline:
+        width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
+        numbered = struct_of({f"field_{number}": T.StringType() for number in range(width)})
+        records = parsed(numbered).select("source_file", F.array(numbered.names).alias("fields"))
+    else:
+        records, named = split_records(lines), map(field_value, named)
+    return lookup_join(records, layouts, "source_file").select("source_file", *named).toDF("source_file", *schema.names)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The ``header`` of each file. Like the CSV reader, this looks for it in the file's first split only."""
-    in_first_split = (F.col("split")[0] == 0) & (F.col("split")[1] == 0)
-    candidates = lines.where(in_first_split & ~is_blank(F.col("line_text")))
+    """The ``header`` of each file. As in reading records, it is looked for in the file's first split."""
+    candidates = lines.where(_in_first_split() & ~is_blank(F.col("line_text")))
     return candidates.groupBy("source_file").agg(first_line()["line_text"].alias("header"))
 
 
@@ -165,7 +243,7 @@ def _multiline_options(spark: SparkSession, path: str) -> dict[str, str]:
     files are mixed, it decides file by file, and then reads a quoted CRLF of a CRLF file as LF.
     """
     line_end = F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n")
-    line_ends = _headers(scan_lines(spark, path, lineSep="\n")).agg(F.collect_set(line_end)).first()[0]
+    line_ends = _headers(scan_lines(spark, path)).agg(F.collect_set(line_end)).first()[0]
     return {"multiLine": "true", **({"lineSep": line_ends[0]} if len(line_ends) == 1 else {})}
 
 

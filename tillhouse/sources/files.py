@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from tillhouse.session import session_defaults
 
 # Where Spark keeps the files of a write until it commits them.
 _UNCOMMITTED = "_temporary"
+# Names of files that tools leave beside data: markers such as _SUCCESS, checksums and folder settings.
+_NOT_DATA = re.compile(r"_[A-Z_]+|\..*\.crc|\.DS_Store")
 
 
 class StoragePath:
@@ -48,6 +53,20 @@ class StoragePath:
         """Whether there is anything here besides the markers and hidden files that Spark's readers skip."""
         return any(not name.startswith(("_", ".")) for name in self.child_names())
 
+    def skipped_data(self) -> list[str]:
+        """The files and folders here, at any depth, that Spark's readers skip although they may hold data."""
+        found, level = [self._fs.getFileStatus(self._path)], re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        if found[0].isDirectory():
+            found.clear()
+        # Matching happens in the JVM, so the many ordinary files of a delivery cost no call each.
+        while len(self._glob(f"{level}/*")):
+            found += self._glob(f"{level}/[_.]*")
+            level += "/*"
+        return [path.toString() for path in (entry.getPath() for entry in found) if _is_skipped_data(path.getName())]
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
     def folder_uri(self) -> str:
         """URI of the folder, or of a file's parent, spelt as Spark's file metadata spells it."""
         folder = self._path if self._fs.getFileStatus(self._path).isDirectory() else self._path.getParent()
@@ -73,6 +92,11 @@ class StoragePath:
             stream.close()
 
 
+def _is_skipped_data(name: str) -> bool:
+    is_skipped = name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return is_skipped and not _NOT_DATA.fullmatch(name)
+
+
 def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
     """Refuse a folder whose replacement would destroy or pollute another one, such as the job's input."""
     if StoragePath(spark, kept).overlaps(StoragePath(spark, replaced)):

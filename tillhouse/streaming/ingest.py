@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.cleaning import is_complete, split_address, typed_complete_records
 from tillhouse.schema import DECLARED_FIELDS, RAW_SCHEMA, SILVER_COLUMNS
-from tillhouse.sources.csv_files import CSV_DIALECT, source_file_in, with_surplus_column
+from tillhouse.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA, bind_by_position, split_records, with_origin
 from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.streaming.common import first_arrivals, start, watch_folder
 
@@ -25,9 +25,9 @@ def start_file_ingest(
     by position; ``options`` go to ``watch_folder``.
     """
     require_apart(spark, inbox, bronze_table)
-    records = watch_folder(spark, inbox, "csv", with_surplus_column(RAW_SCHEMA), header="true", **CSV_DIALECT | options)
-    labelled = records.select(source_file_in(StoragePath(spark, inbox)), *DECLARED_FIELDS)
-    return _append_to(bronze_table, labelled, checkpoint, interval)
+    lines = watch_folder(spark, inbox, "text", LINE_SCHEMA, **LINE_OPTIONS | options)
+    records = bind_by_position(split_records(with_origin(lines, StoragePath(spark, inbox))), RAW_SCHEMA)
+    return _append_to(bronze_table, records, checkpoint, interval)
 
 
 def start_silver_appends(feed: DataFrame, silver: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
