@@ -38,6 +38,8 @@ def test_a_refreshed_table_answers_in_later_sessions(spark, run, stored, tmp_pat
     (line,) = spark.read.text(str(tmp_path / "found")).collect()
     assert json.loads(line.value)["uniqueid"] == SOME_UUID
 
+    assert run(f"lookup --last-name Nobody {in_a_new_catalog()}") == 3
+
     assert run(f"sql --param city=Aue {in_a_new_catalog()}", "SELECT * FROM sales_by_city WHERE city = :city") == 0
     assert "25.0" in capsys.readouterr().out
 
@@ -54,9 +56,10 @@ def test_stages_and_deliveries_run_one_by_one(spark, run, stored, tmp_path):
         "quarantine @bronze @lost",
         "silver @bronze @silver --bind name",
         "gate @feed @accepted @held",
+        "totals @stored-totals --start-from @silver",
         "upsert @accepted @silver",
         "history @accepted @history",
-        "totals @silver --out @totals",
+        "totals @stored-totals --feed @accepted --out @totals",
         "gold @silver @gold",
         "stream gold @feed @gold @checkpoint",
         f"publish @gold {in_a_new_catalog()}",

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import itertools
-import math
 import random
+import re
 from pathlib import Path
 
 import pytest
 
-from tests.builders import at, feed, record, rows, silver, values
+from tests.builders import at, feed, physical_plan, record, rows, silver, values
 from tests.comparison import assert_same_rows
 from tillhouse.operators.changes import newest_purchases
 from tillhouse.operators.history import version_history
+from tillhouse.operators.skew import FILTER_KEYS_SETTING
+from tillhouse.plans import totals
 from tillhouse.plans.deliveries import gate_deliveries, upsert_silver
 from tillhouse.plans.stages import build_gold
-from tillhouse.plans.totals import read_sales_totals, update_sales_totals
+from tillhouse.plans.totals import read_sales_totals, store_sales_totals, update_sales_totals
 from tillhouse.schema import SILVER_SCHEMA
-from tillhouse.sources import versions
+from tillhouse.session import session_settings
+from tillhouse.sources.batches import Editions
 from tillhouse.sources.layers import scan_layer, write_layer
-from tillhouse.sources.versions import VersionedLayer
+from tillhouse.sources.merges import MergedLayer
 
 DELIVERIES = (
     [record(1, "p0", 5, totalamount="50", addresszipcity=""), record(2, "new", 1, totalamount="1")],
@@ -31,14 +34,14 @@ DELIVERIES = (
 @pytest.fixture
 def layer(spark, tmp_path):
     write_layer(silver(spark, {}, {}), str(tmp_path / "silver"))
-    return VersionedLayer(spark, str(tmp_path / "silver"))
+    return MergedLayer(spark, str(tmp_path / "silver"))
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)], ids=["in-order", "shuffled-and-repeated"])
 def test_the_newest_record_wins_however_deliveries_arrive(spark, at_any_size, layer, order):
     for number in order:
         upsert_silver(feed(spark, *DELIVERIES[number]), layer.path)
-    assert rows(layer.read(), "uniqueid", "totalamount", "city", "record_id") == [
+    assert rows(layer.read_with_record_id(), "uniqueid", "totalamount", "city", "record_id") == [
         ("new", 0.0, "Aue", 5),
         ("p0", 50.0, None, 1),
         ("p1", 12.5, "Aue", None),
@@ -52,60 +55,103 @@ def test_later_stages_see_merged_rows_until_the_next_full_refresh(spark, layer,
     assert values(scan_layer(spark, str(tmp_path / "gold")), "totalamount") == [1.0, 12.5, 50.0]
     write_layer(silver(spark, {}), layer.path)
     assert rows(scan_layer(spark, layer.path), "uniqueid", "totalamount") == [("p0", 12.5)]
+    upsert_silver(feed(spark, *DELIVERIES[1]), layer.path)
+    assert rows(scan_layer(spark, layer.path), "uniqueid", "totalamount") == [("p0", 20.0)]
 
 
-def test_a_snapshot_changes_no_row(spark, at_any_size, layer):
-    for delivery in DELIVERIES:
-        layer.merge(newest_purchases(feed(spark, *delivery)))
-    before = layer.read()
-    layer.snapshot()
-    assert all("_snapshots" in name for name in layer.read().inputFiles())
-    assert_same_rows(layer.read(), before)
+def files_under(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_a_small_delivery_does_not_rewrite_a_large_layer(spark, tmp_path):
-    write_layer(silver(spark, *({"totalamount": float(number)} for number in range(20_000))), str(tmp_path))
-    upsert_silver(feed(spark, record(1, "p7", 1)), str(tmp_path))
-    assert not (tmp_path / "_snapshots").exists()
-    assert rows(scan_layer(spark, str(tmp_path)).where("uniqueid = 'p7'"), "totalamount") == [(12.5,)]
+def stop(*_):
+    raise InterruptedError
 
 
-def test_many_small_deliveries_are_folded_in_the_end(spark, layer, monkeypatch):
-    monkeypatch.setattr(versions, "SNAPSHOT_AT_SHARE", math.inf)
-    monkeypatch.setattr(versions, "SNAPSHOT_AT_MERGES", 2)
-    for delivery in DELIVERIES:
+def test_any_parquet_reader_sees_a_merge_and_pays_nothing_for_it(spark, as_if_large, layer, tmp_path):
+    with session_settings(spark, {FILTER_KEYS_SETTING: "0"}):
+        upsert_silver(feed(spark, *DELIVERIES[0]), layer.path)
+        assert "Exchange" not in physical_plan(scan_layer(spark, layer.path))
+    assert values(spark.read.parquet(layer.path), "totalamount") == [1.0, 12.5, 50.0]
+    assert not (tmp_path / "silver.merges/staged").exists()
+
+
+def test_a_merge_without_news_writes_nothing(spark, layer, tmp_path):
+    upsert_silver(feed(spark, *DELIVERIES[0]), layer.path)
+    before = files_under(tmp_path)
+    for delivery in DELIVERIES[:2]:
         upsert_silver(feed(spark, *delivery), layer.path)
-    assert [path.name for path in Path(layer.path, "_snapshots").iterdir()] == ["2"]
+    assert files_under(tmp_path) == before
 
 
-def test_an_interrupted_merge_is_invisible_and_then_overwritten(spark, layer):
-    layer.merge(newest_purchases(feed(spark, record(1, "half-written", 1))))
-    Path(layer.path, "_changes/1/_SUCCESS").unlink()
+def test_a_merge_interrupted_while_staging_is_invisible_and_then_overwritten(spark, layer, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Editions, "write", stop)
+        upsert_silver(feed(spark, record(1, "half-written", 1)), layer.path)
     assert values(layer.read(), "uniqueid") == ["p0", "p1"]
     upsert_silver(feed(spark, record(2, "whole", 1)), layer.path)
     assert values(layer.read(), "uniqueid") == ["p0", "p1", "whole"]
 
 
-def test_totals_follow_corrections_and_ignore_repeats(spark, at_any_size, layer):
-    update_sales_totals(layer)
-    for delivery in (*DELIVERIES, DELIVERIES[0]):
-        upsert_silver(feed(spark, *delivery), layer.path)
-        if delivery is not DELIVERIES[1]:
-            update_sales_totals(layer)
-    update_sales_totals(layer)
-    assert rows(read_sales_totals(layer)) == [
+@pytest.fixture
+def emptied_by_a_crash(spark, layer, monkeypatch):
+    """A layer whose old rows are gone, because a merge stopped in the middle of publishing."""
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(MergedLayer, "_publish", stop)
+        upsert_silver(feed(spark, *DELIVERIES[0]), layer.path)
+    silver(spark).write.parquet(layer.path, mode="overwrite")
+    return layer.path
+
+
+def test_a_merge_interrupted_while_publishing_loses_no_row(spark, emptied_by_a_crash):
+    assert values(scan_layer(spark, emptied_by_a_crash), "totalamount") == [1.0, 12.5, 50.0]
+    upsert_silver(feed(spark, *DELIVERIES[1]), emptied_by_a_crash)
+    assert values(spark.read.parquet(emptied_by_a_crash), "totalamount") == [1.0, 12.5, 50.0]
+
+
+def test_an_interrupted_merge_does_not_undo_a_later_refresh(spark, emptied_by_a_crash):
+    write_layer(silver(spark, {"uniqueid": "fresh"}), emptied_by_a_crash)
+    upsert_silver(feed(spark, *DELIVERIES[1]), emptied_by_a_crash)
+    assert rows(spark.read.parquet(emptied_by_a_crash), "uniqueid", "totalamount") == [("fresh", 12.5), ("p0", 20.0)]
+
+
+@pytest.fixture
+def stored_totals(spark, tmp_path):
+    store_sales_totals(silver(spark, {}, {}), str(tmp_path / "the totals"))
+    return str(tmp_path / "the totals")
+
+
+def test_totals_follow_corrections_and_ignore_repeats(spark, at_any_size, stored_totals, tmp_path):
+    for delivery in DELIVERIES:
+        update_sales_totals(feed(spark, *delivery), stored_totals)
+    before = files_under(tmp_path)
+    update_sales_totals(feed(spark, *DELIVERIES[0]), stored_totals)
+    assert files_under(tmp_path) == before
+    assert rows(read_sales_totals(spark, stored_totals)) == [
         ("sales_by_city", None, 1, 50.0),
         ("sales_by_city", "Aue", 1, 12.5),
         ("sales_by_type", "Online", 2, 62.5),
     ]
 
 
-def test_taking_back_a_huge_amount_leaves_the_small_ones_intact(spark, layer):
-    update_sales_totals(layer)
+def test_an_interrupted_update_of_the_totals_counts_when_repeated(spark, stored_totals, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Editions, "write", stop)
+        update_sales_totals(feed(spark, *DELIVERIES[0]), stored_totals)
+    update_sales_totals(feed(spark, *DELIVERIES[0]), stored_totals)
+    assert rows(read_sales_totals(spark, stored_totals))[-1] == ("sales_by_type", "Online", 3, 63.5)
+
+
+def test_an_update_moves_its_records_but_not_the_ledger(spark, as_if_large, stored_totals):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "31"}):
+        ledger = totals.stored_ledger(spark, stored_totals).read()
+        plan = physical_plan(totals.changed_sales(ledger, feed(spark, *DELIVERIES[0])))
+    assert "Bucketed: true" in plan and len(re.findall(r"\bExchange ", plan)) == 1
+
+
+def test_taking_back_a_huge_amount_leaves_the_small_ones_intact(spark, stored_totals):
     for number, amount in enumerate(["3e38", "NaN", "1e20", "0"]):
-        layer.merge(newest_purchases(feed(spark, record(number, "typo", number, totalamount=amount))))
-        update_sales_totals(layer)
-    assert rows(read_sales_totals(layer), "purchase_count", "totalsales") == [(2, 25.0)] * 2
+        update_sales_totals(feed(spark, record(number, "typo", number, totalamount=amount)), stored_totals)
+    assert rows(read_sales_totals(spark, stored_totals), "purchase_count", "totalsales") == [(2, 25.0)] * 2
 
 
 def test_history_equals_a_walk_through_each_ids_records(spark, at_any_size):

@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from tests.builders import physical_plan
+from tests.builders import physical_plan, requests
 from tillhouse.operators.cleaning import clean_purchases
+from tillhouse.operators.lookups import resolve_requests
+from tillhouse.operators.skew import FILTER_KEYS_SETTING
 from tillhouse.queries import buyers, cleaning, deliveries, estimates, lookups, quality, sales
-from tillhouse.queries.inputs import raw_purchases
+from tillhouse.queries.inputs import raw_purchases, served_purchases
 from tillhouse.session import session_settings
 
 
@@ -70,8 +72,13 @@ def test_reports_scan_their_table_once(spark, sample_dir, query):
     assert physical_plan(query(spark, sample_dir)).count("FileScan") == 1
 
 
-def test_lookups_by_id_and_by_name_share_one_scan_of_the_purchases(spark, at_any_size, odd_dir):
-    assert physical_plan(lookups.resolve_requests(spark, odd_dir)).count("silver_purchases.parquet") == 1
+def test_many_requests_for_few_keys_shuffle_only_the_purchases_asked_for(spark, as_if_large, sample_dir):
+    asked = requests(spark, *[(lookups.EXAMPLE_ID, None), (None, "Zwellhorm"), ("refused", None)] * 50)
+    with session_settings(spark, {FILTER_KEYS_SETTING: "1"}):
+        plan = physical_plan(resolve_requests(served_purchases(spark, sample_dir), asked))
+    # The purchases with an asked ID have been set aside already, so only the names are left to read.
+    assert "Expand" not in plan and plan.count("silver_purchases.parquet") == 1
+    assert re.search(r"BroadcastHashJoin [^\n]*LeftSemi(?:(?!Exchange).)*silver_purchases.parquet", plan, re.DOTALL)
 
 
 def test_a_large_request_log_is_validated_only_once(spark, as_if_large, odd_dir):

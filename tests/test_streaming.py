@@ -11,7 +11,6 @@ from tests.comparison import assert_same_rows
 from tillhouse.operators.lookups import resolve_requests
 from tillhouse.plans.totals import read_sales_totals
 from tillhouse.sources.layers import write_layer
-from tillhouse.sources.versions import VersionedLayer
 from tillhouse.streaming import ingest, lookups, quality, upserts
 from tillhouse.streaming.common import read_feed_stream, read_request_stream
 
@@ -82,13 +81,13 @@ def test_incomplete_records_are_quarantined(spark, folders):
 
 def test_a_late_record_neither_overwrites_nor_revives_a_purchase(spark, folders):
     write_layer(silver(spark, {}, {}, {}, {}), folders.dest)
-    gold, start = VersionedLayer(spark, folders.dest), upserts.start_gold_upserts
+    start = upserts.start_gold_upserts
     folders.run_feed(
         spark, start, record(1, "p0", 5, totalamount="0"), record(2, "p1", 5), record(3, "p2", 5, totalamount="n/a")
     )
-    gold.snapshot()
     folders.run_feed(spark, start, record(4, "p0", 1), record(5, "p1", 1), record(6, "p2", 6), record(7, "new", 1))
-    assert rows(gold.read(), "uniqueid", "record_id") == [("new", 7), ("p1", 2), ("p2", 6), ("p3", None)]
+    gold = spark.read.parquet(folders.dest)
+    assert rows(gold, "uniqueid", "record_id") == [("new", 7), ("p1", 2), ("p2", 6), ("p3", None)]
 
 
 def test_running_totals_take_back_corrected_purchases(spark, folders):
@@ -101,20 +100,20 @@ def test_running_totals_take_back_corrected_purchases(spark, folders):
         record(5, "b", 1, totalamount="99"),
         record(6, "c", 5, totalamount="0"),
     )
-    assert rows(read_sales_totals(VersionedLayer(spark, folders.dest))) == [
+    assert rows(read_sales_totals(spark, folders.dest)) == [
         ("sales_by_city", None, 1, 1.0),
         ("sales_by_city", "Aue", 1, 12.5),
         ("sales_by_type", "Online", 2, 13.5),
     ]
 
 
-def test_a_long_stream_folds_its_merges_into_snapshots(spark, folders):
+def test_a_long_stream_of_totals_piles_nothing_up(spark, folders):
     for number in range(10):
         folders.arrive(feed(spark, record(number, f"p{number % 3}", number, totalamount=str(number))))
     stream = read_feed_stream(spark, folders.inbox, maxFilesPerTrigger="1")
     upserts.start_sales_totals(stream, folders.dest, folders.checkpoint).awaitTermination()
-    assert (folders.root / "dest/_snapshots").exists()
-    assert values(read_sales_totals(VersionedLayer(spark, folders.dest)), "totalsales") == [7.0 + 8.0 + 9.0] * 2
+    assert sorted(path.name for path in folders.root.glob("dest/*/*")) == ["0", "1"]
+    assert values(read_sales_totals(spark, folders.dest), "totalsales") == [7.0 + 8.0 + 9.0] * 2
 
 
 def test_late_and_repeated_records_count_once_in_their_own_hour(spark, folders):

@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.lookups import checked_route, find_purchases, resolve_requests
+from tillhouse.operators.lookups import BY_ID, checked_route, find_purchases, resolve_requests
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT
 from tillhouse.plans import deliveries, stages
 from tillhouse.plans.refresh import LayerFolders, StageFailed, run_pipeline
-from tillhouse.plans.totals import read_sales_totals, update_sales_totals
+from tillhouse.plans.totals import read_sales_totals, store_sales_totals, update_sales_totals
 from tillhouse.queries.index import QUERIES
 from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from tillhouse.session import build_session
@@ -25,10 +25,9 @@ from tillhouse.sources.csv_files import land_raw, scan_csv
 from tillhouse.sources.database import DatabaseStore, configured_connection
 from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.sources.json_records import write_json_records
-from tillhouse.sources.layers import write_layer
+from tillhouse.sources.layers import scan_layer, write_layer
 from tillhouse.sources.serving import ServingStore
-from tillhouse.sources.versions import VersionedLayer
-from tillhouse.sources.workspace import intermediate_tables
+from tillhouse.sources.workspace import intermediate_tables, materialize
 from tillhouse.streaming import ingest, upserts
 from tillhouse.streaming.common import read_feed_stream, read_request_stream
 from tillhouse.streaming.lookups import start_answering
@@ -47,6 +46,10 @@ _FEED_STREAMS = {
 }
 
 
+class NothingFound(LookupError):
+    """A valid lookup matched no purchase."""
+
+
 def _store(spark: SparkSession, args: Namespace) -> ServingStore:
     if args.jdbc:
         return DatabaseStore(spark, configured_connection(spark))
@@ -113,9 +116,12 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find served purchases by ID or last name."""
-    checked_route(spark, args.id, args.last_name)
-    return find_purchases(_published_store(spark, args).read(), args.id, args.last_name)
+    """Find served purchases by ID or last name. If there are none, the exit status is 3."""
+    route = checked_route(spark, args.id, args.last_name)
+    found = materialize(find_purchases(_published_store(spark, args).read(), args.id, args.last_name), "found")
+    if found.isEmpty():
+        raise NothingFound("id_not_found" if route == BY_ID else "name_not_found")
+    return found
 
 
 def resolve(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,10 +152,12 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 
 def totals(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Bring a layer's stored sales totals up to date and show them."""
-    layer = VersionedLayer(spark, args.layer)
-    update_sales_totals(layer)
-    return read_sales_totals(layer)
+    """Show the sales totals in a folder, after storing those of a layer there or correcting them for a feed."""
+    if args.start_from:
+        store_sales_totals(scan_layer(spark, args.start_from), args.folder)
+    if args.feed:
+        update_sales_totals(_feed(spark, args.feed), args.folder)
+    return read_sales_totals(spark, args.folder)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -190,6 +198,8 @@ _ARGUMENTS = {
     "--rebuild": {"action": "store_true", "help": "also rebuild layers that are up to date"},
     "--interval": {"help": "keep running, e.g. '1 minute'; otherwise stop when nothing is waiting"},
     "--batch-bytes": {"type": int, "help": "work through a backlog in batches of about this many bytes"},
+    "--start-from": {"help": "the layer whose totals a new folder starts with"},
+    "--feed": {"help": "a Parquet feed of new, corrected and cancelled purchases"},
     "--id": {"help": "a purchase's UUID"},
     "--last-name": {"help": "a whole last name, in any case"},
     "--param": {**_ASSIGNMENTS, "help": "text to bind to :NAME"},
@@ -219,7 +229,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     gate: ("feed", "accepted", "held", "--min-percent", *_RESULT),
     upsert: ("feed", "silver"),
     history: ("feed", "dest"),
-    totals: ("layer", *_RESULT),
+    totals: ("folder", "--start-from", "--feed", *_RESULT),
     stream: ("job", "inbox", "dest", "checkpoint", "--interval", "--batch-bytes", *_STORE),
     report: ("name", "data_dir", *_RESULT),
 }
@@ -253,7 +263,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if a gate or a stage failed or an argument was refused."""
+    """Run one command and return the exit status.
+
+    It is 1 if a gate or a stage failed or an argument was refused, and 3 if a lookup found nothing.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -261,6 +274,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with intermediate_tables(spark):
             _run(spark, args)
+    except NothingFound as miss:
+        log.warning("%s", miss)
+        return 3
     except (AnalysisException, OSError, ValueError, StageFailed, stages.RetentionError) as error:
         log.error("%s", error)
         return 1

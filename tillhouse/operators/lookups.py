@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_day
 from tillhouse.functions.validation import canonical_uuid, is_uuid, is_valid_name
-from tillhouse.operators.skew import balanced_left_join, materialize_if_large, prefilter
+from tillhouse.operators.skew import (
+    Key,
+    balanced_left_join,
+    fits_broadcast,
+    heavy_keys,
+    lookup_join,
+    materialize_if_large,
+    prefilter,
+)
 
 BY_ID = "by_id"
 BY_NAME = "by_name"
@@ -76,21 +84,16 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     return checked.withColumn("route", route)
 
 
-def _search_keys(unique_id: str, lastname: str) -> dict[str, Column]:
-    """What each route matches on. The prefixes keep the two kinds apart, so that one join serves both."""
-    return {BY_ID: F.concat(F.lit("i"), unique_id), BY_NAME: F.concat(F.lit("n"), F.upper(lastname))}
-
-
 def _asked_keys(requests: DataFrame) -> DataFrame:
-    """The requests with their ``route`` and, unless they are refused, their ``search_key``."""
-    keys = (F.when(F.col("route") == route, key) for route, key in _search_keys("unique_id", "lastname").items())
-    return classify_requests(requests).withColumn("search_key", F.coalesce(*keys))
+    """The requests with their ``route`` and, unless they are refused, the ``search_key`` that it matches on."""
+    route = F.col("route")
+    key = F.when(route == BY_ID, F.col("unique_id")).when(route == BY_NAME, F.upper("lastname"))
+    return classify_requests(requests).withColumn("search_key", key)
 
 
-def _stored_keys(purchases: DataFrame) -> DataFrame:
-    """Each purchase once under each ``search_key`` that finds it."""
-    keys = _search_keys("uniqueid", "lastname")
-    return purchases.withColumns(keys).unpivot(purchases.columns, list(keys), "route", "search_key").drop("route")
+def _stored_keys(purchases: DataFrame, route: str) -> DataFrame:
+    """The purchases with the ``search_key`` under which ``route`` finds them."""
+    return purchases.withColumn("search_key", F.col("uniqueid") if route == BY_ID else F.upper("lastname"))
 
 
 def _outcome(found: Column) -> Column:
@@ -103,16 +106,36 @@ def _outcome(found: Column) -> Column:
     )
 
 
-def resolve_requests(purchases: DataFrame, requests: DataFrame) -> DataFrame:
+def common_names(purchases: DataFrame) -> dict[Key, int]:
+    """The names with the most purchases, for a caller of ``resolve_requests`` that asks again and again."""
+    return {} if fits_broadcast(purchases) else heavy_keys(_stored_keys(purchases, BY_NAME), "search_key")
+
+
+def resolve_requests(
+    purchases: DataFrame, requests: DataFrame, name_counts: Mapping[Key, int] | None = None
+) -> DataFrame:
     """Answer a table of lookups with ``request_id``, ``status``, ``outcome`` and the purchase columns.
 
     Every match gives a row with status 200. A request that matches nothing (404) or is refused
     (400) gives one row with null purchase columns. Answers are never cut off: the matches of a
     very common name, and the requests for a very popular key, are spread over many tasks.
+
+    Each route first narrows the purchases down to its own distinct keys. IDs are joined as they
+    are stored, so a table that is bucketed by ID stays in place. ``name_counts`` takes ``common_names``.
     """
-    # The join looks at the requests several times, and validating them once is enough.
+    # The joins look at the requests several times, and validating them once is enough.
     asked = materialize_if_large(_asked_keys(requests).select("request_id", "route", "search_key"), "requests")
-    answers = balanced_left_join(asked, _stored_keys(purchases), "search_key")
+    by_id, by_name = (asked.where(F.col("route") == route) for route in (BY_ID, BY_NAME))
+    with_asked_id = _stored_keys(purchases, BY_ID)
+    if not fits_broadcast(with_asked_id):
+        ids = materialize_if_large(by_id.select("search_key").distinct(), "asked-ids")
+        with_asked_id = prefilter(with_asked_id, ids, "search_key").join(ids, "search_key", "left_semi")
+    named = _stored_keys(purchases, BY_NAME)
+    answers = (
+        lookup_join(by_id, with_asked_id, "search_key", "left")
+        .unionByName(balanced_left_join(by_name, named, "search_key", right_counts=name_counts))
+        .unionByName(asked.where(F.col("search_key").isNull()), allowMissingColumns=True)
+    )
     found, refused = F.col("uniqueid").isNotNull(), F.col("search_key").isNull()
     status = (
         F.when(found, HTTPStatus.OK.value)
@@ -129,13 +152,14 @@ def request_outcomes_by_day(purchases: DataFrame, requests: DataFrame) -> DataFr
     """
     routed = _asked_keys(requests).withColumn("request_day", utc_day(F.col("requested_at")))
     asked = routed.groupBy("request_day", "route", "search_key").agg(F.count("*").alias("requests"))
+    keys = F.create_map(F.lit(BY_ID), F.col("uniqueid"), F.lit(BY_NAME), F.upper("lastname"))
     served = (
-        prefilter(_stored_keys(purchases).select("search_key"), routed, "search_key")
-        .groupBy("search_key")
+        prefilter(purchases.select(F.explode(keys).alias("route", "search_key")), routed, "search_key")
+        .groupBy("route", "search_key")
         .agg(F.count("*").alias("matches"))
     )
     outcomes = (
-        asked.join(served, "search_key", "left")
+        asked.join(served, ["route", "search_key"], "left")
         .groupBy("request_day", _outcome(F.col("matches").isNotNull()).alias("outcome"))
         .agg(
             F.sum("requests").alias("request_count"),
@@ -175,11 +199,8 @@ def ambiguous_ids(purchases: DataFrame) -> DataFrame:
     """IDs that a database which ignores case and trailing spaces cannot tell apart.
 
     Cleaning keeps them as different purchases, so a lookup there returns any one of them. Each
-    row is a group of such IDs, with its lowest and highest spelling.
+    such ``uniqueid`` has a row, with the ``folded_id`` of its group and the group's ``purchase_count``.
     """
-    groups = purchases.groupBy(F.rtrim(F.upper("uniqueid")).alias("folded_id")).agg(
-        F.count("*").alias("purchase_count"),
-        F.min("uniqueid").alias("lowest_id"),
-        F.max("uniqueid").alias("highest_id"),
-    )
-    return groups.where(F.col("purchase_count") > 1)
+    ids = purchases.select(F.rtrim(F.upper("uniqueid")).alias("folded_id"), "uniqueid")
+    groups = ids.groupBy("folded_id").agg(F.count("*").alias("purchase_count"))
+    return lookup_join(ids, groups.where(F.col("purchase_count") > 1), "folded_id")

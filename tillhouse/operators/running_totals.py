@@ -16,6 +16,12 @@ from tillhouse.operators.cleaning import keep_finite_positive
 from tillhouse.operators.sales import per_view
 
 BALANCE_SCHEMA = "view_name string, group_value string, band int, purchase_count bigint, units decimal(38,0)"
+SALE_SCHEMA = "struct<purchasetype: string, city: string, totalamount: float>"
+
+
+def sale() -> Column:
+    """All that the totals need to know about a purchase."""
+    return F.struct("purchasetype", "city", "totalamount")
 
 
 def postings(purchases: DataFrame, sign: Column) -> DataFrame:

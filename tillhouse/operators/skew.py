@@ -109,15 +109,15 @@ def materialize_if_large(df: DataFrame, label: str) -> DataFrame:
 def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those where it is not.
 
-    The keys are counted and, if their hashes are within the broadcast limit, sent to every task.
+    The distinct keys are counted and, if their hashes are within the broadcast limit, sent to every task.
     If not, or if ``rows`` is too small for the trouble, all rows are returned as possible matches.
     """
     spark = rows.sparkSession
     most = int(spark.conf.get(FILTER_KEYS_SETTING, str(_broadcast_limit(spark) // _BYTES_PER_HASH)))
-    if most <= 0 or fits_broadcast(rows) or wanted.count() > most:
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted_hash")).distinct()
+    if most <= 0 or fits_broadcast(rows) or hashes.count() > most:
         return rows, rows.where(F.lit(False))
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted_hash")))
-    is_wanted = F.xxhash64(key) == F.col("_wanted_hash")
+    hashes, is_wanted = F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted_hash")
     return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
 
 
@@ -153,16 +153,19 @@ def lookup_join(
     return _salted_join(rows, lookup, key, how, null_safe, pieces_for(rows.sparkSession, key_counts), {})
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def balanced_left_join(
+    left: DataFrame, right: DataFrame, key: str, *, right_counts: Mapping[Key, int] | None = None
+) -> DataFrame:
     """Left join to a stored table, with the output spread evenly over tasks however the keys repeat.
 
     For each key that yields too many rows, the side with more of them is cut into pieces and
-    the other side is copied to every piece.
+    the other side is copied to every piece. ``right_counts`` takes ``heavy_keys(right, key)`` from a
+    caller that knows it already.
     """
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), key, "left", null_safe=False)
     right = prefilter(right.where(F.col(key).isNotNull()), left, key)
-    on_left, on_right = heavy_keys(left, key), heavy_keys(right, key)
+    on_left, on_right = heavy_keys(left, key), heavy_keys(right, key) if right_counts is None else dict(right_counts)
     output_rows = {value: on_left.get(value, 1) * on_right.get(value, 1) for value in on_left | on_right}
     cut_left, cut_right = {}, {}
     for value, pieces in pieces_for(left.sparkSession, output_rows).items():

@@ -11,7 +11,7 @@ from tillhouse.operators.quality import MIN_RETENTION_PERCENT, delivery_verdicts
 from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.files import require_apart
 from tillhouse.sources.layers import write_layer
-from tillhouse.sources.versions import VersionedLayer
+from tillhouse.sources.merges import MergedLayer
 from tillhouse.sources.workspace import materialize
 
 
@@ -30,12 +30,9 @@ def gate_deliveries(feed: DataFrame, accepted: str, held: str, min_percent: floa
 def upsert_silver(feed: DataFrame, silver: str) -> None:
     """Merge a feed into the stored silver layer: each ID's newest record replaces or adds its row.
 
-    A small feed is stored beside the layer's files and a large one is folded into a new copy;
-    ``scan_layer`` reads both alike. Repeating or reordering merges does not change the result.
+    Repeating or reordering merges does not change the result, and a feed without news writes nothing.
     """
-    layer = VersionedLayer(feed.sparkSession, silver)
-    layer.merge(newest_purchases(feed))
-    layer.snapshot_if_due()
+    MergedLayer(feed.sparkSession, silver).merge(newest_purchases(feed))
 
 
 def write_version_history(feed: DataFrame, dest: str) -> None:

@@ -22,7 +22,6 @@ from tillhouse.schema import EXPORT_SCHEMA
 from tillhouse.sources.csv_files import Binding, land_raw, scan_csv
 from tillhouse.sources.files import StoragePath, require_apart
 from tillhouse.sources.serving import ServingStore
-from tillhouse.sources.versions import VersionedLayer
 
 log = logging.getLogger(__name__)
 
@@ -123,4 +122,4 @@ def _fingerprint(spark: SparkSession, src: str) -> str:
 
 def _is_stamped(spark: SparkSession, folder: str, stamp: str) -> bool:
     marker = StoragePath(spark, f"{folder}/{_STAMP}")
-    return marker.exists() and marker.read_text() == stamp and VersionedLayer(spark, folder).version() == 0
+    return marker.exists() and marker.read_text() == stamp

@@ -1,61 +1,89 @@
-"""Stored sales totals that follow the merges into a layer.
+"""Stored sales totals that are corrected from changed purchases alone.
 
-The totals live in the layer's folder, numbered by the version of the layer that they describe.
-An update applies the merges since then, so it counts each exactly once, wherever an earlier run
-stopped. A full refresh of the layer discards the totals together with the rows they described.
+A folder holds the totals and a ledger of what each purchase has contributed to them. An update moves
+its records to the ledger's buckets, takes back what their purchases contributed so far and adds what
+they contribute now. The ledger is neither shuffled nor rewritten; it only gains the real changes.
+
+An update counts once its totals are written. Ledger entries of a later, interrupted one are ignored
+and then overwritten, so each record counts exactly once wherever an earlier run stopped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.running_totals import BALANCE_SCHEMA, add_balances, postings, sales_totals
-from tillhouse.schema import SILVER_SCHEMA, struct_of
-from tillhouse.sources.versions import NumberedFolders, VersionedLayer
+from tillhouse.operators.changes import newest_purchases
+from tillhouse.operators.running_totals import BALANCE_SCHEMA, SALE_SCHEMA, add_balances, postings, sale, sales_totals
+from tillhouse.sources.batches import Editions
+from tillhouse.sources.ledger import BucketedLedger
+from tillhouse.sources.workspace import intermediate_tables, materialize
 
-# All that the totals need to know about a purchase.
-SALES_COLUMNS = ("purchasetype", "city", "totalamount")
-# A layer that is kept only for the sake of its totals needs no more than this.
-LEDGER_SCHEMA = struct_of({name: SILVER_SCHEMA[name].dataType for name in ("uniqueid", *SALES_COLUMNS)})
+_VERSION_TYPE = "struct<record_time: timestamp, record_id: bigint>"
+_LEDGER_SCHEMA = f"uniqueid string, version {_VERSION_TYPE}, sale {SALE_SCHEMA}, update_no int"
 
 
-def _stored_balances(layer: VersionedLayer) -> NumberedFolders:
-    return NumberedFolders(layer.spark, f"{layer.path}/_totals")
+def stored_balances(spark: SparkSession, folder: str) -> Editions:
+    """The balances in a folder of totals, numbered by update."""
+    return Editions(spark, f"{folder}/balances", BALANCE_SCHEMA)
 
 
-def update_sales_totals(layer: VersionedLayer) -> None:
-    """Store the layer's totals the first time; afterwards, correct them from the changed purchases only."""
-    stored = _stored_balances(layer)
-    described, current = stored.newest(), layer.version()
-    if described is None:
-        stored.write(add_balances(postings(layer.read(), F.lit(1))), current)
-    elif described < current:
-        corrections = postings(_movements(layer, described, current), F.col("sign"))
-        stored.write(add_balances(stored.read(BALANCE_SCHEMA, described), corrections), current)
+def stored_ledger(spark: SparkSession, folder: str) -> BucketedLedger:
+    """The ledger in a folder of totals."""
+    return BucketedLedger(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
 
-def _movements(layer: VersionedLayer, after: int, until: int) -> DataFrame:
-    """Each changed purchase as it was (``sign`` -1) and as it is now (``sign`` 1)."""
-    changes = layer.changes_between(after, until)
-    candidates = changes.withColumn("was_stored", F.lit(False)).unionByName(
-        layer.rows_for(changes, after).withColumn("was_stored", F.lit(True))
-    )
-    state = F.struct("record_time", "record_id", "deleted", *SALES_COLUMNS)
+def store_sales_totals(purchases: DataFrame, folder: str) -> None:
+    """Store the totals of ``purchases``, one row per ID, as the starting point in a folder that has none."""
+    balances = stored_balances(purchases.sparkSession, folder)
+    if balances.newest() is not None:
+        raise FileExistsError(f"{folder} holds sales totals already")
+    entries = purchases.select("uniqueid", F.lit(None).cast(_VERSION_TYPE).alias("version"), sale().alias("sale"))
+    stored_ledger(purchases.sparkSession, folder).write(entries.withColumn("update_no", F.lit(0)), 0)
+    balances.write(add_balances(postings(purchases, F.lit(1))), 0)
+
+
+def update_sales_totals(feed: DataFrame, folder: str) -> None:
+    """Let each ID's newest record replace or add its purchase. Records seen before, or older ones, change nothing."""
+    spark = feed.sparkSession
+    balances, ledger = stored_balances(spark, folder), stored_ledger(spark, folder)
+    last = _last_update(balances, folder)
+    with intermediate_tables(spark):
+        changes = materialize(changed_sales(ledger.read().where(F.col("update_no") <= last), feed), "changed-sales")
+        if changes.isEmpty():
+            return
+        ledger.write(changes.drop("earlier_sale").withColumn("update_no", F.lit(last + 1)), last + 1)
+        taken_back, added = changes.select("earlier_sale.*"), changes.select("sale.*")
+        corrected = add_balances(balances.read(last), postings(taken_back, F.lit(-1)), postings(added, F.lit(1)))
+        balances.write(corrected, last + 1)
+
+
+def changed_sales(ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ``version`` and ``sale`` of each ID that ``feed`` has news of, beside its ``earlier_sale`` in the ledger."""
+    version = F.struct("record_time", "record_id").alias("version")
+    records = newest_purchases(feed).select("uniqueid", version, sale().alias("sale"))
+    entries = ledger.select("uniqueid", F.struct("version", "sale").alias("entry"))
+    # Once written out, the records have no partitioning of their own that Spark might impose on the ledger.
+    # Hashing them spares the ledger a sort.
     return (
-        candidates.groupBy("uniqueid")
-        .agg(F.max(F.when(F.col("was_stored"), state)).alias("was"), F.max(state).alias("now"))
-        .where(~F.col("was").eqNullSafe(F.col("now")))
-        .select(F.explode(F.create_map(F.lit(-1), "was", F.lit(1), "now")).alias("sign", "state"))
-        .where(~F.col("state.deleted"))
-        .select("sign", "state.*")
+        materialize(records, "records")
+        .hint("shuffle_hash")
+        .join(entries, "uniqueid", "left")
+        .groupBy("uniqueid")
+        .agg(F.first("version").alias("version"), F.first("sale").alias("sale"), F.max("entry").alias("earlier"))
+        .where(F.col("earlier.version").isNull() | (F.col("version") > F.col("earlier.version")))
+        .select("uniqueid", "version", "sale", F.col("earlier.sale").alias("earlier_sale"))
     )
 
 
-def read_sales_totals(layer: VersionedLayer) -> DataFrame:
+def read_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored totals: ``purchase_count`` and ``totalsales`` per view and group."""
-    stored = _stored_balances(layer)
-    described = stored.newest()
-    if described is None:
-        raise FileNotFoundError(f"no sales totals are stored for {layer.path}")
-    return sales_totals(stored.read(BALANCE_SCHEMA, described))
+    balances = stored_balances(spark, folder)
+    return sales_totals(balances.read(_last_update(balances, folder)))
+
+
+def _last_update(balances: Editions, folder: str) -> int:
+    last = balances.newest()
+    if last is None:
+        raise FileNotFoundError(f"no sales totals are stored in {folder}")
+    return last

@@ -6,38 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import changes
 from tillhouse.plans import deliveries
-from tillhouse.plans.totals import LEDGER_SCHEMA, read_sales_totals, update_sales_totals
+from tillhouse.plans.totals import read_sales_totals, store_sales_totals, update_sales_totals
 from tillhouse.queries import shared_sql as sql
 from tillhouse.queries.inputs import purchase_feed, silver_purchases
 from tillhouse.schema import VALUE_FIELDS
 from tillhouse.sources.layers import scan_layer, write_layer
-from tillhouse.sources.versions import VersionedLayer
+from tillhouse.sources.merges import MergedLayer
 from tillhouse.sources.workspace import new_folder
 
 
-def _as_new_layer(purchases: DataFrame) -> VersionedLayer:
-    folder = new_folder(purchases.sparkSession, "silver")
-    write_layer(purchases, folder)
-    return VersionedLayer(purchases.sparkSession, folder)
-
-
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the silver layer after the feed was merged into it."""
-    layer = _as_new_layer(silver_purchases(spark, data_dir))
-    deliveries.upsert_silver(purchase_feed(spark, data_dir), layer.path)
-    return layer.read()
+    silver = new_folder(spark, "silver")
+    write_layer(silver_purchases(spark, data_dir), silver)
+    deliveries.upsert_silver(purchase_feed(spark, data_dir), silver)
+    return MergedLayer(spark, silver).read_with_record_id()
 
 
 UPSERT_SILVER_SQL = f"SELECT * FROM {sql.MERGED_SILVER}"
 
 
 def maintain_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sales totals of a copy of the silver layer, corrected for the feed."""
-    layer = _as_new_layer(silver_purchases(spark, data_dir).select(LEDGER_SCHEMA.names))
-    update_sales_totals(layer)
-    layer.merge(changes.newest_purchases(purchase_feed(spark, data_dir)))
-    update_sales_totals(layer)
-    return read_sales_totals(layer)
+    """The silver layer's sales totals, stored and then corrected for the feed."""
+    folder = new_folder(spark, "totals")
+    store_sales_totals(silver_purchases(spark, data_dir), folder)
+    update_sales_totals(purchase_feed(spark, data_dir), folder)
+    return read_sales_totals(spark, folder)
 
 
 MAINTAIN_SALES_TOTALS_SQL = sql.counted_totals(sql.MERGED_SILVER)

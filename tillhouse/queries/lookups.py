@@ -98,14 +98,14 @@ UNREACHABLE_PURCHASES_SQL = f"""
 
 
 def ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of served purchases whose IDs differ only in case or trailing spaces."""
+    """The served IDs that differ from another one only in case or trailing spaces."""
     return lookups.ambiguous_ids(gold_purchases(spark, data_dir))
 
 
 AMBIGUOUS_IDS_SQL = f"""
-    SELECT rtrim({sql.upper("uniqueid")}, ' ') AS folded_id, count(*) AS purchase_count,
-           min(uniqueid) AS lowest_id, max(uniqueid) AS highest_id
-    FROM {sql.GOLD} GROUP BY ALL HAVING count(*) > 1
+    SELECT folded_id, uniqueid, count(*) OVER (PARTITION BY folded_id) AS purchase_count
+    FROM (SELECT rtrim({sql.upper("uniqueid")}, ' ') AS folded_id, uniqueid FROM {sql.GOLD})
+    QUALIFY purchase_count > 1
 """
 
 

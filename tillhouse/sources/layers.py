@@ -7,11 +7,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.schema import no_rows
 from tillhouse.sources.files import StoragePath
-from tillhouse.sources.versions import VersionedLayer
+from tillhouse.sources.merges import MergedLayer
 
 
 def write_layer(df: DataFrame, path: str) -> None:
     """Replace the layer at ``path``, and with it any changes that were merged into it."""
+    MergedLayer(df.sparkSession, path).abandon_merge()
     df.write.parquet(path, mode="overwrite")
 
 
@@ -22,8 +23,6 @@ def ensure_layer(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def scan_layer(spark: SparkSession, path: str) -> DataFrame:
-    """The layer's current rows under its stored schema, with later merges applied."""
-    layer = VersionedLayer(spark, path)
-    if layer.version() == 0:
-        return spark.read.parquet(path)
-    return layer.read().select(*layer.schema.names)
+    """The layer's current rows under its stored schema, without the ``record_id`` that merges add."""
+    layer = MergedLayer(spark, path)
+    return layer.read().drop("record_id") if layer.has_merges() else layer.read()

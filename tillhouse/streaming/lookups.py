@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.lookups import resolve_requests
+from tillhouse.operators.lookups import common_names, resolve_requests
 from tillhouse.schema import struct_of
-from tillhouse.sources.versions import NumberedFolders
+from tillhouse.sources.batches import NumberedFolders
 from tillhouse.sources.workspace import intermediate_tables
 from tillhouse.streaming.common import start
 
@@ -21,18 +21,18 @@ def start_answering(
     """Append the answers that ``resolve_requests`` gives to each batch of the stream ``requests``.
 
     A batch has a folder of its own, which a replay overwrites, so no answer is lost or repeated.
+    The names whose answers need spreading over tasks are looked for once, not in every batch.
     """
+    name_counts = common_names(purchases)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         with intermediate_tables(batch.sparkSession):
-            NumberedFolders(batch.sparkSession, answers).write(resolve_requests(purchases, batch), batch_id)
+            resolved = resolve_requests(purchases, batch, name_counts)
+            NumberedFolders(batch.sparkSession, answers).write(resolved, batch_id)
 
     return start(requests.sparkSession, requests.writeStream.foreachBatch(answer), checkpoint, interval)
 
 
 def read_answers(spark: SparkSession, answers: str, purchase_schema: T.StructType) -> DataFrame:
     """The answers of all finished batches."""
-    batches = NumberedFolders(spark, answers)
-    newest = batches.newest()
-    finished = range(0 if newest is None else newest + 1)
-    return batches.read(T.StructType([*_ANSWER_COLUMNS, *purchase_schema]), *finished)
+    return NumberedFolders(spark, answers).read_all(T.StructType([*_ANSWER_COLUMNS, *purchase_schema]))

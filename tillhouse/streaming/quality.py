@@ -11,7 +11,7 @@ from tillhouse.functions.times import MICROS_PER_HOUR, utc_hour_start
 from tillhouse.operators.changes import record_time
 from tillhouse.operators.cleaning import is_complete
 from tillhouse.operators.quality import retention_gate
-from tillhouse.sources.versions import NumberedFolders
+from tillhouse.sources.batches import Editions
 from tillhouse.streaming.common import first_arrivals, start
 
 LATE_AFTER_HOURS = 24
@@ -57,10 +57,9 @@ def start_hourly_quality(feed: DataFrame, report: str, checkpoint: str, interval
     """
 
     def add_batch(counts: DataFrame, batch_id: int) -> None:
-        editions = NumberedFolders(counts.sparkSession, report)
-        if batch_id > 0:
-            counts = counts.unionByName(editions.read(_REPORT_SCHEMA, batch_id - 1).drop("alert"))
-        editions.write(_add_up(counts).coalesce(_REPORT_FILES), batch_id)
+        editions = Editions(counts.sparkSession, report, _REPORT_SCHEMA)
+        all_counts = counts.unionByName(editions.read(batch_id - 1).drop("alert"))
+        editions.write(_add_up(all_counts).coalesce(_REPORT_FILES), batch_id)
 
     writer = _count_each_record(feed).writeStream.foreachBatch(add_batch)
     return start(feed.sparkSession, writer, checkpoint, interval)
@@ -68,6 +67,5 @@ def start_hourly_quality(feed: DataFrame, report: str, checkpoint: str, interval
 
 def read_hourly_quality(spark: SparkSession, report: str) -> DataFrame:
     """The counts as of the last finished batch; no rows before the first."""
-    editions = NumberedFolders(spark, report)
-    newest = editions.newest()
-    return editions.read(_REPORT_SCHEMA) if newest is None else editions.read(_REPORT_SCHEMA, newest)
+    editions = Editions(spark, report, _REPORT_SCHEMA)
+    return editions.read(editions.newest())

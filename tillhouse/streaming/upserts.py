@@ -1,56 +1,84 @@
 """Keeping the gold table and the sales totals current from a stream of purchases.
 
-Each micro-batch is reduced to the newest record per ID and merged into a versioned layer. Merges
-can be repeated and reordered freely, so neither a replayed batch nor a late record needs care.
+In both, the newest record of each ID wins, so neither a replayed batch nor a late record needs care.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from tillhouse.operators.changes import newest_purchases
-from tillhouse.operators.cleaning import is_positive
-from tillhouse.plans.totals import LEDGER_SCHEMA, update_sales_totals
+from tillhouse.operators.changes import feed_records, newest_purchases
+from tillhouse.operators.cleaning import is_positive, split_address
+from tillhouse.operators.running_totals import SALE_SCHEMA, add_balances, postings, sale
+from tillhouse.plans.totals import stored_balances
 from tillhouse.schema import SILVER_SCHEMA
 from tillhouse.sources.layers import ensure_layer
-from tillhouse.sources.versions import VersionedLayer
+from tillhouse.sources.merges import MergedLayer
 from tillhouse.streaming.common import start
 
-# A young layer doubles with every few batches. Waiting for this many spares it the rewrites.
-_MERGES_PER_SNAPSHOT = 8
+_STATE_SCHEMA = "micros bigint, record_id bigint, sale string"
 
 
 def start_gold_upserts(feed: DataFrame, gold: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Let the newest record of each ID replace, add or, without a positive amount, delete its gold row.
 
-    A batch costs as much as its own records, whatever the size of the table.
+    Every batch that changes a row publishes the table anew, so that plain Parquet readers see it.
+    Records wait in the inbox meanwhile: the larger the table, the longer ``interval`` should be.
     """
     ensure_layer(feed.sparkSession, gold, SILVER_SCHEMA)
 
     def merge(batch: DataFrame, _: int) -> None:
-        layer = VersionedLayer(batch.sparkSession, gold)
-        layer.merge(newest_purchases(batch).withColumn("deleted", ~F.coalesce(is_positive(), F.lit(False))))
-        layer.snapshot_if_due(_MERGES_PER_SNAPSHOT)
+        records = newest_purchases(batch).withColumn("deleted", ~F.coalesce(is_positive(), F.lit(False)))
+        MergedLayer(batch.sparkSession, gold).merge(records)
 
     return start(feed.sparkSession, feed.writeStream.foreachBatch(merge), checkpoint, interval)
 
 
-def start_sales_totals(feed: DataFrame, ledger: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep sales totals by type and city, with corrections taking back earlier amounts.
+def start_sales_totals(feed: DataFrame, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Keep sales totals by type and city in ``folder``, from where ``read_sales_totals`` returns them.
 
-    ``ledger`` holds what each ID last contributed, and the totals; ``read_sales_totals`` returns
-    them. A batch looks its IDs up in one columnar scan of this narrow table, so the interval
-    should let batches grow to at least a thousandth of it.
+    What each ID last contributed is keyed state, so a batch costs as much as its own records. It
+    writes a new edition of the totals, the one before plus its differences, so a replay counts once.
     """
-    ensure_layer(feed.sparkSession, ledger, LEDGER_SCHEMA)
-    update_sales_totals(VersionedLayer(feed.sparkSession, ledger))
 
-    def post(batch: DataFrame, _: int) -> None:
-        layer = VersionedLayer(batch.sparkSession, ledger)
-        layer.merge(newest_purchases(batch))
-        update_sales_totals(layer)
-        layer.snapshot_if_due(_MERGES_PER_SNAPSHOT)
+    def post(differences: DataFrame, batch_id: int) -> None:
+        balances = stored_balances(differences.sparkSession, folder)
+        balances.write(add_balances(balances.read(batch_id - 1), postings(differences, F.col("sign"))), batch_id)
+
+    return start(feed.sparkSession, _differences(feed).writeStream.foreachBatch(post), checkpoint, interval)
+
+
+def _differences(feed: DataFrame) -> DataFrame:
+    """For each ID that a batch has news of, its sale as it was (``sign`` -1) and as it is now (``sign`` 1)."""
+
+    def newest_per_id(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Keyed state has no map-side step, so without this all versions of a hot ID would go to one task.
+        for batch in batches:
+            ordered = batch.sort_by([("micros", "descending"), ("record_id", "descending")])
+            yield ordered.take(pc.index_in(ordered["uniqueid"].unique(), value_set=ordered["uniqueid"]))
+
+    def supersede(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(max(zip(rows.micros.tolist(), rows.record_id.tolist(), rows.sale.tolist())) for rows in arrivals)
+        earlier = state.getOption
+        if earlier is None or newest[:2] > earlier[:2]:
+            state.update(newest)
+            yield pd.DataFrame({"was": [earlier and earlier[2]], "now": [newest[2]]})
 
-    return start(feed.sparkSession, feed.writeStream.foreachBatch(post), checkpoint, interval)
+    records = split_address(feed_records(feed)).select(
+        "uniqueid", F.unix_micros("record_time").alias("micros"), "record_id", F.to_json(sale()).alias("sale")
+    )
+    return (
+        records.mapInArrow(newest_per_id, records.schema)
+        .groupBy("uniqueid")
+        .applyInPandasWithState(supersede, "was string, now string", _STATE_SCHEMA, "append", "NoTimeout")
+        .select(F.explode(F.create_map(F.lit(-1), "was", F.lit(1), "now")).alias("sign", "sale"))
+        .select("sign", F.inline(F.array(F.from_json("sale", SALE_SCHEMA))))
+    )
