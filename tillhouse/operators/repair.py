@@ -12,7 +12,7 @@ from tillhouse.functions.repair import (
     standard_quantity,
     standard_rate,
 )
-from tillhouse.operators.cleaning import clean_purchases, keep_positive
+from tillhouse.operators.cleaning import clean_purchases, keep_finite_positive
 from tillhouse.operators.sales import compare_views, view_totals
 from tillhouse.schema import AMOUNT_FIELDS
 
@@ -34,10 +34,11 @@ def sales_after_repair(raw: DataFrame) -> DataFrame:
     """Per view and group, ``sales_as_delivered`` beside ``sales_repaired``.
 
     An amount such as ``12,50`` keeps a purchase out of gold, and an address such as
-    ``D-10115 Berlin`` puts it under no city. This shows how much money that moves.
+    ``D-10115 Berlin`` puts it under no city. This shows how much money that moves. NaN and
+    infinite amounts are left out, since one of them would hide a whole group's sum.
     """
 
     def totals(records: DataFrame) -> DataFrame:
-        return view_totals(keep_positive(clean_purchases(records)))
+        return view_totals(keep_finite_positive(clean_purchases(records)))
 
     return compare_views(sales_as_delivered=totals(raw), sales_repaired=totals(repair_notation(raw)))
