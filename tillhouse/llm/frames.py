@@ -8,6 +8,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The most rows, of two integers each, that ``possibly_among`` broadcasts.
+_BITMAP_WORDS = 1 << 19
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
     """A small table, with the named column types, that is part of the plan and so needs no Python worker."""
@@ -54,3 +57,16 @@ def rank_within(rows: DataFrame, key: str, draw: Column, ties: Sequence[Column]
         .withColumn("rank", F.col("_start") + F.col("rank"))
         .drop("_draw", "_lane", "_start")
     )
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str, *, negate: bool = False) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and some others, without a shuffle of ``rows``.
+
+    The keys are hashed into a bitmap of fixed size. It thins ``rows`` out up to some ten million
+    keys, and lets more and more through beyond that. ``negate`` gives the remaining rows instead.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = [word == F.col("_word"), mask.bitwiseAND(F.col("_bits")) != 0]
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti" if negate else "left_semi")

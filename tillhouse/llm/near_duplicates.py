@@ -24,16 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import boxed, unboxed
+from tillhouse.llm.frames import boxed, possibly_among, unboxed
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures, slots_per_band
 from tillhouse.llm.tasks import ids_and_texts, map_texts, text_slices
 from tillhouse.llm.words import bounds_of, owners_of
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.skew import lookup_join, prefilter, split_by_keys
+from tillhouse.operators.skew import lookup_join
 from tillhouse.sources.workspace import materialize
 
 # Towards the size of a block, a document counts as its shingles plus this, which also bounds a block's documents.
 _DOCUMENT_WEIGHT = 1_000
+# Blocks that meet only the pivot cost nothing by being smaller, and then spread more evenly over tasks.
+_FIRST_BLOCK_SHARE = 0.2
 
 _SKETCH_SCHEMA = pa.schema({"n_shingles": pa.int64(), "digest": pa.string(), "bands": pa.list_(pa.int64())})
 _SET_SCHEMA = pa.schema({"shingles": pa.list_(pa.int64())})
@@ -43,7 +45,7 @@ _TILE = ("pivot", "low", "high")
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more."""
 
     words: int = 5
     percent: int = 80
@@ -68,19 +70,16 @@ def group_near_duplicates(
     """
     docs = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     sketches = materialize(_sketches(docs, similarity), "sketches")
-    worded = sketches.where("n_shingles > 0")
-    originals = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    worded = lookup_join(worded, originals.where("copies > 1").drop("copies"), "digest", "left")
-    is_copy = F.coalesce(F.col("original") != F.col("doc_id"), F.lit(False))
-    copies = worded.where(is_copy).select(F.col("doc_id").alias("node"), F.col("original").alias("peer"))
+    originals, copies = _originals_and_copies(sketches.where("n_shingles > 0"))
 
-    members = _neighbourhoods(worded.where(~is_copy), block_shingles)
-    candidates = members.select("doc_id").distinct()
-    texts = materialize(prefilter(docs, candidates, "doc_id").join(candidates, "doc_id", "left_semi"), "candidates")
-    components = _smallest_reachable(copies.union(_verify(_blocks_with_pivot(members), texts, similarity)))
+    members = _neighbourhoods(originals, block_shingles * _FIRST_BLOCK_SHARE)
+    links = _verify(_blocks_with_pivot(members), possibly_among(docs, members, "doc_id"), similarity)
+    components = _smallest_reachable(copies.union(links))
 
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
+        ids = crowded.select("doc_id").distinct()
+        texts = materialize(possibly_among(docs, crowded, "doc_id").join(ids, "doc_id", "left_semi"), "crowded-texts")
         crowded = _labelled(_without_loners(crowded, texts, similarity), components)
         tiles = _block_pairs(materialize(crowded, "crowded"), block_shingles)
         components = _merged(components, _smallest_reachable(_verify(tiles, texts, similarity)))
@@ -98,16 +97,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = group_near_duplicates(docs, similarity)
     affected = materialize(groups.where("NOT kept OR n_rows > 1").select("doc_id", "kept"), "affected")
     rows = boxed(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
-    doubtful, untouched = split_by_keys(rows.where("doc_id IS NOT NULL"), affected, "doc_id")
-    parts = [untouched, doubtful.join(affected, "doc_id", "left_anti")]
+    doubtful = possibly_among(rows.where("doc_id IS NOT NULL"), affected, "doc_id")
+    untouched = possibly_among(rows.where("doc_id IS NOT NULL"), affected, "doc_id", negate=True)
+    kept = rows.where("doc_id IS NULL").union(untouched).unionByName(doubtful.join(affected, "doc_id", "left_anti"))
     repeated = affected.where("kept")
     if not repeated.isEmpty():
         longest = F.max_by("row", F.struct(F.length("row.text"), F.col("row.text"))).alias("row")
-        parts.append(lookup_join(doubtful, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest))
-    result = unboxed(rows.where("doc_id IS NULL"))
-    for part in parts:
-        result = result.union(unboxed(part))
-    return result
+        kept = kept.unionByName(doubtful.groupBy("doc_id").agg(longest).join(repeated, "doc_id", "left_semi"))
+    return unboxed(kept)
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,7 +119,16 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(docs, sketch, _SKETCH_SCHEMA)
 
 
-def _neighbourhoods(sketches: DataFrame, block_shingles: int) -> DataFrame:
+def _originals_and_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch of the first document with each set, and links ``(node, peer)`` from the others to it."""
+    first = F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")
+    sets = materialize(sketches.groupBy("digest").agg(first, F.count("*").alias("holders")), "distinct-sets")
+    repeated = sets.where("holders > 1").select("digest", F.col("first.doc_id").alias("peer"))
+    copies = lookup_join(sketches.select("digest", F.col("doc_id").alias("node")), repeated, "digest")
+    return sets.select("first.*"), copies.select("node", "peer")
+
+
+def _neighbourhoods(sketches: DataFrame, block_shingles: float) -> DataFrame:
     """``pivot``, ``doc_id`` and ``n_shingles`` of each member, with the number of ``blocks`` that its pivot needs."""
     entries = sketches.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
@@ -136,7 +142,7 @@ def _weight() -> Column:
     return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
 
 
-def _blocks(weight: Column, block_shingles: int) -> Column:
+def _blocks(weight: Column, block_shingles: float) -> Column:
     return F.ceil(weight / block_shingles)
 
 
