@@ -84,7 +84,7 @@ def tag_by_cues(corpus: Corpus, labels: np.ndarray) -> np.ndarray:
         surprise = toxic * np.log(share_seen / toxic_share) + clean * np.log((1 - share_seen) / (1 - toxic_share))
         typical = toxic / toxic_share >= _MIN_CUE_RATIO * clean / (1 - toxic_share)
         widespread = _variety(uses, toxic_owners, count) > 1
-        is_cue |= (typical & widespread & (surprise >= np.log(1 + np.count_nonzero(toxic >= 3))))[forms]
+        is_cue |= (typical & widespread & (surprise >= np.log(1 + np.count_nonzero(toxic + clean >= 3))))[forms]
     return is_cue[corpus.ids] & in_toxic
 
 
