@@ -1,18 +1,22 @@
 """From raw documents to packed training sequences.
 
+    python corpus_pipeline.py FOLDER OUT
+
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 whose ``documents`` and ``labels`` the classifiers learn from. All but the last return documents.
 """
 
 from __future__ import annotations
 
+import argparse
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import mixing, near_duplicates, packing, quality, queries, toxicity
 from tillhouse.llm.frames import boxed, unboxed
-from tillhouse.sources.workspace import materialize
+from tillhouse.session import build_session
+from tillhouse.sources.workspace import intermediate_tables, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with intermediate_tables(spark):
+        run(spark, args.folder).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
