@@ -37,7 +37,7 @@ def sample_examples(
 
     ``labels`` has ``doc_id`` and ``label``. A label other than 0 or 1 is ignored, and so is a document
     with both. Equal texts count once. The draw goes by a hash of the ID, so it repeats, and the corpus
-    is scanned once without a shuffle.
+    is scanned once. Only the drawn texts are shuffled.
     """
     label = F.col("label").try_cast("double")
     agreed = (
@@ -46,17 +46,16 @@ def sample_examples(
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
     )
-    in_draw_order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
-    # Every task passes on only its own first rows, so the window never gathers all labels.
-    drawn = agreed.withColumn("place", F.row_number().over(in_draw_order)).where(F.col("place") <= max_documents)
+    draw = F.xxhash64("doc_id")
+    zeros, ones = (agreed.where(F.col("label") == value).orderBy(draw).limit(max_documents) for value in (0, 1))
     size = F.octet_length("text")
     texts = (
         ids_and_texts(docs)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(zeros.union(ones)), "doc_id")
         .where(size <= max_bytes)
         .groupBy("label", "text")
         .agg(F.min("doc_id").alias("doc_id"))
-        .withColumn("bytes", F.sum(size).over(in_draw_order))
+        .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy(draw)))
         .where(F.col("bytes") <= max_bytes)
         .select("text", "label", F.xxhash64("text", "label").alias("order"))
     )
