@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.frames import boxed, possibly_among, unboxed
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures, slots_per_band
@@ -34,11 +35,11 @@ from tillhouse.sources.workspace import materialize
 
 # Towards the size of a block, a document counts as its shingles plus this, which also bounds a block's documents.
 _DOCUMENT_WEIGHT = 1_000
-# Blocks that meet only the pivot cost nothing by being smaller, and then spread more evenly over tasks.
-_FIRST_BLOCK_SHARE = 0.2
+# A block that meets only a few documents costs little by being smaller, and then spreads more evenly over tasks.
+_SMALL_BLOCK_SHARE = 0.2
 
 _SKETCH_SCHEMA = pa.schema({"n_shingles": pa.int64(), "digest": pa.string(), "bands": pa.list_(pa.int64())})
-_SET_SCHEMA = pa.schema({"shingles": pa.list_(pa.int64())})
+_HOLDER_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "version", "size", "shingle", "holders"], pa.int64()))
 _LINK_SCHEMA = pa.schema({"node": pa.int64(), "peer": pa.int64()})
 _TILE = ("pivot", "low", "high")
 
@@ -72,7 +73,7 @@ def group_near_duplicates(
     sketches = materialize(_sketches(docs, similarity), "sketches")
     originals, copies = _originals_and_copies(sketches.where("n_shingles > 0"))
 
-    members = _neighbourhoods(originals, block_shingles * _FIRST_BLOCK_SHARE)
+    members = _neighbourhoods(originals, block_shingles * _SMALL_BLOCK_SHARE)
     links = _verify(_blocks_with_pivot(members), possibly_among(docs, members, "doc_id"), similarity)
     components = _smallest_reachable(copies.union(links))
 
@@ -134,7 +135,7 @@ def _neighbourhoods(sketches: DataFrame, block_shingles: float) -> DataFrame:
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     in_buckets = lookup_join(entries, buckets.where("size > 1").drop("size"), "band")
     members = materialize(in_buckets.select("pivot", "doc_id", "n_shingles").distinct(), "members")
-    large = members.groupBy("pivot").agg(_blocks(_weight(), block_shingles).alias("blocks")).where("blocks > 1")
+    large = members.groupBy("pivot").agg(F.ceil(_weight() / block_shingles).alias("blocks")).where("blocks > 1")
     return lookup_join(members, large, "pivot", "left").fillna({"blocks": 1})
 
 
@@ -142,10 +143,6 @@ def _weight() -> Column:
     return F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
 
 
-def _blocks(weight: Column, block_shingles: float) -> Column:
-    return F.ceil(weight / block_shingles)
-
-
 def _own_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
@@ -164,16 +161,20 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     This empties the neighbourhoods that arise around a passage which many unrelated documents quote.
     """
 
-    def shingles(batch: pa.Array) -> list:
-        sets = shingle_sets(batch, similarity.words)
-        return [pa.ListArray.from_arrays(bounds_of([len(one) for one in sets]), np.concatenate(sets).view(np.int64))]
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            sets = shingle_sets(rows["text"], similarity.words)
+            sizes = np.array([len(one) for one in sets])
+            shingles, first_use, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            holder = owners_of(bounds_of(sizes))[first_use]
+            columns = [rows["doc_id"].take(holder), rows["version"].take(holder), sizes[holder]]
+            yield pa.record_batch([*columns, shingles.view(np.int64), holders], schema=_HOLDER_SCHEMA)
 
     own_counts = (
-        map_texts(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingles, _SET_SCHEMA)
-        .select("doc_id", F.xxhash64("shingles").alias("version"), F.array_size("shingles").alias("size"), "shingles")
-        .select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
+        texts.withColumn("version", F.xxhash64("text"))
+        .mapInArrow(count_holders, from_arrow_schema(_HOLDER_SCHEMA))
         .groupBy("shingle")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "version", "size")), F.count("*").alias("holders"))
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "version", "size")), F.sum("holders").alias("holders"))
         .where("holders = 1")
         .groupBy("doc_id", "version", "size")
         .count()
@@ -187,10 +188,12 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
 def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which every member outside its neighbourhood's largest component meets every other member."""
     weights = members.groupBy("pivot", "component_id").agg(_weight().alias("weight"))
+    outer_weight = F.sum("weight") - F.max("weight")
+    inner_size = F.least(F.greatest(outer_weight, F.lit(block_shingles * _SMALL_BLOCK_SHARE)), F.lit(block_shingles))
     layouts = weights.groupBy("pivot").agg(
         F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
-        _blocks(F.max("weight"), block_shingles).alias("inner_blocks"),
-        _blocks(F.sum("weight") - F.max("weight"), block_shingles).alias("outer_blocks"),
+        F.ceil(F.max("weight") / inner_size).alias("inner_blocks"),
+        F.ceil(outer_weight / block_shingles).alias("outer_blocks"),
     )
     is_inner, inner, outer = F.col("component_id") == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
     own = F.when(is_inner, outer + _own_block(inner)).otherwise(_own_block(outer))
