@@ -149,9 +149,8 @@ def _own_block(blocks: Column) -> Column:
 
 def _blocks_with_pivot(members: DataFrame) -> DataFrame:
     """Tiles of a single block. The pivot is in all of them, and no two documents are known to be connected."""
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(F.array(_own_block(F.col("blocks"))))
-    placed = members.select("pivot", "doc_id", F.explode(blocks).alias("low"))
+    others = members.where("doc_id != pivot").select("pivot", "doc_id", _own_block(F.col("blocks")).alias("low"))
+    placed = others.union(others.withColumn("doc_id", F.col("pivot")).distinct())
     return placed.withColumns({"high": F.col("low"), "component_id": F.col("doc_id")})
 
 
