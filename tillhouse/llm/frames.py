@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 _BITMAP_WORDS = 1 << 19
 
 
+def whole_text() -> Column:
+    """The text as operators see it: empty for null, and with invalid UTF-8 replaced by U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, so that no other column of the input can clash with a working one."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
     """A small table, with the named column types, that is part of the plan and so needs no Python worker."""
     cells = F.from_json(F.lit(json.dumps(list(rows), separators=(",", ":"))), "array<array<string>>")

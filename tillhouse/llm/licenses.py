@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import ids_and_texts
 from tillhouse.llm.license_rules import CATEGORIES, CUES, REWRITES, REWRITTEN_LAST_WORDS, RULES, SENTENCES, Rule
-from tillhouse.llm.tasks import ids_and_texts
 
 _FRAGMENT_END = r"[\n\r]|[.!?:;](?=\s)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"

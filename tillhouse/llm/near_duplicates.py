@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.frames import boxed, possibly_among, unboxed
+from tillhouse.llm.frames import boxed, ids_and_texts, possibly_among, unboxed
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures, slots_per_band
-from tillhouse.llm.tasks import ids_and_texts, map_texts, text_slices
+from tillhouse.llm.tasks import map_texts, text_slices
 from tillhouse.llm.words import bounds_of, owners_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import lookup_join

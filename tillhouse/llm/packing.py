@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.frames import literal_table, quotient, rank_within
-from tillhouse.llm.tasks import ids_and_texts, share, spread, text_slices
+from tillhouse.llm.frames import ids_and_texts, literal_table, quotient, rank_within
+from tillhouse.llm.tasks import share, spread, text_slices
 from tillhouse.llm.tokens import Encoder, Pieces
 from tillhouse.sources.workspace import materialize
 

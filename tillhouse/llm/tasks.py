@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm.frames import ids_and_texts, whole_text
 from tillhouse.operators.skew import planned_size
 
 T = TypeVar("T")
@@ -22,16 +23,6 @@ T = TypeVar("T")
 SLICE_BYTES = 2 << 20
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text as tasks see it: empty for null, and with invalid UTF-8 replaced by U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column of the input can clash with a working one."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Deal a table out to all cores if it is so small that a single task might read all of it."""
     spark = df.sparkSession

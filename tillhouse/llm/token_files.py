@@ -29,8 +29,9 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.llm.frames import ids_and_texts
 from tillhouse.llm.packing import PIECE_SCHEMA, describe_pieces
-from tillhouse.llm.tasks import ids_and_texts, share, spread, text_slices
+from tillhouse.llm.tasks import share, spread, text_slices
 from tillhouse.llm.tokens import Encoder, Pieces
 from tillhouse.llm.words import bounds_of
 from tillhouse.sources.files import StoragePath

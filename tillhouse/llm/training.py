@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import ids_and_texts, text_slices
+from tillhouse.llm.frames import ids_and_texts
+from tillhouse.llm.tasks import text_slices
 
 
 @dataclass(frozen=True)
