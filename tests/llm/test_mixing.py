@@ -57,6 +57,17 @@ def test_blocks_follow_the_simulation_inside_their_windows(spark, at_any_size):
     assert max(Counter(row["doc_id"] for row in mixture if row["source"] == "hot").values()) == 1
 
 
+def test_sources_can_be_weighed_by_length(spark):
+    lengths = [("short", 1 + n % 9) for n in range(900)] + [("long", 50 + n % 50) for n in range(60)] + [("long", None)]
+    docs = table(spark, "doc_id long, source string, tokens int", ((n, *row) for n, row in enumerate(lengths)))
+    mixture = mixing.mix_sources(docs, {"short": 1, "long": 3}, slots=60, block_size=100, length="tokens")
+    seen = Counter()
+    for _, source, tokens in rows(mixture, "position", "source", "tokens"):
+        seen[source] += tokens or 1
+        assert abs(seen["short"] - seen.total() / 4) < 100
+    assert 6000 <= seen.total() < 6200 and mixing.source_sizes(docs, "tokens") == {"short": 4500, "long": 4271}
+
+
 def test_the_order_depends_on_the_seed_but_not_on_the_partitions(spark):
     docs, weights = sourced(spark, {"a": 60, "b": 40}), {"a": 3, "b": 2}
     order = rows(mixing.mix_sources(docs, weights), "position", "doc_id")

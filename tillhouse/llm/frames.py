@@ -48,19 +48,23 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def rank_within(rows: DataFrame, key: str, draw: Column, ties: Sequence[Column] = ()) -> DataFrame:
+def rank_within(
+    rows: DataFrame, key: str, draw: Column, ties: Sequence[Column] = (), *, width: Column | int = 1
+) -> DataFrame:
     """Add ``rank``: each row's place, from 0, among the rows of its non-null ``key``, in the order of ``draw``.
 
-    ``draw`` is a 64-bit hash. Its leading bits cut every key into as many lanes as a shuffle has
-    partitions, and a rank is the place within the lane plus the counts of the earlier lanes. So
-    a key with most of the rows is still numbered by all tasks, and the ranks do not depend on
-    the number of lanes. ``rows`` is read twice and must give the same rows both times.
+    A row takes up ``width`` places. ``draw`` is a 64-bit hash. Its leading bits cut every key into as
+    many lanes as a shuffle has partitions, and a rank is the place within the lane plus the places of
+    the earlier lanes. So a key with most of the rows is still numbered by all tasks, and the ranks do
+    not depend on the number of lanes. ``rows`` is read twice and must give the same rows both times.
     """
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laned = rows.withColumn("_draw", draw).withColumn("_lane", F.shiftright(F.shiftright("_draw", 32) * lanes, 32))
-    earlier_rows = F.sum("count").over(Window.partitionBy(key).orderBy("_lane")) - F.col("count")
-    starts = laned.groupBy(key, "_lane").count().select(key, "_lane", earlier_rows.alias("_start"))
-    place = F.row_number().over(Window.partitionBy(key, "_lane").orderBy("_draw", *ties)) - 1
+    per_lane = laned.groupBy(key, "_lane").agg(F.sum(F.lit(width)).alias("places"))
+    earlier = F.sum("places").over(Window.partitionBy(key).orderBy("_lane")) - F.col("places")
+    starts = per_lane.select(key, "_lane", earlier.alias("_start"))
+    so_far = Window.partitionBy(key, "_lane").orderBy("_draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.sum(F.lit(width)).over(so_far) - width
     return (
         laned.withColumn("rank", place)
         .join(starts, [key, "_lane"])

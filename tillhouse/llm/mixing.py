@@ -19,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import boxed, literal_table, quotient, rank_within, unboxed
@@ -30,9 +30,10 @@ Source = str | None
 MAX_PERIOD = 10_000
 
 
-def source_sizes(docs: DataFrame) -> dict[Source, int]:
-    """The number of documents of each source. More than ``MAX_PERIOD`` sources are refused."""
-    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(MAX_PERIOD + 1))
+def source_sizes(docs: DataFrame, length: str | None = None) -> dict[Source, int]:
+    """Each source's size as ``mix_sources`` measures it. More than ``MAX_PERIOD`` sources are refused."""
+    per_source = boxed(docs).groupBy(F.col("row.source").cast("string")).agg(F.sum(_length(length)))
+    sizes = dict(per_source.take(MAX_PERIOD + 1))
     _require_few(sizes)
     return sizes
 
@@ -40,9 +41,9 @@ def source_sizes(docs: DataFrame) -> dict[Source, int]:
 def tempered_quotas(
     sizes: Mapping[Source, int], anchor: float, *, exponent: float = 0.5, max_epochs: int = 4
 ) -> dict[Source, int]:
-    """Documents to draw from each source, in proportion to its size to the power ``exponent``.
+    """How much to draw from each source, in proportion to its size to the power ``exponent``.
 
-    A source of ``anchor`` documents is used once. Larger ones are thinned, and smaller ones are
+    A source of the size ``anchor`` is used once. Larger ones are thinned, and smaller ones are
     repeated up to ``max_epochs`` times.
     """
     return {source: min(max_epochs * n, round(anchor * (n / anchor) ** exponent)) for source, n in sizes.items()}
@@ -54,6 +55,7 @@ def mix_sources(
     *,
     slots: int | None = None,
     block_size: int = 1,
+    length: str | None = None,
     max_epochs: int = 8,
     seed: int = 0,
 ) -> DataFrame:
@@ -63,6 +65,9 @@ def mix_sources(
     seeded random order and starts over when it runs out. If it has no documents, or has been read
     ``max_epochs`` times, its further places stay empty; otherwise the positions are gapless.
 
+    To weigh sources by tokens or characters, name that column as ``length``. Blocks and positions are
+    then measured in it, a document counts as at least 1, and it belongs to the block where it starts.
+
     Returns the input's columns and, replacing any of the same name, ``weight`` (the source's
     share), ``epoch``, ``block`` (within the source), ``release``, ``deadline``, ``slot`` and
     ``position``. Null is a source like any other. A source without a positive weight is left out.
@@ -78,7 +83,7 @@ def mix_sources(
 
     numbers = literal_table(spark, enumerate(sources), number="int", name="string")
     rows = boxed(docs).join(F.broadcast(numbers), F.col("row.source").cast("string").eqNullSafe(F.col("name")))
-    sizes = dict(rows.groupBy("number").count().collect())
+    sizes = dict(rows.groupBy("number").agg(F.sum(_length(length))).collect())
     if slots is None:
         last_blocks = {number: divmod((size - 1) // block_size, turns[number]) for number, size in sizes.items()}
         slots = max((laps * period + schedule[n][turn] + 1 for n, (laps, turn) in last_blocks.items()), default=0)
@@ -96,7 +101,7 @@ def mix_sources(
     drawn = F.col("epoch") * F.col("size") + F.col("rank")
     block, own_turns = F.col("block"), F.col("turns")
     mixture = (
-        rank_within(rows, "number", F.xxhash64(F.lit(seed), "row.doc_id"), ties)
+        rank_within(rows, "number", F.xxhash64(F.lit(seed), "row.doc_id"), ties, width=_length(length))
         .join(F.broadcast(quotas), "number")
         .where(F.col("rank") < F.col("quota"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1 - rank) div size"))))
@@ -140,6 +145,10 @@ def pfair_period(turns: Sequence[int]) -> list[list[int]]:
     return schedule
 
 
+def _length(column: str | None) -> Column:
+    return F.lit(1) if column is None else F.greatest(F.col("row")[column].cast("long"), F.lit(1))
+
+
 def _require_few(sources: Sequence[Source] | Mapping[Source, int]) -> None:
     if len(sources) > MAX_PERIOD:
         raise ValueError(f"at most {MAX_PERIOD} sources can be mixed; group the small ones first")
