@@ -100,17 +100,20 @@ def delivered_files(lines: DataFrame, path: str) -> DataFrame:
 def scan_verbatim(spark: SparkSession, path: str) -> DataFrame:
     """``scan_lines`` with the byte-order marks that Spark's reader drops, and an empty line for an empty file.
 
-    A file had a mark if it is longer than its lines, which takes one more pass to find out.
+    A file had a mark if it is three bytes longer than its lines, which takes one more pass to find out.
     """
     lines = scan_lines(spark, path).withColumn("piece", F.concat_ws("/", F.col("split")[0], "source_file"))
-    has_mark = F.max("file_size") > F.sum(F.octet_length("line_text") + 1)
+    # The last line may lack its line feed, and the size of a compressed file says nothing.
+    surplus = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
+    has_mark = surplus.isin(2, 3) & ~F.col("source_file").rlike(r"\.(gz|bz2|deflate|lz4|snappy|zst)$")
     pieces = materialize(lines.groupBy("source_file", "piece").agg(has_mark.alias("has_mark")), "csv-pieces")
     empty = delivered_files(lines, path).join(pieces, "source_file", "left_anti")
 
     marked = pieces.where("has_mark").drop("source_file")
     if not marked.isEmpty():
         opening = _first_of_each(F.when(F.col("split")[1] == 0, F.col("piece")))
-        lines = lookup_join(lines.withColumn("is_opening", opening), marked, "piece", "left")
+        # A shuffle would tear the pieces apart. This is smaller than the listing that Spark holds of the files.
+        lines = lines.withColumn("is_opening", opening).join(F.broadcast(marked), "piece", "left")
         mark = F.when(F.col("is_opening") & F.col("has_mark"), _BYTE_ORDER_MARK).otherwise("")
         lines = lines.withColumn("line_text", F.concat(mark, "line_text"))
     placeholders = empty.select("source_file", F.lit([0, 0]), F.lit(0), F.lit(""))
