@@ -19,6 +19,7 @@ from tillhouse.operators import components, identity, segments, type_model
 from tillhouse.queries import buyers as queries
 from tillhouse.queries.inputs import finite_sales, raw_purchases, silver_purchases
 from tillhouse.schema import BUYER_FIELDS
+from tillhouse.session import session_settings
 
 
 def groups(pairs) -> set[frozenset]:
@@ -40,10 +41,12 @@ def test_components_equal_those_of_merging_sets(spark, at_any_size):
     assert groups(labels) == expected and len(labels) == sum(map(len, expected))
 
 
-def test_a_long_chain_takes_logarithmically_many_steps(spark, as_if_large, monkeypatch):
+def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch):
     written, materialize = Counter(), components.materialize
     monkeypatch.setattr(components, "materialize", lambda df, label: written.update([label]) or materialize(df, label))
-    labels = components.connected_components(spark.range(1000).selectExpr("id AS node", "id + 1 AS peer"))
+    # Were the links all in one task, it would finish the chain at once.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = components.connected_components(spark.range(1000).selectExpr("id AS node", "id + 1 AS peer"))
     assert values(labels.groupBy("component").count(), "count") == [1001]
     assert written["leaders"] <= 2 * math.log2(1000)
 
