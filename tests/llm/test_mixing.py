@@ -88,11 +88,18 @@ def test_odd_rows_all_get_a_place_and_keep_their_columns(spark):
     assert mixing.mix_sources(docs.limit(0), {None: 1}).isEmpty() and mixing.mix_sources(docs, {}).isEmpty()
 
 
-def test_negative_weights_and_too_many_sources_are_refused(spark):
+def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError):
         mixing.mix_sources(sourced(spark, {"a": 1}), {"a": -1})
-    with pytest.raises(ValueError):
-        mixing.source_sizes(spark.range(mixing.MAX_PERIOD + 1).toDF("source"))
+
+
+def test_a_long_tail_of_sources_is_mixed_as_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+    docs = sourced(spark, {"a": 20, None: 10, **dict.fromkeys("bcdef", 2)})
+    sizes = mixing.source_sizes(docs)
+    assert sizes == {"a": 20, None: 10, mixing.Pool.OTHERS: 10}
+    assert values(mixing.mix_sources(docs, sizes), "doc_id") == list(range(40))
+    assert values(mixing.mix_sources(docs, {"a": 0, mixing.Pool.OTHERS: 1}), "doc_id") == list(range(20, 40))
 
 
 def test_the_sample_mixture_uses_every_document_without_python(spark, sample_dir):

@@ -17,6 +17,7 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from enum import Enum
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +25,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import boxed, literal_table, quotient, rank_within, unboxed
 
-Source = str | None
-
-# The longest period. It also bounds the number of sources, and so both tables that are broadcast.
+# These two bound the tables that are collected and broadcast.
 MAX_PERIOD = 10_000
+MAX_SOURCES = 1_000
+
+_LEFT_OUT = -1
+
+
+class Pool(Enum):
+    """``Pool.OTHERS`` stands for all sources together that have no weight of their own."""
+
+    OTHERS = "others"
+
+
+Source = str | None | Pool
 
 
 def source_sizes(docs: DataFrame, length: str | None = None) -> dict[Source, int]:
-    """Each source's size as ``mix_sources`` measures it. More than ``MAX_PERIOD`` sources are refused."""
-    per_source = boxed(docs).groupBy(F.col("row.source").cast("string")).agg(F.sum(_length(length)))
-    sizes = dict(per_source.take(MAX_PERIOD + 1))
-    _require_few(sizes)
-    return sizes
+    """Each source's size as ``mix_sources`` measures it. Beyond ``MAX_SOURCES``, the smallest are pooled."""
+    source, size = F.col("row.source").cast("string").alias("source"), F.sum(_length(length)).alias("size")
+    largest = boxed(docs).groupBy(source).agg(size).orderBy(F.desc("size"), "source").take(MAX_SOURCES + 1)
+    if len(largest) <= MAX_SOURCES:
+        return dict(largest)
+    named = dict(largest[: MAX_SOURCES - 1])
+    return {**named, Pool.OTHERS: boxed(docs).agg(size).first().size - sum(named.values())}
 
 
 def tempered_quotas(
@@ -70,19 +83,20 @@ def mix_sources(
 
     Returns the input's columns and, replacing any of the same name, ``weight`` (the source's
     share), ``epoch``, ``block`` (within the source), ``release``, ``deadline``, ``slot`` and
-    ``position``. Null is a source like any other. A source without a positive weight is left out.
-    Repeated rows count as separate documents, and the text plays no part but to order equal IDs.
+    ``position``. Null is a source like any other. A source is left out unless it has a positive weight,
+    its own or that of ``Pool.OTHERS``. Repeated rows count as separate documents, and the text plays
+    no part but to order equal IDs.
     """
     if block_size < 1 or max_epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size and max_epochs must be positive, and weights finite and not negative")
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"at most {MAX_SOURCES} sources can have their own weight; give the rest as Pool.OTHERS")
     spark = docs.sparkSession
-    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is not None, name))
-    _require_few(sources)
+    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is not None, repr(name)))
     turns = turns_per_period([weights[source] for source in sources])
     period, schedule = sum(turns) or 1, pfair_period(turns)
 
-    numbers = literal_table(spark, enumerate(sources), number="int", name="string")
-    rows = boxed(docs).join(F.broadcast(numbers), F.col("row.source").cast("string").eqNullSafe(F.col("name")))
+    rows = _numbered(docs, dict.fromkeys(weights, _LEFT_OUT) | {name: n for n, name in enumerate(sources)})
     sizes = dict(rows.groupBy("number").agg(F.sum(_length(length))).collect())
     if slots is None:
         last_blocks = {number: divmod((size - 1) // block_size, turns[number]) for number, size in sizes.items()}
@@ -145,10 +159,13 @@ def pfair_period(turns: Sequence[int]) -> list[list[int]]:
     return schedule
 
 
-def _length(column: str | None) -> Column:
-    return F.lit(1) if column is None else F.greatest(F.col("row")[column].cast("long"), F.lit(1))
+def _numbered(docs: DataFrame, numbers: Mapping[Source, int]) -> DataFrame:
+    """The boxed documents that take part, each with the ``number`` of its source."""
+    named = (entry for entry in numbers.items() if entry[0] is not Pool.OTHERS)
+    listed = F.broadcast(literal_table(docs.sparkSession, named, name="string", number="int"))
+    rows = boxed(docs).join(listed, F.col("row.source").cast("string").eqNullSafe(F.col("name")), "left")
+    return rows.fillna({"number": numbers.get(Pool.OTHERS, _LEFT_OUT)}).where(F.col("number") != _LEFT_OUT)
 
 
-def _require_few(sources: Sequence[Source] | Mapping[Source, int]) -> None:
-    if len(sources) > MAX_PERIOD:
-        raise ValueError(f"at most {MAX_PERIOD} sources can be mixed; group the small ones first")
+def _length(column: str | None) -> Column:
+    return F.lit(1) if column is None else F.greatest(F.col("row")[column].cast("long"), F.lit(1))
