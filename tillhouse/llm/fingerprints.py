@@ -8,12 +8,15 @@ Nicholas, "An alternative to NCD for large sequences, Lempel-Ziv Jaccard distanc
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import ids_and_texts, spread
+from tillhouse.llm.frames import ids_and_texts
+from tillhouse.llm.tasks import spread
 from tillhouse.llm.words import hash_words
 
 # The standard error of a similarity is at most 0.5 / sqrt(SIGNATURE_SIZE).
@@ -38,19 +41,23 @@ def signature(text: str, size: int = SIGNATURE_SIZE) -> str:
     return hashes[np.diff(hashes, prepend=-1) > 0][:size].astype(">u4").tobytes().hex(" ", 4)
 
 
-def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``signature`` of a whole text. Equal texts have equal ones; that of a null or empty text is empty."""
+def fingerprints(*texts: Column, size: int = SIGNATURE_SIZE) -> Column:
+    """An array with the ``signature`` of each whole text. That of a null or empty text is empty.
+
+    A text is parsed once per batch of rows, however many rows or columns hold it.
+    """
 
-    @F.arrow_udf("string")
-    def lempel_ziv_signature(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(one.as_py() or "", size) for one in texts], pa.string())
+    @F.arrow_udf("array<string>")
+    def lempel_ziv_signatures(*columns: pa.Array) -> pa.Array:
+        sign = cache(lambda text: signature(text or "", size))
+        return pa.array([[sign(text.as_py()) for text in row] for row in zip(*columns)], pa.list_(pa.string()))
 
-    return lempel_ziv_signature(text)
+    return lempel_ziv_signatures(*texts)
 
 
 def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row, repeated ones and null IDs included, without a shuffle."""
-    return spread(ids_and_texts(docs)).select("doc_id", fingerprint(F.col("text"), size).alias("fingerprint"))
+    return spread(ids_and_texts(docs)).select("doc_id", fingerprints(F.col("text"), size=size)[0].alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
