@@ -33,7 +33,7 @@ REWRITES = (
         r" under (?:terms of )?|^spdx license identifier |^license ",
         "under ",
     ),
-    (r"^neither name of .+ nor names of", "neither name of holder nor names of"),
+    (r"^(?:neither names? of .+ may|names? of .+ may not) be used\b", "no name may be used"),
     (r"provided by .+ as is\b", "provided as is"),
     (r"^in no event (?:shall|will) .+ be (?:held )?liable\b", "in no event liable"),
     (r"\b(?:lesser|library) general public license\b", "lgpl"),
@@ -116,6 +116,8 @@ SENTENCES = {
     },
     "gnu:no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
     "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl:extends-gpl": "This version of the GNU Lesser General Public License incorporates the terms and conditions "
+    "of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
     "mit:grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     'associated documentation files (the "Software"), to deal in the Software without restriction, including '
     "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
@@ -137,6 +139,12 @@ SENTENCES = {
     "endorse or promote products derived from this software without specific prior written permission.",
     "apache:grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
     "in compliance with the License.",
+    "apache:foundation-grant": "The ASF licenses this file to You under the Apache License, Version 2.0 (the "
+    '"License"); you may not use this file except in compliance with the License.',
+    "apache:defines-license": '"License" shall mean the terms and conditions for use, reproduction, and distribution '
+    "as defined by Sections 1 through 9 of this document.",
+    "apache:defines-licensor": '"Licensor" shall mean the copyright owner or entity authorized by the copyright '
+    "owner that is granting the License.",
     "apache:where": "You may obtain a copy of the License at",
     "apache:as-is": "Unless required by applicable law or agreed to in writing, software distributed under the License "
     'is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
@@ -160,6 +168,9 @@ RULES = (
     Rule("ISC", "permissive", "rights-reserved? isc:grant"),
     Rule("Zlib", "permissive", "zlib:as-is zlib:no-liability zlib:grant"),
     Rule("Apache-2.0", "permissive", "rights-reserved? apache:grant apache:where? apache:as-is?"),
+    Rule("Apache-2.0", "permissive", "apache:foundation-grant apache:where? apache:as-is?"),
+    Rule("Apache-2.0", "permissive", "apache:defines-license apache:defines-licensor"),
+    Rule("LGPL-3.0-only", "copyleft", "lgpl:extends-gpl"),
     Rule("Unlicense", "public_domain", "unlicense:dedication"),
     Rule("MPL-2.0", "copyleft", "rights-reserved? mpl:grant"),
     *(
