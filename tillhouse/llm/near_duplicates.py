@@ -130,12 +130,16 @@ def _originals_and_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _neighbourhoods(sketches: DataFrame, block_shingles: float) -> DataFrame:
-    """``pivot``, ``doc_id`` and ``n_shingles`` of each member, with the number of ``blocks`` that its pivot needs."""
+    """``pivot``, ``doc_id`` and ``n_shingles`` of each member, with the ``blocks`` that its pivot needs.
+
+    Where those are several, ``smallest`` is the size of the neighbourhood's smallest set.
+    """
     entries = sketches.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     in_buckets = lookup_join(entries, buckets.where("size > 1").drop("size"), "band")
     members = materialize(in_buckets.select("pivot", "doc_id", "n_shingles").distinct(), "members")
-    large = members.groupBy("pivot").agg(F.ceil(_weight() / block_shingles).alias("blocks")).where("blocks > 1")
+    blocks = F.ceil(_weight() / block_shingles).alias("blocks")
+    large = members.groupBy("pivot").agg(blocks, F.min("n_shingles").alias("smallest")).where("blocks > 1")
     return lookup_join(members, large, "pivot", "left").fillna({"blocks": 1})
 
 
@@ -155,9 +159,10 @@ def _blocks_with_pivot(members: DataFrame) -> DataFrame:
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that have too few shingles in common with all the others together to be linked.
+    """Leave out the members with so many shingles of their own that no other member can be similar enough.
 
-    This empties the neighbourhoods that arise around a passage which many unrelated documents quote.
+    Such shingles are missing from every intersection and add to every union. This thins out the
+    neighbourhoods around a passage that many documents quote, or a template that they fill in.
     """
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,19 +174,21 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
             columns = [rows["doc_id"].take(holder), rows["version"].take(holder), sizes[holder]]
             yield pa.record_batch([*columns, shingles.view(np.int64), holders], schema=_HOLDER_SCHEMA)
 
+    versions = texts.withColumn("version", F.xxhash64("text"))
     own_counts = (
-        texts.withColumn("version", F.xxhash64("text"))
-        .mapInArrow(count_holders, from_arrow_schema(_HOLDER_SCHEMA))
+        versions.mapInArrow(count_holders, from_arrow_schema(_HOLDER_SCHEMA))
         .groupBy("shingle")
         .agg(*(F.min(name).alias(name) for name in ("doc_id", "version", "size")), F.sum("holders").alias("holders"))
         .where("holders = 1")
         .groupBy("doc_id", "version", "size")
         .count()
     )
-    lone_texts = own_counts.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
+    size, own = F.col("size"), F.col("count")
+    may_link = own.isNull() | (100 * (size - own) >= similarity.percent * F.greatest(size, F.col("smallest") + own))
     # An ID with several texts stays unless every one of them is ruled out.
-    hopeful = texts.select("doc_id").exceptAll(lone_texts.select("doc_id")).distinct()
-    return members.join(hopeful, "doc_id", "left_semi")
+    counted = versions.select("doc_id", "version").join(own_counts, ["doc_id", "version"], "left")
+    counted = counted.withColumnRenamed("doc_id", "counted_id")
+    return members.join(counted, [F.col("doc_id") == F.col("counted_id"), may_link], "left_semi")
 
 
 def _block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
