@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,15 +20,35 @@ from tillhouse.operators.skew import (
     materialize_if_large,
     prefilter,
 )
+from tillhouse.sources.workspace import materialize
 
 BY_ID = "by_id"
 BY_NAME = "by_name"
 
+# What the caller of a single lookup is told about a miss or a refusal. Clients match on these texts.
+MESSAGES = {
+    "id_not_found": "Purchase not found",
+    "name_not_found": "No purchases found for this last name",
+    "invalid_id": "Invalid unique_id format",
+    "invalid_name": "Invalid lastname format",
+    "missing_argument": "Please provide unique_id or lastname",
+}
+
 
 class InvalidLookup(ValueError):
     """A lookup was refused. The message is ``invalid_id``, ``invalid_name`` or ``missing_argument``."""
 
 
+@dataclass(frozen=True)
+class Answer:
+    """A hit (200) with all its purchases, or a miss (404) or refusal (400) with a message."""
+
+    status: HTTPStatus
+    message: str | None = None
+    match_count: int = 0
+    purchases: DataFrame | None = None
+
+
 def first_match(matches: DataFrame, order_by: Sequence[Column] | None = None) -> DataFrame:
     """One of the matching rows, or none; ``order_by`` makes the choice repeatable."""
     return (matches if order_by is None else matches.orderBy(*order_by)).limit(1)
@@ -49,6 +70,18 @@ def find_purchases(purchases: DataFrame, unique_id: str | None = None, lastname:
     return lookup_by_last_name(purchases, lastname)
 
 
+def answer_lookup(purchases: DataFrame, unique_id: str | None = None, lastname: str | None = None) -> Answer:
+    """``find_purchases`` with its outcome. The table is searched once; if it cannot be read, that error is raised."""
+    try:
+        matches = find_purchases(purchases, unique_id, lastname)
+    except InvalidLookup as refusal:
+        return Answer(HTTPStatus.BAD_REQUEST, MESSAGES[str(refusal)])
+    found = materialize(matches, "found")
+    if count := found.count():
+        return Answer(HTTPStatus.OK, match_count=count, purchases=found)
+    return Answer(HTTPStatus.NOT_FOUND, MESSAGES["id_not_found" if unique_id else "name_not_found"])
+
+
 def lookup_by_id(purchases: DataFrame, unique_id: str, collation: str | None = None) -> DataFrame:
     """The purchase whose ID is spelt exactly ``unique_id``, or equal to it under ``collation``.
 
