@@ -19,7 +19,7 @@ from tillhouse.functions.parsing import (
     parse_date,
     parse_quantity,
 )
-from tillhouse.schema import AMOUNT_FIELDS, DECLARED_FIELDS, RAW_SCHEMA, REQUIRED_FIELDS, VALUE_FIELDS
+from tillhouse.schema import AMOUNT_FIELDS, DECLARED_FIELDS, RAW_SCHEMA, REQUIRED_FIELDS, SILVER_COLUMNS, VALUE_FIELDS
 
 PARSERS: dict[str, Callable[[Column], Column]] = {
     "birthday": parse_date,
@@ -82,14 +82,18 @@ def typed_complete_records(raw: DataFrame) -> DataFrame:
     return type_fields(null_empty_fields(drop_incomplete(raw)))
 
 
-def clean_purchases(raw: DataFrame) -> DataFrame:
+def clean_purchases(raw: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """The silver rows of an export: complete, typed, one per ID, with postcode and city.
 
     Incomplete records go first, so that a copy without a name cannot displace a good one. The
     surviving copy is chosen by value, so the result does not depend on the order of the input.
+
+    The undeclared text fields ``extra_fields`` are kept as the last columns, and break the remaining ties.
     """
-    records = typed_complete_records(project_declared(raw))
-    return split_address(dedupe_by_key(records, ["uniqueid"], ascending(SURVIVOR_FIELDS)))
+    extras = (empty_to_null(F.col(name)).alias(name) for name in extra_fields)
+    records = typed_complete_records(raw.select(*DECLARED_FIELDS, *extras))
+    survivors = dedupe_by_key(records, ["uniqueid"], ascending([*SURVIVOR_FIELDS, *extra_fields]))
+    return split_address(survivors).select(*SILVER_COLUMNS, *extra_fields)
 
 
 def is_positive(column: str = "totalamount") -> Column:

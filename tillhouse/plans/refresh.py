@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -66,32 +66,35 @@ def run_pipeline(
     *,
     bind: Binding = "position",
     multiline: bool = False,
+    extra_fields: Sequence[str] = (),
     rebuild: bool = False,
 ) -> RefreshReport:
     """Refresh every layer from the CSV file or folder ``src``, stopping with ``StageFailed`` on an error.
 
     After any interruption, calling it again with the same arguments finishes the job.
     ``rebuild`` ignores the stamps, for instance after the cleaning rules have changed.
+    ``extra_fields`` are the undeclared fields to keep, such as those that were added to the layers.
     """
     reader = {"bind": bind, "multiline": multiline}
+    rules = {"min_percent": float(min_percent), "extra_fields": list(extra_fields)}
     stages = {
         "bronze": (folders.bronze, lambda: land_raw(spark, src, folders.bronze, multiline=multiline)),
-        "silver": (folders.silver, lambda: build_silver(spark, folders.bronze, folders.silver, min_percent, **reader)),
+        "silver": (folders.silver, lambda: build_silver(spark, folders.bronze, folders.silver, **rules, **reader)),
         "gold": (folders.gold, lambda: build_gold(spark, folders.silver, folders.gold)),
     }
     with _reported_as("source"):
         for folder, _ in stages.values():
             require_apart(spark, src, folder)
-        stamp = json.dumps({"export": _fingerprint(spark, src), "min_percent": float(min_percent), "reader": reader})
+        stamp = json.dumps({"export": _fingerprint(spark, src), **rules, "reader": reader})
 
     results = {}
     for name, (folder, build) in stages.items():
         with _reported_as(name):
-            if not (rebuild or results) and _is_stamped(spark, folder, stamp):
+            if not (rebuild or results) and read_stamp(spark, folder) == stamp:
                 log.info("%s is up to date", name)
                 continue
             results[name] = build()
-            StoragePath(spark, f"{folder}/{_STAMP}").write_text(stamp)
+            write_stamp(spark, folder, stamp)
     with _reported_as("serving"):
         publish(spark, folders.gold, store)
     return RefreshReport(tuple(results), results.get("silver"))
@@ -99,9 +102,25 @@ def run_pipeline(
 
 def landed_export(spark: SparkSession, folders: LayerFolders) -> DataFrame:
     """The records in bronze with their contact details, read the way the refresh that landed them read them."""
-    marker = StoragePath(spark, f"{folders.bronze}/{_STAMP}")
-    reader = json.loads(marker.read_text())["reader"] if marker.exists() else {}
-    return scan_csv(spark, folders.bronze, EXPORT_SCHEMA, **reader).drop("source_file")
+    return scan_csv(spark, folders.bronze, EXPORT_SCHEMA, **stamped_reader(spark, folders.bronze)).drop("source_file")
+
+
+def read_stamp(spark: SparkSession, folder: str) -> str | None:
+    """What a refresh built the layer from, if one did."""
+    marker = StoragePath(spark, f"{folder}/{_STAMP}")
+    return marker.read_text() if marker.exists() else None
+
+
+def write_stamp(spark: SparkSession, folder: str, stamp: str | None) -> None:
+    """Mark a finished layer; without a stamp it stays unmarked."""
+    if stamp is not None:
+        StoragePath(spark, f"{folder}/{_STAMP}").write_text(stamp)
+
+
+def stamped_reader(spark: SparkSession, bronze: str) -> dict[str, str | bool]:
+    """The arguments of ``scan_csv`` with which a refresh read ``bronze``; none if no refresh landed it."""
+    stamp = read_stamp(spark, bronze)
+    return json.loads(stamp)["reader"] if stamp else {}
 
 
 @contextmanager
@@ -118,8 +137,3 @@ def _fingerprint(spark: SparkSession, src: str) -> str:
     files = spark.read.load(src, "binaryFile", recursiveFileLookup=True)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"files={count} digest={digest}"
-
-
-def _is_stamped(spark: SparkSession, folder: str, stamp: str) -> bool:
-    marker = StoragePath(spark, f"{folder}/{_STAMP}")
-    return marker.exists() and marker.read_text() == stamp

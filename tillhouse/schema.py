@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,3 +69,10 @@ REQUEST_SCHEMA = struct_of(
 )
 
 SILVER_COLUMNS = tuple(SILVER_SCHEMA.names)
+
+
+def export_schema(extra_fields: Sequence[str] = ()) -> T.StructType:
+    """The text columns to read from an export for the declared fields and ``extra_fields``, in file order."""
+    if not extra_fields:
+        return RAW_SCHEMA
+    return struct_of(dict.fromkeys([*EXPORT_SCHEMA.names, *extra_fields], T.StringType()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +48,11 @@ class CatalogStore(ServingStore):
             f"USING parquet {layout} {self._location_clause(self.table)}"
         )
 
+    def add_text_columns(self, names: Sequence[str]) -> None:
+        if names:
+            columns = ", ".join(f"{quoted(name)} STRING" for name in names)
+            self.spark.sql(f"ALTER TABLE {self._qualified(self.table)} ADD COLUMNS ({columns})")
+
     def reload_table(self, df: DataFrame) -> None:
         if self.buckets:
             # Otherwise every task would write a file for every bucket.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import NamedTuple
@@ -91,6 +91,15 @@ class DatabaseStore(ServingStore):
     def ensure_table(self, schema: StructType) -> None:
         self._write(no_rows(self.spark, schema), "ignore")
 
+    def add_text_columns(self, names: Sequence[str]) -> None:
+        """The columns get the type that Spark gives text in a new table of this database."""
+        spark_sql = self.spark._jvm.org.apache.spark.sql
+        dialect = spark_sql.jdbc.JdbcDialects.get(self._connection["url"])
+        text = spark_sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(spark_sql.types.DataTypes.StringType, dialect)
+        with self._transaction() as statement:
+            for name in names:
+                statement.execute(dialect.getAddColumnQuery(self.table, name, text.databaseTypeDefinition()))
+
     def reload_table(self, df: DataFrame) -> None:
         """Empty the table and insert ``df`` in batches.
 

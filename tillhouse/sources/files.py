@@ -103,10 +103,15 @@ def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
         raise ValueError(f"{kept} and {replaced} overlap")
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data and no unfinished write."""
+    folder = StoragePath(spark, path)
+    return folder.holds_data() and _UNCOMMITTED not in folder.child_names()
+
+
 def require_written(spark: SparkSession, path: str) -> None:
     """Refuse an input that an interrupted write left without files or with only some of them."""
-    folder = StoragePath(spark, path)
-    if not folder.holds_data() or _UNCOMMITTED in folder.child_names():
+    if not is_written(spark, path):
         raise FileNotFoundError(f"{path} is missing or was not written to the end")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import no_rows
+from tillhouse.schema import SILVER_COLUMNS, no_rows
 from tillhouse.sources.files import StoragePath
 from tillhouse.sources.merges import MergedLayer
 
@@ -26,3 +26,8 @@ def scan_layer(spark: SparkSession, path: str) -> DataFrame:
     """The layer's current rows under its stored schema, without the ``record_id`` that merges add."""
     layer = MergedLayer(spark, path)
     return layer.read().drop("record_id") if layer.has_merges() else layer.read()
+
+
+def added_fields(spark: SparkSession, path: str) -> list[str]:
+    """The layer's columns beyond those that cleaning always gives."""
+    return [name for name in scan_layer(spark, path).columns if name not in SILVER_COLUMNS]

@@ -58,28 +58,50 @@ class MergedLayer:
 
         Records that are no newer than what their ID has had are ignored, so merges can be repeated and
         reordered, and a deleted row is not revived. If none is newer, nothing is written. The stored
-        rows are not shuffled as long as the hashes of the changed IDs can be broadcast.
+        rows are not shuffled as long as the hashes of the changed IDs can be broadcast. A stored column
+        that the records lack is null in their rows.
         """
-        if self._is_interrupted():
-            self._publish()
-        last = self._records.newest()
-        known = self._records.read(last if self.has_merges() else None)
+        known = self._settled_records()
         with intermediate_tables(self.spark):
             news = materialize(_newer_than(known, records), "news")
             if news.isEmpty():
                 return
             stored = self.read_with_record_id()
             added = news.where(~F.col("deleted")) if "deleted" in news.columns else news
-            _without(stored, news).union(added.select(stored.columns)).write.parquet(self._staged, mode="overwrite")
-            self._records.write(_without(known, news).union(news.select(known.columns)), (last or 0) + 1)
-        self._publish()
-        StoragePath(self.spark, self._staged).remove()
+            added = added.select([name for name in stored.columns if name in added.columns])
+            merged = _without(stored, news).unionByName(added, allowMissingColumns=True)
+            self._commit(merged, _without(known, news).union(news.select(known.columns)))
+
+    def put(self, rows: DataFrame) -> None:
+        """Add or replace one whole row per ID, whatever its age. As after a refresh, any later record wins over it.
+
+        Columns that the layer lacks are appended to it, and are null in the rows that stay.
+        """
+        known = self._settled_records()
+        self._commit(_without(self.read(), rows).unionByName(rows, allowMissingColumns=True), _without(known, rows))
+
+    def refresh_staged_copy(self) -> None:
+        """Bring the copy that an abandoned merge left behind in line with the layer, so that it has no other rows."""
+        if StoragePath(self.spark, self._staged).exists() and not self._is_interrupted():
+            self.read().write.parquet(self._staged, mode="overwrite")
 
     def abandon_merge(self) -> None:
         """Give up an interrupted merge, because a full refresh replaces the layer."""
         if self._is_interrupted():
             self._published.write_text(str(self._records.newest()))
 
+    def _settled_records(self) -> DataFrame:
+        """The newest record of each changed ID, after an interrupted merge was finished."""
+        if self._is_interrupted():
+            self._publish()
+        return self._records.read(self._records.newest() if self.has_merges() else None)
+
+    def _commit(self, rows: DataFrame, records: DataFrame) -> None:
+        rows.write.parquet(self._staged, mode="overwrite")
+        self._records.write(records, (self._records.newest() or 0) + 1)
+        self._publish()
+        StoragePath(self.spark, self._staged).remove()
+
     def _is_interrupted(self) -> bool:
         last = self._records.newest()
         return last is not None and not (self._published.exists() and self._published.read_text() == str(last))
