@@ -37,6 +37,11 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
 
 
+def quoted_field(value: Column) -> Column:
+    """The inverse of ``field_value``."""
+    return F.coalesce(F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
+
 def header_names(line: Column) -> Column:
     """The fields of a header line as an array: unquoted, in lower case and without outer spaces."""
     fields = split_fields(without_final_return(line))

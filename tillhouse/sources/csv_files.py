@@ -25,7 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.csv_text import field_value, header_names, is_blank, split_fields, without_final_return
+from tillhouse.functions.csv_text import (
+    field_value,
+    header_names,
+    is_blank,
+    quoted_field,
+    split_fields,
+    without_final_return,
+)
 from tillhouse.operators.skew import lookup_join
 from tillhouse.schema import RAW_SCHEMA, struct_of
 from tillhouse.sources.files import StoragePath, listing_in_batches, require_apart
@@ -38,6 +45,7 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 # With only the line feed as separator, the carriage return of a CRLF file stays in its line.
 LINE_OPTIONS = {"lineSep": "\n"}
 LINE_SCHEMA = struct_of({"line_text": T.StringType()})
+LINE_COLUMNS = ("source_file", "split", "line_id", "line_text")
 
 _FIRST_PIECES = "offset=0"
 _PIECE_COLUMNS = struct_of({"offset": T.LongType(), "source_file": T.StringType()})
@@ -117,7 +125,7 @@ def scan_verbatim(spark: SparkSession, path: str) -> DataFrame:
         mark = F.when(F.col("is_opening") & F.col("has_mark"), _BYTE_ORDER_MARK).otherwise("")
         lines = lines.withColumn("line_text", F.concat(mark, "line_text"))
     placeholders = empty.select("source_file", F.lit([0, 0]), F.lit(0), F.lit(""))
-    return lines.select("source_file", "split", "line_id", "line_text").union(placeholders)
+    return lines.select(*LINE_COLUMNS).union(placeholders)
 
 
 def _first_of_each(group: Column) -> Column:
@@ -180,13 +188,19 @@ def land_raw(spark: SparkSession, src: str, dest: str, *, multiline: bool = Fals
         raise ValueError(f"these cannot be read until they are renamed: {', '.join(skipped)}")
     if not allow_empty and scan_lines(spark, src).isEmpty():
         raise FileNotFoundError(f"the delivery at {src} holds no lines")
-    lines = scan_verbatim(spark, src)
-    if multiline:
-        lines = lines.repartition("source_file")
-    offset = F.lit(0) if multiline else F.col("split")[0] + F.col("split")[1]
+    write_pieces(scan_verbatim(spark, src), dest, whole_files=multiline)
+
+
+def write_pieces(lines: DataFrame, dest: str, *, whole_files: bool = False, regroup: bool = False) -> None:
+    """Replace the bronze folder ``dest`` by ``LINE_COLUMNS``, in a piece per split or, with ``whole_files``, per file.
+
+    ``regroup`` is for lines that no longer lie in the task that read their split.
+    """
+    lines = lines.withColumn("offset", F.lit(0) if whole_files else F.col("split")[0] + F.col("split")[1])
+    if whole_files or regroup:
+        lines = lines.repartition("source_file", "offset")
     (
-        lines.withColumn("offset", offset)
-        .sortWithinPartitions("offset", "source_file", "split", "line_id")
+        lines.sortWithinPartitions("offset", "source_file", "split", "line_id")
         .select("offset", "source_file", "line_text")
         .write.partitionBy("offset", "source_file")
         # A first piece must stay one file, or the first line of each of its files would pass for a header.
@@ -222,8 +236,7 @@ def scan_csv(
     if bind == "position":
         return parsed(schema) if multiline else bind_by_position(split_records(lines), schema)
 
-    layouts = materialize(_field_positions(_headers(scan_lines(spark, path)), schema), "csv-layouts")
-    named = [F.get("fields", F.col("positions")[place] - 1) for place in range(len(schema))]
+    layouts, named = _layouts(spark, path, schema), _named_fields(schema)
     if multiline:
         width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
         numbered = struct_of({f"field_{number}": T.StringType() for number in range(width)})
@@ -233,6 +246,42 @@ def scan_csv(
     return lookup_join(records, layouts, "source_file").select("source_file", *named).toDF("source_file", *schema.names)
 
 
+def scan_lines_with_fields(
+    spark: SparkSession, path: str, schema: T.StructType, bind: Binding = "position", *, multiline: bool = False
+) -> DataFrame:
+    """``LINE_COLUMNS`` beside the columns of ``scan_csv``, for a job that writes back only some of the records.
+
+    Lines keep their bytes, and a header has null columns. Only with ``multiline``, where the parser does
+    not tell which lines made a record, are records and headers spelt anew, with just the fields of ``schema``.
+    """
+    if multiline:
+        start = F.lit([0, 0]).alias("split")
+        spelt = F.concat_ws(",", *(quoted_field(F.col(name)) for name in schema.names)).alias("line_text")
+        records = scan_csv(spark, path, schema, bind, multiline=True)
+        records = records.select("*", start, F.monotonically_increasing_id().alias("line_id"), spelt)
+        header = F.lit(",".join(schema.names))
+        headers = _headers(scan_lines(spark, path)).select("source_file", start, F.lit(-1), header)
+        return records.unionByName(headers.toDF(*LINE_COLUMNS), allowMissingColumns=True)
+
+    text = F.col("line_text")
+    is_header = _first_of_each(F.when(_in_first_split() & ~is_blank(text), F.col("source_file")))
+    fields = F.explode(F.array(F.when(~F.col("is_header"), split_fields(without_final_return(text)))))
+    lines = scan_verbatim(spark, path).withColumn("is_header", is_header).withColumn("fields", fields)
+    if bind == "name":
+        lines, bound = lookup_join(lines, _layouts(spark, path, schema), "source_file", "left"), _named_fields(schema)
+    else:
+        bound = [F.get("fields", place) for place in range(len(schema))]
+    return lines.select(*LINE_COLUMNS, *map(field_value, bound)).toDF(*LINE_COLUMNS, *schema.names)
+
+
+def _layouts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return materialize(_field_positions(_headers(scan_lines(spark, path)), schema), "csv-layouts")
+
+
+def _named_fields(schema: T.StructType) -> list[Column]:
+    return [F.get("fields", F.col("positions")[place] - 1) for place in range(len(schema))]
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """The ``header`` of each file. As in reading records, it is looked for in the file's first split."""
     candidates = lines.where(_in_first_split() & ~is_blank(F.col("line_text")))
