@@ -37,10 +37,16 @@ RAW_TEXT = ", ".join(f"nullif({name}, '') AS {name}" for name in DECLARED_FIELDS
 TYPED_VALUES = {name: PARSED.get(name, f"nullif({name}, '')") for name in DECLARED_FIELDS} | {"zip": ZIP, "city": CITY}
 TYPED = ", ".join(f"{value} AS {name}" for name, value in TYPED_VALUES.items())
 
-CLEANED_EXPORT = f"""(
-    SELECT * FROM (SELECT {TYPED} FROM raw_purchases WHERE {COMPLETE})
-    QUALIFY row_number() OVER (PARTITION BY uniqueid ORDER BY totalamount, {VALUES}) = 1
-)"""
+
+def cleaned(records: str) -> str:
+    """SQL for the silver rows of raw ``records``."""
+    return f"""(
+        SELECT * FROM (SELECT {TYPED} FROM {records} WHERE {COMPLETE})
+        QUALIFY row_number() OVER (PARTITION BY uniqueid ORDER BY totalamount, {VALUES}) = 1
+    )"""
+
+
+CLEANED_EXPORT = cleaned("raw_purchases")
 EXPORT_PASSES_GATE = f"""(
     SELECT 100 * count(DISTINCT uniqueid) FILTER ({COMPLETE}) >= 90 * count(*) FROM raw_purchases
 )"""
