@@ -72,6 +72,23 @@ def test_stages_and_deliveries_run_one_by_one(spark, run, stored, tmp_path):
     assert values(stored("serving/purchases"), "totalamount") == [5.0, 12.5, 12.5]
 
 
+def test_layers_are_extended_modelled_and_erased(run, stored, tmp_path, caplog):
+    # The people and their contact details are made up for the test.
+    lines = [f"{csv_line('b')},1,ada@example.org", f"{csv_line('d', firstname='Bo')},2,bo@example.org"]
+    write_file(tmp_path / "later/a.csv", f"{HEADER},telephone,email", *lines)
+    assert run(f"refresh @sent @layers {in_a_new_catalog()}") == 0
+    assert run(f"extend @later @layers --field Email {in_a_new_catalog()}") == 0
+    assert values(stored("serving/purchases"), "email") == [None, "ada@example.org", "bo@example.org"]
+
+    assert run("star @layers/gold @star") == 0
+    assert values(stored("star/dim_buyer"), "firstname") == ["Ada", "Bo"]
+
+    assert run(f"refresh @later @layers --field email {in_a_new_catalog()}") == 0
+    assert run(f"erase @layers ada lindner 1990-02-03 {in_a_new_catalog()}") == 0
+    assert rows(stored("serving/purchases"), "uniqueid", "email") == [("d", "bo@example.org")]
+    assert "bronze: 2 rows before the erasure, 1 after" in caplog.text
+
+
 def test_a_backlog_of_files_is_streamed_in_bounded_batches(run, stored, tmp_path):
     write_file(tmp_path / "sent/b.csv", HEADER, csv_line("d"))
     assert run("stream files @sent @bronze @checkpoint --batch-bytes 1") == 0

@@ -11,23 +11,27 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.lookups import BY_ID, checked_route, find_purchases, resolve_requests
+from tillhouse.operators.erasure import Buyer
+from tillhouse.operators.lookups import MESSAGES, InvalidLookup, answer_lookup, checked_route, resolve_requests
 from tillhouse.operators.quality import MIN_RETENTION_PERCENT
 from tillhouse.plans import deliveries, stages
+from tillhouse.plans.erasure import erase_buyer
+from tillhouse.plans.evolution import add_fields
 from tillhouse.plans.refresh import LayerFolders, StageFailed, run_pipeline
+from tillhouse.plans.star import StarSchema
 from tillhouse.plans.totals import read_sales_totals, store_sales_totals, update_sales_totals
 from tillhouse.queries.index import QUERIES
-from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA
+from tillhouse.schema import FEED_SCHEMA, REQUEST_SCHEMA, export_schema
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import CatalogStore
 from tillhouse.sources.csv_audit import audit_csv_layouts
 from tillhouse.sources.csv_files import land_raw, scan_csv
 from tillhouse.sources.database import DatabaseStore, configured_connection
-from tillhouse.sources.files import StoragePath, require_apart
+from tillhouse.sources.files import StoragePath, require_apart, require_written
 from tillhouse.sources.json_records import write_json_records
 from tillhouse.sources.layers import scan_layer, write_layer
 from tillhouse.sources.serving import ServingStore
-from tillhouse.sources.workspace import intermediate_tables, materialize
+from tillhouse.sources.workspace import intermediate_tables
 from tillhouse.streaming import ingest, upserts
 from tillhouse.streaming.common import read_feed_stream, read_request_stream
 from tillhouse.streaming.lookups import start_answering
@@ -80,6 +84,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         args.min_percent,
         bind=args.bind,
         multiline=args.multiline,
+        extra_fields=args.field,
         rebuild=args.rebuild,
     )
 
@@ -91,7 +96,8 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Clean bronze into the silver layer, unless too many rows would be lost."""
-    stages.build_silver(spark, args.bronze, args.silver, args.min_percent, bind=args.bind, multiline=args.multiline)
+    reader = {"bind": args.bind, "multiline": args.multiline}
+    stages.build_silver(spark, args.bronze, args.silver, args.min_percent, extra_fields=args.field, **reader)
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
@@ -104,6 +110,26 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     stages.publish(spark, args.gold, _store(spark, args))
 
 
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Load the gold layer into a star schema whose buyer, place and type keys never change."""
+    require_written(spark, args.gold)
+    require_apart(spark, args.gold, args.dest)
+    StarSchema(spark, args.dest).load(scan_layer(spark, args.gold))
+
+
+def extend(spark: SparkSession, args: Namespace) -> None:
+    """Add fields to silver, gold and the serving table, and merge a CSV export that fills them."""
+    require_written(spark, args.source)
+    raw = scan_csv(spark, args.source, export_schema(args.field), args.bind, multiline=args.multiline)
+    add_fields(raw, args.field, LayerFolders.under(args.root), _published_store(spark, args))
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase a buyer from bronze, silver, gold and the serving table, and log each layer's rows before and after."""
+    buyer, folders = Buyer(args.firstname, args.lastname, args.birthday), LayerFolders.under(args.root)
+    erase_buyer(spark, buyer, folders, _published_store(spark, args), bind=args.bind, multiline=args.multiline)
+
+
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the header and the record widths of each CSV file."""
     return audit_csv_layouts(spark, args.source)
@@ -117,11 +143,12 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find served purchases by ID or last name. If there are none, the exit status is 3."""
-    route = checked_route(spark, args.id, args.last_name)
-    found = materialize(find_purchases(_published_store(spark, args).read(), args.id, args.last_name), "found")
-    if found.isEmpty():
-        raise NothingFound("id_not_found" if route == BY_ID else "name_not_found")
-    return found
+    # A malformed request is refused before the table is opened.
+    checked_route(spark, args.id, args.last_name)
+    answer = answer_lookup(_published_store(spark, args).read(), args.id, args.last_name)
+    if answer.purchases is None:
+        raise NothingFound(answer.message)
+    return answer.purchases
 
 
 def resolve(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,6 +222,7 @@ _ARGUMENTS = {
     "--min-percent": {"type": float, "default": MIN_RETENTION_PERCENT, "help": "rows that cleaning must keep"},
     "--bind": {"choices": ["position", "name"], "default": "position", "help": "how CSV fields find their column"},
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
+    "--field": {"action": "append", "default": [], "type": str.lower, "help": "an undeclared CSV field to keep"},
     "--rebuild": {"action": "store_true", "help": "also rebuild layers that are up to date"},
     "--interval": {"help": "keep running, e.g. '1 minute'; otherwise stop when nothing is waiting"},
     "--batch-bytes": {"type": int, "help": "work through a backlog in batches of about this many bytes"},
@@ -216,11 +244,14 @@ _STORE = ("--database", "--location", "--jdbc")
 _RESULT = ("--out", "--format")
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    refresh: ("source", "root", "--min-percent", "--rebuild", *_CSV, *_STORE, "--buckets"),
+    refresh: ("source", "root", "--min-percent", "--field", "--rebuild", *_CSV, *_STORE, "--buckets"),
     land: ("source", "bronze", "--multiline"),
-    silver: ("bronze", "silver", "--min-percent", *_CSV),
+    silver: ("bronze", "silver", "--min-percent", "--field", *_CSV),
     gold: ("silver", "gold"),
     publish: ("gold", *_STORE, "--buckets"),
+    star: ("gold", "dest"),
+    extend: ("source", "root", "--field", *_CSV, *_STORE),
+    erase: ("root", "firstname", "lastname", "birthday", *_CSV, *_STORE),
     audit: ("source", *_RESULT),
     quarantine: ("bronze", "dest", *_CSV),
     lookup: ("--id", "--last-name", *_STORE, *_RESULT),
@@ -277,6 +308,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except NothingFound as miss:
         log.warning("%s", miss)
         return 3
+    except InvalidLookup as refusal:
+        log.error("%s (%s)", MESSAGES[str(refusal)], refusal)
+        return 1
     except (AnalysisException, OSError, ValueError, StageFailed, stages.RetentionError) as error:
         log.error("%s", error)
         return 1
