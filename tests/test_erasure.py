@@ -110,12 +110,15 @@ def test_an_erasure_that_stopped_with_bronze_emptied_is_finished(spark, tmp_path
     assert sorted(path.name for path in (tmp_path / "layers").iterdir()) == ["bronze", "gold", "silver"]
 
 
-def test_the_staged_copy_of_an_interrupted_merge_is_cleared_too(spark, tmp_path, folders, store, refresh, monkeypatch):
+def test_merges_go_only_on_request_and_leave_no_staged_record(spark, tmp_path, folders, store, refresh, monkeypatch):
     write_file(tmp_path / "sent/a.csv", FULL_HEADER, OWN)
     refresh()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(MergedLayer, "_publish", stop)
         upsert_silver(feed(spark, record(1, "later", 1)), folders.silver)
-    assert files_naming_the_buyer(f"{folders.silver}.merges")
-    assert [count.rows_after for count in erase_buyer(spark, BUYER, folders, store)] == [0] * 4
+    with pytest.raises(ValueError, match="nothing was erased"):
+        erase_buyer(spark, BUYER, folders, store)
+    assert files_naming_the_buyer(f"{folders.silver}.merges") and files_naming_the_buyer(folders.bronze)
+
+    assert [count.rows_after for count in erase_buyer(spark, BUYER, folders, store, drop_merges=True)] == [0] * 4
     assert files_naming_the_buyer(tmp_path / "layers", store.location) == []

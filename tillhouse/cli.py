@@ -127,7 +127,8 @@ def extend(spark: SparkSession, args: Namespace) -> None:
 def erase(spark: SparkSession, args: Namespace) -> None:
     """Erase a buyer from bronze, silver, gold and the serving table, and log each layer's rows before and after."""
     buyer, folders = Buyer(args.firstname, args.lastname, args.birthday), LayerFolders.under(args.root)
-    erase_buyer(spark, buyer, folders, _published_store(spark, args), bind=args.bind, multiline=args.multiline)
+    store = _published_store(spark, args)
+    erase_buyer(spark, buyer, folders, store, bind=args.bind, multiline=args.multiline, drop_merges=args.drop_merges)
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -224,6 +225,7 @@ _ARGUMENTS = {
     "--multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "--field": {"action": "append", "default": [], "type": str.lower, "help": "an undeclared CSV field to keep"},
     "--rebuild": {"action": "store_true", "help": "also rebuild layers that are up to date"},
+    "--drop-merges": {"action": "store_true", "help": "rebuild the layers even if that undoes merged deliveries"},
     "--interval": {"help": "keep running, e.g. '1 minute'; otherwise stop when nothing is waiting"},
     "--batch-bytes": {"type": int, "help": "work through a backlog in batches of about this many bytes"},
     "--start-from": {"help": "the layer whose totals a new folder starts with"},
@@ -251,7 +253,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     publish: ("gold", *_STORE, "--buckets"),
     star: ("gold", "dest"),
     extend: ("source", "root", "--field", *_CSV, *_STORE),
-    erase: ("root", "firstname", "lastname", "birthday", *_CSV, *_STORE),
+    erase: ("root", "firstname", "lastname", "birthday", "--drop-merges", *_CSV, *_STORE),
     audit: ("source", *_RESULT),
     quarantine: ("bronze", "dest", *_CSV),
     lookup: ("--id", "--last-name", *_STORE, *_RESULT),

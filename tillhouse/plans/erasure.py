@@ -44,16 +44,21 @@ def erase_buyer(
     *,
     bind: Binding = "position",
     multiline: bool = False,
+    drop_merges: bool = False,
 ) -> list[LayerCount]:
     """Remove the records that ``without_buyer`` drops from bronze, and rebuild the other layers with no gate.
 
     Bronze is read as the refresh that landed it read it; ``bind`` and ``multiline`` apply if none did.
-    Erasing again changes no row, and finishes an erasure that was interrupted. Like a full refresh, this
-    undoes merged deliveries: take the buyer out of their feed and merge it again.
+    Erasing again changes no row, and finishes an erasure that was interrupted.
+
+    What was merged into a layer is not in bronze and would be lost, so such a layer raises ``ValueError``
+    before any write. With ``drop_merges`` it is rebuilt anyway, and the feed can be merged again without the buyer.
 
     The delivered export is not touched. The layers keep their stamps, so a refresh lands it again only
     if it changes or ``rebuild`` is asked for.
     """
+    if not drop_merges and any(MergedLayer(spark, folder).has_merges() for folder in (folders.silver, folders.gold)):
+        raise ValueError("nothing was erased: rebuilding from bronze would drop the merges into silver or gold")
     staged = f"{folders.bronze.rstrip('/')}.remaining"
     if is_written(spark, staged) and not is_written(spark, folders.bronze):
         _publish_lines(spark, staged, folders.bronze)
