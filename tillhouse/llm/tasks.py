@@ -38,6 +38,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         cuts = [*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(batch)]
         for first, end in zip(cuts, cuts[1:]):
             yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and Arrow would keep the memory that their largest batch needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], results: pa.Schema) -> DataFrame:

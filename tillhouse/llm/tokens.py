@@ -6,15 +6,15 @@ import os
 import zlib
 from array import array
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.words import bounds_of, is_not_space, owners_of, places_of, strings_of, utf8_bytes
+from tillhouse.llm.words import bounds_of, hash_words, is_not_space, owners_of, places_of, strings_of, utf8_bytes
 
-# A worker remembers the IDs of this many words of up to this many characters, in about 150 MB.
+# A worker remembers the IDs of this many words of up to this many characters, typically in 40 MB.
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 128
@@ -44,7 +44,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._literal_specials = literal_specials
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = _KnownWords()
         self.end_id = end_id
         self.largest_id = max(end_id, self._tokenizer.get_vocab_size() - 1)
         probe = " ".join([_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())])
@@ -55,21 +55,21 @@ class Encoder:
         """The unsigned 32-bit IDs of all texts end to end, and the bounds of each text in them."""
         words, word_bounds = _cut_into_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        entries = pa.array([*self._look_up(distinct), array("I", [self.end_id]).tobytes()], pa.large_binary())
+        end = pa.array([array("I", [self.end_id]).tobytes()], pa.large_binary())
+        entries = pa.concat_arrays([self._look_up(coded.dictionary.cast(pa.large_string())), end])
         order = np.insert(coded.indices.to_numpy(), word_bounds[1:], len(entries) - 1)
         content, bounds = utf8_bytes(entries.take(order))
         return content.view(np.uint32), bounds[word_bounds + np.arange(len(word_bounds))] // 4
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        found = self._remembered.get(words)
+        unknown = words.filter(found.is_null())
+        missing = unknown.to_numpy(zero_copy_only=False).tolist()
         step = _WORDS_PER_CALL if self._by_word else 1
         computed = [ids for at in range(0, len(missing), step) for ids in self._tokenize(missing[at : at + step])]
-        short = (entry for entry in zip(missing, computed) if len(entry[0]) <= _REMEMBERED_LENGTH)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-        new = iter(computed)
-        return [next(new) if ids is None else ids for ids in found]
+        new = pa.array(computed, pa.large_binary())
+        self._remembered.add(unknown, new)
+        return pc.replace_with_mask(found, found.is_null(), new)
 
     def _tokenize(self, words: list[str]) -> list[bytes]:
         """The IDs of each word on its own. One call for many words costs half as much as a call for each."""
@@ -81,6 +81,35 @@ class Encoder:
         return [ids[first:end] for first, end in zip(bounds, bounds[1:])]
 
 
+class _KnownWords:
+    """The token IDs of words, in flat arrays that take a fraction of a dictionary's memory."""
+
+    def __init__(self) -> None:
+        # The hashes are sorted. The highest possible one stands for no word and ends every search.
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = pa.nulls(1, pa.large_string()), pa.nulls(1, pa.large_binary())
+
+    def get(self, words: pa.Array) -> pa.Array:
+        """Each word's IDs, or null. The words themselves are compared, so equal hashes do no harm."""
+        hashes = hash_words(pc.utf8_slice_codeunits(words, 0, _REMEMBERED_LENGTH))[0]
+        entries = self._entries[np.searchsorted(self._hashes, hashes)]
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(entries), words), entries, 0))
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember the short ones among new words, as far as there is room."""
+        room = _REMEMBERED_WORDS + 1 - len(self._words)
+        chosen = np.flatnonzero(pc.utf8_length(words).to_numpy() <= _REMEMBERED_LENGTH)[:room]
+        if not len(chosen):
+            return
+        hashes = hash_words(words.take(chosen))[0]
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.take(chosen)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(chosen)])
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before the last white space ahead of a word, and between an ASCII letter and punctuation.
 
