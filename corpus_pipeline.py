@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py FOLDER OUT
+    python corpus_pipeline.py [--sequences] FOLDER OUT
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 whose ``documents`` and ``labels`` the classifiers learn from. All but the last return documents.
@@ -9,6 +9,7 @@ whose ``documents`` and ``labels`` the classifiers learn from. All but the last
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm import mixing, near_duplicates, packing, quality, queries, toxicity
 from tillhouse.llm.frames import boxed, unboxed
 from tillhouse.session import build_session
+from tillhouse.sources.files import StoragePath
 from tillhouse.sources.workspace import intermediate_tables, materialize
 
 
@@ -64,20 +66,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, each as its ``sequence_id`` and its token ``ids``, without padding."""
+    docs = _apply(spark, sf_dir, STAGES[:-1])
+    packed = packing.pack_documents(docs, queries.word_encoder(), queries.SEQUENCE_TOKENS, keep_ids=True)
+    return packing.assemble_sequences(packed)
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = queries.documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
-    parser.add_argument("out", help="a new folder for the packed pieces")
-    args = parser.parse_args()
+    parser.add_argument("out", help="a new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write token IDs instead of the places of the pieces")
+    args = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
+    if StoragePath(spark, args.out).exists():
+        parser.error(f"{args.out} exists already")
+    job = training_sequences if args.sequences else run
     with intermediate_tables(spark):
-        run(spark, args.folder).write.parquet(args.out)
+        job(spark, args.folder).write.parquet(args.out)
 
 
 if __name__ == "__main__":
