@@ -39,10 +39,28 @@ def test_one_period_repeats_as_earliest_deadline_first_would_go_on(turns):
     assert [source for _, source in period] * 2 == simulate(turns, 2 * sum(turns))
 
 
-def test_weights_are_exact_where_a_period_allows():
+def test_weights_are_exact_however_long_their_period():
     assert mixing.turns_per_period([0.7, 0.2, 0.1]) == [7, 2, 1]
-    turns = mixing.turns_per_period([math.pi, 1, 1e-9])
-    assert sum(turns) <= mixing.MAX_PERIOD and turns[2] == 1 and turns[0] / turns[1] == pytest.approx(math.pi, 1e-3)
+    assert mixing.turns_per_period([math.pi, 1, 1e-9]) == [3_141_592_653_589_793, 10**15, 10**6]
+
+
+def test_a_long_mixture_stays_within_a_block_of_the_requested_shares(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SEGMENT_SLOTS", 11_000, raising=False)
+    sizes = {"hot": 20_011, "middle": 9_973, "small": 4}
+    total = sum(sizes.values())
+    mixture = records(mixing.mix_sources(sourced(spark, sizes), sizes).orderBy("position"))
+    assert Counter(row["source"] for row in mixture) == sizes
+    for slot, (row, n) in enumerate(zip(mixture, simulate(list(sizes.values()), total))):
+        share = Fraction(sizes[row["source"]], total)
+        assert (row["slot"], row["source"], row["weight"]) == (slot, list(sizes)[n], float(share))
+        assert (row["release"], row["deadline"]) == (row["block"] // share, math.ceil((row["block"] + 1) / share))
+
+
+def test_a_mixture_may_end_long_before_its_period(spark):
+    mixture = mixing.mix_sources(sourced(spark, {"a": 90, "b": 20}), {"a": math.pi, "b": 1})
+    order = ["ab"[n] for n in simulate([3_141_592_653_589_793, 10**15], 130)]
+    end = [slot for slot, source in enumerate(order) if source == "a"][89]
+    assert rows(mixture, "position", "source") == list(enumerate(order[: end + 1]))
 
 
 def test_blocks_follow_the_simulation_inside_their_windows(spark, at_any_size):

@@ -6,28 +6,31 @@ Every slot goes to the released block with the earliest deadline, so after any n
 source is less than one block away from its share. See Baruah, Cohen, Plaxton and Varvel,
 "Proportionate progress" (1996).
 
-With whole-numbered weights the schedule repeats, so only one period of it is worked out, whatever
-the size of the corpus. Each document then finds its slot by arithmetic on its rank in its source.
+Shares are never rounded. The schedule is worked out up to the end of the mixture, or until it repeats,
+and written to the shared folder in segments, each going on where the last one stopped. That takes one
+step per slot, empty or not. Each document then looks its slot up by its rank in its source.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from enum import Enum
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import boxed, literal_table, quotient, rank_within, unboxed
+from tillhouse.sources.workspace import materialize, materialize_parts
 
-# These two bound the tables that are collected and broadcast.
-MAX_PERIOD = 10_000
+# This bounds the tables that are collected and broadcast.
 MAX_SOURCES = 1_000
+# So many slots of the schedule are in memory at a time. The result does not depend on it.
+SEGMENT_SLOTS = 100_000
 
 _LEFT_OUT = -1
 
@@ -94,71 +97,96 @@ def mix_sources(
     spark = docs.sparkSession
     sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is not None, repr(name)))
     turns = turns_per_period([weights[source] for source in sources])
-    period, schedule = sum(turns) or 1, pfair_period(turns)
+    period = sum(turns)
 
     rows = _numbered(docs, dict.fromkeys(weights, _LEFT_OUT) | {name: n for n, name in enumerate(sources)})
-    sizes = dict(rows.groupBy("number").agg(F.sum(_length(length))).collect())
-    if slots is None:
-        last_blocks = {number: divmod((size - 1) // block_size, turns[number]) for number, size in sizes.items()}
-        slots = max((laps * period + schedule[n][turn] + 1 for n, (laps, turn) in last_blocks.items()), default=0)
+    sizes = materialize(rows.groupBy("number").agg(F.sum(_length(length)).alias("size")), "source-sizes")
+    last_block = quotient(F.col("size") - 1, block_size)
+    horizon = slots
+    if horizon is None:
+        last_blocks = sizes.select("number", last_block).collect()
+        horizon = max((_deadline(block, turns[n], period) for n, block in last_blocks), default=0)
+
+    # A lap is a period, or else so long that a second one would start after the end of the mixture.
+    lap_slots = max(1, min(period, horizon))
+    schedule = _schedule_table(spark, pfair_slots(turns), min(period, lap_slots))
+    shares = [(n, min(own, lap_slots), own / period) for n, own in enumerate(turns)]
+    shares = F.broadcast(literal_table(spark, shares, number="int", turns="long", weight="double"))
+
+    def placed(blocks: DataFrame) -> DataFrame:
+        in_lap = blocks.withColumn("turn", F.col("block") % F.col("turns"))
+        lap_start = quotient(F.col("block"), F.col("turns")) * lap_slots
+        found = in_lap.join(schedule.hint("shuffle_hash"), ["number", "turn"])
+        return found.withColumns({name: lap_start + F.col(name) for name in ("release", "deadline", "slot")})
 
-    def quota(number: int) -> int:
-        blocks = slots // period * turns[number] + bisect_left(schedule[number], slots % period)
-        return min(blocks * block_size, max_epochs * sizes[number])
-
-    quotas = [(number, turns[number], size, quota(number)) for number, size in sizes.items()]
-    quotas = literal_table(spark, quotas, number="int", turns="long", size="long", quota="long")
-    first_slots = [(number, turn, slot) for number, own in enumerate(schedule) for turn, slot in enumerate(own)]
-    first_slots = literal_table(spark, first_slots, number="int", turn="long", first_slot="long")
+    if slots is None:
+        ends = placed(sizes.join(shares, "number").withColumn("block", last_block))
+        slots = ends.agg(F.max(F.col("slot") + 1)).first()[0] or 0
 
+    laps = math.ceil(Fraction(slots, lap_slots))
+    reach = F.least(F.col("turns") * laps * block_size, F.col("size") * max_epochs)
     ties = [F.xxhash64("row.text")] if "text" in docs.columns else []
     drawn = F.col("epoch") * F.col("size") + F.col("rank")
-    block, own_turns = F.col("block"), F.col("turns")
-    mixture = (
+    blocks = (
         rank_within(rows, "number", F.xxhash64(F.lit(seed), "row.doc_id"), ties, width=_length(length))
-        .join(F.broadcast(quotas), "number")
-        .where(F.col("rank") < F.col("quota"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(quota - 1 - rank) div size"))))
+        .join(sizes.select("number", "size"), "number")
+        .join(shares, "number")
+        .withColumn("reach", reach)
+        .where(F.col("rank") < F.col("reach"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(reach - 1 - rank) div size"))))
         .withColumn("block", quotient(drawn, block_size))
-        .withColumn("turn", block % own_turns)
-        .join(F.broadcast(first_slots), ["number", "turn"])
-        .withColumn("weight", own_turns / period)
-        .withColumn("release", quotient(block * period, own_turns))
-        .withColumn("deadline", quotient((block + 1) * period + own_turns - 1, own_turns))
-        .withColumn("slot", quotient(block, own_turns) * period + F.col("first_slot"))
-        .withColumn("position", F.col("slot") * block_size + drawn % block_size)
     )
+    position = F.col("slot") * block_size + drawn % block_size
+    mixture = placed(blocks).where(F.col("slot") < slots).withColumn("position", position)
     return unboxed(mixture, "weight", "epoch", "block", "release", "deadline", "slot", "position")
 
 
 def turns_per_period(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the proportions of ``weights``: exact if their sum can stay within ``MAX_PERIOD``."""
+    """The smallest whole numbers in exactly the proportions of the positive ``weights``."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
     period = math.lcm(*(share.denominator for share in shares))
-    if period > MAX_PERIOD:
-        # Rounding adds at most one turn per source.
-        period = MAX_PERIOD - len(shares)
-    return [max(1, round(share * period)) for share in shares]
+    return [int(share * period) for share in shares]
 
 
 def pfair_period(turns: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period. Equal deadlines go to the earlier source."""
-    period = sum(turns)
     schedule: list[list[int]] = [[] for _ in turns]
-    released_at = defaultdict(list, {0: list(range(len(turns)))})
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for source in released_at.pop(slot, ()):
-            deadline = math.ceil(Fraction((len(schedule[source]) + 1) * period, turns[source]))
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
+    for slot, source, *_ in pfair_slots(turns):
         schedule[source].append(slot)
-        released_at[max(slot + 1, len(schedule[source]) * period // turns[source])].append(source)
     return schedule
 
 
+def pfair_slots(turns: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """``(slot, source, turn, release, deadline)`` for each slot of one period."""
+    period = sum(turns)
+    waiting = [(0, source, 0) for source in range(len(turns))]
+    ready: list[tuple[int, ...]] = []
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            release, source, turn = heapq.heappop(waiting)
+            heapq.heappush(ready, (_deadline(turn, turns[source], period), source, turn, release))
+        deadline, source, turn, release = heapq.heappop(ready)
+        yield slot, source, turn, release, deadline
+        heapq.heappush(waiting, ((turn + 1) * period // turns[source], source, turn + 1))
+
+
+def _deadline(block: int, turns: int, period: int) -> int:
+    return ((block + 1) * period + turns - 1) // turns
+
+
+def _schedule_table(spark: SparkSession, schedule: Iterator[tuple[int, ...]], slots: int) -> DataFrame:
+    """The first ``slots`` entries of ``schedule``, written a segment at a time."""
+    names = ["slot", "number", "turn", "release", "deadline"]
+
+    def segment(start: int) -> DataFrame:
+        cells = np.fromiter(schedule, np.dtype((np.int64, len(names))), min(SEGMENT_SLOTS, slots - start))
+        return spark.createDataFrame(pa.table(dict(zip(names, cells.T))))
+
+    return materialize_parts(segment(0), map(segment, range(SEGMENT_SLOTS, slots, SEGMENT_SLOTS)), "schedule")
+
+
 def _numbered(docs: DataFrame, numbers: Mapping[Source, int]) -> DataFrame:
     """The boxed documents that take part, each with the ``number`` of its source."""
     named = (entry for entry in numbers.items() if entry[0] is not Pool.OTHERS)

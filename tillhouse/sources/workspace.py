@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,6 +53,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_parts(first: DataFrame, rest: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like ``materialize``, for a table whose parts are made and written one after the other."""
+    folder = new_folder(first.sparkSession, label)
+    _made_in_scope.get([]).append(folder)
+    first.write.parquet(folder)
+    for part in rest:
+        part.write.parquet(folder, mode="append")
+    return first.sparkSession.read.schema(first.schema).parquet(folder)
+
+
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` makes inside the block, and nothing else, at its end.
