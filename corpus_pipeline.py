@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.llm import mixing, near_duplicates, packing, quality, queries, toxicity
 from tillhouse.llm.frames import boxed, unboxed
@@ -43,10 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     No document is repeated, since that would undo the stage before. The rows come in training order.
     """
-    sizes = mixing.source_sizes(docs)
-    quotas = mixing.tempered_quotas(sizes, anchor=fmean(sizes.values() or [1]), max_epochs=1)
+    quotas = mixing.tempered_quotas(mixing.size_table(docs), anchor=F.avg("size"), max_epochs=1)
+    total = quotas.agg(F.sum("quota")).first()[0] or 0
     rows = boxed(docs).select("row", "row.doc_id", "row.source")
-    mixture = mixing.mix_sources(rows, quotas, slots=sum(quotas.values()), max_epochs=1)
+    mixture = mixing.mix_sources(rows, quotas, slots=total, max_epochs=1)
     return unboxed(mixture.orderBy("position"))
 
 

@@ -111,11 +111,31 @@ def test_negative_weights_are_refused(spark):
         mixing.mix_sources(sourced(spark, {"a": 1}), {"a": -1})
 
 
-def test_a_long_tail_of_sources_is_mixed_as_one(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
+@given(st.lists(st.tuples(st.integers(1, 9), st.integers(1, 3)), min_size=1, max_size=4))
+def test_a_team_is_scheduled_as_its_members_would_be_alone(teams):
+    turns = [own for own, members in teams for _ in range(members)]
+    assert [source for _, source, *_ in mixing.pfair_slots(*zip(*teams))] == simulate(turns, sum(turns))
+
+
+def test_every_source_of_a_long_tail_has_its_own_share(spark, tmp_path, as_if_large):
+    sizes = {"hot": 36, None: 9} | {f"site{n}": (1, 4)[n % 2] for n in range(1_300)}
+    quotas = {source: {36: 36, 9: 18, 4: 12, 1: 4}[size] for source, size in sizes.items()}
+    total, served = sum(quotas.values()), Counter()
+    sourced(spark, sizes).write.parquet(f"{tmp_path}/documents.parquet")
+    mixture = rows(queries.source_mixture(spark, str(tmp_path)), "position", "source", "weight", "doc_id")
+    for slot, (position, source, weight, _) in enumerate(mixture):
+        share = Fraction(quotas[source], total)
+        assert (position, weight) == (slot, float(share))
+        assert share * slot - 1 < served[source] < share * (slot + 1)
+        served[source] += 1
+    assert all(abs(served[source] - Fraction(quota * len(mixture), total)) < 1 for source, quota in quotas.items())
+    assert {doc_id for *_, doc_id in mixture} == set(range(sum(sizes.values())))
+
+
+def test_a_long_tail_of_sources_is_mixed_as_one_on_request(spark):
     docs = sourced(spark, {"a": 20, None: 10, **dict.fromkeys("bcdef", 2)})
-    sizes = mixing.source_sizes(docs)
-    assert sizes == {"a": 20, None: 10, mixing.Pool.OTHERS: 10}
+    assert mixing.source_sizes(docs) == {"a": 20, None: 10, **dict.fromkeys("bcdef", 2)}
+    sizes = {"a": 20, None: 10, mixing.Pool.OTHERS: 10}
     assert values(mixing.mix_sources(docs, sizes), "doc_id") == list(range(40))
     assert values(mixing.mix_sources(docs, {"a": 0, mixing.Pool.OTHERS: 1}), "doc_id") == list(range(20, 40))
 

@@ -9,6 +9,10 @@ source is less than one block away from its share. See Baruah, Cohen, Plaxton an
 Shares are never rounded. The schedule is worked out up to the end of the mixture, or until it repeats,
 and written to the shared folder in segments, each going on where the last one stopped. That takes one
 step per slot, empty or not. Each document then looks its slot up by its rank in its source.
+
+Sources of equal weight have equal windows, so they can be scheduled as a team whose members take each
+turn one after the other. Whole quotas that sum to ``n`` have fewer than ``sqrt(2 * n)`` different values,
+which keeps the scheduler small however many sources there are.
 """
 
 from __future__ import annotations
@@ -18,17 +22,19 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from enum import Enum
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.llm.frames import boxed, literal_table, quotient, rank_within, unboxed
 from tillhouse.sources.workspace import materialize, materialize_parts
 
-# This bounds the tables that are collected and broadcast.
-MAX_SOURCES = 1_000
+# So many sources of a quota table, the first by name, are each a team alone. It only decides between equal deadlines.
+TIES_BY_NAME = 1_000
 # So many slots of the schedule are in memory at a time. The result does not depend on it.
 SEGMENT_SLOTS = 100_000
 
@@ -44,30 +50,31 @@ class Pool(Enum):
 Source = str | None | Pool
 
 
-def source_sizes(docs: DataFrame, length: str | None = None) -> dict[Source, int]:
-    """Each source's size as ``mix_sources`` measures it. Beyond ``MAX_SOURCES``, the smallest are pooled."""
+def size_table(docs: DataFrame, length: str | None = None) -> DataFrame:
+    """Every ``source`` with its ``size`` as ``mix_sources`` measures it."""
     source, size = F.col("row.source").cast("string").alias("source"), F.sum(_length(length)).alias("size")
-    largest = boxed(docs).groupBy(source).agg(size).orderBy(F.desc("size"), "source").take(MAX_SOURCES + 1)
-    if len(largest) <= MAX_SOURCES:
-        return dict(largest)
-    named = dict(largest[: MAX_SOURCES - 1])
-    return {**named, Pool.OTHERS: boxed(docs).agg(size).first().size - sum(named.values())}
+    return materialize(boxed(docs).groupBy(source).agg(size), "sources")
+
+
+def source_sizes(docs: DataFrame, length: str | None = None) -> dict[Source, int]:
+    """All of ``size_table`` in memory, for choosing weights by hand."""
+    return dict(size_table(docs, length).collect())
 
 
-def tempered_quotas(
-    sizes: Mapping[Source, int], anchor: float, *, exponent: float = 0.5, max_epochs: int = 4
-) -> dict[Source, int]:
-    """How much to draw from each source, in proportion to its size to the power ``exponent``.
+def tempered_quotas(sizes: DataFrame, anchor: Column, *, exponent: float = 0.5, max_epochs: int = 4) -> DataFrame:
+    """The ``quota`` to draw from each ``source``, in proportion to its ``size`` to the power ``exponent``.
 
-    A source of the size ``anchor`` is used once. Larger ones are thinned, and smaller ones are
-    repeated up to ``max_epochs`` times.
+    A source of the size ``anchor``, a constant or an aggregate over ``sizes``, is used once. Larger
+    ones are thinned, and smaller ones are repeated up to ``max_epochs`` times.
     """
-    return {source: min(max_epochs * n, round(anchor * (n / anchor) ** exponent)) for source, n in sizes.items()}
+    size, once = F.col("size"), float(sizes.agg(anchor).first()[0] or 1)
+    tempered = F.rint(once * F.pow(size / once, exponent)).cast("long")
+    return sizes.select("source", F.least(size * max_epochs, tempered).alias("quota"))
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Mapping[Source, float] | DataFrame,
     *,
     slots: int | None = None,
     block_size: int = 1,
@@ -77,6 +84,8 @@ def mix_sources(
 ) -> DataFrame:
     """Draw a mixture of ``slots`` blocks, each ``block_size`` documents of one ``source``.
 
+    ``weights`` is a mapping, or a table of any length with one whole-numbered ``quota`` per ``source``.
+
     By default the mixture is just long enough to use every document. Each source is read in a
     seeded random order and starts over when it runs out. If it has no documents, or has been read
     ``max_epochs`` times, its further places stay empty; otherwise the positions are gapless.
@@ -90,28 +99,25 @@ def mix_sources(
     its own or that of ``Pool.OTHERS``. Repeated rows count as separate documents, and the text plays
     no part but to order equal IDs.
     """
-    if block_size < 1 or max_epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size and max_epochs must be positive, and weights finite and not negative")
-    if len(weights) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} sources can have their own weight; give the rest as Pool.OTHERS")
+    if block_size < 1 or max_epochs < 1:
+        raise ValueError("block_size and max_epochs must be positive")
     spark = docs.sparkSession
-    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is not None, repr(name)))
-    turns = turns_per_period([weights[source] for source in sources])
-    period = sum(turns)
+    rows, teams = _numbered(docs, weights)
+    turns, members = turns_per_period([weight for weight, _ in teams]), [count for _, count in teams]
+    period = sum(own * count for own, count in zip(turns, members))
 
-    rows = _numbered(docs, dict.fromkeys(weights, _LEFT_OUT) | {name: n for n, name in enumerate(sources)})
-    sizes = materialize(rows.groupBy("number").agg(F.sum(_length(length)).alias("size")), "source-sizes")
+    sizes = materialize(rows.groupBy("team", "number").agg(F.sum(_length(length)).alias("size")), "source-sizes")
     last_block = quotient(F.col("size") - 1, block_size)
     horizon = slots
     if horizon is None:
-        last_blocks = sizes.select("number", last_block).collect()
+        last_blocks = sizes.groupBy("team").agg(F.max(last_block)).collect()
         horizon = max((_deadline(block, turns[n], period) for n, block in last_blocks), default=0)
 
     # A lap is a period, or else so long that a second one would start after the end of the mixture.
     lap_slots = max(1, min(period, horizon))
-    schedule = _schedule_table(spark, pfair_slots(turns), min(period, lap_slots))
+    schedule = _schedule_table(spark, pfair_slots(turns, members), min(period, lap_slots))
     shares = [(n, min(own, lap_slots), own / period) for n, own in enumerate(turns)]
-    shares = F.broadcast(literal_table(spark, shares, number="int", turns="long", weight="double"))
+    shares = F.broadcast(literal_table(spark, shares, team="int", turns="long", weight="double"))
 
     def placed(blocks: DataFrame) -> DataFrame:
         in_lap = blocks.withColumn("turn", F.col("block") % F.col("turns"))
@@ -120,7 +126,7 @@ def mix_sources(
         return found.withColumns({name: lap_start + F.col(name) for name in ("release", "deadline", "slot")})
 
     if slots is None:
-        ends = placed(sizes.join(shares, "number").withColumn("block", last_block))
+        ends = placed(sizes.join(shares, "team").withColumn("block", last_block))
         slots = ends.agg(F.max(F.col("slot") + 1)).first()[0] or 0
 
     laps = math.ceil(Fraction(slots, lap_slots))
@@ -130,7 +136,7 @@ def mix_sources(
     blocks = (
         rank_within(rows, "number", F.xxhash64(F.lit(seed), "row.doc_id"), ties, width=_length(length))
         .join(sizes.select("number", "size"), "number")
-        .join(shares, "number")
+        .join(shares, "team")
         .withColumn("reach", reach)
         .where(F.col("rank") < F.col("reach"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("(reach - 1 - rank) div size"))))
@@ -153,23 +159,30 @@ def turns_per_period(weights: Sequence[float]) -> list[int]:
 def pfair_period(turns: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period. Equal deadlines go to the earlier source."""
     schedule: list[list[int]] = [[] for _ in turns]
-    for slot, source, *_ in pfair_slots(turns):
+    for slot, source, *_ in pfair_slots(turns, [1] * len(turns)):
         schedule[source].append(slot)
     return schedule
 
 
-def pfair_slots(turns: Sequence[int]) -> Iterator[tuple[int, ...]]:
-    """``(slot, source, turn, release, deadline)`` for each slot of one period."""
-    period = sum(turns)
-    waiting = [(0, source, 0) for source in range(len(turns))]
+def pfair_slots(turns: Sequence[int], members: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """``(slot, source, turn, release, deadline)`` for each slot of one period.
+
+    Team ``n`` is ``members[n]`` sources with ``turns[n]`` turns each. Sources are numbered team by team.
+    """
+    period = sum(own * count for own, count in zip(turns, members))
+    first_sources, served = list(accumulate(members, initial=0)), [0] * len(turns)
+    waiting = [(0, team, 0) for team in range(len(turns))]
     ready: list[tuple[int, ...]] = []
     for slot in range(period):
         while waiting and waiting[0][0] <= slot:
-            release, source, turn = heapq.heappop(waiting)
-            heapq.heappush(ready, (_deadline(turn, turns[source], period), source, turn, release))
-        deadline, source, turn, release = heapq.heappop(ready)
-        yield slot, source, turn, release, deadline
-        heapq.heappush(waiting, ((turn + 1) * period // turns[source], source, turn + 1))
+            release, team, turn = heapq.heappop(waiting)
+            heapq.heappush(ready, (_deadline(turn, turns[team], period), team, turn, release))
+        deadline, team, turn, release = ready[0]
+        yield slot, first_sources[team] + served[team], turn, release, deadline
+        served[team] = (served[team] + 1) % members[team]
+        if not served[team]:
+            heapq.heappop(ready)
+            heapq.heappush(waiting, ((turn + 1) * period // turns[team], team, turn + 1))
 
 
 def _deadline(block: int, turns: int, period: int) -> int:
@@ -187,12 +200,36 @@ def _schedule_table(spark: SparkSession, schedule: Iterator[tuple[int, ...]], sl
     return materialize_parts(segment(0), map(segment, range(SEGMENT_SLOTS, slots, SEGMENT_SLOTS)), "schedule")
 
 
-def _numbered(docs: DataFrame, numbers: Mapping[Source, int]) -> DataFrame:
-    """The boxed documents that take part, each with the ``number`` of its source."""
-    named = (entry for entry in numbers.items() if entry[0] is not Pool.OTHERS)
-    listed = F.broadcast(literal_table(docs.sparkSession, named, name="string", number="int"))
+def _numbered(docs: DataFrame, weights: Mapping[Source, float] | DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """The boxed documents that take part, with their source's ``team`` and ``number``; each team's weight and count."""
+    spark, shared = docs.sparkSession, []
+    if isinstance(weights, DataFrame):
+        quotas = weights.select(F.col("source").cast("string").alias("name"), "quota")
+        if not isinstance(quotas.schema["quota"].dataType, IntegralType):
+            raise ValueError("quotas must be whole numbers")
+        weights = dict(quotas.orderBy("name").take(TIES_BY_NAME))
+        alone = literal_table(spark, ([name] for name in weights), alone="string")
+        rest = quotas.join(F.broadcast(alone), F.col("name").eqNullSafe(F.col("alone")), "left_anti")
+        shared = sorted(rest.where(F.col("quota") != 0).groupBy("quota").count().collect())
+    sources = sorted((source for source in weights if weights[source]), key=lambda name: (name is not None, repr(name)))
+    teams = [(weights[source], 1) for source in sources] + shared
+    if not all(0 < weight < math.inf for weight, _ in teams):
+        raise ValueError("weights must be finite and not negative")
+
+    numbers = dict.fromkeys(weights, _LEFT_OUT) | {name: n for n, name in enumerate(sources)}
+    others = numbers.pop(Pool.OTHERS, _LEFT_OUT)
+    named = ((name, n, n) for name, n in numbers.items())
+    listed = literal_table(spark, named, name="string", team="int", number="long")
+    if shared:
+        firsts = list(accumulate((count for _, count in teams), initial=0))
+        starts = [(quota, team, firsts[team]) for team, (quota, _) in enumerate(shared, len(sources))]
+        starts = F.broadcast(literal_table(spark, starts, quota="long", team="int", start="long"))
+        ranked = rank_within(rest.join(starts, "quota"), "team", F.xxhash64("name"), [F.col("name")])
+        listed = materialize(listed.union(ranked.select("name", "team", F.col("start") + F.col("rank"))), "teams")
+    else:
+        listed = F.broadcast(listed)
     rows = boxed(docs).join(listed, F.col("row.source").cast("string").eqNullSafe(F.col("name")), "left")
-    return rows.fillna({"number": numbers.get(Pool.OTHERS, _LEFT_OUT)}).where(F.col("number") != _LEFT_OUT)
+    return rows.fillna({"team": others, "number": others}).where(F.col("number") != _LEFT_OUT), teams
 
 
 def _length(column: str | None) -> Column:

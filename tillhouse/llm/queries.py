@@ -64,8 +64,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order with sources weighted by the root of their size, long enough to use every document."""
     docs = documents(spark, data_dir).select("doc_id", "source")
-    sizes = mixing.source_sizes(docs)
-    return mixing.mix_sources(docs, mixing.tempered_quotas(sizes, anchor=max(sizes.values(), default=1)))
+    return mixing.mix_sources(docs, mixing.tempered_quotas(mixing.size_table(docs), anchor=F.max("size")))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
