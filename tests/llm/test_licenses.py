@@ -57,6 +57,14 @@ def test_every_rule_fires_on_its_own_sentences_wrapped_in_a_comment(spark):
     assert rows(found) == [(n, [rule.license], rule.category, spoken[n]) for n, rule in enumerate(RULES)]
 
 
+def test_every_rule_fires_in_columns_as_narrow_as_a_word(spark):
+    spoken = [[step.rstrip("?").split("|")[-1] for step in rule.sentences.split()] for rule in RULES]
+    columns = [textwrap.TextWrapper(width, break_long_words=False) for width in (25, 1)]
+    texts = ["\n".join(column.fill(SENTENCES[name]) for name in own) for column in columns for own in spoken]
+    expected = [([rule.license], rule.category, own) for rule, own in zip(RULES, spoken)] * 2
+    assert [row[1:] for row in rows(scan_licenses(documents(spark, enumerate(texts))))] == expected
+
+
 def test_known_sentences_are_distinct_and_none_is_lost_to_the_cues():
     assert len(set(map(normalise, SENTENCES.values()))) == len(SENTENCES)
     assert all(re.search(CUES, sentence.lower()) for sentence in SENTENCES.values())

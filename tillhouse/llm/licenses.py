@@ -21,9 +21,8 @@ from tillhouse.llm.license_rules import CATEGORIES, CUES, REWRITES, REWRITTEN_LA
 
 _FRAGMENT_END = r"[\n\r]|[.!?:;](?=\s)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
-# No known sentence is longer than this, with the names that may stand in it, or is wrapped over more lines.
+# No known sentence is longer than this, with the names that may stand in it.
 _MAX_SENTENCE_CHARS = 600
-_MAX_FRAGMENTS = 16
 # The sentences of a rule may be so many fragments apart, such as list numbers, a title or an address.
 _MAX_GAP = 4
 
@@ -74,8 +73,26 @@ def _fragments(text: Column) -> Column:
     return F.array_remove(F.transform(parts, lambda part: F.trim(F.regexp_replace(part, _NOT_A_WORD, " "))), "")
 
 
+def _earliest_start(fragments: Column, last: Column) -> Column:
+    """How far back a run that ends with fragment ``last`` can start before it is longer than any sentence."""
+
+    def extend(run: Column, place: Column) -> Column:
+        chars = run["chars"] + 1 + F.length(F.get(fragments, place))
+        first = F.when(chars <= _MAX_SENTENCE_CHARS, place).otherwise(run["first"])
+        longer = F.struct(first.alias("first"), chars.alias("chars"))
+        return F.when(run["chars"] < _MAX_SENTENCE_CHARS, longer).otherwise(run)
+
+    # Each fragment adds at least a character and a space, so none further back can fit.
+    backwards = F.sequence(last, F.greatest(last - _MAX_SENTENCE_CHARS // 2, F.lit(0)), F.lit(-1))
+    return F.aggregate(backwards, F.struct(last.alias("first"), F.lit(-1).alias("chars")), extend)["first"]
+
+
 def _known_sentences(fragments: Column) -> Column:
-    """``(first, end, id)`` of each known sentence, counted in fragments. Of two that overlap, the longer wins."""
+    """``(first, end, id, core)`` of each known sentence, counted in fragments. Of two that overlap, the longer wins.
+
+    A free opening, such as a program's name, can take in short lines of the sentence before. So only the
+    fragments from ``core`` on, without which the sentence is not recognised, count as overlapping.
+    """
     known = {normalise(sentence): identifier for identifier, sentence in SENTENCES.items()}
     last_words = {_words(sentence)[-1] for sentence in (*known, *SENTENCES.values())} | set(REWRITTEN_LAST_WORDS)
 
@@ -83,17 +100,21 @@ def _known_sentences(fragments: Column) -> Column:
         normalised = reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), REWRITES, words)
         return F.when((F.length(words) <= _MAX_SENTENCE_CHARS) & words.rlike(CUES), _literal_map(known)[normalised])
 
+    def longest(matches: Column) -> Column:
+        hit = F.get(matches, 0)
+        return hit.withField("core", F.array_max(F.filter(matches, lambda one: one["id"] == hit["id"])["first"]))
+
     def longest_up_to(fragment: Column, last: Column) -> Column:
         def run(first: Column) -> Column:
             identifier = _with(F.array_join(F.slice(fragments, first + 1, last + 1 - first), " "), identify)
             return F.struct(first.alias("first"), (last + 1).alias("end"), identifier.alias("id"))
 
-        runs = F.transform(F.sequence(F.greatest(last + 1 - _MAX_FRAGMENTS, F.lit(0)), last), run)
+        runs = F.transform(F.sequence(_earliest_start(fragments, last), last), run)
         may_end = F.substring_index(fragment, " ", -1).isin(sorted(last_words)) | (F.right(fragment, F.lit(1)) <= "9")
-        return F.when(may_end, F.get(F.filter(runs, lambda one: one["id"].isNotNull()), 0))
+        return F.when(may_end, _with(F.filter(runs, lambda one: one["id"].isNotNull()), longest))
 
     def outlasts_next(hits: Column) -> Column:
-        return F.filter(hits, lambda hit, place: F.coalesce(F.get(hits, place + 1)["first"] >= hit["end"], F.lit(True)))
+        return F.filter(hits, lambda hit, place: F.coalesce(F.get(hits, place + 1)["core"] >= hit["end"], F.lit(True)))
 
     return _with(F.filter(F.transform(fragments, longest_up_to), lambda hit: hit.isNotNull()), outlasts_next)
 
