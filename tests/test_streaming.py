@@ -10,6 +10,7 @@ from tests.builders import HEADER, SOME_UUID, at, csv_line, feed, record, reques
 from tests.comparison import assert_same_rows
 from tillhouse.operators.lookups import resolve_requests
 from tillhouse.plans.totals import read_sales_totals
+from tillhouse.session import session_settings
 from tillhouse.sources.layers import write_layer
 from tillhouse.streaming import ingest, lookups, quality, upserts
 from tillhouse.streaming.common import read_feed_stream, read_request_stream
@@ -116,6 +117,37 @@ def test_a_long_stream_of_totals_piles_nothing_up(spark, folders):
     assert values(read_sales_totals(spark, folders.dest), "totalsales") == [7.0 + 8.0 + 9.0] * 2
 
 
+def test_running_totals_touch_only_arriving_ids_and_make_no_python_call_for_each(spark, folders):
+    for records in ([record(number, f"p{number}", 1) for number in range(50)], [record(50, "p7", 2, totalamount="1")]):
+        folders.arrive(feed(spark, *records))
+        running = upserts.start_sales_totals(read_feed_stream(spark, folders.inbox), folders.dest, folders.checkpoint)
+        running.awaitTermination()
+    (state,) = running.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal, state.numRowsUpdated) == ("stateStoreSave", 50, 1)
+    assert rows(read_sales_totals(spark, folders.dest), "purchase_count", "totalsales") == [(50, 49 * 12.5 + 1)] * 2
+
+
+def test_a_hot_id_adds_one_version_per_task_to_the_state_of_the_totals(spark, folders):
+    hot = [record(number, "hot", number * 7 % 40, totalamount=str(number)) for number in range(40)]
+    others = [record(40 + number, f"p{number}", 1) for number in range(40)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "6"}):
+        folders.run_feed(spark, upserts.start_sales_totals, *(row for pair in zip(hot, others) for row in pair))
+    state = spark.read.format("statestore").load(folders.checkpoint)
+    assert len({len(row.value[0]) for row in state.collect()}) == 1
+    assert rows(read_sales_totals(spark, folders.dest), "purchase_count", "totalsales") == [(41, 40 * 12.5 + 17)] * 2
+
+
+def test_running_totals_take_back_the_sale_that_counted_not_the_last_to_arrive(spark, folders):
+    arrivals = [(1, 5, "2"), (2, 1, "4"), (3, 6, "8"), (1, 5, "2"), (3, 6, "8"), (4, 6, "NaN"), (5, 7, "16")]
+    totals = []
+    for record_id, hour, amount in arrivals:
+        folders.arrive(feed(spark, record(record_id, "a", hour, totalamount=amount)))
+        stream = read_feed_stream(spark, folders.inbox)
+        upserts.start_sales_totals(stream, folders.dest, folders.checkpoint).awaitTermination()
+        totals.append(set(rows(read_sales_totals(spark, folders.dest), "purchase_count", "totalsales")))
+    assert totals == [{(1, 2.0)}] * 2 + [{(1, 8.0)}] * 3 + [set(), {(1, 16.0)}]
+
+
 def test_late_and_repeated_records_count_once_in_their_own_hour(spark, folders):
     assert quality.read_hourly_quality(spark, folders.dest).isEmpty()
     on_time = [record(number, "a", 0.5, received_at=at(24.5)) for number in range(9)]

@@ -7,25 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from tillhouse.operators.changes import feed_records, newest_purchases
 from tillhouse.operators.cleaning import is_positive, split_address
-from tillhouse.operators.running_totals import SALE_SCHEMA, add_balances, postings, sale
+from tillhouse.operators.running_totals import add_balances, postings, sale
 from tillhouse.plans.totals import stored_balances
 from tillhouse.schema import SILVER_SCHEMA
 from tillhouse.sources.layers import ensure_layer
 from tillhouse.sources.merges import MergedLayer
 from tillhouse.streaming.common import start
 
-_STATE_SCHEMA = "micros bigint, record_id bigint, sale string"
-
 
 def start_gold_upserts(feed: DataFrame, gold: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Let the newest record of each ID replace, add or, without a positive amount, delete its gold row.
@@ -45,7 +41,7 @@ def start_gold_upserts(feed: DataFrame, gold: str, checkpoint: str, interval: st
 def start_sales_totals(feed: DataFrame, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Keep sales totals by type and city in ``folder``, from where ``read_sales_totals`` returns them.
 
-    What each ID last contributed is keyed state, so a batch costs as much as its own records. It
+    The versions of each ID are keyed state, of which a batch reads only those of its own IDs. It
     writes a new edition of the totals, the one before plus its differences, so a replay counts once.
     """
 
@@ -53,32 +49,46 @@ def start_sales_totals(feed: DataFrame, folder: str, checkpoint: str, interval:
         balances = stored_balances(differences.sparkSession, folder)
         balances.write(add_balances(balances.read(batch_id - 1), postings(differences, F.col("sign"))), batch_id)
 
-    return start(feed.sparkSession, _differences(feed).writeStream.foreachBatch(post), checkpoint, interval)
+    writer = _differences(feed).writeStream.outputMode("update").foreachBatch(post)
+    return start(feed.sparkSession, writer, checkpoint, interval)
 
 
 def _differences(feed: DataFrame) -> DataFrame:
-    """For each ID that a batch has news of, its sale as it was (``sign`` -1) and as it is now (``sign`` 1)."""
+    """For each ID whose sale a batch changes, that sale as it was (``sign`` -1) and as it is now (``sign`` 1).
+
+    Built-in aggregates keep the state, because a Python state function costs a call for every ID. They tell
+    only their new value, so the versions are kept with the time of their batch to find the one that was replaced.
+    """
 
     def newest_per_id(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Keyed state has no map-side step, so without this all versions of a hot ID would go to one task.
+        # Without this, all versions of a hot ID would go to one task and into its state. An ID that
+        # recurs is held back to compete in the next Arrow batch too, so a hot one leaves each task once.
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            ordered = batch.sort_by([("micros", "descending"), ("record_id", "descending")])
-            yield ordered.take(pc.index_in(ordered["uniqueid"].unique(), value_set=ordered["uniqueid"]))
-
-    def supersede(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(max(zip(rows.micros.tolist(), rows.record_id.tolist(), rows.sale.tolist())) for rows in arrivals)
-        earlier = state.getOption
-        if earlier is None or newest[:2] > earlier[:2]:
-            state.update(newest)
-            yield pd.DataFrame({"was": [earlier and earlier[2]], "now": [newest[2]]})
-
+            arrived = pa.Table.from_batches([*held, batch])
+            ordered = arrived.sort_by([("micros", "descending"), ("record_id", "descending")])
+            ids, counts = ordered["uniqueid"].value_counts().flatten()
+            newest = ordered.take(pc.index_in(ids, value_set=ordered["uniqueid"]))
+            held = newest.filter(pc.greater(counts, 1)).to_batches()
+            yield from newest.filter(pc.equal(counts, 1)).to_batches()
+        yield from held
+
+    batch_time = F.unix_micros(F.current_timestamp())
     records = split_address(feed_records(feed)).select(
-        "uniqueid", F.unix_micros("record_time").alias("micros"), "record_id", F.to_json(sale()).alias("sale")
+        "uniqueid", F.unix_micros("record_time").alias("micros"), "record_id", sale().alias("sale")
     )
-    return (
+    # The batch time is negated so that a record that is sent again ranks below its first arrival.
+    histories = (
         records.mapInArrow(newest_per_id, records.schema)
+        .select("uniqueid", F.struct("micros", "record_id", (-batch_time).alias("batch"), "sale").alias("version"))
         .groupBy("uniqueid")
-        .applyInPandasWithState(supersede, "was string, now string", _STATE_SCHEMA, "append", "NoTimeout")
+        .agg(F.collect_list("version").alias("versions"))
+        .withColumn("batch", -batch_time)
+    )
+    earlier = F.filter("versions", lambda version: version["batch"] != F.col("batch"))
+    return (
+        histories.select(F.array_max(earlier)["sale"].alias("was"), F.array_max("versions")["sale"].alias("now"))
+        .where(~F.col("was").eqNullSafe(F.col("now")))
         .select(F.explode(F.create_map(F.lit(-1), "was", F.lit(1), "now")).alias("sign", "sale"))
-        .select("sign", F.inline(F.array(F.from_json("sale", SALE_SCHEMA))))
+        .select("sign", "sale.*")
     )
