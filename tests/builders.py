@@ -103,3 +103,11 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: S
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes of local files a session on one machine streams while ``job`` runs."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    before = statistics.getLong("bytesRead")
+    job()
+    return statistics.getLong("bytesRead") - before

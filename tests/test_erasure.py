@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import HEADER, csv_line, feed, raw, record, rows, values, write_file
+from tests.builders import HEADER, bytes_read, csv_line, feed, raw, record, rows, values, write_file
 from tillhouse.operators.erasure import Buyer, without_buyer
 from tillhouse.plans import erasure
 from tillhouse.plans.deliveries import upsert_silver
@@ -15,6 +15,7 @@ from tillhouse.plans.erasure import erase_buyer
 from tillhouse.plans.refresh import LayerFolders, landed_export, run_pipeline
 from tillhouse.sources.catalog import trial_store
 from tillhouse.sources.csv_files import write_pieces
+from tillhouse.sources.layers import scan_layer
 from tillhouse.sources.merges import MergedLayer
 
 BUYER = Buyer("Quirin", "Straße", "1990-02-03")
@@ -80,6 +81,44 @@ def test_other_lines_keep_their_bytes_and_a_displaced_copy_returns(spark, tmp_pa
     assert files_naming_the_buyer(tmp_path / "layers", store.location) == []
 
 
+def test_bronze_is_not_read_again_for_each_count(spark, tmp_path, folders, store, refresh):
+    export = tmp_path / "sent/a.csv"
+    # The surplus field makes bronze so large that reading the other layers does not show.
+    write_file(export, FULL_HEADER, OWN, *[OTHER + "x" * 10_000] * 200)
+    refresh()
+
+    def passes() -> int:
+        return round(bytes_read(spark, lambda: erase_buyer(spark, BUYER, folders, store)) / export.stat().st_size)
+
+    assert passes() <= 4
+    assert passes() == 2
+
+
+@pytest.mark.parametrize("reader", [{}, {"bind": "name"}, {"multiline": True}], ids=["position", "name", "multiline"])
+def test_reported_counts_are_those_of_the_stored_layers(spark, at_any_size, tmp_path, folders, store, refresh, reader):
+    def stored() -> list[int]:
+        layers = landed_export(spark, folders), scan_layer(spark, folders.silver), scan_layer(spark, folders.gold)
+        return [layer.count() for layer in (*layers, store.read())]
+
+    # The damaged lines are made up for the test.
+    odd = ["", " ", "," * 13, "\ufeff", "short", csv_line(""), "," * 13 + "q@example.org"]
+    amounts = [csv_line(f"p{amount}", totalamount=amount) for amount in ("0", "NaN", "")]
+    write_file(tmp_path / "sent/a.csv", FULL_HEADER, OWN, OWN, MISSPELT, *odd, *amounts, OTHER, OTHER)
+    write_file(tmp_path / "sent/b.csv", "\ufeff", FULL_HEADER, OWN.removesuffix("q@example.org"), OTHER)
+    write_file(tmp_path / "sent/c.csv")
+    refresh(**reader)
+    before = stored()
+    counts = erase_buyer(spark, BUYER, folders, store)
+    assert counts == list(zip(("bronze", "silver", "gold", "serving"), before, stored()))
+    assert counts[0].rows_before - counts[0].rows_after == 5
+
+
+def test_an_export_without_records_counts_none(spark, tmp_path, folders, store, refresh):
+    write_file(tmp_path / "sent/a.csv", FULL_HEADER)
+    refresh()
+    assert [count[1:] for count in erase_buyer(spark, BUYER, folders, store)] == [(0, 0)] * 4
+
+
 def test_a_file_of_many_pieces_stays_in_order(spark, as_if_large, tmp_path, folders, store, refresh):
     lines = [f"note,{FULL_HEADER}", *(f"x,{csv_line(f'p{n}') if n % 3 else OWN}" for n in range(900))]
     write_file(tmp_path / "sent/a.csv", *lines)

Stop rereading bronze for each count in erase_buyer

Symptom: An erasure read the bronze CSV seven times, and read silver and gold back only to count what it had just written.
Evidence: On the large input, erase_buyer read 14,245,598 rows in 56 stages with 12 text scans; counting bronze, looking for the buyer, collecting their addresses and counting again were four full passes.
Fix: Take those figures from passes that run anyway: one small tally gives the count, the match and the addresses, and the counts afterwards are observed on the writes. The serving table is still counted where it is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1315 -> 693 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 14.74 -> 9.43 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 218 MB; at 6 GB of input CPU 3783 -> 2837 s, shuffle 12.42 -> 12.42 GB, spill 0.00 -> 0.00 GB, read 89.08 -> 57.11 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1085 -> 695 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 14.67 -> 9.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 218 -> 336 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normal_email
@@ -28,12 +28,28 @@ class Buyer(NamedTuple):
         return F.coalesce((F.col("birthday") == self.birthday) & same_names, F.lit(False))
 
 
-def without_buyer(records: DataFrame, buyer: Buyer) -> DataFrame:
+def tally_records(records: DataFrame, buyer: Buyer) -> DataFrame:
+    """The ``count`` of records by ``is_own`` and e-mail ``address``, which is empty unless it is one of the buyer's."""
+    address = F.coalesce(F.when(F.col("is_own"), normal_email(F.col("email"))), F.lit(""))
+    return records.withColumn("is_own", buyer.matches()).groupBy("is_own", address.alias("address")).count()
+
+
+def without_buyer(
+    records: DataFrame, buyer: Buyer, *, tally: DataFrame | None = None, dropped: Observation | None = None
+) -> DataFrame:
     """``records`` without the buyer's own and those that share an e-mail address with one of them.
 
     The address finds records with a misspelt name or birthday. A shared purchase ID proves nothing,
     since placeholders stand on unrelated records. Nulls match nothing, and repeats of other records stay.
+
+    ``tally`` takes ``tally_records(records, buyer)`` from a caller that has stored it, which spares a pass.
+    ``dropped`` gets the number of ``records`` that were left out, once the result has been computed.
     """
-    records = records.withColumn("_address", normal_email(F.col("email")))
-    addresses = records.where(buyer.matches()).select("_address").dropna().distinct()
-    return lookup_join(records.where(~buyer.matches()), addresses, "_address", "left_anti").drop("_address")
+    if tally is None:
+        tally = tally_records(records, buyer)
+    addresses = tally.where("address != ''").select(F.col("address").alias("_address"), F.lit(True).alias("_covered"))
+    marked = lookup_join(records.withColumn("_address", normal_email(F.col("email"))), addresses, "_address", "left")
+    marked = marked.withColumn("_covered", F.coalesce("_covered", buyer.matches()))
+    if dropped is not None:
+        marked = marked.observe(dropped, F.count_if("_covered").alias("records"))
+    return marked.where(~F.col("_covered")).drop("_address", "_covered")

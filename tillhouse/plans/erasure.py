@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.cleaning import clean_purchases
-from tillhouse.operators.erasure import Buyer, without_buyer
+from tillhouse.operators.cleaning import clean_purchases, is_positive
+from tillhouse.operators.erasure import Buyer, tally_records, without_buyer
 from tillhouse.plans.refresh import LayerFolders, read_stamp, stamped_reader, write_stamp
 from tillhouse.plans.stages import build_gold, publish
 from tillhouse.schema import EXPORT_SCHEMA
@@ -23,7 +24,7 @@ from tillhouse.sources.files import StoragePath, is_written, require_written
 from tillhouse.sources.layers import added_fields, scan_layer, write_layer
 from tillhouse.sources.merges import MergedLayer
 from tillhouse.sources.serving import ServingStore
-from tillhouse.sources.workspace import intermediate_tables
+from tillhouse.sources.workspace import intermediate_tables, materialize
 
 log = logging.getLogger(__name__)
 
@@ -69,23 +70,32 @@ def erase_buyer(
     def records() -> DataFrame:
         return scan_csv(spark, folders.bronze, EXPORT_SCHEMA, **reader)
 
+    # All three are taken in the last stage of a write, where Spark counts a rerun task only once.
+    found, erased, rebuilt = Observation(), Observation(), Observation()
     with intermediate_tables(spark):
-        before = _row_counts(records(), folders, store)
-        if StoragePath(spark, staged).exists() or not records().where(buyer.matches()).isEmpty():
+        totals = F.sum("count").alias("records"), F.bool_or("is_own").alias("has_buyer")
+        tally = materialize(tally_records(records(), buyer).observe(found, *totals), "buyer-tally")
+        bronze_rows = found.get["records"] or 0
+        before = _row_counts(spark, bronze_rows, folders, store)
+        if StoragePath(spark, staged).exists() or found.get["has_buyer"]:
             lines = scan_lines_with_fields(spark, folders.bronze, EXPORT_SCHEMA, **reader)
-            without_buyer(lines, buyer).select(*LINE_COLUMNS).write.parquet(staged, mode="overwrite")
+            remaining = without_buyer(lines, buyer, tally=tally, dropped=erased)
+            remaining.select(*LINE_COLUMNS).write.parquet(staged, mode="overwrite")
+            bronze_rows -= erased.get["records"]
             write_stamp(spark, staged, read_stamp(spark, folders.bronze))
             _publish_lines(spark, staged, folders.bronze)
             StoragePath(spark, staged).remove()
-        write_layer(clean_purchases(records(), _carried_fields(spark, folders)), folders.silver)
+        silver = clean_purchases(records(), _carried_fields(spark, folders))
+        sizes = F.count("*").alias("silver"), F.count_if(is_positive()).alias("gold")
+        write_layer(silver.observe(rebuilt, *sizes), folders.silver)
         build_gold(spark, folders.silver, folders.gold)
         for folder, stamp in stamps.items():
             MergedLayer(spark, folder).refresh_staged_copy()
             write_stamp(spark, folder, stamp)
         publish(spark, folders.gold, store)
-        after = _row_counts(records(), folders, store)
+        after = {"bronze": bronze_rows, **rebuilt.get, "serving": store.read().count()}
 
-    counts = [LayerCount(layer, before[layer], after[layer]) for layer in after]
+    counts = [LayerCount(layer, before[layer], after[layer]) for layer in before]
     for count in counts:
         log.info("%s: %s rows before the erasure, %s after", *count)
     return counts
@@ -102,10 +112,9 @@ def _carried_fields(spark: SparkSession, folders: LayerFolders) -> list[str]:
     return [name for folder in stored[:1] for name in added_fields(spark, folder) if name in EXPORT_SCHEMA.names]
 
 
-def _row_counts(bronze: DataFrame, folders: LayerFolders, store: ServingStore) -> dict[str, int | None]:
-    spark = bronze.sparkSession
+def _row_counts(spark: SparkSession, bronze: int, folders: LayerFolders, store: ServingStore) -> dict[str, int | None]:
     layers = {
         name: scan_layer(spark, folder).count() if is_written(spark, folder) else None
         for name, folder in (("silver", folders.silver), ("gold", folders.gold))
     }
-    return {"bronze": bronze.count(), **layers, "serving": store.read().count()}
+    return {"bronze": bronze, **layers, "serving": store.read().count()}
