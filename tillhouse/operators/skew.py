@@ -106,16 +106,19 @@ def materialize_if_large(df: DataFrame, label: str) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df, label)
 
 
-def split_by_keys(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, key: str, *, key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those where it is not.
 
     The distinct keys are counted and, if their hashes are within the broadcast limit, sent to every task.
     If not, or if ``rows`` is too small for the trouble, all rows are returned as possible matches.
+    ``key_count`` takes the number of keys, or an upper bound, from a caller that knows it already.
     """
     spark = rows.sparkSession
     most = int(spark.conf.get(FILTER_KEYS_SETTING, str(_broadcast_limit(spark) // _BYTES_PER_HASH)))
     hashes = wanted.select(F.xxhash64(key).alias("_wanted_hash")).distinct()
-    if most <= 0 or fits_broadcast(rows) or hashes.count() > most:
+    if most <= 0 or fits_broadcast(rows) or (hashes.count() if key_count is None else key_count) > most:
         return rows, rows.where(F.lit(False))
     hashes, is_wanted = F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted_hash")
     return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")

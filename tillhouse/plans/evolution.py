@@ -13,7 +13,6 @@ from tillhouse.schema import SILVER_COLUMNS
 from tillhouse.sources.layers import added_fields
 from tillhouse.sources.merges import MergedLayer
 from tillhouse.sources.serving import ServingStore
-from tillhouse.sources.workspace import intermediate_tables, materialize
 
 
 def add_fields(raw: DataFrame, fields: Sequence[str], folders: LayerFolders, store: ServingStore) -> None:
@@ -32,7 +31,6 @@ def add_fields(raw: DataFrame, fields: Sequence[str], folders: LayerFolders, sto
 
     served = store.read().columns
     store.add_text_columns([name for name in carried if name not in served])
-    with intermediate_tables(spark):
-        MergedLayer(spark, folders.silver).put(materialize(clean_purchases(raw, carried), "export"))
+    MergedLayer(spark, folders.silver).put(clean_purchases(raw, carried))
     build_gold(spark, folders.silver, folders.gold)
     publish(spark, folders.gold, store)

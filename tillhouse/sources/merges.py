@@ -16,7 +16,7 @@ A full refresh of the layer starts over. A layer takes one writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import fits_broadcast, prefilter, split_by_keys
@@ -70,15 +70,27 @@ class MergedLayer:
             added = news.where(~F.col("deleted")) if "deleted" in news.columns else news
             added = added.select([name for name in stored.columns if name in added.columns])
             merged = _without(stored, news).unionByName(added, allowMissingColumns=True)
-            self._commit(merged, _without(known, news).union(news.select(known.columns)))
+            merged.write.parquet(self._staged, mode="overwrite")
+            self._commit(_without(known, news).union(news.select(known.columns)))
 
     def put(self, rows: DataFrame) -> None:
         """Add or replace one whole row per ID, whatever its age. As after a refresh, any later record wins over it.
 
         Columns that the layer lacks are appended to it, and are null in the rows that stay.
+        ``rows`` is computed once, straight into the staged folder, where the rows that stay then join it.
         """
         known = self._settled_records()
-        self._commit(_without(self.read(), rows).unionByName(rows, allowMissingColumns=True), _without(known, rows))
+        stored, written = self.read(), Observation()
+        # A union with none of the other part's rows gives both parts the same columns.
+        added = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        added.observe(written, F.count("*").alias("rows")).write.parquet(self._staged, mode="overwrite")
+        id_count = written.get["rows"]
+        with intermediate_tables(self.spark):
+            # The IDs are set aside because the folder that they come from is about to grow.
+            ids = materialize(self.spark.read.schema(added.schema).parquet(self._staged).select("uniqueid"), "ids")
+            kept = _without(stored, ids, id_count).unionByName(rows.limit(0), allowMissingColumns=True)
+            kept.write.parquet(self._staged, mode="append")
+            self._commit(_without(known, ids, id_count) if self.has_merges() else known)
 
     def refresh_staged_copy(self) -> None:
         """Bring the copy that an abandoned merge left behind in line with the layer, so that it has no other rows."""
@@ -96,8 +108,7 @@ class MergedLayer:
             self._publish()
         return self._records.read(self._records.newest() if self.has_merges() else None)
 
-    def _commit(self, rows: DataFrame, records: DataFrame) -> None:
-        rows.write.parquet(self._staged, mode="overwrite")
+    def _commit(self, records: DataFrame) -> None:
         self._records.write(records, (self._records.newest() or 0) + 1)
         self._publish()
         StoragePath(self.spark, self._staged).remove()
@@ -122,6 +133,6 @@ def _newer_than(known: DataFrame, records: DataFrame) -> DataFrame:
     return versioned.join(earlier, "uniqueid", "left").where(is_newer).drop("known_version")
 
 
-def _without(rows: DataFrame, changed: DataFrame) -> DataFrame:
-    contested, untouched = split_by_keys(rows, changed, "uniqueid")
+def _without(rows: DataFrame, changed: DataFrame, id_count: int | None = None) -> DataFrame:
+    contested, untouched = split_by_keys(rows, changed, "uniqueid", key_count=id_count)
     return untouched.unionByName(contested.join(changed.select("uniqueid"), "uniqueid", "left_anti"))
