@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -77,6 +78,45 @@ def test_a_byte_order_mark_is_read_back_verbatim_but_is_no_part_of_the_header(sp
     assert values(scan_csv(spark, str(tmp_path / "bronze"), bind="name"), "uniqueid") == ["a"]
 
 
+@pytest.fixture(params=["1", "4m"], ids=["large-files", "small-files"])
+def at_any_file_size(request, spark):
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": request.param}):
+        yield
+
+
+def test_marks_and_empty_files_are_found_at_any_file_size(spark, as_if_large, at_any_file_size, tmp_path):
+    # The odd names and contents are made up for the test.
+    mark, folder = "\ufeff".encode(), tmp_path / "sent 100%"
+    unchanged = {
+        "plain.csv": b"a\n" + mark + b"b\n",
+        "north/März +1 %41 offset=7.csv": mark + b"a\r\n",
+        "007": (mark + HEADER.encode() + b"\n") * 400,
+        "blank.csv": b"\n",
+        "marked blank.csv": mark + b"\n",
+        "twice.csv": mark + mark + b"a\n",
+        "half.csv": mark[:2] + b"\n",
+    }
+    unended = {"no bytes.csv": b"", "only a mark.csv": mark, "short.csv": b"a", "marked short.csv": mark + b"a"}
+    (folder / "north").mkdir(parents=True)
+    for name, content in (unchanged | unended).items():
+        (folder / name).write_bytes(content)
+
+    land_raw(spark, str(folder), str(tmp_path / "bronze"))
+    land_raw(spark, str(tmp_path / "bronze"), str(tmp_path / "copy"))
+    expected = unchanged | {name: content + b"\n" for name, content in unended.items()} | {"only a mark.csv": b"\n"}
+    assert landed_files(tmp_path / "bronze") == landed_files(tmp_path / "copy") == expected
+    land_raw(spark, str(folder / "007"), str(tmp_path / "single"))
+    assert landed_files(tmp_path / "single") == {"007": unchanged["007"]}
+
+
+def test_compressed_files_are_unpacked_also_when_empty(spark, at_any_file_size, tmp_path):
+    write_file(tmp_path / "sent/a.csv", "\ufeffa")
+    (tmp_path / "sent/b.csv.gz").write_bytes(gzip.compress(b"b\n"))
+    (tmp_path / "sent/c.csv.gz").write_bytes(gzip.compress(b""))
+    land_raw(spark, str(tmp_path / "sent"), str(tmp_path / "bronze"))
+    assert landed_files(tmp_path / "bronze") == {"a.csv": "\ufeffa\n".encode(), "b.csv.gz": b"b\n", "c.csv.gz": b"\n"}
+
+
 def test_a_file_without_a_byte_is_landed_and_audited_as_empty(spark, tmp_path):
     write_file(tmp_path / "sent/a.csv", HEADER)
     write_file(tmp_path / "sent/no bytes.csv")

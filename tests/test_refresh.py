@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import HEADER, csv_line, feed, record, rows, values, write_file
+from tests.builders import HEADER, bytes_read, csv_line, feed, record, rows, values, write_file
 from tillhouse.plans import refresh
 from tillhouse.plans.deliveries import upsert_silver
 from tillhouse.plans.refresh import LayerFolders, StageFailed, run_pipeline
 from tillhouse.plans.stages import RetentionError, build_gold, build_silver, publish
+from tillhouse.session import session_settings
 from tillhouse.sources.catalog import trial_store
 from tillhouse.sources.layers import scan_layer
 
@@ -65,6 +66,15 @@ def test_finished_layers_are_reused_until_something_changes(spark, site):
     assert site.ids() == [["old"]] * 3
 
 
+@pytest.mark.parametrize("mark", ["", "\ufeff"], ids=["plain", "marked"])
+def test_a_large_export_is_read_once_each_to_land_gate_and_clean_it(spark, tmp_path, mark):
+    site = Site(spark, tmp_path)
+    # The surplus field makes the export so large that reading the later layers does not show.
+    write_file(site.export, mark + HEADER, *(f"{csv_line(f'p{number}')},{'x' * 10_000}" for number in range(500)))
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "4m"}):
+        assert round(bytes_read(spark, site.refresh) / site.export.stat().st_size) == 3
+
+
 def test_a_failed_gate_keeps_everything_that_is_served(site):
     site.deliver(*(csv_line(f"p{number}") for number in range(8)), csv_line("p0"))
     with pytest.raises(StageFailed, match="8 of 9 rows") as failure:

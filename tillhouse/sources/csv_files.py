@@ -16,6 +16,7 @@ wide one, so it is used only for files with line breaks inside their fields.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from typing import Literal, get_args
 
@@ -35,7 +36,7 @@ from tillhouse.functions.csv_text import (
 )
 from tillhouse.operators.skew import lookup_join
 from tillhouse.schema import RAW_SCHEMA, struct_of
-from tillhouse.sources.files import StoragePath, listing_in_batches, require_apart
+from tillhouse.sources.files import StoragePath, first_bytes, listing_in_batches, require_apart
 from tillhouse.sources.workspace import materialize
 
 Binding = Literal["position", "name"]
@@ -50,13 +51,17 @@ LINE_COLUMNS = ("source_file", "split", "line_id", "line_text")
 _FIRST_PIECES = "offset=0"
 _PIECE_COLUMNS = struct_of({"offset": T.LongType(), "source_file": T.StringType()})
 _BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 
 
 def source_file_in(folder: StoragePath, uri: str = "_metadata.file_path") -> Column:
     """The path, relative to ``folder``, of the file that a row is being read from."""
-    encoded = F.substr(F.col(uri), F.lit(len(folder.folder_uri()) + 1))
+    return _decoded(F.substr(F.col(uri), F.lit(len(folder.folder_uri()) + 1))).alias("source_file")
+
+
+def _decoded(path: Column) -> Column:
     # In a path, a plus sign stands for itself and not for a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("source_file")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def with_origin(rows: DataFrame, folder: StoragePath) -> DataFrame:
@@ -100,21 +105,24 @@ def delivered_files(lines: DataFrame, path: str) -> DataFrame:
     Bronze has no such files, and gives no rows.
     """
     spark, folder = lines.sparkSession, StoragePath(lines.sparkSession, path)
-    uris = pa.array([] if folder.holds(_FIRST_PIECES) else lines.inputFiles(), pa.string())
-    listing = spark.createDataFrame(pa.table({"uri": uris}))
-    return listing.select(F.regexp_replace("uri", ":///", ":/").alias("uri")).select(source_file_in(folder, "uri"))
+    return _listing(spark, folder, [] if folder.holds(_FIRST_PIECES) else lines.inputFiles())
+
+
+def _listing(spark: SparkSession, folder: StoragePath, uris: list[str], **columns: list) -> DataFrame:
+    """Each file's path relative to ``folder`` as ``source_file``, beside its values in ``columns``."""
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string()), **columns}))
+    listing = listing.withColumn("uri", F.regexp_replace("uri", ":///", ":/"))
+    return listing.select(source_file_in(folder, "uri"), *columns)
 
 
 def scan_verbatim(spark: SparkSession, path: str) -> DataFrame:
     """``scan_lines`` with the byte-order marks that Spark's reader drops, and an empty line for an empty file.
 
-    A file had a mark if it is three bytes longer than its lines, which takes one more pass to find out.
+    Large files are opened to see whether they start with a mark. Small or compressed ones take one more pass.
     """
-    lines = scan_lines(spark, path).withColumn("piece", F.concat_ws("/", F.col("split")[0], "source_file"))
-    # The last line may lack its line feed, and the size of a compressed file says nothing.
-    surplus = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
-    has_mark = surplus.isin(2, 3) & ~F.col("source_file").rlike(r"\.(gz|bz2|deflate|lz4|snappy|zst)$")
-    pieces = materialize(lines.groupBy("source_file", "piece").agg(has_mark.alias("has_mark")), "csv-pieces")
+    lines = scan_lines(spark, path).withColumn("piece", _piece(F.col("split")[0]))
+    uris = _files_worth_opening(lines)
+    pieces = materialize(_marks_by_first_bytes(spark, path, uris) if uris else _marks_by_size(lines), "csv-pieces")
     empty = delivered_files(lines, path).join(pieces, "source_file", "left_anti")
 
     marked = pieces.where("has_mark").drop("source_file")
@@ -128,6 +136,42 @@ def scan_verbatim(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*LINE_COLUMNS).union(placeholders)
 
 
+def _piece(offset: Column) -> Column:
+    return F.concat_ws("/", offset, "source_file").alias("piece")
+
+
+def _files_worth_opening(lines: DataFrame) -> list[str]:
+    """All files behind ``lines``, or none if one is compressed or they are too small on average.
+
+    A small file costs more to open than to read, so those are left to the executors, which share the opening.
+    """
+    open_cost = lines.sparkSession._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    scans = lines._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(scans.apply(number).stats().sizeInBytes() for number in range(scans.size()))
+    uris = lines.inputFiles() if size >= open_cost * len(lines._jdf.inputFiles()) else []
+    return [] if any(re.search(_COMPRESSED, uri) for uri in uris) else uris
+
+
+def _marks_by_first_bytes(spark: SparkSession, path: str, uris: list[str]) -> DataFrame:
+    """``source_file``, ``piece`` and ``has_mark`` of each file with a line, that is with more than a mark."""
+    folder, mark = StoragePath(spark, path), _BYTE_ORDER_MARK.encode()
+    files = _listing(spark, folder, uris, start=first_bytes(spark, uris, len(mark) + 1)).withColumn("offset", F.lit(0))
+    if folder.holds(_FIRST_PIECES):
+        files = files.withColumns(
+            {name: _decoded(F.regexp_extract("source_file", f"{name}=([^/]*)", 1)) for name in _PIECE_COLUMNS.names}
+        )
+    has_mark = F.startswith("start", F.lit(mark)).alias("has_mark")
+    return files.where(~F.col("start").isin(b"", mark)).select("source_file", _piece(F.col("offset")), has_mark)
+
+
+def _marks_by_size(lines: DataFrame) -> DataFrame:
+    """Like ``_marks_by_first_bytes``, from a pass: a file had a mark if it is three bytes longer than its lines."""
+    # The last line may lack its line feed, and the size of a compressed file says nothing.
+    surplus = F.max("file_size") - F.sum(F.octet_length("line_text") + 1)
+    has_mark = surplus.isin(2, 3) & ~F.col("source_file").rlike(_COMPRESSED)
+    return lines.groupBy("source_file", "piece").agg(has_mark.alias("has_mark"))
+
+
 def _first_of_each(group: Column) -> Column:
     """Whether a row is the first of a run of rows with its ``group``, as they are read. Nulls do not count.
 

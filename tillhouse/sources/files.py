@@ -1,9 +1,10 @@
-"""Folder listings and marker files on any Hadoop file system. Table data never passes through here."""
+"""Folder listings, marker files and first bytes on any Hadoop file system. Rows never pass through here."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,8 @@ from tillhouse.session import session_defaults
 _UNCOMMITTED = "_temporary"
 # Names of files that tools leave beside data: markers such as _SUCCESS, checksums and folder settings.
 _NOT_DATA = re.compile(r"_[A-Z_]+|\..*\.crc|\.DS_Store")
+# Opening a file is mostly waiting for the store, so this many are opened at a time.
+_PARALLEL_OPENS = 32
 
 
 class StoragePath:
@@ -97,6 +100,23 @@ def _is_skipped_data(name: str) -> bool:
     return is_skipped and not _NOT_DATA.fullmatch(name)
 
 
+def first_bytes(spark: SparkSession, uris: Sequence[str], count: int) -> list[bytes]:
+    """Up to ``count`` bytes from the start of each file. The rest is not read."""
+    hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def read(uri: str) -> bytes:
+        path = hadoop_path(java_uri(uri))
+        stream = path.getFileSystem(settings).open(path)
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
+        return list(pool.map(read, uris))
+
+
 def require_apart(spark: SparkSession, kept: str, replaced: str) -> None:
     """Refuse a folder whose replacement would destroy or pollute another one, such as the job's input."""
     if StoragePath(spark, kept).overlaps(StoragePath(spark, replaced)):
